@@ -7,7 +7,7 @@ accents, punctuation and placeholders are set aside, two keys are linked if they
 * the same full name and phone (a new email);
 * the same first name and a phone that few keys share (a new surname and email);
 * the same email, or the same phone and no email, and full names one typo apart; or
-* the same full name and emails one typo apart.
+* the same full name, which some key has without a phone, and emails one mistyped letter apart.
 
 Every rule is an equality of derived match keys. So no two records are ever compared, and a block of any size
 costs one edge per record. A person is all the keys that such links connect.
@@ -32,8 +32,6 @@ HOUSEHOLD_KEYS = 8
 # Shorter texts are too easily one letter away from somebody else's.
 MIN_LENGTH_FOR_TYPOS = 10
 
-_ONE = (F.sum, F.lit(1))
-
 
 def match_customers(silver: DataFrame) -> DataFrame:
     """Each `customer_id` with its `person_id`, that person's `member_count` and their merged details.
@@ -41,19 +39,18 @@ def match_customers(silver: DataFrame) -> DataFrame:
     Each detail comes from the most recently landed key that has a usable value. Keys seen more than once go
     first, since a typo is seldom repeated.
     """
-    records = stage(_records(silver))
-    keyed = stage(_match_keys(_with_context(records)))
-    edges = with_group_totals(keyed, ["match_key"], salt_by="a", b=(F.min, "a"))
-    clustered = relabel(records.withColumn("cluster", F.col("customer_id")), "cluster", connected_components(edges))
+    # Staging fixes the serial numbers, which are cheaper to shuffle and to aggregate than the ids.
+    records = stage(_records(silver).withColumn("serial", F.monotonically_increasing_id()))
+    labels = connected_components(_links(stage(_match_keys(_with_context(records)))))
+    clustered = relabel(records.withColumnRenamed("serial", "cluster"), "cluster", labels)
 
     standing = ((F.col("rows") > 1).alias("confirmed"), "last_landed", "customer_id")
     best = {
         f"best_{name}": (F.max, F.when(F.col(name).isNotNull(), F.struct(*standing, F.col(f"shown.{name}").alias("value"))))
         for name in CUSTOMERS.attributes
     }
-    people = with_group_totals(
-        clustered, ["cluster"], salt_by="customer_id", person_id=(F.min, "customer_id"), member_count=_ONE, **best
-    )
+    totals = {"person_id": (F.min, "customer_id"), "member_count": (F.sum, F.lit(1)), **best}
+    people = with_group_totals(clustered, ["cluster"], salt_by="customer_id", **totals)
     details = (F.col(f"best_{name}.value").alias(name) for name in CUSTOMERS.attributes)
     return people.select("customer_id", "person_id", "member_count", *details)
 
@@ -101,22 +98,22 @@ def _with_context(records: DataFrame) -> DataFrame:
     record could join two people of one household.
     """
     parts = ("first_name", "last_name")
-    known = records.select("customer_id", *CUSTOMERS.attributes, F.coalesce("email", "phone").alias("contact"))
-    extremes = {f"{end.__name__}_{part}": (end, part) for part in parts for end in (F.min, F.max)}
+    known = records.select("serial", *CUSTOMERS.attributes, F.coalesce("email", "phone").alias("contact"))
+    extremes = {f"min_{part}": (F.min, part) for part in parts} | {f"max_{part}": (F.max, part) for part in parts}
     agreed = {part: F.col(f"min_{part}").eqNullSafe(F.col(f"max_{part}")) for part in parts}
     named = stage(
-        with_group_totals(known.where("contact IS NOT NULL"), ["contact"], salt_by="customer_id", **extremes)
+        with_group_totals(known.where("contact IS NOT NULL"), ["contact"], salt_by="serial", **extremes)
         .withColumns({part: F.coalesce(part, F.when(agreed[part], F.col(f"min_{part}"))) for part in parts})
         .withColumns({"full_name": F.concat(*parts), "names_vary": ~(agreed["first_name"] & agreed["last_name"])})
         .drop(*extremes)
     )
-    named = stage(with_group_totals(named, ["phone"], salt_by="customer_id", keys_on_phone=_ONE))
-    named = with_group_totals(named, ["full_name"], salt_by="customer_id", low=(F.min, "email"), high=(F.max, "email"))
-    return named.withColumn("emails_vary", F.col("low") != F.col("high"))
+    offices = stage(named.groupBy("phone").agg(F.count("*").alias("office_keys")).where(F.col("office_keys") > HOUSEHOLD_KEYS))
+    phoneless = stage(named.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_namesakes")))
+    return named.join(offices, "phone", "left").join(phoneless, "full_name", "left")
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """The record (`a`) once for each `match_key`. Typo variants are made only where a neighbour differs."""
+    """Each record's `serial` once for each `match_key`. Typo variants are made only where they can link something."""
 
     def key(rule: str, *parts: Column | str) -> Column:
         return F.concat(F.lit(rule), *(piece for part in parts for piece in (F.lit("\n"), part)))
@@ -124,23 +121,37 @@ def _match_keys(records: DataFrame) -> DataFrame:
     exact = F.array(
         key("first name and email", "first_name", "email"),
         key("full name and phone", "full_name", "phone"),
-        F.when(F.col("keys_on_phone") <= HOUSEHOLD_KEYS, key("first name and phone", "first_name", "phone")),
-    )
-    name_typos = F.transform(
-        _typo_variants(F.when(F.col("names_vary"), F.col("full_name"))), lambda name: key("name typo", name, "contact")
+        F.when(F.col("office_keys").isNull(), key("first name and phone", "first_name", "phone")),
     )
-    email_typos = F.transform(
-        _typo_variants(F.when(F.col("emails_vary"), F.col("email"))), lambda email: key("email typo", "full_name", email)
+    names = _typo_variants(F.when(F.col("names_vary"), F.col("full_name")))
+    emails = _typo_variants(F.when(F.col("phoneless_namesakes") > 0, F.col("email")))
+    keys = F.concat(
+        exact,
+        F.transform(names, lambda name: key("name typo", name, "contact")),
+        F.transform(emails, lambda email: key("email typo", "full_name", email)),
     )
     return (
-        records.select(F.col("customer_id").alias("a"), F.explode(F.concat(exact, name_typos, email_typos)).alias("text"))
+        records.select("serial", F.explode(keys).alias("text"))
         .where("text IS NOT NULL")
-        .select("a", F.unhex(F.md5("text")).alias("match_key"))
+        .select("serial", F.unhex(F.md5("text")).alias("match_key"))
     )
 
 
 def _typo_variants(text: Column) -> Column:
-    """The text and each way to drop one character of it. Texts one slip apart have a variant in common."""
+    """The text and each way to drop a character of it. Texts one slip apart have a variant in common.
+
+    Digits are never dropped: they are what tells namesakes' mailboxes apart.
+    """
+
+    def without(at: Column) -> Column:
+        return F.when(~text.substr(at, F.lit(1)).between("0", "9"), F.overlay(text, F.lit(""), at, 1))
+
     length = F.length(text)
-    variants = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
+    variants = F.transform(F.sequence(F.lit(1), length + 1), without)
     return F.when(length >= MIN_LENGTH_FOR_TYPOS, variants).otherwise(F.array())
+
+
+def _links(keyed: DataFrame) -> DataFrame:
+    """An edge from each record to the first one with the same match key. Most keys are one record's and drop out."""
+    blocks = keyed.groupBy("match_key").agg(F.min("serial").alias("a"), F.max("serial").alias("last"))
+    return keyed.join(stage(blocks.where("a < last")), "match_key").selectExpr("a", "serial AS b")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_name, month_text
 from tallyhouse.functions.money import REPORTED_TYPE, sale_value, to_cents
 from tallyhouse.models import silver
-from tallyhouse.models.marts import MONTHLY
+from tallyhouse.models.marts import with_calendar_month
 from tallyhouse.operators.slices import exact_percentile
 from tallyhouse.storage.scratch import stage
 
@@ -63,7 +63,7 @@ def revenue_with_imputed(sales: DataFrame, medians: DataFrame, calendar: DataFra
     """Per month, the reported revenue, what median quantities would add to it, and the two together."""
     open_price = F.when(F.col("is_missing"), F.col("price"))
     per_product = (
-        sales.join(MONTHLY.members(calendar), "transaction_date")
+        with_calendar_month(sales, calendar)
         .groupBy("year", "month", "product_id")
         .agg(
             F.sum(sale_value()).alias("reported"),

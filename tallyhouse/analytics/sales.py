@@ -1,10 +1,14 @@
 """Sales reports over the star schema. Wherever the measure allows, facts are summed before they meet a dimension."""
 
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sale_value, to_cents
-from tallyhouse.models.marts import BY_COUNTRY, MONTHLY
+from tallyhouse.models.marts import BY_COUNTRY, MONTHLY, with_calendar_month
+from tallyhouse.operators.frames import join_null_safe
 from tallyhouse.storage.scratch import stage
 
 TOP_CUSTOMERS = 10
@@ -25,23 +29,37 @@ def star_rollup(facts: DataFrame, calendar: DataFrame, locations: DataFrame, pro
     """Facts, exact distinct buyers and revenue by year, quarter, country and product, with subtotals.
 
     `depth` is the number of those levels that a row is grouped by, which tells a subtotal from a null group.
+
+    A distinct count under a rollup would shuffle the facts once per depth. Instead each customer's cells, of
+    which there are at most as many as result rows, are put in order, and the first of each group counts as 1.
     """
     levels = ("year", "quarter", "country", "product_name")
-    return (
-        facts.join(MONTHLY.members(calendar), "transaction_date")
+    depths = range(len(levels) + 1)
+    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("customer_id").orderBy(*levels))
+    level_changes = (~F.col(level).eqNullSafe(F.col(f"previous.{level}")) for level in levels)
+    opens_group = list(accumulate(level_changes, or_, initial=F.col("previous").isNull()))
+    cells = (
+        with_calendar_month(facts, calendar)
         .join(BY_COUNTRY.members(locations), "customer_location_id")
         .join(_product_names(products), "product_id")
         .groupBy(*levels, "customer_id")
         .agg(F.count("*").alias("rows"), F.sum(sale_value()).alias("exact"))
-        .rollup(*levels)
+        .withColumn("previous", previous)
+        .groupBy(*levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("rows").alias("fact_rows"),
-            F.count_distinct("customer_id").alias("customers"),
-            to_cents(F.sum("exact")).alias("revenue"),
+            F.sum("rows").alias("rows"),
+            F.sum("exact").alias("exact"),
+            *(F.count_if(opens_group[depth]).alias(f"buyers_{depth}") for depth in depths),
         )
-        .select("depth", *levels, "fact_rows", "customers", "revenue")
     )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    totals = cells.rollup(*levels).agg(
+        depth.alias("depth"),
+        F.sum("rows").alias("fact_rows"),
+        F.get(F.array(*(F.sum(f"buyers_{each}") for each in depths)), depth).alias("customers"),
+        to_cents(F.sum("exact")).alias("revenue"),
+    )
+    return totals.select("depth", *levels, "fact_rows", "customers", "revenue")
 
 
 def by_month_or_unknown(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -54,9 +72,16 @@ def by_month_or_unknown(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def calendar_usage(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each member of the calendar with its number of facts. The unknown member takes those that no day does."""
+    days = _daily(facts).join(calendar.select("date"), F.col("transaction_date") == F.col("date"), "left")
+    used = days.groupBy("date").agg(F.sum("rows").alias("fact_rows"))
+    return join_null_safe(calendar, used, ["date"], "left").fillna(0, ["fact_rows"])
+
+
 def daily_series(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every calendar day from the first sale to the last, with its revenue, trailing week and year to date."""
-    sold = stage(_daily(facts).withColumnRenamed("transaction_date", "date").join(calendar, "date", "left_semi"))
+    sold = stage(with_calendar_month(_daily(facts), calendar).withColumnRenamed("transaction_date", "date"))
     span = sold.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     days = span.select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset"))
 
@@ -91,7 +116,7 @@ def by_country_and_month(facts: DataFrame, calendar: DataFrame, locations: DataF
     """Revenue and tax by country and month, beside the revenue one month and one year earlier."""
     by_month = Window.partitionBy("country").orderBy(F.col("year") * 12 + F.col("month"))
     return (
-        facts.join(MONTHLY.members(calendar), "transaction_date")
+        with_calendar_month(facts, calendar)
         .groupBy("customer_location_id", "year", "month")
         .agg(F.sum(sale_value()).alias("exact"), F.sum("tax").alias("tax"))
         .join(BY_COUNTRY.members(locations), "customer_location_id")

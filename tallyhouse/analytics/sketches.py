@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT_TYPE
-from tallyhouse.models.marts import BY_COUNTRY, MONTHLY
+from tallyhouse.models.marts import BY_COUNTRY, with_calendar_month
 from tallyhouse.storage.scratch import stage
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -27,7 +27,7 @@ def customer_sketches(facts: DataFrame, calendar: DataFrame, locations: DataFram
     The sketches of later facts can simply be appended: `distinct_customers` combines whatever rows it gets.
     """
     return (
-        facts.join(MONTHLY.members(calendar), "transaction_date")
+        with_calendar_month(facts, calendar)
         .join(BY_COUNTRY.members(locations), "customer_location_id")
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"), "country")
         .agg(F.count("*").alias("fact_rows"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sale_value, to_cents
+from tallyhouse.operators.frames import computed_once
 
 
 @dataclass(frozen=True)
@@ -65,3 +66,9 @@ BY_COUNTRY = Mart(
     measure="monthly_revenue",
 )
 MARTS = (MONTHLY, BY_CUSTOMER, BY_COUNTRY)
+
+
+def with_calendar_month(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows whose `transaction_date` is a day of the calendar, with its `year`, `month` and `quarter`."""
+    dated = rows.withColumn("transaction_date", computed_once(F.col("transaction_date")))
+    return dated.join(MONTHLY.members(calendar), "transaction_date")

@@ -8,6 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark gives a scan task at least 4 MB of Parquet, which takes seconds to clean. This much is still worth a task.
+_SCAN_TASK_BYTES = 4 * 2**20
+_CLEANING_TASK_BYTES = 2**19
+
 
 class RefusedDataError(ValueError):
     """A strict mode met rows that it doesn't accept."""
@@ -39,6 +43,14 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan that is too small to occupy half of the cores out to more tasks. A larger one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _CLEANING_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 2 and size < cores * _SCAN_TASK_BYTES / 2 else scan
+
+
 def row_counts(frames: Mapping[str, Mapping[str, DataFrame]], label: str) -> DataFrame:
     """Count many frames with one shuffle: a row for each outer key and a column for each inner key."""
     counted = [(name, column, rows) for name, columns in frames.items() for column, rows in columns.items()]

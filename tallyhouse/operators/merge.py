@@ -1,14 +1,26 @@
-"""Building blocks of keyed merges."""
+"""Building blocks of incremental, keyed merges."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import moment_literal
+
 # Keys are ids of at most a few dozen bytes, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
 
+def high_water_mark(rows: DataFrame, stamp: str = "load_timestamp") -> str | None:
+    """The greatest stamp, as text; None if there are no rows."""
+    return rows.agg(F.max(stamp).cast("string")).first()[0]
+
+
+def newer_than(rows: DataFrame, mark: str | None, stamp: str = "load_timestamp") -> DataFrame:
+    """The rows stamped strictly after the mark, which reaches the scan as a constant; all rows without a mark."""
+    return rows if mark is None else rows.where(F.col(stamp) > moment_literal(mark))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest by `order` for each key. A hot key shrinks to a row per task before the shuffle."""
     columns = rows.columns
@@ -17,9 +29,19 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*(name if name in key else f"latest.{name}" for name in columns))
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let the changes replace all stored rows with their keys. A null key matches nothing."""
-    return changes.unionByName(stored.join(changes.select(*key), list(key), "left_anti"))
+def without_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that an upsert of the changes keeps. A null key matches nothing."""
+    return stored.join(changes.select(*key), list(key), "left_anti")
+
+
+def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Both states of an upsert from one scan: every row once, flagged as present `before` it and `after` it.
+
+    The changes must have one row per key.
+    """
+    replaced = changes.select(*key, F.lit(False).alias("after"))
+    old = stored.join(replaced, list(key), "left").fillna(True, ["after"]).withColumn("before", F.lit(True))
+    return changes.withColumns({"before": F.lit(False), "after": F.lit(True)}).unionByName(old)
 
 
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

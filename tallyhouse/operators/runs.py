@@ -7,45 +7,70 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import stage
 
+# A group with more rows than this is cut into ranges, and not sorted by one task.
+MAX_TASK_ROWS = 50_000
 
-def consecutive_runs(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+
+def consecutive_runs(
+    rows: DataFrame, group: str, order: Sequence[str], value: str, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
     """One row for each maximal run of a group's consecutive rows that share `value`.
 
-    A run has its `run_no` (from 1 in the group), `value`, `row_count`, `starts_at` (the first `order` column
-    of its first row) and `ends_at` (where the next run starts; null for the last). None of the columns may be
+    A run has its `run_no` (from 1 in the group), `value`, `starts_at` (the first `order` column of its first
+    row), `ends_at` (where the next run starts; null for the last) and `row_count`. None of the columns may be
     null, and `order` must be unique in a group.
-
-    The rows are cut into ranges of equal size, whatever their groups. Each range finds its own runs, and those
-    that cross a border are then stitched together.
     """
-    ranged = rows.select(group, *order, value).repartitionByRange(group, *order)
+    rows = rows.select(group, *order, value)
+    large = stage(rows.groupBy(group).count().where(F.col("count") > max_task_rows))
+    if large.isEmpty():
+        return _runs_within(rows, [group], order, value)
+    small_runs = _runs_within(rows.join(large, group, "left_anti"), [group], order, value)
+    return small_runs.unionByName(_runs_across_ranges(rows.join(large, group, "left_semi"), group, order, value))
+
+
+def _runs_within(rows: DataFrame, partition: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """The runs of partitions that each fit a task, from one shuffle and one sort."""
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "opens": ~F.col(value).eqNullSafe(F.lag(value).over(in_order)),
+        "place": F.row_number().over(in_order),
+        "size": F.count("*").over(whole),
+    }
+    return (
+        rows.withColumns(marks)
+        .where("opens")
+        .select(
+            *partition,
+            F.row_number().over(in_order).cast("bigint").alias("run_no"),
+            value,
+            F.col(order[0]).alias("starts_at"),
+            F.lead(order[0]).over(in_order).alias("ends_at"),
+            (F.coalesce(F.lead("place").over(in_order), F.col("size") + 1) - F.col("place")).alias("row_count"),
+        )
+    )
+
+
+def _runs_across_ranges(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """Cut the rows into ranges of equal size, find each range's runs, and stitch those that cross a border."""
+    sliced = rows.repartitionByRange(group, *order).withColumn("slice", F.spark_partition_id())
     # Range borders come from a sample, so they are fixed by staging before two readers rely on them.
-    pieces = stage(_runs_in_slices(ranged.withColumn("slice", F.spark_partition_id()), group, order, value))
-    numbered = pieces.join(_runs_before_slices(pieces, group, value), [group, "slice"])
+    pieces = stage(_runs_within(sliced, [group, "slice"], order, value))
 
     # Each piece is also sent to the run before it, which learns from it where it ends.
     own = F.col("step") == 0
     return (
-        numbered.withColumn("step", F.explode(F.array(F.lit(0), F.lit(-1))))
-        .groupBy(group, (F.col("runs_before") + F.col("piece_no") + F.col("step")).alias("run_no"))
+        pieces.join(_runs_before_slices(pieces, group, value), [group, "slice"])
+        .withColumn("step", F.explode(F.lit([0, -1])))
+        .withColumn("run_no", F.col("runs_before") + F.col("run_no") + F.col("step"))
+        .where("run_no > 0")
+        .groupBy(group, "run_no")
         .agg(
             F.min(F.when(own, F.col(value))).alias(value),
             F.min(F.when(own, F.col("starts_at"))).alias("starts_at"),
             F.min(F.when(~own, F.col("starts_at"))).alias("ends_at"),
             F.sum(F.when(own, F.col("row_count"))).alias("row_count"),
         )
-        .where(F.col("run_no") > 0)
-    )
-
-
-def _runs_in_slices(sliced: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
-    in_order = Window.partitionBy(group, "slice").orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.withColumn("opens", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
-        .withColumn("piece_no", F.count_if("opens").over(so_far))
-        .groupBy(group, "slice", "piece_no", value)
-        .agg(F.min(order[0]).alias("starts_at"), F.count("*").alias("row_count"))
     )
 
 
@@ -57,8 +82,8 @@ def _runs_before_slices(pieces: DataFrame, group: str, value: str) -> DataFrame:
         pieces.groupBy(group, "slice")
         .agg(
             F.count("*").alias("pieces"),
-            F.min_by(value, "piece_no").alias("first_value"),
-            F.max_by(value, "piece_no").alias("last_value"),
+            F.min_by(value, "run_no").alias("first_value"),
+            F.max_by(value, "run_no").alias("last_value"),
         )
         .withColumn("opened", F.col("pieces") - continues)
         .select(group, "slice", (F.sum("opened").over(in_order) - F.col("pieces")).alias("runs_before"))

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import hour_start, moment_literal, utc_moment
 from tallyhouse.models.gold import FACT_COLUMNS
 from tallyhouse.models.silver import transaction_changes
-from tallyhouse.operators.merge import latest_per_key
-from tallyhouse.plans.increments import high_water_mark, newer_than
+from tallyhouse.operators.merge import high_water_mark, latest_per_key, newer_than
 from tallyhouse.sources.rows import DELIVERY_ORDER, loadable_rows
 from tallyhouse.storage.table import Table
 

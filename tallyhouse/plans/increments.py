@@ -3,9 +3,8 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment_literal
+from tallyhouse.operators.merge import high_water_mark, newer_than
 from tallyhouse.storage.files import Journal
 from tallyhouse.storage.table import Snapshot, Table
 
@@ -22,16 +21,6 @@ class Cursor:
     mark: str | None
 
 
-def high_water_mark(rows: DataFrame, stamp: str = "load_timestamp") -> str | None:
-    """The greatest stamp, as text; None if there are no rows."""
-    return rows.agg(F.max(stamp).cast("string")).first()[0]
-
-
-def newer_than(rows: DataFrame, mark: str | None, stamp: str = "load_timestamp") -> DataFrame:
-    """The rows stamped strictly after the mark, which reaches the scan as a constant; all rows without a mark."""
-    return rows if mark is None else rows.where(F.col(stamp) > moment_literal(mark))
-
-
 def unread_rows(source: str, stored: Snapshot, cursor: Cursor | None, stamp: str = "load_timestamp") -> DataFrame:
     """The rows past the cursor. The parts of the table that it has already covered aren't opened."""
     if cursor is None:

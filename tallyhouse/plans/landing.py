@@ -3,17 +3,17 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
 from tallyhouse.operators.frames import refuse_any
 from tallyhouse.operators.merge import matching
 from tallyhouse.quality.deliveries import grade_files, key_conflicts
-from tallyhouse.schemas import LANDING_COLUMNS, VALUE_COLUMNS
+from tallyhouse.schemas import LANDING_COLUMNS, SOURCE_COLUMNS, VALUE_COLUMNS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_lines import accepted_lines, header_names, header_verdicts, judge_lines, rejected_lines
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Loadable
 from tallyhouse.sources.rows import unloadable_rows, winning_rows
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
@@ -52,15 +52,15 @@ class Landing:
 
     def load_exports(
         self,
-        exports: Exports,
+        exports: Loadable,
         received_until: str | None = None,
         missing_tokens: Sequence[str] = (),
         hold_back: bool = False,
     ) -> int:
         """Land the files that aren't loaded yet, and return how many of them `received_until` left waiting.
 
-        A file updates only the columns in its header. With `hold_back`, the files that `screen_exports` would
-        grade as errors are dealt with by landing none of their rows.
+        A file updates only the columns in its header. With `hold_back`, files are graded first, as in
+        `screen_exports`, and those with an error land none of their rows.
 
         Files are listed as loaded last. Every write before that can be repeated, so a load may stop anywhere.
         """
@@ -82,7 +82,7 @@ class Landing:
             self.loaded_files.merge(files)
         return waiting
 
-    def screen_exports(self, exports: Exports) -> DataFrame:
+    def screen_exports(self, exports: Loadable) -> DataFrame:
         """Grade every file ahead of a load, store the accepted lines of those without an error, and give the grades."""
         with Scratch(self.spark) as scratch:
             files, lines = exports.files(), exports.lines(scratch)
@@ -94,29 +94,33 @@ class Landing:
         return accepted_lines(judged).join(grades.where("status = 'error'"), "file_id", "left_anti")
 
     def _apply(self, accepted: DataFrame) -> None:
-        rows = last_cells(accepted)
-        if stored := self.table.snapshot():
-            from_partial_files = accepted.where(~F.least(*map(header_names, VALUE_COLUMNS)))
-            rows = complete_from(rows, matching(stored.read(), from_partial_files, LANDING_KEY))
-        self.table.merge(rows.select(*LANDING_COLUMNS))
+        stored = self.table.snapshot()
+        incomplete = stored and matching(stored.read(), accepted.where(~_holds_every_column()), LANDING_KEY)
+        self.table.merge(rows_after_lines(accepted, incomplete))
 
 
-def last_cells(accepted: DataFrame) -> DataFrame:
-    """What applying the lines one by one would leave: per id and column, the last line whose file holds the column.
+def rows_after_lines(accepted: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The landing rows that applying the lines one by one would leave, in a single aggregation.
 
-    `given_<column>` is false where no line's file holds the column.
+    An id's last complete line is its row, except for the cells that later lines of partial files overwrite.
+    A `stored` row counts as a complete line before all others, so it is needed only for ids in partial files.
     """
-    ordered = accepted.withColumn("turn", F.struct("received_at", "file_id", "line_no"))
-    return ordered.groupBy(*LANDING_KEY).agg(
-        *(F.max_by(name, F.when(header_names(name), F.col("turn"))).alias(name) for name in VALUE_COLUMNS),
-        *(F.bool_or(header_names(name)).alias(f"given_{name}") for name in VALUE_COLUMNS),
-        F.max("received_at").alias("load_timestamp"),
+    turn, is_complete = F.struct("received_at", "file_id", "line_no").alias("turn"), _holds_every_column()
+    writes = accepted.select(*SOURCE_COLUMNS, "position", turn, is_complete.alias("is_complete"))
+    if stored is not None:
+        writes = writes.unionByName(stored.selectExpr(*SOURCE_COLUMNS, "true AS is_complete"), allowMissingColumns=True)
+    last_cells = (
+        F.expr(f"max((turn, {name} AS cell)) FILTER (WHERE NOT is_complete AND position.{name} > 0) AS {name}")
+        for name in VALUE_COLUMNS
     )
+    last = writes.groupBy(*LANDING_KEY).agg(
+        F.max(F.when(F.col("is_complete"), F.struct("turn", *VALUE_COLUMNS))).alias("line"),
+        F.max("turn.received_at").alias("load_timestamp"),
+        *last_cells,
+    )
+    values = (f"if({name} IS NULL OR {name}.turn < line.turn, line.{name}, {name}.cell) AS {name}" for name in VALUE_COLUMNS)
+    return last.selectExpr(*LANDING_KEY, *values, "load_timestamp")
 
 
-def complete_from(cells: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fill the columns that `last_cells` wasn't given from the stored row, if there is one."""
-    with_stored = cells.join(stored.select(*LANDING_KEY, F.struct(*VALUE_COLUMNS).alias("stored")), list(LANDING_KEY), "left")
-    return with_stored.withColumns(
-        {name: F.when(F.col(f"given_{name}"), F.col(name)).otherwise(F.col(f"stored.{name}")) for name in VALUE_COLUMNS}
-    )
+def _holds_every_column() -> Column:
+    return F.least(*(f"position.{name}" for name in VALUE_COLUMNS)) > 0

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models.registry import BRONZE, LAYERS, MODELS, QUARANTINE, SILVER, STAGES, Model
 from tallyhouse.models.silver import refuse_invalid_values
+from tallyhouse.operators.frames import spread
 from tallyhouse.plans.increments import Cursor, advanced, unread_rows
 from tallyhouse.plans.landing import Landing
 from tallyhouse.quality.checks import Check
@@ -204,8 +205,10 @@ class _Build:
             rows, reached = self._landed(cursor, keep_mark=False)
         else:
             rows, reached = self._shared_increment(model.inputs[0], cursor)
-        if self.strict and model.name == SILVER:
-            refuse_invalid_values(rows)
+        if model.name == SILVER:
+            rows = spread(rows)
+            if self.strict:
+                refuse_invalid_values(rows)
         define = model.define_changes if cursor and model.define_changes else model.define
         return define(rows), reached
 

@@ -1,7 +1,7 @@
 """Not-null, uniqueness and relationship checks, graded against a threshold.
 
-However many checks there are, a relation is scanned once for its nulls and once for its values, and the
-values of all relations share one pre-aggregated shuffle. No check joins rows, so hot values do no harm.
+However many checks there are, each relation is scanned once, and all checks share one pre-aggregated shuffle.
+No check joins rows, so hot values do no harm.
 """
 
 from collections import defaultdict
@@ -42,12 +42,7 @@ def grade(failures: Column, error_over: Column | int) -> Column:
 
 def run_checks(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per check: the fields of `Check`, then `failures` and `status`."""
-    found = []
-    if any(check.check_kind == NOT_NULL for check in checks):
-        found.append(_null_counts(relations, checks).select("check_no", "failures"))
-    if any(check.check_kind != NOT_NULL for check in checks):
-        found.append(_offending_values(relations, checks).select("check_no", "failures"))
-    totals = union_all(found).groupBy("check_no").agg(F.sum("failures").alias("failures"))
+    totals = _offenders(relations, checks).groupBy("check_no").agg(F.sum("failures").alias("failures"))
     return (
         _described(relations, checks)
         .join(totals, "check_no", "left")
@@ -57,20 +52,30 @@ def run_checks(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def null_counts(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """For each not-null check, the relation's `row_count`, the null `failures` and their `status`."""
-    counts = _null_counts(relations, checks).join(_described(relations, checks), "check_no")
-    status = grade(F.col("failures"), F.col("error_over")).alias("status")
-    return counts.select("model_name", "field_name", "row_count", "failures", status)
-
-
 def offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """Each `field_value` that breaks a uniqueness or relationship check, as text, with its `row_count`."""
     # The broadcast side has one row for each of the checks passed in.
-    values = _offending_values(relations, checks).join(F.broadcast(_described(relations, checks)), "check_no")
+    values = _offenders(relations, checks).join(F.broadcast(_described(relations, checks)), "check_no")
     return values.select("model_name", "field_name", "field_value", "row_count")
 
 
+def null_counts(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """Not-null checks alone, each with its relation's `row_count`. Only one row of counts leaves each task."""
+    counts = defaultdict(list)
+    for number, check in enumerate(checks):
+        counts[check.model_name].append(f"({number} AS check_no, count(*) - count(`{check.field_name}`) AS failures)")
+    totals = union_all(
+        relations[name].selectExpr("count(*) AS row_count", f"array({', '.join(fields)}) AS fields")
+        for name, fields in counts.items()
+    )
+    return (
+        totals.select("row_count", F.inline("fields"))
+        .join(_described(relations, checks), "check_no")
+        .withColumn("status", grade(F.col("failures"), F.col("error_over")))
+        .select("model_name", "field_name", "row_count", "failures", "status")
+    )
+
+
 def _described(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     return literal_rows(
         next(iter(relations.values())).sparkSession,
@@ -85,48 +90,44 @@ def _described(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _null_counts(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    rows = F.count("*")
-    counts = defaultdict(list)
-    for number, check in enumerate(checks):
-        if check.check_kind == NOT_NULL:
-            failures = rows - F.count(check.field_name)
-            counts[check.model_name].append(F.struct(F.lit(number).alias("check_no"), failures.alias("failures")))
-    per_relation = (
-        relations[name].agg(rows.alias("row_count"), F.array(*fields).alias("fields")) for name, fields in counts.items()
-    )
-    return union_all(per_relation).select("row_count", F.inline("fields"))
-
-
-def _offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    def sighting(number: int, field: str, in_parent: bool) -> Column:
-        return F.struct(F.lit(number).alias("check_no"), F.col(field).alias("field_value"), F.lit(in_parent).alias("in_parent"))
-
-    sightings = defaultdict(list)
-    for number, check in enumerate(checks):
-        if check.check_kind != NOT_NULL:
-            sightings[check.model_name].append(sighting(number, check.field_name, in_parent=False))
-        if check.check_kind == RELATIONSHIPS:
-            sightings[check.parent_name].append(sighting(number, check.parent_field, in_parent=True))
-
+def _offenders(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """Per check and offending value, the rows that hold it and the `failures` that it counts for."""
     must_be_unique = F.col("check_no").isin([at for at, check in enumerate(checks) if check.check_kind == UNIQUE])
-    failures = F.when(must_be_unique, (F.col("row_count") > 1).cast("bigint")).when(~F.col("in_parent"), F.col("row_count"))
+    rows = F.col("row_count")
     return (
-        union_all(_as_text(relations[name]).select(F.inline(F.array(*seen))) for name, seen in sightings.items())
-        .where("field_value IS NOT NULL")
+        _sightings(relations, checks)
         .groupBy("check_no", "field_value")
         .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
-        .withColumn("failures", failures)
+        .withColumn("failures", F.when(must_be_unique, (rows > 1).cast("bigint")).when(~F.col("in_parent"), rows))
         .where("failures > 0")
     )
 
 
-def _as_text(rows: DataFrame) -> DataFrame:
-    """Every value as text that is equal exactly when the values are. Adding zero turns -0.0 into 0.0."""
-    return rows.withColumns(
-        {
-            name: (F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)).cast("string")
-            for name, kind in rows.dtypes
-            if kind != "string"
-        }
-    )
+def _sightings(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """A row for each value that a check looks at, in its field or `in_parent`. A not-null check sees only nulls."""
+    probes = defaultdict(list)
+    for number, check in enumerate(checks):
+        if check.check_kind == NOT_NULL:
+            value = f"if(`{check.field_name}` IS NULL, '', NULL)"
+        else:
+            value = _as_text(relations[check.model_name], check.field_name)
+        probes[check.model_name].append((value, number, False))
+        if check.check_kind == RELATIONSHIPS:
+            probes[check.parent_name].append((_as_text(relations[check.parent_name], check.parent_field), number, True))
+
+    def scan(name: str) -> DataFrame:
+        values, numbers, in_parent = (f"array({', '.join(map(str, part))})" for part in zip(*probes[name], strict=True))
+        return (
+            relations[name]
+            .selectExpr(f"posexplode({values}) AS (probe, field_value)")
+            .where("field_value IS NOT NULL")
+            .selectExpr(f"{numbers}[probe] AS check_no", "field_value", f"{in_parent}[probe] AS in_parent")
+        )
+
+    return union_all(map(scan, probes))
+
+
+def _as_text(rows: DataFrame, field: str) -> str:
+    """SQL for a text that is equal exactly when the field's values are. Adding zero turns -0.0 into 0.0."""
+    is_float = rows.schema[field].dataType.typeName() in ("float", "double")
+    return f"string(`{field}` + 0D)" if is_float else f"string(`{field}`)"

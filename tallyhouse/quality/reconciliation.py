@@ -1,19 +1,38 @@
 """Audits that compare two accounts of the same revenue."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import EXACT_SUM_TYPE, REPORTED_TYPE, sale_value, to_cents
 from tallyhouse.models.gold import FACT_COLUMNS
-from tallyhouse.models.marts import MONTHLY, Mart
+from tallyhouse.models.marts import MARTS, Mart, with_calendar_month
+from tallyhouse.models.silver import LANDING_ORDER
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.merge import before_and_after, latest_per_key, newer_than
+from tallyhouse.storage.scratch import stage
 
 
-def reconcile_mart(mart: Mart, facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row that splits the gap between a mart and the facts into dropped facts and rounding."""
-    per_key = facts.groupBy(mart.foreign_key).agg(
-        F.count("*").alias("rows"), F.count(sale_value()).alias("valued_rows"), F.sum(sale_value()).alias("exact")
+def reconcile_marts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per mart, which splits the gap between its revenue and the facts' into dropped facts and rounding."""
+    keys = [mart.foreign_key for mart in MARTS]
+    totals = stage(
+        facts.select(*keys, sale_value().alias("value"))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(
+            F.coalesce(*(F.when(F.grouping(mart.foreign_key) == 0, mart.name) for mart in MARTS)).alias("mart"),
+            F.count("*").alias("rows"),
+            F.count("value").alias("valued_rows"),
+            F.sum("value").alias("exact"),
+        )
+    )
+    return union_all(
+        _reconciled(mart, totals.where(F.col("mart") == mart.name), dimensions[mart.dimension]) for mart in MARTS
     )
+
+
+def _reconciled(mart: Mart, per_key: DataFrame, dimension: DataFrame) -> DataFrame:
     groups = (
         per_key.join(mart.members(dimension).withColumn("matched", F.lit(True)), mart.foreign_key, "left")
         .groupBy(*mart.groups, "matched")
@@ -32,51 +51,52 @@ def reconcile_mart(mart: Mart, facts: DataFrame, dimension: DataFrame) -> DataFr
     return totals.withColumn("rounding_gap", gap.cast(EXACT_SUM_TYPE))
 
 
-def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The keys whose facts differ between a merged table and a rebuild: 'stale', 'missing' or 'different'."""
+def fact_drift(built: DataFrame, delivered: DataFrame, mark: str | None) -> DataFrame:
+    """The keys whose facts differ between an incremental merge and a rebuild: 'stale', 'missing' or 'different'.
+
+    `built` is the silver of a first build, which left the `mark`. `delivered` is the silver of the rows landed since.
+    """
     sides = ("stored", "rebuilt")
-    variants = _stacked(stored=stored, rebuilt=rebuilt).groupBy(*FACT_COLUMNS).agg(
-        *(F.count_if(F.col("side") == side).alias(side) for side in sides)
-    )
+    columns = (*FACT_COLUMNS, *LANDING_ORDER)
+    delivered = stage(delivered.select(*columns))
+    merged = latest_per_key(newer_than(delivered, mark, "landed_at"), ["transaction_id"], LANDING_ORDER)
+    # A rebuild replaces facts by source id, and a merge by surrogate id. The built facts are read once for both.
+    rebuilt = before_and_after(built.select(*columns), delivered, ["source_transaction_id"])
+    rebuilt = rebuilt.withColumnsRenamed({"before": "built", "after": "rebuilt"})
+    merged = merged.withColumns({"built": F.lit(True), "rebuilt": F.lit(False)})
+    facts = before_and_after(rebuilt, merged, ["transaction_id"]).withColumn("stored", F.col("built") & F.col("after"))
+
+    variants = facts.groupBy(*FACT_COLUMNS).agg(*(F.count_if(side).alias(side) for side in sides))
     keys = variants.groupBy("transaction_id").agg(
         F.bool_or(F.col("stored") != F.col("rebuilt")).alias("differs"),
         *(F.sum(side).alias(f"{side}_rows") for side in sides),
-        *(to_cents(F.sum(sale_value() * F.nullifzero(side))).alias(f"{side}_revenue") for side in sides),
+        *(F.sum(sale_value() * F.nullifzero(side)).alias(f"{side}_exact") for side in sides),
     )
     kind = F.when(F.col("rebuilt_rows") == 0, "stale").when(F.col("stored_rows") == 0, "missing").otherwise("different")
     return keys.where("differs").select(
-        "transaction_id", kind.alias("drift_kind"), "stored_rows", "rebuilt_rows", "stored_revenue", "rebuilt_revenue"
+        "transaction_id",
+        kind.alias("drift_kind"),
+        *(f"{side}_rows" for side in sides),
+        *(to_cents(f"{side}_exact").alias(f"{side}_revenue") for side in sides),
     )
 
 
-def restated_months(before: DataFrame, after: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The months whose number of facts or whose published revenue differs between two states of the facts."""
+def restated_months(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The months whose number of facts or published revenue a merge changes, from its `before_and_after` facts."""
     sides = ("before", "after")
-    days = (
-        _stacked(before=before, after=after)
-        .groupBy("side", "transaction_date")
-        .agg(F.count("*").alias("rows"), F.sum(sale_value()).alias("exact"))
-    )
-
-    def of(side: str, measure: str) -> Column:
-        return F.when(F.col("side") == side, F.col(measure))
-
+    days = facts.groupBy("transaction_date", *sides).agg(F.count("*").alias("rows"), F.sum(sale_value()).alias("exact"))
     change = F.zeroifnull("revenue_after") - F.zeroifnull("revenue_before")
     return (
-        days.join(MONTHLY.members(calendar), "transaction_date")
+        with_calendar_month(days, calendar)
         .groupBy("year", "month")
         .agg(
-            *(_sum_or_zero(of(side, "rows")).alias(f"rows_{side}") for side in sides),
-            *(to_cents(F.sum(of(side, "exact"))).alias(f"revenue_{side}") for side in sides),
+            *(_sum_or_zero(F.when(F.col(side), F.col("rows"))).alias(f"rows_{side}") for side in sides),
+            *(to_cents(F.sum(F.when(F.col(side), F.col("exact")))).alias(f"revenue_{side}") for side in sides),
         )
         .where("rows_before <> rows_after OR revenue_before IS DISTINCT FROM revenue_after")
         .withColumn("revenue_change", change.cast(REPORTED_TYPE))
     )
 
 
-def _stacked(**sides: DataFrame) -> DataFrame:
-    return union_all(facts.select(*FACT_COLUMNS, F.lit(side).alias("side")) for side, facts in sides.items())
-
-
 def _sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))

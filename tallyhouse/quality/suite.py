@@ -1,15 +1,16 @@
 """The checks that guard the warehouse's models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.gold import CUSTOMERS, DIMENSIONS, FACT_COLUMNS
 from tallyhouse.models.marts import BY_CUSTOMER, MARTS
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, MODELS, SILVER
 from tallyhouse.models.silver import SILVER_COLUMNS
-from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, Relations, run_checks
+from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, Relations, offending_values, run_checks
 
 # Up to this many nulls in a required field are a warning and not yet an error.
 TOLERATED_NULLS = 20
@@ -56,3 +57,21 @@ def warehouse_report(models: Relations, checks: Sequence[Check] = WAREHOUSE_CHEC
         "error_over",
         "status",
     )
+
+
+def orphans_by_state(facts: DataFrame, states: Mapping[str, Column], dimensions: Relations) -> DataFrame:
+    """The fact values that their dimension lacks, for several states of the fact table in one scan.
+
+    `states` maps the name of each `build_state` to whether a fact is part of it.
+    """
+    fields, checks = [], []
+    for state, holds_fact in states.items():
+        for check in RELATIONSHIP_CHECKS:
+            checks.append(replace(check, field_name=f"{state}/{check.field_name}"))
+            fields.append(F.when(holds_fact, F.col(check.field_name)).alias(checks[-1].field_name))
+    return offending_values({FACTS: facts.select(*fields), **dimensions}, checks).select(
+        F.substring_index("field_name", "/", 1).alias("build_state"),
+        F.substring_index("field_name", "/", -1).alias("field_name"),
+        "field_value",
+        F.col("row_count").alias("fact_rows"),
+    )

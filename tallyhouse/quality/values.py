@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.number_words import is_phrase, words_to_number
+from tallyhouse.functions.number_words import is_phrase, number_to_words, words_to_number
+from tallyhouse.functions.numbers import round_to_int
 from tallyhouse.operators.frames import computed_once, literal_rows
 
 
@@ -46,7 +47,29 @@ def spelled_amounts(rows: DataFrame) -> DataFrame:
         .where(is_phrase(phrase))
         .groupBy(phrase)
         .agg(F.count("*").alias("occurrences"))
-        .select(phrase, words_to_number(phrase).alias("amount"), "occurrences")
+        .select(phrase, computed_once(words_to_number(phrase)).alias("amount"), "occurrences")
+    )
+
+
+def spellings_by_amount(phrases: DataFrame) -> DataFrame:
+    """Each amount among the `spelled_amounts` with its plain `reading`, and in how many ways the source writes it."""
+    amount = F.col("amount")
+    reading = F.concat_ws(" ", F.when(amount < 0, "minus"), number_to_words(F.abs(amount)))
+    return (
+        phrases.groupBy(amount)
+        .agg(reading.alias("reading"), F.count("*").alias("spellings"), F.sum("occurrences").alias("occurrences"))
+        .where(amount.isNotNull())
+    )
+
+
+def altered_quantities(landed: DataFrame) -> DataFrame:
+    """Each `raw_quantity` that isn't kept as it is, with the integer that it becomes (null if none) and its rows."""
+    raw = F.col("raw_quantity")
+    return (
+        landed.select(F.col("quantity").alias("raw_quantity"), round_to_int(F.col("quantity")).alias("quantity"))
+        .where(~raw.eqNullSafe(F.col("quantity")))
+        .groupBy(raw, "quantity")
+        .agg(F.count("*").alias("row_count"))
     )
 
 

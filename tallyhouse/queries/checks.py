@@ -5,46 +5,41 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.models import silver
 from tallyhouse.models.gold import DIMENSIONS
 from tallyhouse.models.marts import MARTS
-from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, MODELS, SILVER, derive
-from tallyhouse.models.silver import SILVER_COLUMNS
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.merge import upsert
+from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, SILVER
+from tallyhouse.operators.merge import high_water_mark
 from tallyhouse.quality import reconciliation, suite
 from tallyhouse.quality.checks import null_counts, offending_values
 from tallyhouse.quality.declared_rules import run_declared_rules
 from tallyhouse.queries.inputs import Inputs
+from tallyhouse.session import concurrently
 from tallyhouse.sources.rows import winning_rows
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and grade the nulls in the required fields of every layer."""
-    return null_counts(_models(Inputs(spark, data_dir)), suite.NOT_NULL_CHECKS)
+    return null_counts(_models(Inputs(spark, data_dir), stage_gold=True), suite.NOT_NULL_CHECKS)
 
 
 def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated values in the fields that should be unique."""
-    return offending_values(_models(Inputs(spark, data_dir)), suite.UNIQUE_CHECKS)
+    return offending_values(_models(Inputs(spark, data_dir), stage_gold=False), suite.UNIQUE_CHECKS)
 
 
 def relationships_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact values without a dimension member, after a complete build and with facts merged ahead."""
     inputs = Inputs(spark, data_dir)
-    dimensions = {each.name: inputs.model(each.name) for each in DIMENSIONS} | {CALENDAR: inputs.calendar}
-    states = {"complete": inputs.facts, "facts_ahead": inputs.facts_after_feed()}
-    return union_all(
-        offending_values({FACTS: facts, **dimensions}, suite.RELATIONSHIP_CHECKS).select(
-            F.lit(state).alias("build_state"), "field_name", "field_value", F.col("row_count").alias("fact_rows")
-        )
-        for state, facts in states.items()
-    )
+    states = {"complete": F.col("before"), "facts_ahead": F.col("after")}
+    return suite.orphans_by_state(inputs.facts_around_feed(), states, _dimensions(inputs))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check of the warehouse, and store the graded report."""
     inputs = Inputs(spark, data_dir)
-    return inputs.output_table("quality_report").replace(suite.warehouse_report(_models(inputs))).read()
+    report = suite.warehouse_report(_models(inputs, stage_gold=True))
+    return inputs.output_table("quality_report").replace(report).read()
 
 
 def declared_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +51,32 @@ def declared_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the difference between each mart's revenue and the fact table's."""
     inputs = Inputs(spark, data_dir)
-    return union_all(reconciliation.reconcile_mart(mart, inputs.facts, inputs.model(mart.dimension)) for mart in MARTS)
+    return reconciliation.reconcile_marts(inputs.facts, _dimensions(inputs))
 
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where facts merged incrementally from the feed differ from a rebuild over the same landing table."""
     inputs = Inputs(spark, data_dir)
-    landed = upsert(inputs.landed, winning_rows(inputs.feed).drop("feed_id"), ["transaction_id"])
-    return reconciliation.fact_drift(inputs.facts_after_feed(), derive(spark, FACTS, {BRONZE: landed}))
+    delivered = silver.transaction(winning_rows(inputs.feed))
+    return reconciliation.fact_drift(inputs.silver, delivered, high_water_mark(inputs.landed))
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published months that an incremental run over the feed changes, and by how much."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.restated_months(inputs.facts, inputs.facts_after_feed(), inputs.calendar)
+    return reconciliation.restated_months(inputs.facts_around_feed(), inputs.calendar)
 
 
-def _models(inputs: Inputs) -> dict[str, DataFrame]:
-    return {name: inputs.model(name) for name in (*suite.REQUIRED_FIELDS, CALENDAR)}
+def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
+    return {each.name: inputs.members(each) for each in DIMENSIONS} | {CALENDAR: inputs.calendar}
+
+
+def _models(inputs: Inputs, stage_gold: bool) -> dict[str, DataFrame]:
+    """The models of a first build. Staging gold pays off if the marts' revenue is read as well as the facts."""
+    gold = {FACTS: inputs.facts} | {each.name: inputs.members(each) for each in DIMENSIONS}
+    if stage_gold:
+        staged = concurrently(inputs.spark, [partial(inputs.scratch.stage, rows) for rows in gold.values()])
+        gold = dict(zip(gold, staged, strict=True))
+    gold[CALENDAR] = inputs.calendar
+    marts = {mart.name: mart.revenue(gold[FACTS], gold[mart.dimension]) for mart in MARTS}
+    return {BRONZE: inputs.landed, SILVER: inputs.silver} | gold | marts

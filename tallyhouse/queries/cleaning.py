@@ -31,6 +31,16 @@ def words_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.spelled_amounts(inputs.landed.select("price", "tax").unionByName(inputs.feed.select("price", "tax")))
 
 
+def amount_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelled-out amount with its plain English reading, and how many spellings the source has for it."""
+    return values.spellings_by_amount(words_to_number(spark, data_dir))
+
+
+def round_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed quantities that the cast to whole units changes or refuses."""
+    return values.altered_quantities(Inputs(spark, data_dir).landed)
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source transaction's four hashed keys."""
     return Inputs(spark, data_dir).silver.select("source_transaction_id", *silver.NATURAL_KEYS)

@@ -20,13 +20,13 @@ def customer_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer keys that are connected through shared emails and phones."""
-    return identity.identity_clusters(Inputs(spark, data_dir).model(CUSTOMERS.name))
+    return identity.identity_clusters(Inputs(spark, data_dir).members(CUSTOMERS))
 
 
 def revenue_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per group of connected customer keys, with the group's latest email."""
     inputs = Inputs(spark, data_dir)
-    return identity.revenue_by_identity(inputs.silver, identity.identity_clusters(inputs.model(CUSTOMERS.name)))
+    return identity.revenue_by_identity(inputs.silver, identity.identity_clusters(inputs.members(CUSTOMERS)))
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:

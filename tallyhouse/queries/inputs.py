@@ -3,16 +3,16 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import gold, silver
-from tallyhouse.models.registry import BRONZE, SILVER, derive
-from tallyhouse.operators.merge import upsert
-from tallyhouse.plans.increments import high_water_mark, newer_than
+from tallyhouse.operators.frames import spread
+from tallyhouse.operators.merge import before_and_after, high_water_mark, newer_than
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, RULES_SCHEMA
+from tallyhouse.session import concurrently
 from tallyhouse.sources.exports import Exports, open_exports
 from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.rows import winning_rows
@@ -58,7 +58,7 @@ class Inputs:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver.transaction(self.landed)
+        return silver.transaction(spread(self.landed))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -68,19 +68,19 @@ class Inputs:
     def calendar(self) -> DataFrame:
         return gold.date_dim(self.spark)
 
-    def model(self, name: str) -> DataFrame:
-        """What a first build would put in a model, as a lazy query over the landing table."""
-        return derive(self.spark, name, {BRONZE: self.landed, SILVER: self.silver})
+    def members(self, dimension: gold.Dimension) -> DataFrame:
+        """What a first build would put in a dimension, as a lazy query over the landing table."""
+        return dimension.members(silver.trimmed(self.landed))
 
-    def stored_model(self, name: str) -> DataFrame:
-        """The same, but written once. Spark then knows its size, and broadcasts it to the facts if it is small."""
-        return self.scratch.stage(self.model(name))
+    def staged_members(self, *dimensions: gold.Dimension) -> list[DataFrame]:
+        """The same, but written once. Spark then knows each size, and broadcasts a small dimension to the facts."""
+        return concurrently(self.spark, [partial(self.scratch.stage, self.members(each)) for each in dimensions])
 
-    def facts_after_feed(self) -> DataFrame:
-        """What the facts would be after landing the feed and running an incremental build."""
+    def facts_around_feed(self) -> DataFrame:
+        """The facts `before` and `after` landing the feed and running an incremental build."""
         new_rows = winning_rows(newer_than(self.feed, high_water_mark(self.landed), "delivered_at"))
         changes = self.scratch.stage(gold.transaction_fct(silver.transaction_changes(new_rows)))
-        return upsert(self.facts, changes, ["transaction_id"])
+        return before_and_after(self.facts, changes, ["transaction_id"])
 
     def new_warehouse(self) -> Warehouse:
         """A warehouse with nothing built yet, whose landing table starts as the given one without copying it."""

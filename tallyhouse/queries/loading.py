@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import increments
+from tallyhouse.operators import merge
+from tallyhouse.plans.increments import Subscription
 from tallyhouse.plans.landing import Landing
 from tallyhouse.quality import deliveries
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import LANDING_COLUMNS, LANDING_SCHEMA
 from tallyhouse.sources.csv_dump import ROWS_PER_FILE, read_csv_dump, write_csv_dump
 from tallyhouse.sources.csv_lines import CHUNK_LINES, judge_lines, read_records, rejected_lines, split_into_chunks
+from tallyhouse.sources.exports import ChunkedExports
 from tallyhouse.sources.rows import MISSING_TOKENS, null_placeholders
 
 
@@ -44,6 +46,15 @@ def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read()
 
 
+def chunked_landing_load(spark: SparkSession, data_dir: str, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The same load in two steps, from stored chunks. The size of the chunks doesn't change the result."""
+    inputs = Inputs(spark, data_dir)
+    chunks = extract_chunks(spark, data_dir, chunk_lines)
+    landing = inputs.new_warehouse().landing
+    landing.load_exports(ChunkedExports(inputs.exports.files(), chunks, chunk_lines))
+    return landing.read()
+
+
 def landing_upsert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The landing table after merging the feed. `strict` refuses a feed that repeats an id within an hour."""
     inputs = Inputs(spark, data_dir)
@@ -74,7 +85,7 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows that are new, once the feed is merged, to a consumer that stored its mark before."""
     inputs = Inputs(spark, data_dir)
     landing = inputs.new_warehouse().landing
-    consumer = increments.Subscription(landing.table, inputs.output_folder("cursor"))
+    consumer = Subscription(landing.table, inputs.output_folder("cursor"))
     _, cursor = consumer.pending()
     consumer.acknowledge(cursor)
     landing.upsert_feed(inputs.feed)
@@ -86,7 +97,7 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's late rows that reach the landing table but no incremental build."""
     inputs = Inputs(spark, data_dir)
-    return deliveries.rows_behind_mark(inputs.landed, inputs.feed, increments.high_water_mark(inputs.landed))
+    return deliveries.rows_behind_mark(inputs.landed, inputs.feed, merge.high_water_mark(inputs.landed))
 
 
 def landing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

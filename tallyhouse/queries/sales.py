@@ -11,13 +11,13 @@ from tallyhouse.queries.inputs import Inputs
 def agg_sales_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, buyers and revenue by product."""
     inputs = Inputs(spark, data_dir)
-    return sales.by_product(inputs.facts, inputs.model(PRODUCTS.name))
+    return sales.by_product(inputs.facts, inputs.members(PRODUCTS))
 
 
 def sales_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and buyers by year, quarter, country and product, with subtotals."""
     inputs = Inputs(spark, data_dir)
-    locations, products = inputs.stored_model(LOCATIONS.name), inputs.stored_model(PRODUCTS.name)
+    locations, products = inputs.staged_members(LOCATIONS, PRODUCTS)
     return sales.star_rollup(inputs.facts, inputs.calendar, locations, products)
 
 
@@ -27,6 +27,12 @@ def sales_monthly_unknown_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_month_or_unknown(inputs.facts, inputs.calendar)
 
 
+def calendar_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with the number of facts on each day, to see whether its span still fits the sales."""
+    inputs = Inputs(spark, data_dir)
+    return sales.calendar_usage(inputs.facts, inputs.calendar)
+
+
 def sales_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily revenue series without gaps, with trailing-week and year-to-date totals."""
     inputs = Inputs(spark, data_dir)
@@ -36,13 +42,13 @@ def sales_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and tax by country and month, beside the month before and the year before."""
     inputs = Inputs(spark, data_dir)
-    return sales.by_country_and_month(inputs.facts, inputs.calendar, inputs.model(LOCATIONS.name))
+    return sales.by_country_and_month(inputs.facts, inputs.calendar, inputs.members(LOCATIONS))
 
 
 def top_customers_by_country(spark: SparkSession, data_dir: str, top: int = sales.TOP_CUSTOMERS) -> DataFrame:
     """The best customers of each country, with their contact details."""
     inputs = Inputs(spark, data_dir)
-    return sales.top_customers(inputs.facts, inputs.stored_model(LOCATIONS.name), inputs.model(CUSTOMERS.name), top)
+    return sales.top_customers(inputs.facts, *inputs.staged_members(LOCATIONS), inputs.members(CUSTOMERS), top)
 
 
 def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store customer sketches by month and country, and estimate active customers at four grains from them."""
     inputs = Inputs(spark, data_dir)
-    summaries = sketches.customer_sketches(inputs.facts, inputs.calendar, inputs.stored_model(LOCATIONS.name))
+    summaries = sketches.customer_sketches(inputs.facts, inputs.calendar, *inputs.staged_members(LOCATIONS))
     return sketches.distinct_customers(inputs.output_table("customer_sketches").merge(summaries).read())
 
 

@@ -14,9 +14,9 @@ def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -106,6 +106,15 @@ def split_into_chunks(lines: DataFrame, files: DataFrame, chunk_lines: int = CHU
     )
 
 
+def lines_of_chunks(chunks: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Undo `split_into_chunks`: each file's header and non-empty data lines, numbered in their order."""
+    return (
+        chunks.select("file_id", "chunk_no", F.posexplode(F.split("chunk_text", "\n")).alias("place", "line_text"))
+        .where("place > 0 OR chunk_no = 1")
+        .select("file_id", ((F.col("chunk_no") - 1) * chunk_lines + F.col("place") + 1).alias("line_no"), "line_text")
+    )
+
+
 def _sliced(lines: DataFrame) -> DataFrame:
     """The non-empty lines, in slices that keep a huge file from landing in one task."""
     return lines.where(F.col("line_text") != "").withColumn("slice", number_slice("line_no"))

@@ -2,6 +2,7 @@
 
 import posixpath
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.functions.dates import moment_literal, utc_moment
 from tallyhouse.operators.slices import slice_summaries
 from tallyhouse.schemas import EXPORT_FILES_SCHEMA, EXPORT_LINES_SCHEMA
+from tallyhouse.sources.csv_lines import CHUNK_LINES, lines_of_chunks
 from tallyhouse.sources.parquet import read_parquet, stream_parquet
 from tallyhouse.storage.files import exists
 from tallyhouse.storage.scratch import Scratch
@@ -19,6 +21,31 @@ FILES_TABLE = "csv_files.parquet"
 LINES_TABLE = "csv_lines.parquet"
 
 
+class Loadable(Protocol):
+    """What a batch load needs of its exports."""
+
+    def files(self) -> DataFrame:
+        """One row per file: `file_id`, `file_name` and `received_at`."""
+
+    def lines(self, scratch: Scratch | None = None, received_since: str | None = None) -> DataFrame:
+        """`file_id`, `line_no` and `line_text` of at least the files received since then. `scratch` may hold them."""
+
+
+@dataclass(frozen=True)
+class ChunkedExports:
+    """Exports that `split_into_chunks` cut up."""
+
+    listed: DataFrame
+    chunks: DataFrame
+    chunk_lines: int = CHUNK_LINES
+
+    def files(self) -> DataFrame:
+        return self.listed
+
+    def lines(self, scratch: Scratch | None = None, received_since: str | None = None) -> DataFrame:
+        return lines_of_chunks(self.chunks, self.chunk_lines)
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """Exports that were already gathered in a table of files and a table of lines."""
@@ -33,9 +60,11 @@ class ExportTables:
         return read_parquet(self.spark, posixpath.join(self.folder, LINES_TABLE), EXPORT_LINES_SCHEMA)
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
+        """The table of files as a stream. A file is listed there only once all its lines are stored."""
         return stream_parquet(reader, posixpath.join(self.folder, FILES_TABLE), EXPORT_FILES_SCHEMA)
 
     def unpack(self, arrived: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The lines and the files in a batch of `arrivals`."""
         return self.lines(), arrived
 
 

@@ -33,6 +33,11 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return fs.getContentSummary(path).getLength()
 
 
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    fs, path = hadoop_path(spark, pattern)
+    return [status.getPath().getName() for status in fs.globStatus(path) or ()]
+
+
 class Journal:
     """JSON records numbered from 1 in a folder. A record appears whole or not at all, and never changes."""
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.storage.files import Journal, qualified, size_in_bytes
+from tallyhouse.operators.merge import without_keys
+from tallyhouse.storage.files import Journal, list_names, qualified, size_in_bytes
 
 # Every part costs readers a scan, so the later ones are folded together when there are this many.
 MAX_PARTS = 8
@@ -57,11 +58,10 @@ class Snapshot:
         scans = [self.spark.read.schema(self.schema).parquet(part.location) for part in parts]
         if not scans:
             return self.last_written().where("false")
-        if self.key:
-            key = list(self.key)
-            keys = [scan.select(key) for scan in scans[1:]]
-            scans[:-1] = [scan.join(union_all(keys[at:]), key, "left_anti") for at, scan in enumerate(scans[:-1])]
-        return union_all(scans).select(self.schema.names) if len(scans) > 1 else scans[0]
+        if not self.key:
+            return union_all(scans)
+        visible = (without_keys(scan, union_all(scans[at + 1 :]), self.key) for at, scan in enumerate(scans[:-1]))
+        return union_all([scans[-1], *visible])
 
 
 class Table:
@@ -79,8 +79,9 @@ class Table:
         if not version:
             return None
         record = self.journal.read(version)
-        parts = tuple(Part(*part) for part in record["parts"])
-        return Snapshot(self.spark, self.key, version, StructType.fromJson(record["schema"]), parts, record["progress"])
+        parts = tuple(Part(self._resolve(name), written) for name, written in record["parts"])
+        schema = StructType.fromJson(record["schema"])
+        return Snapshot(self.spark, self.key, version, schema, parts, record["progress"])
 
     def current(self) -> Snapshot:
         snapshot = self.snapshot()
@@ -114,6 +115,15 @@ class Table:
         parts = [*self._fewer_parts(stored), self._write(rows, version)]
         return self._publish(version, schema, parts, {**stored.progress, **(progress or {})})
 
+    def obsolete_parts(self, keep_versions: int) -> list[str]:
+        """The folders that none of the last versions needs. Removing them is left to the owner's retention policy."""
+        latest = len(self.journal)
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        needed = {part.location for version in {*kept, latest} if version for part in self.snapshot(version).parts}
+        names = list_names(self.spark, posixpath.join(self.folder, "v*-*"))
+        finished = (name for name in names if int(name[1 : name.index("-")]) <= latest)
+        return sorted(set(map(self._resolve, finished)) - needed)
+
     def _fewer_parts(self, stored: Snapshot) -> Sequence[Part]:
         if len(stored.parts) < MAX_PARTS:
             return stored.parts
@@ -122,10 +132,15 @@ class Table:
         return [*stored.parts[:kept], self._write(stored.read_parts(stored.parts[kept:]), stored.version)]
 
     def _write(self, rows: DataFrame, version: int) -> Part:
-        location = qualified(self.spark, posixpath.join(self.folder, f"v{version}-{uuid4().hex[:12]}"))
+        location = self._resolve(f"v{version}-{uuid4().hex[:12]}")
         rows.write.parquet(location)
         return Part(location, version)
 
     def _publish(self, version: int, schema: StructType, parts: Sequence[Part], progress: Mapping) -> Snapshot:
-        self.journal.write(version, {"schema": schema.jsonValue(), "parts": parts, "progress": progress})
+        names = [(part.location.removeprefix(self._resolve("")), part.version) for part in parts]
+        self.journal.write(version, {"schema": schema.jsonValue(), "parts": names, "progress": progress})
         return Snapshot(self.spark, self.key, version, schema, tuple(parts), progress)
+
+    def _resolve(self, name: str) -> str:
+        """The journal names the table's own parts without their folder, so that a warehouse can be moved."""
+        return name if "/" in name else posixpath.join(self.folder, name)
