@@ -1,6 +1,6 @@
 """How the operational system's customer numbers, which silver discards, relate to surrogate customer keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models import silver
@@ -9,6 +9,12 @@ from tallyhouse.operators.slices import with_group_totals
 from tallyhouse.storage.scratch import stage
 
 
+def customer_number() -> Column:
+    """A bronze row's customer number; null for NaN. Adding zero turns -0.0 into 0.0."""
+    number = F.col("customer_id")
+    return F.when(~F.isnan(number), number + 0.0)
+
+
 def crosswalk(bronze: DataFrame) -> DataFrame:
     """Each pair of customer number and key, with how many partners either has. Both are 1 in a clean match."""
     pairs = stage(
@@ -32,6 +38,5 @@ def key_history(bronze: DataFrame) -> DataFrame:
 
 
 def _numbered(bronze: DataFrame) -> DataFrame:
-    """The silver rows that have a customer number. Adding zero turns -0.0 into 0.0."""
-    number = F.col("customer_id")
-    return silver.transaction(bronze.where(number.isNotNull() & ~F.isnan(number)), source_customer_id=number + 0.0)
+    """The silver rows that have a customer number."""
+    return silver.transaction(bronze, source_customer_id=customer_number()).where("source_customer_id IS NOT NULL")

@@ -4,6 +4,7 @@ A shared contact alone isn't enough, because households and offices share phones
 accents, punctuation and placeholders are set aside, two keys are linked if they have
 
 * the same first name and email (a new surname or phone);
+* the same first name and customer number in the source (all contacts new or missing);
 * the same full name and phone (a new email);
 * the same first name and a phone that few keys share (a new surname and email);
 * the same email, or the same phone and no email, and full names one typo apart; or
@@ -18,9 +19,10 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.customer_keys import customer_number
 from tallyhouse.analytics.identity import comparable_email, comparable_phone
 from tallyhouse.models.gold import CUSTOMERS
-from tallyhouse.models.silver import CUSTOMER_DETAILS, key_of
+from tallyhouse.models.silver import CUSTOMER_DETAILS, key_of, transaction
 from tallyhouse.operators.components import connected_components, relabel
 from tallyhouse.operators.slices import with_group_totals
 from tallyhouse.sources.rows import MISSING_TOKENS
@@ -33,22 +35,22 @@ HOUSEHOLD_KEYS = 8
 MIN_LENGTH_FOR_TYPOS = 10
 
 
-def match_customers(silver: DataFrame) -> DataFrame:
+def match_customers(bronze: DataFrame) -> DataFrame:
     """Each `customer_id` with its `person_id`, that person's `member_count` and their merged details.
 
     Each detail comes from the most recently landed key that has a usable value. Keys seen more than once go
     first, since a typo is seldom repeated.
     """
     # Staging fixes the serial numbers, which are cheaper to shuffle and to aggregate than the ids.
-    records = stage(_records(silver).withColumn("serial", F.monotonically_increasing_id()))
+    records = stage(_records(bronze).withColumn("serial", F.monotonically_increasing_id()))
     labels = connected_components(_links(stage(_match_keys(_with_context(records)))))
     clustered = relabel(records.withColumnRenamed("serial", "cluster"), "cluster", labels)
 
-    standing = ((F.col("rows") > 1).alias("confirmed"), "last_landed", "customer_id")
-    best = {
-        f"best_{name}": (F.max, F.when(F.col(name).isNotNull(), F.struct(*standing, F.col(f"shown.{name}").alias("value"))))
-        for name in CUSTOMERS.attributes
-    }
+    def candidate(detail: str) -> Column:
+        standing = ((F.col("rows") > 1).alias("confirmed"), "last_landed", "customer_id")
+        return F.when(F.col(detail).isNotNull(), F.struct(*standing, F.col(f"shown.{detail}").alias("value")))
+
+    best = {f"best_{name}": (F.max, candidate(name)) for name in CUSTOMERS.attributes}
     totals = {"person_id": (F.min, "customer_id"), "member_count": (F.sum, F.lit(1)), **best}
     people = with_group_totals(clustered, ["cluster"], salt_by="customer_id", **totals)
     details = (F.col(f"best_{name}.value").alias(name) for name in CUSTOMERS.attributes)
@@ -66,20 +68,30 @@ def _base(letter: str) -> str:
     return unicodedata.normalize("NFD", letter)[0]
 
 
-def _records(silver: DataFrame) -> DataFrame:
-    """One row per customer key: its comparable details, the same as they are `shown`, and how well it is attested."""
+def _records(bronze: DataFrame) -> DataFrame:
+    """One row per customer key: its comparable details, the same as they are `shown`, and how well it is attested.
+
+    Now and then a sale carries somebody else's customer number, so a key's `number` is its commonest one.
+    """
 
-    def unpadded(column: str) -> Column:
+    def unpadded(column: str, name: str) -> Column:
         text = F.regexp_replace(column, r"\A[\s\h]++|(?<![\s\h])[\s\h]++\z", "")
-        return F.when(~text.isin("", *MISSING_TOKENS), text)
+        return F.when(~text.isin("", *MISSING_TOKENS), text).alias(name)
 
-    shown = F.struct(*(unpadded(part).alias(name) for part, name in zip(CUSTOMER_DETAILS, CUSTOMERS.attributes, strict=True)))
+    shown = F.struct(*map(unpadded, CUSTOMER_DETAILS, CUSTOMERS.attributes))
+    number_votes = F.when(F.col("number").isNotNull(), F.struct("rows", "number"))
     return (
-        silver.groupBy(*CUSTOMER_DETAILS)
+        transaction(bronze, number=customer_number())
+        .groupBy(*CUSTOMER_DETAILS, "number")
         .agg(F.count("*").alias("rows"), F.max("landed_at").alias("last_landed"))
         .withColumns({"customer_id": key_of("customer_id"), "shown": shown})
         .groupBy("customer_id")
-        .agg(F.sum("rows").alias("rows"), F.max("last_landed").alias("last_landed"), F.min("shown").alias("shown"))
+        .agg(
+            F.max(number_votes)["number"].alias("number"),
+            F.sum("rows").alias("rows"),
+            F.max("last_landed").alias("last_landed"),
+            F.min("shown").alias("shown"),
+        )
         .withColumns(
             {
                 "first_name": comparable_name(F.col("shown.first_name")),
@@ -98,7 +110,7 @@ def _with_context(records: DataFrame) -> DataFrame:
     record could join two people of one household.
     """
     parts = ("first_name", "last_name")
-    known = records.select("serial", *CUSTOMERS.attributes, F.coalesce("email", "phone").alias("contact"))
+    known = records.select("serial", "number", *CUSTOMERS.attributes, F.coalesce("email", "phone").alias("contact"))
     extremes = {f"min_{part}": (F.min, part) for part in parts} | {f"max_{part}": (F.max, part) for part in parts}
     agreed = {part: F.col(f"min_{part}").eqNullSafe(F.col(f"max_{part}")) for part in parts}
     named = stage(
@@ -107,7 +119,8 @@ def _with_context(records: DataFrame) -> DataFrame:
         .withColumns({"full_name": F.concat(*parts), "names_vary": ~(agreed["first_name"] & agreed["last_name"])})
         .drop(*extremes)
     )
-    offices = stage(named.groupBy("phone").agg(F.count("*").alias("office_keys")).where(F.col("office_keys") > HOUSEHOLD_KEYS))
+    phones = named.groupBy("phone").agg(F.count("*").alias("office_keys"))
+    offices = stage(phones.where(F.col("office_keys") > HOUSEHOLD_KEYS))
     phoneless = stage(named.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_namesakes")))
     return named.join(offices, "phone", "left").join(phoneless, "full_name", "left")
 
@@ -120,6 +133,7 @@ def _match_keys(records: DataFrame) -> DataFrame:
 
     exact = F.array(
         key("first name and email", "first_name", "email"),
+        key("first name and number", "first_name", F.col("number").cast("string")),
         key("full name and phone", "full_name", "phone"),
         F.when(F.col("office_keys").isNull(), key("first name and phone", "first_name", "phone")),
     )

@@ -44,7 +44,8 @@ def median_quantities(sales: DataFrame) -> DataFrame:
         .groupBy("product_id", "quantity")
         .agg(F.sum("count").alias("count"))
     )
-    return stage(exact_percentile(stage(histogram), ["product_id"], "quantity", 50).withColumnRenamed("quantity", "median"))
+    medians = exact_percentile(stage(histogram), ["product_id"], "quantity", 50)
+    return stage(medians.withColumnRenamed("quantity", "median"))
 
 
 def with_median_quantity(rows: DataFrame, medians: DataFrame) -> DataFrame:

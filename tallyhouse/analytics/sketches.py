@@ -1,24 +1,25 @@
 """Estimates from summaries of bounded size. Tasks exchange the summaries, never the facts."""
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT_TYPE
 from tallyhouse.models.marts import BY_COUNTRY, with_calendar_month
-from tallyhouse.storage.scratch import stage
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_BITS = 14
 
 PRICE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a rank by less than 0.15% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 2_000
 
-# Below this size, an amount with four decimals has at most 15 digits and survives being a double.
-_EXACT_AS_DOUBLE = 1e11
+# The last decimal of an amount. Counted in these, every amount is a whole number that fits 64 bits.
+_SMALLEST_AMOUNT = Decimal("0.0001")
 
 
 def customer_sketches(facts: DataFrame, calendar: DataFrame, locations: DataFrame) -> DataFrame:
@@ -49,35 +50,38 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values of each text column that at least `share` of the rows hold, with their counts.
+    """The values of each text column that at least `share` of the rows hold, from one pass.
 
-    One pass finds a few hundred candidates per column with frequent-items summaries, which miss no heavy
-    value. A second pass counts only those, so the long tail of rare keys is never shuffled.
+    A frequent-items sketch never counts too few, so no heavy value is missed. It is sized to count too many by
+    less than a tenth of `share`, so a value that is that close below the line may be listed as well.
     """
-    candidates = rows.freqItems(list(columns), support=share / 2).first()
-    watched = (F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, candidates, strict=True))
-    counts = rows.select(*watched).unpivot([], list(columns), "field_name", "field_value").groupBy("field_name", "field_value").count()
-    total = F.sum("count").over(Window.partitionBy("field_name"))
+    most_possible = math.ceil(1 / share)
+    sizes = (F.lit(2 * most_possible), F.lit(40 * most_possible))
     return (
-        counts.withColumn("is_heavy", F.col("count") / total >= share)
-        .where("is_heavy AND field_value IS NOT NULL")
-        .select("field_name", "field_value", F.col("count").alias("row_estimate"))
+        rows.agg(
+            F.count("*").alias("row_count"),
+            *(F.call_function("approx_top_k", F.col(name), *sizes).alias(name) for name in columns),
+        )
+        .unpivot("row_count", list(columns), "field_name", "commonest")
+        .select("field_name", "row_count", F.inline("commonest").alias("field_value", "row_estimate"))
+        .where(F.col("field_value").isNotNull() & (F.col("row_estimate") / F.col("row_count") >= share))
+        .drop("row_count")
     )
 
 
 def price_quantiles(facts: DataFrame) -> DataFrame:
     """Per product, the number of known prices and estimates of `PRICE_QUANTILES`, each one of its own prices."""
-    quantiles = F.percentile_approx(F.col("price").cast("double"), list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = stage(
+    whole_price = (F.col("price") * int(1 / _SMALLEST_AMOUNT)).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(whole_price, QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(PRICE_QUANTILES.values())))
+    price_count = F.count("price")
+    prices = (
+        (F.col("quantiles")[at] * F.lit(_SMALLEST_AMOUNT)).cast(AMOUNT_TYPE).alias(name)
+        for at, name in enumerate(PRICE_QUANTILES)
+    )
+    return (
         facts.groupBy("product_id")
-        .agg(F.count("price").alias("price_count"), *(quantiles[at].alias(name) for at, name in enumerate(PRICE_QUANTILES)))
+        .agg(price_count.alias("price_count"), F.when(price_count > 0, quantiles).alias("quantiles"))
         .where("price_count > 0")
+        .select("product_id", "price_count", *prices)
     )
-    is_exact = F.greatest(*map(F.abs, PRICE_QUANTILES)) < _EXACT_AS_DOUBLE
-    exact = estimates.where(is_exact).withColumns({name: F.col(name).cast(AMOUNT_TYPE) for name in PRICE_QUANTILES})
-    blurred = estimates.where(~is_exact)
-    if blurred.isEmpty():
-        return exact
-    # The sketch holds doubles, which lose the last digits of a huge price. Those are looked up again.
-    prices = (F.min(F.when(F.col("price").cast("double") == F.col(name), F.col("price"))).alias(name) for name in PRICE_QUANTILES)
-    return exact.unionByName(facts.join(blurred, "product_id").groupBy("product_id", "price_count").agg(*prices))

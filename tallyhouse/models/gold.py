@@ -40,14 +40,17 @@ class Dimension:
     def members(self, silver: DataFrame) -> DataFrame:
         """One row per id. Where natural keys share an id, the one that sorts first stands for it.
 
-        Repeats are dropped before the id is hashed, so that neither it nor a hot member's rows are shuffled.
+        Repeats are dropped before the id is hashed, so a hot member shrinks to one row per task. Without the
+        `repartition`, the optimizer would fuse the two aggregations, and hash and sort every silver row.
         """
         parts = NATURAL_KEYS[self.foreign_key]
         member = F.struct(*(F.col(part).alias(name) for part, name in zip(parts, self.attributes, strict=True)))
         return (
             silver.select(*parts)
             .distinct()
-            .groupBy(key_of(self.foreign_key).alias("id"))
+            .withColumn("id", key_of(self.foreign_key))
+            .repartition("id")
+            .groupBy("id")
             .agg(F.min(member).alias("member"))
             .select("id", "member.*")
         )

@@ -31,10 +31,19 @@ class Mart:
 
         Facts are summed per key first, so the join sees one row for the busiest customer, day or place.
         """
+        return self._rolled_up(facts.groupBy(self.foreign_key).agg(F.sum(sale_value()).alias("exact")), dimension)
+
+    def own_totals(self, totals: DataFrame) -> DataFrame:
+        """This mart's share of `totals_per_key`."""
+        return totals.where(F.col("mart") == self.name)
+
+    def revenue_from_totals(self, totals: DataFrame, dimension: DataFrame) -> DataFrame:
+        """The same as `revenue`, from `totals_per_key` in place of the facts."""
+        return self._rolled_up(self.own_totals(totals), dimension)
+
+    def _rolled_up(self, per_key: DataFrame, dimension: DataFrame) -> DataFrame:
         return (
-            facts.groupBy(self.foreign_key)
-            .agg(F.sum(sale_value()).alias("exact"))
-            .join(self.members(dimension), self.foreign_key)
+            per_key.join(self.members(dimension), self.foreign_key)
             .groupBy(*self.groups)
             .agg(to_cents(F.sum("exact")).alias(self.measure))
         )
@@ -68,6 +77,21 @@ BY_COUNTRY = Mart(
 MARTS = (MONTHLY, BY_CUSTOMER, BY_COUNTRY)
 
 
+def totals_per_key(facts: DataFrame) -> DataFrame:
+    """What all marts need, in one pass: per `mart` and foreign key, the `rows`, `valued_rows` and `exact` revenue."""
+    keys = [mart.foreign_key for mart in MARTS]
+    return (
+        facts.select(*keys, sale_value().alias("value"))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(
+            F.coalesce(*(F.when(F.grouping(mart.foreign_key) == 0, mart.name) for mart in MARTS)).alias("mart"),
+            F.count("*").alias("rows"),
+            F.count("value").alias("valued_rows"),
+            F.sum("value").alias("exact"),
+        )
+    )
+
+
 def with_calendar_month(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose `transaction_date` is a day of the calendar, with its `year`, `month` and `quarter`."""
     dated = rows.withColumn("transaction_date", computed_once(F.col("transaction_date")))

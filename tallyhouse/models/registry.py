@@ -23,7 +23,8 @@ class Model:
     """`define` takes one DataFrame per input, or the session if there are no inputs.
 
     An incremental model has one input. New rows of it go through `define_changes` if there is one, else
-    through `define`, and are merged on `key`.
+    through `define`, and are merged on `key`. If the model `follows_mark`, rows are new when they landed after its
+    high-water mark, and get the build's load time. Otherwise it takes whatever was landed and keeps those stamps.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Model:
     define: Callable[..., DataFrame]
     key: tuple[str, ...] = ()
     define_changes: Callable[[DataFrame], DataFrame] | None = None
+    follows_mark: bool = True
 
 
 _BY_ID = ("transaction_id",)
@@ -41,7 +43,7 @@ _BY_ID = ("transaction_id",)
 STAGES = (
     (Model(BRONZE, "bronze", "view", ("landing",), bronze.customer_transactions),),
     (
-        Model(QUARANTINE, "bronze", "incremental", (BRONZE,), bronze.missing_quantity, _BY_ID),
+        Model(QUARANTINE, "bronze", "incremental", (BRONZE,), bronze.missing_quantity, _BY_ID, follows_mark=False),
         Model(SILVER, "silver", "incremental", (BRONZE,), silver.transaction, _BY_ID, silver.transaction_changes),
         Model(CALENDAR, "gold", "table", (), gold.date_dim),
     ),

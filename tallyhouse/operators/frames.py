@@ -1,7 +1,7 @@
 """Everyday DataFrame helpers."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -21,11 +21,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
-    """A few rows of settings as a constant in the plan, which starts no Python worker when it is read."""
+def literal_structs(rows: Iterable[Sequence], **types: str) -> Column:
+    """A few rows of settings or counts as a constant array of structs. `types` names and types their fields."""
     records = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))
+    return F.from_json(F.lit(records), f"array<struct<{fields}>>")
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """`literal_structs` as a DataFrame. Unlike `createDataFrame`, it starts no Python worker when it is read."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, **types)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,16 +56,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks > 2 and size < cores * _SCAN_TASK_BYTES / 2 else scan
 
 
-def row_counts(frames: Mapping[str, Mapping[str, DataFrame]], label: str) -> DataFrame:
-    """Count many frames with one shuffle: a row for each outer key and a column for each inner key."""
-    counted = [(name, column, rows) for name, columns in frames.items() for column, rows in columns.items()]
-    spark = counted[0][2].sparkSession
-    labels = literal_rows(spark, [(name, None) for name in frames], **{label: "string", "counted": "string"})
-    tagged = (rows.select(F.lit(name).alias(label), F.lit(column).alias("counted")) for name, column, rows in counted)
-    counts = {column: F.count_if(F.col("counted") == column).alias(column) for _, column, _ in counted}
-    return union_all([labels, *tagged]).groupBy(label).agg(*counts.values())
-
-
 def refuse_any(offenders: DataFrame, problem: str) -> None:
     """Raise `RefusedDataError`, with a few examples, if there is any such row."""
     examples = offenders.take(3)

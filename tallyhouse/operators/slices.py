@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.session import shuffle_partitions
 
 # An aggregate function that can be applied to its own results (min, max or sum), and what to apply it to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -44,8 +45,7 @@ def slice_summaries(
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], salt_by: str, **totals: Total) -> DataFrame:
     """Give each row totals of its group. `salt_by` should differ within a group; the rows are read twice."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("slice", F.pmod(F.xxhash64(salt_by), F.lit(slices)))
+    salted = rows.withColumn("slice", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows.sparkSession))))
     return join_null_safe(salted, slice_summaries(salted, group, totals), [*group, "slice"]).drop("slice")
 
 

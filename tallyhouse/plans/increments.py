@@ -1,6 +1,7 @@
 """High-water marks: which rows of a table a consumer hasn't had yet."""
 
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,13 @@ class Cursor:
     mark: str | None
 
 
+class Increment(NamedTuple):
+    """The rows that a consumer hasn't had yet, and where its cursor stands once it has."""
+
+    rows: DataFrame
+    reached: Cursor
+
+
 def unread_rows(source: str, stored: Snapshot, cursor: Cursor | None, stamp: str = "load_timestamp") -> DataFrame:
     """The rows past the cursor. The parts of the table that it has already covered aren't opened."""
     if cursor is None:
@@ -28,9 +36,11 @@ def unread_rows(source: str, stored: Snapshot, cursor: Cursor | None, stamp: str
     return newer_than(stored.read(since_version=cursor.version if cursor.source == source else 0), cursor.mark, stamp)
 
 
-def advanced(source: str, stored: Snapshot, cursor: Cursor | None, unread: DataFrame) -> Cursor:
-    """Where the cursor stands once the unread rows are consumed."""
-    return Cursor(source, stored.version, high_water_mark(unread) or (cursor and cursor.mark))
+def next_increment(source: str, stored: Snapshot, cursor: Cursor | None) -> Increment:
+    """The rows past the cursor. If there are none, the mark stays where it is."""
+    rows = unread_rows(source, stored, cursor)
+    mark = high_water_mark(rows) or (cursor.mark if cursor else None)
+    return Increment(rows, Cursor(source, stored.version, mark))
 
 
 class Subscription:
@@ -40,13 +50,10 @@ class Subscription:
         self.table = table
         self.cursors = Journal(table.spark, folder)
 
-    def pending(self) -> tuple[DataFrame, Cursor]:
+    def pending(self) -> Increment:
         """The rows that are new since the last `acknowledge`, and the cursor to acknowledge when they are done."""
         record = self.cursors.latest()
-        cursor = record and Cursor(**record)
-        stored = self.table.current()
-        rows = unread_rows(self.table.folder, stored, cursor)
-        return rows, advanced(self.table.folder, stored, cursor, rows)
+        return next_increment(self.table.folder, self.table.current(), Cursor(**record) if record else None)
 
     def acknowledge(self, cursor: Cursor) -> None:
         self.cursors.append(asdict(cursor))

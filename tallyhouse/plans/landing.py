@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
 from tallyhouse.operators.frames import refuse_any
-from tallyhouse.operators.merge import matching
+from tallyhouse.operators.merge import latest_per_key, matching
 from tallyhouse.quality.deliveries import grade_files, key_conflicts
 from tallyhouse.schemas import LANDING_COLUMNS, SOURCE_COLUMNS, VALUE_COLUMNS
 from tallyhouse.session import concurrently
-from tallyhouse.sources.csv_lines import accepted_lines, header_names, header_verdicts, judge_lines, rejected_lines
+from tallyhouse.sources.csv_lines import accepted_lines, header_verdicts, judge_lines, rejected_lines
 from tallyhouse.sources.exports import Loadable
 from tallyhouse.sources.rows import unloadable_rows, winning_rows
 from tallyhouse.storage.scratch import Scratch
@@ -27,9 +27,11 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, key: Sequence[str] = ()) -> Table:
-            return Table(spark, posixpath.join(folder, name), key)
+            self.tables.append(Table(spark, posixpath.join(folder, name), key))
+            return self.tables[-1]
 
         self.spark = spark
+        self.tables: list[Table] = []
         self.table = table("customer_transactions", LANDING_KEY)
         self.rejected_rows = table("rejected_feed_rows", ["feed_id"])
         self.rejected_lines = table("rejected_csv_lines", LINE_KEY)
@@ -95,32 +97,35 @@ class Landing:
 
     def _apply(self, accepted: DataFrame) -> None:
         stored = self.table.snapshot()
-        incomplete = stored and matching(stored.read(), accepted.where(~_holds_every_column()), LANDING_KEY)
-        self.table.merge(rows_after_lines(accepted, incomplete))
+        patched = matching(stored.read(), accepted.where(_is_partial()), LANDING_KEY) if stored else None
+        self.table.merge(rows_after_lines(accepted, patched))
 
 
 def rows_after_lines(accepted: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The landing rows that applying the lines one by one would leave, in a single aggregation.
+    """The landing rows that applying the lines one by one would leave.
 
     An id's last complete line is its row, except for the cells that later lines of partial files overwrite.
     A `stored` row counts as a complete line before all others, so it is needed only for ids in partial files.
     """
-    turn, is_complete = F.struct("received_at", "file_id", "line_no").alias("turn"), _holds_every_column()
-    writes = accepted.select(*SOURCE_COLUMNS, "position", turn, is_complete.alias("is_complete"))
+    lines = accepted.withColumn("turn", F.struct("received_at", "file_id", "line_no"))
+    complete = lines.where(~_is_partial()).select(*SOURCE_COLUMNS, "turn")
     if stored is not None:
-        writes = writes.unionByName(stored.selectExpr(*SOURCE_COLUMNS, "true AS is_complete"), allowMissingColumns=True)
+        complete = complete.unionByName(stored.select(*SOURCE_COLUMNS), allowMissingColumns=True)
     last_cells = (
-        F.expr(f"max((turn, {name} AS cell)) FILTER (WHERE NOT is_complete AND position.{name} > 0) AS {name}")
+        F.expr(f"max((turn, {name} AS cell)) FILTER (WHERE NOT array_contains(absent_columns, '{name}')) AS new_{name}")
         for name in VALUE_COLUMNS
     )
-    last = writes.groupBy(*LANDING_KEY).agg(
-        F.max(F.when(F.col("is_complete"), F.struct("turn", *VALUE_COLUMNS))).alias("line"),
-        F.max("turn.received_at").alias("load_timestamp"),
-        *last_cells,
+    patched_at = F.max("received_at").alias("patched_at")
+    patches = lines.where(_is_partial()).groupBy(*LANDING_KEY).agg(patched_at, *last_cells)
+    values = (
+        f"if(new_{name} IS NULL OR new_{name}.turn < turn, {name}, new_{name}.cell) AS {name}" for name in VALUE_COLUMNS
+    )
+    return (
+        latest_per_key(complete, LANDING_KEY, ["turn"])
+        .join(patches, list(LANDING_KEY), "full")
+        .selectExpr(*LANDING_KEY, *values, "greatest(turn.received_at, patched_at) AS load_timestamp")
     )
-    values = (f"if({name} IS NULL OR {name}.turn < line.turn, line.{name}, {name}.cell) AS {name}" for name in VALUE_COLUMNS)
-    return last.selectExpr(*LANDING_KEY, *values, "load_timestamp")
 
 
-def _holds_every_column() -> Column:
-    return F.least(*(f"position.{name}" for name in VALUE_COLUMNS)) > 0
+def _is_partial() -> Column:
+    return F.array_size("absent_columns") > 0

@@ -1,81 +1,97 @@
 """Reports on what a warehouse holds and on what a build changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
-from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS, QUARANTINE
-from tallyhouse.operators.frames import literal_rows, row_counts, union_all
+from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
+from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.merge import without_keys
 from tallyhouse.plans.warehouse import BuildResult, Warehouse
-from tallyhouse.storage.table import Snapshot
+from tallyhouse.session import concurrently
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Each published model with its schema, its materialization and the number of rows read back from it."""
-    models = [MODELS[name] for name in warehouse.published()]
-    described = literal_rows(
+
+    def entry(name: str) -> tuple:
+        model = MODELS[name]
+        schema = warehouse.schema_name(model.layer)
+        return warehouse.target, schema, name, model.materialization, warehouse.read(name).count()
+
+    return literal_rows(
         warehouse.spark,
-        [(warehouse.target, warehouse.schema_name(model.layer), model.name, model.materialization) for model in models],
+        concurrently(warehouse.spark, (partial(entry, name) for name in warehouse.published())),
         target_name="string",
         schema_name="string",
         model_name="string",
         materialization="string",
+        row_count="bigint",
     )
-    counts = row_counts({model.name: {"row_count": warehouse.read(model.name)} for model in models}, "model_name")
-    return described.join(counts, "model_name").select(*described.columns, "row_count")
 
 
 def model_outcomes(warehouse: Warehouse, build: BuildResult) -> DataFrame:
     """Each model's status in a checked build, and how many of its recorded checks failed; null if it was skipped."""
     statuses = literal_rows(warehouse.spark, build.status.items(), model_name="string", status="string")
-    failed = warehouse.check_results.read().where(F.col("checked_at") == moment_literal(build.load_time))
-    failed_checks = F.when(F.col("status") != "skipped", F.zeroifnull("count")).cast("int")
-    return statuses.join(failed.where("failures > 0").groupBy("model_name").count(), "model_name", "left").select(
-        "model_name", "status", failed_checks.alias("failed_checks")
+    recorded = warehouse.check_results.read().where(F.col("checked_at") == moment_literal(build.load_time))
+    failed_checks = F.when(F.max("status") != "skipped", F.count_if(F.col("failures") > 0)).cast("int")
+    return (
+        statuses.unionByName(recorded.select("model_name", "failures"), allowMissingColumns=True)
+        .groupBy("model_name")
+        .agg(F.max("status").alias("status"), failed_checks.alias("failed_checks"))
     )
 
 
 def with_merge_action(build: BuildResult, name: str) -> DataFrame:
     """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row."""
-    stored, written, key = _merge_sides(build.before[name], build.after[name])
+    stored, written = _merge_sides(build, name)
+    key = list(MODELS[name].key)
     known = _known_keys(stored, written, key).withColumn("merge_action", F.lit("updated"))
     merged = written.join(known, key, "left").fillna("inserted", ["merge_action"])
-    return merged.unionByName(stored.join(written, key, "left_anti").withColumn("merge_action", F.lit("kept")))
+    return merged.unionByName(without_keys(stored, written, key).withColumn("merge_action", F.lit("kept")))
 
 
 def merge_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
     """Per incremental table, its rows before and after a build and the keys that the merge inserted and updated."""
-    counted = {}
-    for name in filter(build.after.__contains__, INCREMENTAL_MODELS):
-        stored, written, key = _merge_sides(build.before[name], build.after[name])
-        if name == QUARANTINE:
-            # No mark applies here: the merge covers all these rows, though it rewrites only those that landed anew.
-            written = MODELS[name].define(warehouse.landing.read())
-        counted[name] = {
-            "rows_before": stored,
-            "keys_written": written,
-            "keys_updated": _known_keys(stored, written, key),
-            "rows_after": build.after[name].read(),
-        }
-    return row_counts(counted, "model_name").selectExpr(
-        "model_name", "rows_before", "keys_written - keys_updated AS keys_inserted", "keys_updated", "rows_after"
+
+    def entry(name: str) -> tuple:
+        model = MODELS[name]
+        stored, written = _merge_sides(build, name)
+        if not model.follows_mark:
+            # Such a merge covers the whole landing table, though it rewrites only the rows that landed anew.
+            written = model.define(warehouse.landing.read())
+        counted = (stored, written, _known_keys(stored, written, list(model.key)), build.after[name].read())
+        before, merged, updated, after = concurrently(warehouse.spark, (rows.count for rows in counted))
+        return name, before, merged - updated, updated, after
+
+    return literal_rows(
+        warehouse.spark,
+        concurrently(warehouse.spark, (partial(entry, name) for name in INCREMENTAL_MODELS if name in build.after)),
+        model_name="string",
+        rows_before="bigint",
+        keys_inserted="bigint",
+        keys_updated="bigint",
+        rows_after="bigint",
     )
 
 
-def refresh_summary(build: BuildResult) -> DataFrame:
+def refresh_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
     """Per incremental table, its rows before and after a full refresh and the keys that only one side has."""
     names = [name for name in INCREMENTAL_MODELS if name in build.after]
+    columns = ("model_name", "key", "side")
     keys = (
-        snapshot.read().select(F.lit(name).alias("model_name"), F.col(*snapshot.key).alias("key"), F.lit(side).alias("side"))
+        snapshot.read().select(F.lit(name), *snapshot.key, F.lit(side)).toDF(*columns)
         for name in names
         for side, snapshot in (("before", build.before[name]), ("after", build.after[name]))
         if snapshot
     )
-    spark = build.after[names[0]].spark
-    no_rows = literal_rows(spark, [(name, None, None) for name in names], model_name="string", key="string", side="string")
+    # A row on neither side keeps an empty table in the report.
+    listed = literal_rows(warehouse.spark, [(name, None, None) for name in names], **dict.fromkeys(columns, "string"))
     before, after = F.col("before"), F.col("after")
     return (
-        union_all([no_rows, *keys])
+        union_all([listed, *keys])
         .groupBy("model_name", "key")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")))
         .groupBy("model_name")
@@ -88,10 +104,12 @@ def refresh_summary(build: BuildResult) -> DataFrame:
     )
 
 
-def _merge_sides(before: Snapshot | None, after: Snapshot) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The rows stored before a merge, the rows that it wrote, and its key."""
-    stored = before.read() if before else after.read().where("false")
-    return stored, after.read(since_version=before.version if before else 0), list(after.key)
+def _merge_sides(build: BuildResult, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a table held before a build, and the rows that the build wrote to it."""
+    before, after = build.before[name], build.after[name]
+    if before is None:
+        return after.read().limit(0), after.read()
+    return before.read(), after.read(since_version=before.version)
 
 
 def _known_keys(stored: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:

@@ -1,36 +1,47 @@
 """Building the warehouse's models from the landing table, checking them, and reading them back."""
 
+import logging
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
-from tallyhouse.models.registry import BRONZE, LAYERS, MODELS, QUARANTINE, SILVER, STAGES, Model
+from tallyhouse.models.marts import MARTS, totals_per_key
+from tallyhouse.models.registry import BRONZE, FACTS, LAYERS, MODELS, SILVER, STAGES, Model
 from tallyhouse.models.silver import refuse_invalid_values
-from tallyhouse.operators.frames import spread
-from tallyhouse.plans.increments import Cursor, advanced, unread_rows
+from tallyhouse.operators.frames import literal_rows, spread
+from tallyhouse.plans.increments import Cursor, Increment, next_increment, unread_rows
 from tallyhouse.plans.landing import Landing
 from tallyhouse.quality.checks import Check
-from tallyhouse.quality.suite import WAREHOUSE_CHECKS, warehouse_report
-from tallyhouse.session import concurrently
-from tallyhouse.storage.files import Journal
+from tallyhouse.quality.suite import REPORT_COLUMNS, WAREHOUSE_CHECKS, warehouse_report
+from tallyhouse.session import JobPool, concurrently
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import MissingTableError, Snapshot, Table
 
+log = logging.getLogger(__name__)
+
 PRODUCTION = "pro"
 
 
 @dataclass
 class BuildResult:
-    """What a build did. A `status` is 'pass', 'warn', 'error' or 'skipped'."""
+    """What a build did.
+
+    A model's `status` is 'skipped', or else the worst grade of its checks: 'pass', 'warn' or 'error'. `checks` has
+    a row for each check that ran. `before` and `after` are the versions of each table around the build.
+    """
 
-    load_time: str
+    load_time: str = field(default_factory=lambda: datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f"))
     status: dict[str, str] = field(default_factory=dict)
+    checks: list[Row] = field(default_factory=list)
     before: dict[str, Snapshot | None] = field(default_factory=dict)
     after: dict[str, Snapshot] = field(default_factory=dict)
 
@@ -51,7 +62,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, target: str = PRODUCTION, user: str | None = None):
-        if not all(re.fullmatch(r"\w+", name or "", re.ASCII) for name in ([target, user] if target != PRODUCTION else [])):
+        if target != PRODUCTION and not all(re.fullmatch(r"\w+", name or "", re.ASCII) for name in (target, user)):
             raise ValueError("outside production, a target and a user of letters, digits and underscores are needed")
         self.spark = spark
         self.location = location
@@ -67,24 +78,44 @@ class Warehouse:
         model = MODELS[name]
         return Table(self.spark, self._folder(model.layer, name), model.key)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that this target reads or writes and that has been published, for upkeep."""
+        models = (self.table(name) for name, model in MODELS.items() if model.materialization != "view")
+        return [table for table in (*self.landing.tables, *models, self.check_results) if table.journal]
+
+    def is_published(self, name: str) -> bool:
+        return bool(self.table(name).journal)
+
     def published(self) -> list[str]:
-        return [name for name in MODELS if self._journal(name)]
+        return [name for name in MODELS if self.is_published(name)]
 
     def read(self, name: str) -> DataFrame:
         """A published model's current rows. A view is resolved against the current tables on every call."""
         model = MODELS[name]
         if model.materialization != "view":
             return self.table(name).read()
-        if not self._journal(name):
+        if not self.is_published(name):
             raise MissingTableError(f"the view {self.schema_name(model.layer)}.{name} isn't published")
         return self._view_rows(model)
 
+    def read_together(self, names: Collection[str], scratch: Scratch) -> dict[str, DataFrame]:
+        """Several published models, for as long as `scratch` lasts.
+
+        Once facts have been merged, every pass over them pays for hiding the replaced ones. So the marts share one.
+        """
+        marts = [mart for mart in MARTS if mart.name in names and self.is_published(mart.name)]
+        shared = {}
+        if len(marts) > 1 and len(self.table(FACTS).current().parts) > 1:
+            totals = scratch.stage(totals_per_key(self.read(FACTS)))
+            shared = {mart.name: mart.revenue_from_totals(totals, self.read(mart.dimension)) for mart in marts}
+        return {name: shared[name] if name in shared else self.read(name) for name in names}
+
     def publish_view(self, name: str) -> None:
         """Record that a view exists, and offer it to this session's SQL as `<schema>_<model>`. No rows are stored."""
         model = MODELS[name]
         self._view_rows(model).createOrReplaceTempView(f"{self.schema_name(model.layer)}_{name}")
-        if not self._journal(name):
-            self._journal(name).append({"view_of": model.inputs})
+        if not self.is_published(name):
+            self.table(name).journal.append({"view_of": model.inputs})
 
     def build(
         self,
@@ -96,7 +127,7 @@ class Warehouse:
         skip_static: bool = True,
         strict: bool = False,
     ) -> BuildResult:
-        """Bring the selected models up to date in dependency order, then run and record their checks.
+        """Bring the selected models up to date in dependency order, and run and record their checks.
 
         An incremental table is built whole the first time or on `full_refresh`, and merges only new rows after
         that. If silver was never stored, the gold tables clean the rows that they need on the way.
@@ -108,123 +139,143 @@ class Warehouse:
         selected = set(select)
         if unknown := selected - set(MODELS):
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-        run = _Build(self, checks, gate_from, full_refresh, skip_static, strict)
-        for stage in STAGES:
-            built = run.materialize([model for model in stage if model.name in selected])
-            if gate_from:
-                run.check(built)
-        if not gate_from:
-            run.check(selected)
-        elif "error" in run.result.status.values():
-            raise QualityGateError(run.result)
-        return run.result
+        if gate_from not in (None, *LAYERS):
+            raise ValueError(f"unknown layer: {gate_from}")
+        result = _Build(self, checks, gate_from, full_refresh, skip_static, strict).run(selected)
+        if gate_from and "error" in result.status.values():
+            raise QualityGateError(result)
+        return result
 
     def _view_rows(self, model: Model) -> DataFrame:
         inputs = [self.landing.table.read()] if model.name == BRONZE else map(self.read, model.inputs)
         return model.define(*inputs)
 
-    def _journal(self, name: str) -> Journal:
-        return self.table(name).journal
-
     def _folder(self, layer: str, name: str) -> str:
         return posixpath.join(self.location, self.target, self.schema_name(layer), name)
 
 
+@dataclass
 class _Build:
     """One run of `Warehouse.build`."""
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        checks: Sequence[Check],
-        gate_from: str | None,
-        full_refresh: bool,
-        skip_static: bool,
-        strict: bool,
-    ):
-        self.warehouse = warehouse
-        self.checks = checks
-        self.lenient_layers = LAYERS[: LAYERS.index(gate_from)] if gate_from else ()
-        self.full_refresh = full_refresh
-        self.skip_static = skip_static
-        self.strict = strict
-        self.result = BuildResult(load_time=datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f"))
-        self._increments: dict[tuple[str, Cursor | None], tuple[DataFrame, Cursor]] = {}
-
-    def materialize(self, stage: Sequence[Model]) -> list[str]:
-        """Write the models that no error feeds, side by side, and name them."""
-        status = self.result.status
-        for model in stage:
-            blocked = any(status.get(name) in ("error", "skipped") for name in model.inputs)
-            status[model.name] = "skipped" if blocked else "pass"
-        ready = [model for model in stage if status[model.name] != "skipped"]
-        concurrently(self.warehouse.spark, filter(None, map(self._write_job, ready)))
-        return [model.name for model in ready]
-
-    def check(self, names: Iterable[str]) -> None:
-        """Run and record the checks of these models, and give each model its worst grade."""
-        checks = [check for check in self.checks if check.model_name in names]
-        if not checks:
-            return
-        published = {None, *self.warehouse.published()}
-        checks = [check for check in checks if check.parent_name in published]
-        needed = {name for check in checks for name in (check.model_name, check.parent_name) if name}
-        report = warehouse_report({name: self.warehouse.read(name) for name in needed}, checks)
-        softened = F.col("layer").isin(*self.lenient_layers) & (F.col("status") == "error")
-        status = F.when(softened, "warn").otherwise(F.col("status"))
-        recorded = self.warehouse.check_results.merge(
-            report.withColumns({"status": status, "checked_at": moment_literal(self.result.load_time)})
-        )
-        grades = set(recorded.last_written().select("model_name", "status").collect())
-        for grade in ("warn", "error"):
-            self.result.status.update({name: grade for name in names if (name, grade) in grades})
-
-    def _write_job(self, model: Model) -> Callable[[], object] | None:
+    warehouse: Warehouse
+    checks: Sequence[Check]
+    gate_from: str | None
+    full_refresh: bool
+    skip_static: bool
+    strict: bool
+    result: BuildResult = field(default_factory=BuildResult)
+    _landed: dict[Cursor | None, Increment] = field(default_factory=dict)
+    _landed_lock: Lock = field(default_factory=Lock)
+
+    def run(self, selected: Collection[str]) -> BuildResult:
+        """A stage's checks run beside the next stage's writes, unless a gate has to wait for them."""
+        spark = self.warehouse.spark
+        checking: list[Future] = []
+        with JobPool(spark) as background:
+            for stage in STAGES:
+                models = self._unblocked(model for model in stage if model.name in selected)
+                concurrently(spark, (partial(self._materialize, model) for model in models))
+                checking.append(background.submit(self._check, models))
+                if self.gate_from:
+                    checking[-1].result()
+        self.result.checks = [row for job in checking for row in job.result()]
+        if self.result.checks:
+            report = literal_rows(spark, self.result.checks, **REPORT_COLUMNS)
+            self.warehouse.check_results.merge(report.withColumn("checked_at", moment_literal(self.result.load_time)))
+        return self.result
+
+    def _unblocked(self, models: Iterable[Model]) -> list[Model]:
+        """The models that no error feeds. The others are marked as skipped."""
+        status, unblocked = self.result.status, []
+        for model in models:
+            if any(status.get(name) in ("error", "skipped") for name in model.inputs):
+                status[model.name] = "skipped"
+            else:
+                status[model.name] = "pass"
+                unblocked.append(model)
+        return unblocked
+
+    def _materialize(self, model: Model) -> None:
         if model.materialization == "view":
-            return partial(self.warehouse.publish_view, model.name)
+            self.warehouse.publish_view(model.name)
+            return
         table = self.warehouse.table(model.name)
-        stored = self.result.before[model.name] = self.result.after[model.name] = table.snapshot()
-        if model.materialization == "table":
-            write = None if stored and self.skip_static else partial(table.replace, model.define(self.warehouse.spark))
-        else:
-            write = self._incremental_write(model, table, None if self.full_refresh else stored)
-        return write and (lambda: self.result.after.update({model.name: write()}))
-
-    def _incremental_write(self, model: Model, table: Table, stored: Snapshot | None) -> Callable[[], Snapshot] | None:
-        cursor = stored and Cursor(**stored.progress["cursor"])
+        before = after = table.snapshot()
+        if model.materialization == "incremental":
+            after = self._catch_up(model, table, None if self.full_refresh else before)
+        elif before is None or not self.skip_static:
+            after = table.replace(model.define(self.warehouse.spark))
+        self.result.before[model.name], self.result.after[model.name] = before, after
+        log.info("%s is at version %d", model.name, after.version)
+
+    def _catch_up(self, model: Model, table: Table, stored: Snapshot | None) -> Snapshot:
+        """Write what the table lacks, and publish its new cursor along with those rows."""
+        cursor = Cursor(**stored.progress["cursor"]) if stored else None
         rows, reached = self._changes(model, cursor)
         if reached == cursor:
-            return None
-        if model.name != QUARANTINE:
+            return stored
+        if model.follows_mark:
             rows = rows.withColumn("load_timestamp", moment_literal(self.result.load_time))
-        return partial(table.merge if cursor else table.replace, rows, {"cursor": asdict(reached)})
+        write = table.merge if stored else table.replace
+        return write(rows, {"cursor": asdict(reached)})
 
-    def _changes(self, model: Model, cursor: Cursor | None) -> tuple[DataFrame, Cursor]:
-        """What the model makes of its input's rows past the cursor, and where the cursor then stands."""
-        if model.name == QUARANTINE:
-            rows, reached = self._landed(cursor, keep_mark=False)
+    def _changes(self, model: Model, cursor: Cursor | None) -> Increment:
+        """What the model makes of its input's rows past the cursor."""
+        if model.inputs == (SILVER,):
+            rows, reached = self._new_in_silver(cursor)
         else:
-            rows, reached = self._shared_increment(model.inputs[0], cursor)
+            landed, reached = self._new_in_landing(cursor, model.follows_mark)
+            rows = MODELS[BRONZE].define(landed)
         if model.name == SILVER:
             rows = spread(rows)
             if self.strict:
                 refuse_invalid_values(rows)
         define = model.define_changes if cursor and model.define_changes else model.define
-        return define(rows), reached
-
-    def _shared_increment(self, source: str, cursor: Cursor | None) -> tuple[DataFrame, Cursor]:
-        if (source, cursor) not in self._increments:
-            self._increments[source, cursor] = self._landed(cursor) if source == BRONZE else self._silver(cursor)
-        return self._increments[source, cursor]
-
-    def _landed(self, cursor: Cursor | None, keep_mark: bool = True) -> tuple[DataFrame, Cursor]:
-        stored = self.warehouse.landing.table.current()
-        rows = MODELS[BRONZE].define(unread_rows(BRONZE, stored, cursor))
-        return rows, advanced(BRONZE, stored, cursor, rows) if keep_mark else Cursor(BRONZE, stored.version, None)
-
-    def _silver(self, cursor: Cursor | None) -> tuple[DataFrame, Cursor]:
+        return Increment(define(rows), reached)
+
+    def _new_in_landing(self, cursor: Cursor | None, follows_mark: bool) -> Increment:
+        landing = self.warehouse.landing.table
+        if not follows_mark:
+            stored = landing.current()
+            return Increment(unread_rows(BRONZE, stored, cursor), Cursor(BRONZE, stored.version, mark=None))
+        # Finding the new mark is a Spark job, which tables with the same cursor share.
+        with self._landed_lock:
+            if cursor not in self._landed:
+                self._landed[cursor] = next_increment(BRONZE, landing.current(), cursor)
+            return self._landed[cursor]
+
+    def _new_in_silver(self, cursor: Cursor | None) -> Increment:
         stored = self.warehouse.table(SILVER).snapshot()
         if stored is None:
             return self._changes(MODELS[SILVER], cursor)
         rows = unread_rows(SILVER, stored, cursor, stamp="landed_at")
-        return rows, Cursor(SILVER, stored.version, stored.progress["cursor"]["mark"])
+        return Increment(rows, Cursor(SILVER, stored.version, stored.progress["cursor"]["mark"]))
+
+    def _check(self, models: Sequence[Model]) -> list[Row]:
+        """Run the models' checks side by side. A relationship to a model that isn't published is left out."""
+        names = {model.name for model in models}
+        due = [
+            check
+            for check in self.checks
+            if check.model_name in names and (not check.parent_name or self.warehouse.is_published(check.parent_name))
+        ]
+        if not due:
+            return []
+        needed = {name for check in due for name in (check.model_name, check.parent_name) if name}
+        with Scratch(self.warehouse.spark) as scratch:
+            relations = self.warehouse.read_together(needed, scratch)
+            jobs = (partial(self._grade, model, relations, due) for model in models)
+            return [row for rows in concurrently(self.warehouse.spark, jobs) for row in rows]
+
+    def _grade(self, model: Model, relations: dict[str, DataFrame], checks: Sequence[Check]) -> list[Row]:
+        """Give the model the worst grade of its checks, and return one row for each of them."""
+        own = [check for check in checks if check.model_name == model.name]
+        if not own:
+            return []
+        report = warehouse_report(relations, own)
+        if self.gate_from and LAYERS.index(model.layer) < LAYERS.index(self.gate_from):
+            report = report.withColumn("status", F.when(F.col("status") == "pass", "pass").otherwise("warn"))
+        rows = report.collect()
+        self.result.status[model.name] = max((row.status for row in rows), key=("pass", "warn", "error").index)
+        return rows

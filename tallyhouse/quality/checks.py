@@ -1,7 +1,7 @@
 """Not-null, uniqueness and relationship checks, graded against a threshold.
 
-However many checks there are, each relation is scanned once, and all checks share one pre-aggregated shuffle.
-No check joins rows, so hot values do no harm.
+However many checks a relation has, it is scanned once and they share one pre-aggregated shuffle. No check
+joins rows, so hot values do no harm.
 """
 
 from collections import defaultdict
@@ -11,7 +11,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.frames import literal_structs, union_all
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -19,6 +19,13 @@ RELATIONSHIPS = "relationships"
 
 Relations = Mapping[str, DataFrame]
 
+# The failures that a row of `_value_counts` stands for, by the kind of check. Null means none.
+_FAILURES = {
+    NOT_NULL: "if(probe = 'nulls' AND find_in_set('{probe}', field_value) > 0, row_count, NULL)",
+    UNIQUE: "if(probe = '{probe}' AND row_count > 1, 1, NULL)",
+    RELATIONSHIPS: "if(probe = '{probe}' AND NOT in_parent, row_count, NULL)",
+}
+
 
 @dataclass(frozen=True)
 class Check:
@@ -41,46 +48,89 @@ def grade(failures: Column, error_over: Column | int) -> Column:
 
 
 def run_checks(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: the fields of `Check`, then `failures` and `status`."""
-    totals = _offenders(relations, checks).groupBy("check_no").agg(F.sum("failures").alias("failures"))
-    return (
-        _described(relations, checks)
-        .join(totals, "check_no", "left")
-        .fillna(0, ["failures"])
-        .withColumn("status", grade(F.col("failures"), F.col("error_over")))
-        .drop("check_no")
-    )
+    """One row per check: the fields of `Check`, its relation's `row_count`, its `failures` and its `status`."""
+
+    def totals(group: Sequence[Check]) -> DataFrame:
+        failures = ", ".join(f"zeroifnull(sum({each}))" for each in _failures(group))
+        return (
+            _value_counts(relations, group)
+            .selectExpr("zeroifnull(sum(if(probe = 'nulls', row_count, 0))) AS row_count", f"array({failures}) AS sums")
+            .select("row_count", F.posexplode("sums").alias("check_no", "failures"))
+            .withColumn("check", _described(group)[F.col("check_no")])
+        )
+
+    status = grade(F.col("failures"), F.col("check.error_over")).alias("status")
+    return union_all(map(totals, _by_relation(relations, checks))).select("check.*", "row_count", "failures", status)
 
 
 def offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """Each `field_value` that breaks a uniqueness or relationship check, as text, with its `row_count`."""
-    # The broadcast side has one row for each of the checks passed in.
-    values = _offenders(relations, checks).join(F.broadcast(_described(relations, checks)), "check_no")
-    return values.select("model_name", "field_name", "field_value", "row_count")
-
-
-def null_counts(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """Not-null checks alone, each with its relation's `row_count`. Only one row of counts leaves each task."""
-    counts = defaultdict(list)
-    for number, check in enumerate(checks):
-        counts[check.model_name].append(f"({number} AS check_no, count(*) - count(`{check.field_name}`) AS failures)")
-    totals = union_all(
-        relations[name].selectExpr("count(*) AS row_count", f"array({', '.join(fields)}) AS fields")
-        for name, fields in counts.items()
+
+    def offenders(group: Sequence[Check]) -> DataFrame:
+        failures = ", ".join(_failures(group))
+        return (
+            _value_counts(relations, group)
+            .where(f"coalesce({failures}) > 0")
+            .selectExpr("*", f"posexplode(array({failures})) AS (check_no, failures)")
+            .where("failures > 0")
+            .withColumn("check", _described(group)[F.col("check_no")])
+            .select("check.model_name", "check.field_name", "field_value", "row_count")
+        )
+
+    return union_all(map(offenders, _by_relation(relations, checks)))
+
+
+def _by_relation(relations: Relations, checks: Sequence[Check]) -> list[list[Check]]:
+    """The checks that can share a scan. Several names may stand for one DataFrame."""
+    groups = defaultdict(list)
+    for check in checks:
+        groups[id(relations[check.model_name])].append(check)
+    return list(groups.values())
+
+
+def _probes(checks: Sequence[Check]) -> list[str]:
+    """A short name for what each check looks at. Checks that differ only in name or threshold get the same."""
+    subjects = [(check.check_kind, check.field_name, check.parent_name, check.parent_field) for check in checks]
+    return [f"p{subjects.index(subject)}" for subject in subjects]
+
+
+def _failures(checks: Sequence[Check]) -> list[str]:
+    probes = zip(_probes(checks), checks, strict=True)
+    return [_FAILURES[check.check_kind].format(probe=probe) for probe, check in probes]
+
+
+def _value_counts(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """For one relation's checks: per `probe` and `field_value`, its `row_count` and whether it is `in_parent`.
+
+    All not-null checks share the probe 'nulls', whose value in a row lists those that the row fails.
+    """
+    rows = relations[checks[0].model_name]
+    nulls, values, parents = ["NULL"], [], []
+    for probe, check in dict(zip(_probes(checks), checks, strict=True)).items():
+        if check.check_kind == NOT_NULL:
+            nulls.append(f"if({_quoted(check.field_name)} IS NULL, '{probe}', NULL)")
+        else:
+            values.append(f"{_as_text(rows, check.field_name)} AS {probe}")
+        if check.check_kind == RELATIONSHIPS:
+            parent = relations[check.parent_name]
+            value = _as_text(parent, check.parent_field)
+            parents.append(parent.selectExpr(f"'{probe}' AS probe", f"{value} AS field_value", "true AS in_parent"))
+    own = (
+        rows.selectExpr(f"concat_ws(',', {', '.join(nulls)}) AS nulls", *values)
+        .unpivot([], None, "probe", "field_value")
+        .withColumn("in_parent", F.lit(False))
     )
     return (
-        totals.select("row_count", F.inline("fields"))
-        .join(_described(relations, checks), "check_no")
-        .withColumn("status", grade(F.col("failures"), F.col("error_over")))
-        .select("model_name", "field_name", "row_count", "failures", "status")
+        union_all([own, *parents])
+        .where("field_value IS NOT NULL")
+        .groupBy("probe", "field_value")
+        .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
     )
 
 
-def _described(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    return literal_rows(
-        next(iter(relations.values())).sparkSession,
-        [(number, *astuple(check)) for number, check in enumerate(checks)],
-        check_no="int",
+def _described(checks: Sequence[Check]) -> Column:
+    return literal_structs(
+        map(astuple, checks),
         model_name="string",
         field_name="string",
         check_kind="string",
@@ -90,44 +140,11 @@ def _described(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _offenders(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """Per check and offending value, the rows that hold it and the `failures` that it counts for."""
-    must_be_unique = F.col("check_no").isin([at for at, check in enumerate(checks) if check.check_kind == UNIQUE])
-    rows = F.col("row_count")
-    return (
-        _sightings(relations, checks)
-        .groupBy("check_no", "field_value")
-        .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
-        .withColumn("failures", F.when(must_be_unique, (rows > 1).cast("bigint")).when(~F.col("in_parent"), rows))
-        .where("failures > 0")
-    )
-
-
-def _sightings(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """A row for each value that a check looks at, in its field or `in_parent`. A not-null check sees only nulls."""
-    probes = defaultdict(list)
-    for number, check in enumerate(checks):
-        if check.check_kind == NOT_NULL:
-            value = f"if(`{check.field_name}` IS NULL, '', NULL)"
-        else:
-            value = _as_text(relations[check.model_name], check.field_name)
-        probes[check.model_name].append((value, number, False))
-        if check.check_kind == RELATIONSHIPS:
-            probes[check.parent_name].append((_as_text(relations[check.parent_name], check.parent_field), number, True))
-
-    def scan(name: str) -> DataFrame:
-        values, numbers, in_parent = (f"array({', '.join(map(str, part))})" for part in zip(*probes[name], strict=True))
-        return (
-            relations[name]
-            .selectExpr(f"posexplode({values}) AS (probe, field_value)")
-            .where("field_value IS NOT NULL")
-            .selectExpr(f"{numbers}[probe] AS check_no", "field_value", f"{in_parent}[probe] AS in_parent")
-        )
-
-    return union_all(map(scan, probes))
-
-
 def _as_text(rows: DataFrame, field: str) -> str:
     """SQL for a text that is equal exactly when the field's values are. Adding zero turns -0.0 into 0.0."""
     is_float = rows.schema[field].dataType.typeName() in ("float", "double")
-    return f"string(`{field}` + 0D)" if is_float else f"string(`{field}`)"
+    return f"string({_quoted(field)} + 0D)" if is_float else f"string({_quoted(field)})"
+
+
+def _quoted(field: str) -> str:
+    return "`{}`".format(field.replace("`", "``"))

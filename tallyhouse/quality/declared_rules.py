@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.operators.frames import join_null_safe, literal_structs
 from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, Relations, grade, run_checks
 
 _CHECK_FIELDS = ("model_name", "field_name", "check_kind", "parent_name", "parent_field")
@@ -30,14 +30,15 @@ def _as_checks(rules: DataFrame, relations: Relations) -> DataFrame:
     kind = F.col("check_kind")
     field_type = _type_of(relations, F.col("source_name"), F.col("field_name"))
     parent_type = _type_of(relations, F.col("parent_source"), F.col("parent_field"))
-    valid = F.when(kind.isin(NOT_NULL, UNIQUE), field_type.isNotNull()).when(kind == RELATIONSHIPS, field_type == parent_type)
+    has_parent = kind == RELATIONSHIPS
+    valid = F.when(kind.isin(NOT_NULL, UNIQUE), field_type.isNotNull()).when(has_parent, field_type == parent_type)
     return rules.select(
         "rule_id",
         F.col("source_name").alias("model_name"),
         "field_name",
         kind,
-        F.when(kind == RELATIONSHIPS, F.col("parent_source")).alias("parent_name"),
-        F.when(kind == RELATIONSHIPS, F.col("parent_field")).alias("parent_field"),
+        F.when(has_parent, F.col("parent_source")).alias("parent_name"),
+        F.when(has_parent, F.col("parent_field")).alias("parent_field"),
         F.coalesce("error_over", F.lit(0)).alias("error_over"),
         valid.alias("valid"),
     )
@@ -46,7 +47,7 @@ def _as_checks(rules: DataFrame, relations: Relations) -> DataFrame:
 def _type_of(relations: Relations, relation: Column, field: Column) -> Column:
     """The name of a column's type; null if the relation or the column is unknown."""
 
-    def types(rows: DataFrame) -> Column:
-        return F.create_map(*(F.lit(text) for column in rows.dtypes for text in column))
+    def type_in(rows: DataFrame) -> Column:
+        return F.try_element_at(F.map_from_entries(literal_structs(rows.dtypes, name="string", type="string")), field)
 
-    return F.coalesce(*(F.when(relation == name, F.try_element_at(types(rows), field)) for name, rows in relations.items()))
+    return F.coalesce(*(F.when(relation == name, type_in(rows)) for name, rows in relations.items()))

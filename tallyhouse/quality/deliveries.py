@@ -51,13 +51,14 @@ def change_log(landed: DataFrame, feed: DataFrame) -> DataFrame:
         ",", *(F.when(~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")), name) for name in VALUE_COLUMNS)
     )
     was_stored = F.col("old.load_timestamp").isNotNull()
+    kind = F.when(~was_stored, "inserted").when(differing != "", "changed").otherwise("unchanged")
     return (
         winning_rows(feed)
         .alias("new")
         .join(landed.alias("old"), "transaction_id", "left")
         .select(
             "transaction_id",
-            F.when(~was_stored, "inserted").when(differing != "", "changed").otherwise("unchanged").alias("change_kind"),
+            kind.alias("change_kind"),
             F.when(was_stored & (differing != ""), differing).alias("changed_columns"),
             F.col("old.load_timestamp").alias("previous_load_timestamp"),
             F.col("new.load_timestamp").alias("load_timestamp"),
@@ -68,6 +69,7 @@ def change_log(landed: DataFrame, feed: DataFrame) -> DataFrame:
 def rows_behind_mark(landed: DataFrame, feed: DataFrame, mark: str | None) -> DataFrame:
     """The rows that the feed lands with a stamp at or before the mark, where only a full refresh finds them."""
     deliveries = loadable_rows(feed).select("transaction_id", *DELIVERY_ORDER)
+    seconds_behind = (moment_literal(mark) - F.col("delivered_at")).cast("decimal(24,6)")
     return (
         latest_per_key(deliveries, ["transaction_id"], DELIVERY_ORDER)
         .where(F.col("delivered_at") <= moment_literal(mark))
@@ -77,7 +79,7 @@ def rows_behind_mark(landed: DataFrame, feed: DataFrame, mark: str | None) -> Da
             "feed_id",
             "delivered_at",
             F.col("was_stored").isNull().alias("is_new"),
-            F.floor((moment_literal(mark) - F.col("delivered_at")).cast("decimal(24,6)")).cast("bigint").alias("seconds_behind"),
+            F.floor(seconds_behind).cast("bigint").alias("seconds_behind"),
         )
     )
 

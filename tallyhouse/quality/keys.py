@@ -38,7 +38,9 @@ def transaction_collisions(silver: DataFrame) -> DataFrame:
 def ambiguous_keys(silver: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """The ids whose different natural keys join to the same text. `keys` maps a `key_kind` to its key column."""
     variants = (
-        silver.groupBy(*NATURAL_KEYS[key]).count().select(F.lit(kind).alias("key_kind"), key_of(key).alias("id"), "count")
+        silver.groupBy(*NATURAL_KEYS[key])
+        .count()
+        .select(F.lit(kind).alias("key_kind"), key_of(key).alias("id"), "count")
         for kind, key in keys.items()
     )
     return (

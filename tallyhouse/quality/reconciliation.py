@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import EXACT_SUM_TYPE, REPORTED_TYPE, sale_value, to_cents
 from tallyhouse.models.gold import FACT_COLUMNS
-from tallyhouse.models.marts import MARTS, Mart, with_calendar_month
+from tallyhouse.models.marts import MARTS, Mart, totals_per_key, with_calendar_month
 from tallyhouse.models.silver import LANDING_ORDER
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import before_and_after, latest_per_key, newer_than
@@ -16,20 +16,8 @@ from tallyhouse.storage.scratch import stage
 
 def reconcile_marts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart, which splits the gap between its revenue and the facts' into dropped facts and rounding."""
-    keys = [mart.foreign_key for mart in MARTS]
-    totals = stage(
-        facts.select(*keys, sale_value().alias("value"))
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(
-            F.coalesce(*(F.when(F.grouping(mart.foreign_key) == 0, mart.name) for mart in MARTS)).alias("mart"),
-            F.count("*").alias("rows"),
-            F.count("value").alias("valued_rows"),
-            F.sum("value").alias("exact"),
-        )
-    )
-    return union_all(
-        _reconciled(mart, totals.where(F.col("mart") == mart.name), dimensions[mart.dimension]) for mart in MARTS
-    )
+    totals = stage(totals_per_key(facts))
+    return union_all(_reconciled(mart, mart.own_totals(totals), dimensions[mart.dimension]) for mart in MARTS)
 
 
 def _reconciled(mart: Mart, per_key: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The checks that guard the warehouse's models."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from tallyhouse.models.gold import CUSTOMERS, DIMENSIONS, FACT_COLUMNS
 from tallyhouse.models.marts import BY_CUSTOMER, MARTS
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, MODELS, SILVER
 from tallyhouse.models.silver import SILVER_COLUMNS
-from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, Relations, offending_values, run_checks
+from tallyhouse.operators.frames import union_all
+from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, Relations, run_checks
 
 # Up to this many nulls in a required field are a warning and not yet an error.
 TOLERATED_NULLS = 20
@@ -44,19 +44,21 @@ RELATIONSHIP_CHECKS = (
 
 WAREHOUSE_CHECKS = (*NOT_NULL_CHECKS, *UNIQUE_CHECKS, *RELATIONSHIP_CHECKS)
 
+REPORT_COLUMNS = {
+    "layer": "string",
+    "model_name": "string",
+    "field_name": "string",
+    "check_kind": "string",
+    "failures": "bigint",
+    "error_over": "bigint",
+    "status": "string",
+}
+
 
 def warehouse_report(models: Relations, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """Run checks on the warehouse's models, and give one graded row per check with the model's layer."""
-    layers = F.create_map(*(F.lit(text) for model in MODELS.values() for text in (model.name, model.layer)))
-    return run_checks(models, checks).select(
-        layers[F.col("model_name")].alias("layer"),
-        "model_name",
-        "field_name",
-        "check_kind",
-        "failures",
-        "error_over",
-        "status",
-    )
+    layers = F.str_to_map(F.lit(",".join(f"{model.name}:{model.layer}" for model in MODELS.values())))
+    return run_checks(models, checks).withColumn("layer", layers[F.col("model_name")]).select(*REPORT_COLUMNS)
 
 
 def orphans_by_state(facts: DataFrame, states: Mapping[str, Column], dimensions: Relations) -> DataFrame:
@@ -64,14 +66,19 @@ def orphans_by_state(facts: DataFrame, states: Mapping[str, Column], dimensions:
 
     `states` maps the name of each `build_state` to whether a fact is part of it.
     """
-    fields, checks = [], []
-    for state, holds_fact in states.items():
-        for check in RELATIONSHIP_CHECKS:
-            checks.append(replace(check, field_name=f"{state}/{check.field_name}"))
-            fields.append(F.when(holds_fact, F.col(check.field_name)).alias(checks[-1].field_name))
-    return offending_values({FACTS: facts.select(*fields), **dimensions}, checks).select(
-        F.substring_index("field_name", "/", 1).alias("build_state"),
-        F.substring_index("field_name", "/", -1).alias("field_name"),
-        "field_value",
-        F.col("row_count").alias("fact_rows"),
+    value = ["field_name", "field_value"]
+    fields = [check.field_name for check in RELATIONSHIP_CHECKS]
+    members = union_all(
+        dimensions[check.parent_name].select(F.lit(field), F.col(check.parent_field).cast("string")).toDF(*value)
+        for field, check in zip(fields, RELATIONSHIP_CHECKS, strict=True)
+    )
+    return (
+        facts.withColumns({**states, **{field: F.col(field).cast("string") for field in fields}})
+        .unpivot(list(states), fields, *value)
+        .groupBy(value)
+        .agg(*(F.count_if(state).alias(state) for state in states))
+        .join(members, value, "left_anti")
+        .unpivot(value, list(states), "build_state", "fact_rows")
+        .where("field_value IS NOT NULL AND fact_rows > 0")
+        .select("build_state", *value, "fact_rows")
     )

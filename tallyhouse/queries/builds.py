@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.gold import FACT_COLUMNS
-from tallyhouse.models.marts import BY_COUNTRY, BY_CUSTOMER, MONTHLY
+from tallyhouse.models.marts import BY_COUNTRY, BY_CUSTOMER, MARTS, MONTHLY
 from tallyhouse.models.registry import FACTS, INCREMENTAL_MODELS
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import reports
@@ -29,15 +29,17 @@ def elt_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on a built warehouse, so that each layer merges only what the exports bring, and stack the marts."""
-    warehouse = _built_earlier(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    warehouse = _built_earlier(inputs)
     run_elt(spark, data_dir, warehouse.location, retry=_PROMPT_RETRIES)
+    served = warehouse.read_together([mart.name for mart in MARTS], inputs.scratch)
     group_keys = (
         (MONTHLY, F.format_string("%04d-%02d", "year", "month")),
         (BY_CUSTOMER, F.col("customer_id")),
         (BY_COUNTRY, F.col("country")),
     )
     return union_all(
-        warehouse.read(mart.name).select(F.lit(mart.name), key, mart.measure).toDF("mart", "group_key", "revenue")
+        served[mart.name].select(F.lit(mart.name), key, mart.measure).toDF("mart", "group_key", "revenue")
         for mart, key in group_keys
     )
 
@@ -104,7 +106,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _built_earlier(inputs)
     warehouse.landing.upsert_feed(inputs.feed)
     warehouse.build(INCREMENTAL_MODELS, checks=())
-    return reports.refresh_summary(warehouse.build(INCREMENTAL_MODELS, checks=(), full_refresh=True))
+    return reports.refresh_summary(warehouse, warehouse.build(INCREMENTAL_MODELS, checks=(), full_refresh=True))
 
 
 def hourly_backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:

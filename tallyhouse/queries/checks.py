@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import silver
 from tallyhouse.models.gold import DIMENSIONS
-from tallyhouse.models.marts import MARTS
+from tallyhouse.models.marts import BY_CUSTOMER, MARTS, totals_per_key
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, SILVER
 from tallyhouse.operators.merge import high_water_mark
 from tallyhouse.quality import reconciliation, suite
-from tallyhouse.quality.checks import null_counts, offending_values
+from tallyhouse.quality.checks import offending_values, run_checks
 from tallyhouse.quality.declared_rules import run_declared_rules
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.session import concurrently
@@ -20,12 +20,16 @@ from tallyhouse.sources.rows import winning_rows
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and grade the nulls in the required fields of every layer."""
-    return null_counts(_models(Inputs(spark, data_dir), stage_gold=True), suite.NOT_NULL_CHECKS)
+    graded = run_checks(_models(Inputs(spark, data_dir)), suite.NOT_NULL_CHECKS)
+    return graded.select("model_name", "field_name", "row_count", "failures", "status")
 
 
 def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated values in the fields that should be unique."""
-    return offending_values(_models(Inputs(spark, data_dir), stage_gold=False), suite.UNIQUE_CHECKS)
+    inputs = Inputs(spark, data_dir)
+    models = _row_models(inputs) | _dimensions(inputs)
+    models[BY_CUSTOMER.name] = BY_CUSTOMER.revenue(inputs.facts, models[BY_CUSTOMER.dimension])
+    return offending_values(models, suite.UNIQUE_CHECKS)
 
 
 def relationships_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def relationships_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check of the warehouse, and store the graded report."""
     inputs = Inputs(spark, data_dir)
-    report = suite.warehouse_report(_models(inputs, stage_gold=True))
+    report = suite.warehouse_report(_models(inputs))
     return inputs.output_table("quality_report").replace(report).read()
 
 
@@ -71,12 +75,15 @@ def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
     return {each.name: inputs.members(each) for each in DIMENSIONS} | {CALENDAR: inputs.calendar}
 
 
-def _models(inputs: Inputs, stage_gold: bool) -> dict[str, DataFrame]:
-    """The models of a first build. Staging gold pays off if the marts' revenue is read as well as the facts."""
-    gold = {FACTS: inputs.facts} | {each.name: inputs.members(each) for each in DIMENSIONS}
-    if stage_gold:
-        staged = concurrently(inputs.spark, [partial(inputs.scratch.stage, rows) for rows in gold.values()])
-        gold = dict(zip(gold, staged, strict=True))
-    gold[CALENDAR] = inputs.calendar
-    marts = {mart.name: mart.revenue(gold[FACTS], gold[mart.dimension]) for mart in MARTS}
-    return {BRONZE: inputs.landed, SILVER: inputs.silver} | gold | marts
+def _row_models(inputs: Inputs) -> dict[str, DataFrame]:
+    """The models with a row per transaction. The facts are columns of silver, so one scan checks both."""
+    return {BRONZE: inputs.landed, SILVER: inputs.silver, FACTS: inputs.silver}
+
+
+def _models(inputs: Inputs) -> dict[str, DataFrame]:
+    """The models of a first build. Only the aggregates that several of them read are written."""
+    shared = [totals_per_key(inputs.facts), *map(inputs.members, DIMENSIONS)]
+    totals, *members = concurrently(inputs.spark, (partial(inputs.scratch.stage, rows) for rows in shared))
+    dimensions = {each.name: rows for each, rows in zip(DIMENSIONS, members, strict=True)} | {CALENDAR: inputs.calendar}
+    marts = {mart.name: mart.revenue_from_totals(totals, dimensions[mart.dimension]) for mart in MARTS}
+    return _row_models(inputs) | dimensions | marts

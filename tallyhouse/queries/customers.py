@@ -31,4 +31,4 @@ def revenue_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer key its person and that person's merged record, despite typos and shared contacts."""
-    return match_customers(Inputs(spark, data_dir).silver)
+    return match_customers(Inputs(spark, data_dir).landed)

@@ -8,7 +8,7 @@ from tallyhouse.models.gold import DIMENSIONS
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.streaming.batches import Batch, bounded_reader, drain, feed_stream
 from tallyhouse.streaming.ingest import AppendExports, LogOnce, MergeSilver, UpsertLanding
-from tallyhouse.streaming.monitors import GradeHours, TrackMissingQuantities
+from tallyhouse.streaming.monitors import StoreGrades, TrackMissingQuantities, hourly_grades
 from tallyhouse.streaming.serving import AddDimensionMembers, MaintainMonthlyRevenue
 
 
@@ -44,7 +44,8 @@ def stream_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     warehouse.build([dimension.name for dimension in DIMENSIONS], checks=())
-    job = AddDimensionMembers(warehouse, inputs.output_table("newcomers", AddDimensionMembers.KEY), inputs.output_table("seen"))
+    newcomers = inputs.output_table("newcomers", AddDimensionMembers.KEY)
+    job = AddDimensionMembers(warehouse, newcomers, inputs.output_table("seen"))
     return _drained(inputs, job).newcomers.read().drop("added_in_batch")
 
 
@@ -66,9 +67,15 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each hour of the streamed feed by the bronze not-null checks."""
     inputs = Inputs(spark, data_dir)
-    return _drained(inputs, GradeHours(inputs.output_table("hourly_grades", GradeHours.KEY))).grades.read()
+    job = StoreGrades(inputs.output_table("hourly_grades", StoreGrades.KEY))
+    drain(hourly_grades(_feed(inputs)), inputs.output_folder("checkpoint"), job)
+    return job.grades.read()
+
+
+def _feed(inputs: Inputs) -> DataFrame:
+    return feed_stream(inputs.spark, inputs.location("transaction_feed"))
 
 
 def _drained[Job: Callable[[Batch], None]](inputs: Inputs, job: Job) -> Job:
-    drain(feed_stream(inputs.spark, inputs.location("transaction_feed")), inputs.output_folder("checkpoint"), job)
+    drain(_feed(inputs), inputs.output_folder("checkpoint"), job)
     return job

@@ -1,12 +1,12 @@
 """Spark sessions, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 8
 
 
 def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
@@ -17,12 +17,30 @@ def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session starts a shuffle with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+class JobPool(ThreadPoolExecutor):
+    """Threads whose Spark jobs belong to the job group of whoever submits them, and are cancelled with it."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(CONCURRENT_JOBS)
+        self.spark = spark
+
+    def submit(self, job, /, *args, **kwargs) -> Future:
+        return super().submit(inheritable_thread_target(self.spark)(job), *args, **kwargs)
+
+
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the jobs in threads of the caller's job group. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    """Run the jobs side by side and give their results in order. A failure is raised once all have ended."""
+    with JobPool(spark) as pool:
+        running = [pool.submit(job) for job in jobs]
     return [job.result() for job in running]

@@ -1,6 +1,7 @@
 """From the lines of CSV exports (`file_id`, `line_no`, `line_text`) to typed rows, rejects and chunks."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.functions.numbers import parse_double
 from tallyhouse.operators.frames import computed_once, refuse_any
 from tallyhouse.operators.slices import number_slice, slice_summaries
 from tallyhouse.schemas import NUMBER_COLUMNS, SOURCE_COLUMNS
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.rows import unloadable_reason
 
 CHUNK_LINES = 10
@@ -22,38 +24,30 @@ def judge_lines(lines: DataFrame, files: DataFrame | None = None, missing_tokens
     """Read every data line by its file's header, which is the file's first non-empty line.
 
     The result has the line's place, the source columns in their declared types and, for a line that can't be
-    landed, a `reason` and the `line_text`. `header_names` tells which columns the file holds. With `files`,
+    landed, a `reason` and the `line_text`. `absent_columns` are those that the file doesn't hold. With `files`,
     only their lines are read, and each gets its file's `received_at`. Cells in `missing_tokens` count as empty.
     """
     sliced = _sliced(lines)
-    headers = _read_headers(slice_summaries(sliced, ["file_id"], totals={"header": _first_line()}))
+    headers = _read_headers(slice_summaries(sliced, ["file_id"], totals={"header": (F.min, _numbered_line())}))
     if files is not None:
         headers = headers.join(files.select("file_id", "received_at"), "file_id")
-
-    def cell(name: str) -> Column:
-        text = cell_text(F.col("cells"), F.col(f"position.{name}"))
-        return F.when(~text.isin(*missing_tokens), text) if missing_tokens else text
-
     numbers = {name: F.col(f"numbers.{name}") for name in NUMBER_COLUMNS}
-    reason = F.when(F.col("width").isNull(), "bad_header")
-    reason = reason.when(~F.array_size("cells").eqNullSafe(F.col("width")), "malformed")
-    for name, number in numbers.items():
-        reason = reason.when(F.col(name).isNotNull() & number.isNull(), "bad_number")
     return (
-        sliced.join(headers, ["file_id", "slice"])
+        # A slice has one short header row, so hashing those spares the lines a sort.
+        sliced.join(headers.hint("shuffle_hash"), ["file_id", "slice"])
         .where("line_no > header_line_no")
         .withColumn("cells", computed_once(split_cells(F.col("line_text"))))
-        .withColumns({name: cell(name) for name in SOURCE_COLUMNS})
+        .withColumns(_cells_by_name(tuple(missing_tokens)))
         .withColumn("numbers", F.struct(*(parse_double(F.col(name)).alias(name) for name in NUMBER_COLUMNS)))
-        .withColumn("reason", computed_once(reason.otherwise(unloadable_reason())))
+        .withColumn("reason", computed_once(_rejection_reason()))
         .withColumns({**numbers, "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text"))})
-        .drop("slice", "header_line_no", "width", "cells", "numbers")
+        .drop("slice", "header_line_no", "width", "positions", "cells", "numbers")
     )
 
 
 def header_names(column: str) -> Column:
     """Whether the file of a judged line holds a source column."""
-    return F.col(f"position.{column}") > 0
+    return ~F.array_contains("absent_columns", column)
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
@@ -76,8 +70,7 @@ def read_records(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def header_verdicts(lines: DataFrame) -> DataFrame:
     """For each file that has a non-empty line, whether it has a `valid_header`."""
-    lowest, line = _first_line()
-    headers = _read_headers(_sliced(lines).groupBy("file_id").agg(lowest(line).alias("header")))
+    headers = _read_headers(_non_empty(lines).groupBy("file_id").agg(F.min(_numbered_line()).alias("header")))
     return headers.select("file_id", F.col("width").isNotNull().alias("valid_header"))
 
 
@@ -86,7 +79,9 @@ def split_into_chunks(lines: DataFrame, files: DataFrame, chunk_lines: int = CHU
     if chunk_lines < 1:
         raise ValueError("a chunk holds at least one line")
     sliced = _sliced(lines)
-    slices = slice_summaries(sliced, ["file_id"], totals={"header": _first_line()}, offsets={"lines_before": F.lit(1)})
+    slices = slice_summaries(
+        sliced, ["file_id"], totals={"header": (F.min, _numbered_line())}, offsets={"lines_before": F.lit(1)}
+    )
     in_slice = Window.partitionBy("file_id", "slice").orderBy("line_no")
     chunks = (
         sliced.withColumn("place", F.row_number().over(in_slice))
@@ -94,7 +89,7 @@ def split_into_chunks(lines: DataFrame, files: DataFrame, chunk_lines: int = CHU
         .where("line_no > header.line_no")
         .withColumn("chunk_no", F.expr(f"(lines_before + place - 2) DIV {chunk_lines:d} + 1"))
         .groupBy("file_id", "chunk_no", "file_name", F.col("header.line_text").alias("header"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"))
+        .agg(F.sort_array(F.collect_list(_numbered_line())).alias("lines"))
     )
     stem = F.regexp_replace("file_name", r"\.csv\z", "")
     return chunks.select(
@@ -115,29 +110,57 @@ def lines_of_chunks(chunks: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     )
 
 
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return lines.where("line_text <> '' AND file_id IS NOT NULL AND line_no IS NOT NULL")
+
+
 def _sliced(lines: DataFrame) -> DataFrame:
-    """The non-empty lines, in slices that keep a huge file from landing in one task."""
-    return lines.where(F.col("line_text") != "").withColumn("slice", number_slice("line_no"))
+    """The non-empty lines, in slices that keep a huge file from landing in one task.
+
+    Finding the headers and joining them back both reuse this one shuffle.
+    """
+    sliced = _non_empty(lines).withColumn("slice", number_slice("line_no")).where("slice IS NOT NULL")
+    return sliced.repartition(shuffle_partitions(lines.sparkSession), "file_id", "slice")
 
 
-def _first_line():
-    return F.min, F.struct("line_no", "line_text")
+def _numbered_line() -> Column:
+    return F.struct("line_no", "line_text")
 
 
 def _read_headers(headers: DataFrame) -> DataFrame:
-    """Replace `header` by its line number, its `width` (null if invalid) and each column's `position` (0 if absent)."""
-    names = F.col("names")
-    known = F.array_intersect(names, F.lit(list(SOURCE_COLUMNS)))
-    valid = F.array_contains(names, "transaction_id") & (F.array_size(known) == F.array_size(names))
+    """Replace `header` by its line number, its `width` (null if invalid) and where it has the source columns.
+
+    `positions` count from 1, with 0 for the `absent_columns`.
+    """
+    names, columns = F.col("names"), F.lit(list(SOURCE_COLUMNS))
+    each_known_once = F.array_size(F.array_intersect(names, columns)) == F.array_size(names)
     text = F.regexp_replace("header.line_text", r"\A\uFEFF", "")
     return (
         headers.withColumn("names", computed_once(split_cells(text)))
         .withColumns(
             {
                 "header_line_no": F.col("header.line_no"),
-                "width": F.when(valid, F.array_size(names)),
-                "position": F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in SOURCE_COLUMNS)),
+                "width": F.when(F.array_contains(names, "transaction_id") & each_known_once, F.array_size(names)),
+                "positions": F.transform(columns, lambda column: F.array_position(names, column).cast("int")),
+                "absent_columns": F.array_except(columns, names),
             }
         )
         .drop("header", "names")
     )
+
+
+@cache
+def _cells_by_name(missing_tokens: tuple[str, ...]) -> dict[str, Column]:
+    cells = {name: cell_text(F.col("cells"), F.get("positions", at)) for at, name in enumerate(SOURCE_COLUMNS)}
+    if missing_tokens:
+        return {name: F.when(~text.isin(*missing_tokens), text) for name, text in cells.items()}
+    return cells
+
+
+@cache
+def _rejection_reason() -> Column:
+    reason = F.when(F.col("width").isNull(), "bad_header")
+    reason = reason.when(~F.array_size("cells").eqNullSafe(F.col("width")), "malformed")
+    for name in NUMBER_COLUMNS:
+        reason = reason.when(F.col(name).isNotNull() & F.col(f"numbers.{name}").isNull(), "bad_number")
+    return reason.otherwise(unloadable_reason())

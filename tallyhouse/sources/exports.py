@@ -4,12 +4,13 @@ import posixpath
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.dates import moment_literal, utc_moment
+from tallyhouse.operators.merge import matching
 from tallyhouse.operators.slices import slice_summaries
 from tallyhouse.schemas import EXPORT_FILES_SCHEMA, EXPORT_LINES_SCHEMA
 from tallyhouse.sources.csv_lines import CHUNK_LINES, lines_of_chunks
@@ -57,7 +58,11 @@ class ExportTables:
         return read_parquet(self.spark, posixpath.join(self.folder, FILES_TABLE), EXPORT_FILES_SCHEMA)
 
     def lines(self, scratch: Scratch | None = None, received_since: str | None = None) -> DataFrame:
-        return read_parquet(self.spark, posixpath.join(self.folder, LINES_TABLE), EXPORT_LINES_SCHEMA)
+        """The lines. Those of files received before `received_since` are dropped ahead of any shuffle."""
+        lines = read_parquet(self.spark, posixpath.join(self.folder, LINES_TABLE), EXPORT_LINES_SCHEMA)
+        if received_since is None:
+            return lines
+        return matching(lines, _received_since(self.files(), received_since), ["file_id"])
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """The table of files as a stream. A file is listed there only once all its lines are stored."""
@@ -65,7 +70,7 @@ class ExportTables:
 
     def unpack(self, arrived: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The lines and the files in a batch of `arrivals`."""
-        return self.lines(), arrived
+        return matching(self.lines(), arrived, ["file_id"]), arrived
 
 
 @dataclass(frozen=True)
@@ -84,7 +89,7 @@ class ExportFolder:
         """The numbered lines. Files received before `received_since` aren't opened."""
         text = self.arrivals(self.spark.read)
         if received_since is not None:
-            text = text.where(F.col("received_at") >= moment_literal(received_since))
+            text = _received_since(text, received_since)
         return self.unpack(text, scratch or Scratch(self.spark))[0]
 
     def arrivals(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -116,7 +121,11 @@ def open_exports(spark: SparkSession, folder: str) -> Exports:
     return ExportTables(spark, folder) if gathered else ExportFolder(spark, folder)
 
 
-def _file_identity():
+def _received_since(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.where(F.col("received_at") >= moment_literal(moment))
+
+
+def _file_identity() -> tuple[Column, ...]:
     """A file that is delivered again under its old name has another time, and so is another file."""
     modified = F.col("_metadata.file_modification_time")
     return (

@@ -1,7 +1,7 @@
 """What a delivered row must satisfy to be landed, and which of a feed's rows win."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ def null_placeholders(rows: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -
     return rows.withColumns({**kept, "nulled_cells": nulled_cells})
 
 
+@cache
 def unloadable_reason() -> Column:
     """Why the landing table refuses a row: 'null_key' or 'too_long'. Null for a row that it takes."""
     too_long = reduce(or_, (F.length(name) > bound for name, bound in LENGTH_BOUNDS.items()))

@@ -2,6 +2,9 @@
 
 import json
 import posixpath
+from bisect import bisect_left
+from contextlib import closing
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,9 +36,9 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return fs.getContentSummary(path).getLength()
 
 
-def list_names(spark: SparkSession, pattern: str) -> list[str]:
-    fs, path = hadoop_path(spark, pattern)
-    return [status.getPath().getName() for status in fs.globStatus(path) or ()]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
 class Journal:
@@ -45,9 +48,15 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
+    def __bool__(self) -> bool:
+        return not self._lacks(1)
+
     def __len__(self) -> int:
-        fs, pattern = hadoop_path(self.spark, posixpath.join(self.folder, "*.json"))
-        return len(fs.globStatus(pattern) or ())
+        """Found by bisection, since listing the records of a table that a stream writes gets slow."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
 
     def latest(self) -> dict | None:
         number = len(self)
@@ -55,11 +64,8 @@ class Journal:
 
     def read(self, number: int) -> dict:
         fs, path = self._record(number)
-        stream = fs.open(path)
-        try:
+        with closing(fs.open(path)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def append(self, record: dict) -> None:
         self.write(len(self) + 1, record)
@@ -68,13 +74,19 @@ class Journal:
         """Publish record `number` by renaming a finished draft; fail if that number is taken."""
         fs, path = self._record(number)
         draft = path.suffix(f".{uuid4().hex}.draft")
-        stream = fs.create(draft, False)
-        try:
+        with closing(fs.create(draft, False)) as stream:
             stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
         if fs.exists(path) or not fs.rename(draft, path):
             raise ConcurrentWriteError(f"version {number} of {self.folder} was published by another writer")
 
+    def _lacks(self, number: int) -> bool:
+        fs, path = self._record(number)
+        return not fs.exists(path)
+
     def _record(self, number: int):
-        return hadoop_path(self.spark, posixpath.join(self.folder, f"{number:010d}.json"))
+        fs, stem = self._stem
+        return fs, stem.suffix(f"{number:010d}.json")
+
+    @cached_property
+    def _stem(self):
+        return hadoop_path(self.spark, posixpath.join(self.folder, "record-"))

@@ -6,6 +6,7 @@ moves without its rows, and a merge writes its own rows and not the whole table
 """
 
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,10 +19,11 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import without_keys
 from tallyhouse.storage.files import Journal, list_names, qualified, size_in_bytes
 
-# Every part costs readers a scan, so the later ones are folded together when there are this many.
+# Every part costs readers a scan, so the last ones are folded together when there are this many.
 MAX_PARTS = 8
 
-# The first part, which is nearly all of the table, is rewritten only once the others reach this share of it.
+# A part is rewritten only once the parts after it reach this share of its size. So small merges leave the bulk
+# of a table alone, and a row is rewritten only a few times in its life.
 REWRITE_SHARE = 0.25
 
 
@@ -30,6 +32,8 @@ class MissingTableError(LookupError):
 
 
 class Part(NamedTuple):
+    """A folder of Parquet files, and the version of the table that wrote its newest rows."""
+
     location: str
     version: int
 
@@ -54,10 +58,14 @@ class Snapshot:
         return self.read_parts(self.parts[-1:])
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts, where a key in a later part hides that key in the earlier ones."""
+        """The rows of some parts, where a key in a later part hides that key in the earlier ones.
+
+        The later keys come straight from files, so Spark knows their size. It broadcasts them while they are
+        small, and shuffles both sides beyond that, until the table is compacted.
+        """
         scans = [self.spark.read.schema(self.schema).parquet(part.location) for part in parts]
         if not scans:
-            return self.last_written().where("false")
+            return self.last_written().limit(0)
         if not self.key:
             return union_all(scans)
         visible = (without_keys(scan, union_all(scans[at + 1 :]), self.key) for at, scan in enumerate(scans[:-1]))
@@ -111,25 +119,41 @@ class Table:
         if stored is None:
             return self.replace(rows, progress)
         version = stored.version + 1
-        schema = StructType([*stored.schema, *(field for field in rows.schema if field.name not in stored.schema.names)])
+        added = [field for field in rows.schema if field.name not in stored.schema.names]
+        schema = StructType([*stored.schema, *added])
         parts = [*self._fewer_parts(stored), self._write(rows, version)]
         return self._publish(version, schema, parts, {**stored.progress, **(progress or {})})
 
+    def compact(self) -> Snapshot:
+        """Rewrite the table as one part, so that reading it is a plain scan again. Rows and progress stay."""
+        stored = self.current()
+        if len(stored.parts) == 1:
+            return stored
+        return self._publish(stored.version + 1, stored.schema, [self._fold(stored, 0)], stored.progress)
+
     def obsolete_parts(self, keep_versions: int) -> list[str]:
         """The folders that none of the last versions needs. Removing them is left to the owner's retention policy."""
+        if keep_versions < 1:
+            raise ValueError("the current version is always kept")
         latest = len(self.journal)
         kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        needed = {part.location for version in {*kept, latest} if version for part in self.snapshot(version).parts}
-        names = list_names(self.spark, posixpath.join(self.folder, "v*-*"))
-        finished = (name for name in names if int(name[1 : name.index("-")]) <= latest)
-        return sorted(set(map(self._resolve, finished)) - needed)
+        needed = {part.location for version in kept for part in self.snapshot(version).parts}
+        folders = (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(self.spark, self.folder))
+        # A writer that is at work now fills folders that are named for the current version or the next.
+        finished = {self._resolve(folder[0]) for folder in folders if folder and int(folder[1]) < latest}
+        return sorted(finished - needed)
 
     def _fewer_parts(self, stored: Snapshot) -> Sequence[Part]:
         if len(stored.parts) < MAX_PARTS:
             return stored.parts
-        first, *later = (size_in_bytes(self.spark, part.location) for part in stored.parts)
-        kept = 1 if sum(later) < REWRITE_SHARE * first else 0
-        return [*stored.parts[:kept], self._write(stored.read_parts(stored.parts[kept:]), stored.version)]
+        sizes = [size_in_bytes(self.spark, part.location) for part in stored.parts]
+        due = (at for at, size in enumerate(sizes[:-2]) if sum(sizes[at + 1 :]) >= REWRITE_SHARE * size)
+        first = next(due, len(sizes) - 2)
+        return [*stored.parts[:first], self._fold(stored, first)]
+
+    def _fold(self, stored: Snapshot, first: int) -> Part:
+        """Write the parts from `first` on as one."""
+        return self._write(stored.read_parts(stored.parts[first:]), stored.parts[-1].version)
 
     def _write(self, rows: DataFrame, version: int) -> Part:
         location = self._resolve(f"v{version}-{uuid4().hex[:12]}")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over deliveries that come late, repeated and out of order.
 
-No row may be dropped for being late, so no watermark could bound the state of these jobs. They therefore keep
-it in tables and not in executor memory, and update those once per micro-batch.
+No row may be dropped for being late, so no watermark could bound the state of these jobs. State that grows with
+the transactions is therefore kept in tables and not on the executors, and is updated once per micro-batch.
 """

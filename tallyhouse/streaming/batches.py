@@ -40,8 +40,10 @@ class Batch:
         """Fold partial results into the stored ones of their keys. `combine` aggregates both kinds alike."""
 
         def totals(stored: Snapshot | None) -> DataFrame:
-            earlier = stored and matching(stored.read(), partials, table.key).select(partials.columns)
-            return (partials.unionByName(earlier) if stored else partials).groupBy(*table.key).agg(*combine)
+            rows = partials
+            if stored:
+                rows = rows.unionByName(matching(stored.read(), partials, table.key).select(partials.columns))
+            return rows.groupBy(*table.key).agg(*combine)
 
         return self.merge_once(table, totals, **progress)
 
@@ -89,13 +91,10 @@ def start_stream(
     if not identity:
         identity.append({"stream_id": f"stream-{uuid4().hex}"})
     stream_id = identity.latest()["stream_id"]
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off in a stream's session, but the handlers run plain batch joins.
-        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
         handle(Batch(rows, stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer = source.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", posixpath.join(checkpoint, "progress")).start()

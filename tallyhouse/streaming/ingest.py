@@ -1,5 +1,6 @@
 """Streams that bring deliveries in: as a log, into the landing table or straight into silver."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ class AppendExports:
     def __call__(self, batch: Batch) -> None:
         with Scratch(self.exports.spark) as scratch:
             judged = scratch.stage(judge_lines(*self.exports.unpack(batch.rows, scratch)))
-            rows = accepted_lines(judged).select("file_id", *SOURCE_COLUMNS, F.col("received_at").alias("load_timestamp"))
+            rows = accepted_lines(judged).selectExpr("file_id", *SOURCE_COLUMNS, "received_at AS load_timestamp")
             batch.merge_once(self.rejected, lambda _: rejected_lines(judged))
             batch.merge_once(self.accepted, lambda _: rows)
 
@@ -70,7 +71,7 @@ class MergeSilver:
         batch.merge_once(self.silver, lambda stored: _newer_than_stored(winners, rows, stored, DELIVERY_ORDER))
 
 
-def _newer_than_stored(winners: DataFrame, keys: DataFrame, stored: Snapshot | None, order: tuple[str, ...]) -> DataFrame:
+def _newer_than_stored(winners: DataFrame, keys: DataFrame, stored: Snapshot | None, order: Sequence[str]) -> DataFrame:
     """The winners that no stored feed row beats. A stored row that didn't come by the feed always gives way."""
     if stored is None or "feed_id" not in stored.schema.names:
         return winners

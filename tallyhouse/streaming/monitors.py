@@ -14,24 +14,31 @@ from tallyhouse.storage.table import Table
 from tallyhouse.streaming.batches import Batch
 
 
+def hourly_grades(feed: DataFrame) -> DataFrame:
+    """Grade each clock hour of a feed, as received, by the bronze not-null checks.
+
+    On a stream, Spark's state is one row of counts per hour. That is small enough to keep for good, so there is no
+    watermark, and a row regrades its own hour however late it comes.
+    """
+    fields = list(REQUIRED_FIELDS[BRONZE])
+    return (
+        feed.groupBy(hour_start(F.col("delivered_at")).alias("hour_start"))
+        .agg(F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in fields))
+        .unpivot(["hour_start", "row_count"], fields, "field_name", "failures")
+        .select(*StoreGrades.KEY, "row_count", "failures", grade(F.col("failures"), TOLERATED_NULLS).alias("status"))
+    )
+
+
 @dataclass(frozen=True)
-class GradeHours:
-    """Grade each clock hour of the feed, as received, by the bronze not-null checks. Late rows regrade their hour."""
+class StoreGrades:
+    """Store the hours that a batch of `hourly_grades` regraded. They are totals, so a replay changes nothing."""
 
     KEY = ("hour_start", "field_name")
 
     grades: Table
 
     def __call__(self, batch: Batch) -> None:
-        fields = list(REQUIRED_FIELDS[BRONZE])
-        counts = (
-            batch.rows.groupBy(hour_start(F.col("delivered_at")).alias("hour_start"))
-            .agg(F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in fields))
-            .unpivot(["hour_start", "row_count"], fields, "field_name", "failures")
-        )
-        failures = F.sum("failures")
-        status = grade(failures, TOLERATED_NULLS).alias("status")
-        batch.accumulate(self.grades, counts, [F.sum("row_count").alias("row_count"), failures.alias("failures"), status])
+        self.grades.merge(batch.rows)
 
 
 @dataclass(frozen=True)

@@ -60,7 +60,8 @@ class AddDimensionMembers:
             established = matching(members, sightings, key)
             if stored := self.newcomers.snapshot():
                 established = established.join(stored.read(), key, "left_anti")
-            return batch.accumulate(self.newcomers, sightings.join(established, key, "left_anti"), combine).last_written()
+            of_newcomers = sightings.join(established, key, "left_anti")
+            return batch.accumulate(self.newcomers, of_newcomers, combine).last_written()
 
     def _add(self, batch: Batch, dimension: Dimension, rows: DataFrame, added: DataFrame) -> None:
         members = dimension.members(rows).join(added.where(F.col("model_name") == dimension.name), "id", "left_semi")
@@ -109,7 +110,9 @@ class MaintainMonthlyRevenue:
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
-    members = (F.struct(F.lit(each.name).alias("model_name"), key_of(each.foreign_key).alias("id")) for each in DIMENSIONS)
+    members = (
+        F.struct(F.lit(each.name).alias("model_name"), key_of(each.foreign_key).alias("id")) for each in DIMENSIONS
+    )
     return (
         rows.select("delivered_at", F.inline(F.array(*members)))
         .groupBy("model_name", "id")

@@ -22,7 +22,7 @@ def stated(name: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows as often each."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     found_rows, expected_rows = _tally(found), _tally(expected)
     surplus, lacking = list(found_rows - expected_rows), list(expected_rows - found_rows)
     assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"

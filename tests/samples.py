@@ -155,7 +155,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     exports.insert(0, exports[2])
     files = [
-        {"file_id": at, "file_name": f"export{at % 5}.csv" + "x" * (at == 2), "received_at": LAST_LOAD + timedelta(hours=at % 3)}
+        {
+            "file_id": at,
+            "file_name": f"export{at % 5}.csv" + "x" * (at == 2),
+            "received_at": LAST_LOAD + timedelta(hours=at % 3),
+        }
         for at in range(len(exports) - 1)
     ]
     numbered = [
