@@ -7,12 +7,12 @@ The effects stay in tables, so only a handful of weights ever leave the cluster.
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +38,13 @@ class EffectsModel:
 
     folder: str
     hint: str | None
-    mean: float | None
-    lowest: float | None
-    highest: float | None
     explained: dict[str, float]
     prior_rows: dict[str, float]
-    intercept: float | None
-    weights: dict[str, float]
+    mean: float | None = None
+    lowest: float | None = None
+    highest: float | None = None
+    intercept: float | None = None
+    weights: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -53,14 +53,18 @@ class EffectsModel:
         """Learn the `label` column and store the model in a new folder. Without any rows, it predicts null."""
         training = training.withColumn("tuning", F.pmod(F.xxhash64(row_id), F.lit(TUNING_FOLDS)) == 0)
         sums = _store_levels(training, attributes, posixpath.join(folder, "levels"))
-        components = {row.attribute: _variance_components(row) for row in sums}
-        explained = {name: between and between / (between + within) for name, (between, within) in components.items()}
-        prior_rows = {name: within / between for name, (between, within) in components.items() if between}
-        mean, lowest, highest = (sums[0].total / sums[0].rows, sums[0].lowest, sums[0].highest) if sums else (None,) * 3
-        weights = {f"{max(prior_rows, key=explained.get)}_effect": 1.0} if prior_rows else {}
-        model = cls(folder, hint, mean, lowest, highest, explained, prior_rows, mean, weights)
-        if sums and sums[0].tuning_rows >= MIN_TUNING_ROWS and (prior_rows or hint):
-            model = model._tuned(training.where("tuning"))
+        variances = {row.attribute: _analyse_variance(row) for row in sums}
+        explained = {name: variance.explained for name, variance in variances.items()}
+        prior_rows = {name: variance.prior_rows for name, variance in variances.items() if variance.explained}
+        model = cls(folder, hint, explained, prior_rows)
+        if sums:
+            labels = sums[0]
+            mean = labels.total / labels.rows
+            weights = {f"{max(prior_rows, key=explained.get)}_effect": 1.0} if prior_rows else {}
+            bounds = {"lowest": labels.lowest, "highest": labels.highest}
+            model = replace(model, mean=mean, intercept=mean, weights=weights, **bounds)
+            if labels.tuning_rows >= MIN_TUNING_ROWS and (prior_rows or hint):
+                model = model._tuned(training.where("tuning"))
         Journal(training.sparkSession, folder).append(asdict(model))
         return model
 
@@ -82,10 +86,8 @@ class EffectsModel:
 
     def _tuned(self, tuning: DataFrame) -> "EffectsModel":
         rows, features = self._with_features(tuning, "(rows - tuning_rows)", "(total - tuning_total)")
-        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows.select("label", *features))
-        fitted = LinearRegression(solver="normal", regParam=1e-6).fit(vectors)
-        weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return replace(self, intercept=fitted.intercept, weights=weights)
+        intercept, *weights = _least_squares(rows, features)
+        return replace(self, intercept=intercept, weights=dict(zip(features, weights, strict=True)))
 
     def _with_features(self, rows: DataFrame, count: str, total: str) -> tuple[DataFrame, list[str]]:
         features: dict[str, Column] = {}
@@ -130,11 +132,37 @@ def _store_levels(training: DataFrame, attributes: Sequence[str], location: str)
     return sorted(per_attribute.collect())
 
 
-def _variance_components(sums: Row) -> tuple[float, float]:
-    """The label's variance between an attribute's levels and within them, by one-way analysis of variance."""
+class _Variance(NamedTuple):
+    """The share of the label's variance that an attribute explains, and the rows that the overall mean counts for."""
+
+    explained: float = 0.0
+    prior_rows: float = float("inf")
+
+
+def _analyse_variance(sums: Row) -> _Variance:
+    """One-way analysis of variance. What the levels would seem to explain by chance doesn't count."""
     if not 1 < sums.levels < sums.rows:
-        return 0.0, 0.0
-    within = max(sums.squares - sums.level_squares, 0.0) / (sums.rows - sums.levels)
-    among = (sums.level_squares - sums.total**2 / sums.rows) / (sums.levels - 1)
-    typical_size = (sums.rows - sums.size_squares / sums.rows) / (sums.levels - 1)
-    return max(among - within, 0.0) / typical_size, within
+        return _Variance()
+    within_levels = max(sums.squares - sums.level_squares, 0.0)
+    among_levels = sums.level_squares - sums.total**2 / sums.rows
+    noise = within_levels / (sums.rows - sums.levels)
+    beyond_chance = among_levels - noise * (sums.levels - 1)
+    if beyond_chance <= 0:
+        return _Variance()
+    effect_variance = beyond_chance / (sums.rows - sums.size_squares / sums.rows)
+    return _Variance(explained=beyond_chance / (within_levels + among_levels), prior_rows=noise / effect_variance)
+
+
+def _least_squares(rows: DataFrame, features: Sequence[str]) -> list[float]:
+    """The intercept and the features' weights that predict `label` best.
+
+    One aggregation sums the normal equations. Features that repeat each other share their weight.
+    """
+    terms = ["1D", *features]
+    equations = (", ".join(f"avg({left} * {right})" for right in (*terms, "label")) for left in terms)
+    moments = np.array(rows.selectExpr(*(f"array({equation})" for equation in equations)).first())
+    products, targets = moments[:, :-1], moments[:, -1]
+    sizes = np.sqrt(products.diagonal())
+    sizes[sizes == 0] = 1
+    scaled, *_ = np.linalg.lstsq(products / np.outer(sizes, sizes), targets / sizes, rcond=1e-8)
+    return (scaled / sizes).tolist()

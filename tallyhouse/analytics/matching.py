@@ -110,11 +110,12 @@ def _with_context(records: DataFrame) -> DataFrame:
     record could join two people of one household.
     """
     parts = ("first_name", "last_name")
-    known = records.select("serial", "number", *CUSTOMERS.attributes, F.coalesce("email", "phone").alias("contact"))
+    contact = F.coalesce("email", "phone", F.format_string("nobody else's %d", "serial"))
+    known = records.select("serial", "number", *CUSTOMERS.attributes, contact.alias("contact"))
     extremes = {f"min_{part}": (F.min, part) for part in parts} | {f"max_{part}": (F.max, part) for part in parts}
     agreed = {part: F.col(f"min_{part}").eqNullSafe(F.col(f"max_{part}")) for part in parts}
     named = stage(
-        with_group_totals(known.where("contact IS NOT NULL"), ["contact"], salt_by="serial", **extremes)
+        with_group_totals(known, ["contact"], salt_by="serial", **extremes)
         .withColumns({part: F.coalesce(part, F.when(agreed[part], F.col(f"min_{part}"))) for part in parts})
         .withColumns({"full_name": F.concat(*parts), "names_vary": ~(agreed["first_name"] & agreed["last_name"])})
         .drop(*extremes)

@@ -8,23 +8,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.registry import LAYERS, MODELS
-from tallyhouse.operators.frames import RefusedDataError
+from tallyhouse.models.registry import FACTS, LAYERS, MODELS
+from tallyhouse.operators.frames import RefusedDataError, refuse_any
+from tallyhouse.plans.backlog import replay_backlog
 from tallyhouse.plans.catalog import publish_to_catalog
 from tallyhouse.plans.elt import RetryPolicy, run_elt
+from tallyhouse.plans.quarantine import release_resolved
 from tallyhouse.plans.warehouse import PRODUCTION, BuildResult, QualityGateError, Warehouse
+from tallyhouse.quality.declared_rules import run_declared_rules
 from tallyhouse.queries.directory import all_queries
-from tallyhouse.schemas import FEED_SCHEMA, SchemaMismatchError
+from tallyhouse.schemas import FEED_SCHEMA, RULES_SCHEMA, SchemaMismatchError
 from tallyhouse.session import session_builder
+from tallyhouse.sources.csv_dump import ROWS_PER_FILE, write_csv_dump
 from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.rows import MISSING_TOKENS, null_placeholders
+from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.table import MissingTableError
 from tallyhouse.streaming.batches import feed_stream, start_stream
 from tallyhouse.streaming.ingest import UpsertLanding
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a gate or a strict mode refused the data."""
+    """Run one command. The exit code is 1 if a check or a strict mode refused the data."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -54,6 +59,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_statuses(build)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over a landing table that was kept elsewhere, from Parquet."""
+    _warehouse(spark, options).landing.import_rows(spark.read.parquet(options.table))
+
+
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet feed of delivered rows into the landing table."""
     feed = read_parquet(spark, options.feed, FEED_SCHEMA)
@@ -81,6 +91,33 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_statuses(build)
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Catch the fact table up on the hours of a feed that were never run."""
+    feed = read_parquet(spark, options.feed, FEED_SCHEMA)
+    replay_backlog(_warehouse(spark, options).table(FACTS), feed, options.through_hour)
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the checks that a Parquet table of rules declares on the published models."""
+    warehouse = _warehouse(spark, options)
+    models = {name: warehouse.read(name) for name in warehouse.published()}
+    if not models:
+        raise MissingTableError(f"no model is published in {options.warehouse}")
+    graded = stage(run_declared_rules(read_parquet(spark, options.rules, RULES_SCHEMA), models))
+    _deliver(graded, options)
+    refuse_any(graded.where("status IN ('error', 'invalid')"), "some rules fail or are invalid")
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Release the quarantined transactions that have a quantity by now."""
+    _deliver(release_resolved(_warehouse(spark, options)), options)
+
+
+def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a model as CSV files of bounded size."""
+    write_csv_dump(_warehouse(spark, options).read(options.model), options.folder, options.rows_per_file)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Point the catalog's views at the current version of every model."""
     publish_to_catalog(_warehouse(spark, options))
@@ -92,11 +129,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite every table that has taken merges, so that reading it is a plain scan again."""
+    for table in _warehouse(spark, options).stored_tables():
+        table.compact()
+
+
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the data folders that recent versions of the tables no longer need."""
-    warehouse = _warehouse(spark, options)
-    models = (warehouse.table(name) for name, model in MODELS.items() if model.materialization != "view")
-    for table in (warehouse.landing.table, *models):
+    for table in _warehouse(spark, options).stored_tables():
         for location in table.obsolete_parts(options.keep_versions):
             print(location)
 
@@ -148,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--hold-back", action="store_true", help="land nothing of a file that fails its checks")
     run.add_argument("--retries", type=int, default=RetryPolicy.retries, help="further tries of a failed stage")
 
+    command("import", _import, where).add_argument("table", help="Parquet file or folder")
+
     feed = command("feed", _feed, where, placeholders)
     feed.add_argument("feed", help="Parquet file or folder")
     feed.add_argument("--strict", action="store_true", help="refuse a feed that repeats an id within an hour")
@@ -162,8 +205,20 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--rebuild-calendar", action="store_true", help="write the static calendar even if it exists")
     build.add_argument("--strict", action="store_true", help="fail on invalid dates and numbers")
 
+    replay = command("replay", _replay, where)
+    replay.add_argument("feed", help="Parquet file or folder")
+    replay.add_argument("--through-hour", help="start of the last hour to run, such as '2025-07-01 13:00:00'")
+
+    dump = command("dump", _dump, where)
+    dump.add_argument("model", choices=MODELS, metavar="model", help="one of: %(choices)s")
+    dump.add_argument("folder", help="new folder for the files")
+    dump.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
+    command("check", _check, where, result).add_argument("rules", help="Parquet file or folder")
+    command("release", _release, where, result)
     command("publish", _publish, where)
     command("sql", _sql, where, result).add_argument("statement")
+    command("compact", _compact, where)
     command("obsolete", _obsolete, where).add_argument("--keep-versions", type=int, default=48)
 
     query = command("query", _query, result)

@@ -17,13 +17,14 @@ _CELL_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells without their outer quotes, to be read with `cell_text`; null if its quoting is broken."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_CONTENT))
+    """The texts of the line's cells; null if its quoting is broken."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_CONTENT))
+    unescaped = F.transform(contents, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
     well_formed = full_match(line, rf"{_CELL}(?:,{_CELL})*+")
+    quoted_cells = F.when(line.contains('""'), unescaped).otherwise(contents)
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_cells)
 
 
 def cell_text(cells: Column, position: Column) -> Column:
-    """The text of the cell at a position counted from 1; null if the cell is empty or there is none."""
-    cell = F.get(cells, position - 1)
-    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))
+    """The text of the cell at a position counted from 0; null if the cell is empty or there is none."""
+    return F.nullif(F.get(cells, position), F.lit(""))

@@ -47,7 +47,9 @@ def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str])
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `wanted`, which should be cheap to count.
 
-    Few keys are broadcast, so that a large table is scanned but not shuffled. More get a shuffled join.
+    Few keys are broadcast, so that a large table is scanned but not shuffled. More get a shuffled join, ahead of
+    which a hot key shrinks to a row per task.
     """
     keys = wanted.select(*key)
-    return stored.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, list(key), "left_semi")
+    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
+    return stored.join(keys, list(key), "left_semi")

@@ -17,8 +17,8 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def number_slice(number: str) -> Column:
-    """The slice of a whole number, in ascending order. A slice spans 65,536 consecutive numbers."""
-    return F.shiftright(number, 16)
+    """The slice of a whole number, in ascending order. A slice spans 16,384 consecutive numbers."""
+    return F.shiftright(number, 14)
 
 
 def slice_summaries(

@@ -16,7 +16,8 @@ def replay_backlog(facts: Table, feed: DataFrame, through_hour: str | None = Non
 
     A later hour always overwrites an earlier one, so all hours fit in one merge: choose each transaction's row
     within its hour, then the last of those for each key. Written facts get their `last_run_hour`. The last
-    hour done is published with them, and a later call goes on after it.
+    hour done is published with them, and a later call goes on after it. While rows of an hour may still come,
+    keep that hour for later with `through_hour`.
     """
     progress = facts.current().progress
     backlog = newer_than(loadable_rows(feed), progress["cursor"]["mark"], "delivered_at")

@@ -1,9 +1,9 @@
 """The recurring job: land the CSV exports, bring every layer up to date, check it and publish the marts."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -36,7 +36,7 @@ class RetryPolicy:
             except Exception:
                 pause = min(self.first_pause * 2**attempt, self.longest_pause)
                 log.warning("the %s stage failed; trying again in %g s", stage_name, pause, exc_info=True)
-                time.sleep(pause)
+                sleep(pause)
         return stage()
 
 

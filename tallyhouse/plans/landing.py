@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
+from tallyhouse.models import bronze
 from tallyhouse.operators.frames import refuse_any
 from tallyhouse.operators.merge import latest_per_key, matching
 from tallyhouse.quality.deliveries import grade_files, key_conflicts
@@ -14,7 +15,7 @@ from tallyhouse.schemas import LANDING_COLUMNS, SOURCE_COLUMNS, VALUE_COLUMNS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_lines import accepted_lines, header_verdicts, judge_lines, rejected_lines
 from tallyhouse.sources.exports import Loadable
-from tallyhouse.sources.rows import unloadable_rows, winning_rows
+from tallyhouse.sources.rows import unloadable_reason, unloadable_rows, winning_rows
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
@@ -42,6 +43,18 @@ class Landing:
     def read(self) -> DataFrame:
         return self.table.read().select(*LANDING_COLUMNS)
 
+    def import_rows(self, landed: DataFrame) -> None:
+        """Take over rows of a landing table that was kept elsewhere, such as in a database, with their stamps.
+
+        They must have the landing columns, a stamp, an id of their own and no over-long text.
+        """
+        with Scratch(self.spark) as scratch:
+            rows = scratch.stage(bronze.customer_transactions(landed))
+            unfit = rows.where(unloadable_reason().isNotNull() | F.col("load_timestamp").isNull())
+            refuse_any(unfit.select(*LANDING_KEY), "some rows lack their id or stamp, or hold over-long text")
+            refuse_any(rows.groupBy(*LANDING_KEY).count().where("count > 1"), "some ids come more than once")
+            self.table.merge(rows)
+
     def upsert_feed(self, feed: DataFrame, strict: bool = False) -> None:
         """Land each transaction's newest loadable row, and set the unloadable rows aside.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start, moment_literal
 from tallyhouse.models.registry import BRONZE
-from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.merge import latest_per_key, matching
 from tallyhouse.quality.suite import REQUIRED_FIELDS, TOLERATED_NULLS
 from tallyhouse.schemas import LENGTH_BOUNDS, VALUE_COLUMNS
 from tallyhouse.sources.csv_lines import header_names
@@ -55,7 +55,7 @@ def change_log(landed: DataFrame, feed: DataFrame) -> DataFrame:
     return (
         winning_rows(feed)
         .alias("new")
-        .join(landed.alias("old"), "transaction_id", "left")
+        .join(matching(landed, feed, ["transaction_id"]).alias("old"), "transaction_id", "left")
         .select(
             "transaction_id",
             kind.alias("change_kind"),
@@ -70,10 +70,12 @@ def rows_behind_mark(landed: DataFrame, feed: DataFrame, mark: str | None) -> Da
     """The rows that the feed lands with a stamp at or before the mark, where only a full refresh finds them."""
     deliveries = loadable_rows(feed).select("transaction_id", *DELIVERY_ORDER)
     seconds_behind = (moment_literal(mark) - F.col("delivered_at")).cast("decimal(24,6)")
+    is_behind = F.col("delivered_at") <= moment_literal(mark)
+    stored = matching(landed, feed.where(is_behind), ["transaction_id"])
     return (
         latest_per_key(deliveries, ["transaction_id"], DELIVERY_ORDER)
-        .where(F.col("delivered_at") <= moment_literal(mark))
-        .join(landed.select("transaction_id", F.lit(True).alias("was_stored")), "transaction_id", "left")
+        .where(is_behind)
+        .join(stored.select("transaction_id", F.lit(True).alias("was_stored")), "transaction_id", "left")
         .select(
             "transaction_id",
             "feed_id",

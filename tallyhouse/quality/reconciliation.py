@@ -48,8 +48,8 @@ def fact_drift(built: DataFrame, delivered: DataFrame, mark: str | None) -> Data
     columns = (*FACT_COLUMNS, *LANDING_ORDER)
     delivered = stage(delivered.select(*columns))
     merged = latest_per_key(newer_than(delivered, mark, "landed_at"), ["transaction_id"], LANDING_ORDER)
-    # A rebuild replaces facts by source id, and a merge by surrogate id. The built facts are read once for both.
-    rebuilt = before_and_after(built.select(*columns), delivered, ["source_transaction_id"])
+    # A rebuild replaces facts by source id, and a merge by surrogate id.
+    rebuilt = before_and_after(_touched(built.select(*columns), delivered), delivered, ["source_transaction_id"])
     rebuilt = rebuilt.withColumnsRenamed({"before": "built", "after": "rebuilt"})
     merged = merged.withColumns({"built": F.lit(True), "rebuilt": F.lit(False)})
     facts = before_and_after(rebuilt, merged, ["transaction_id"]).withColumn("stored", F.col("built") & F.col("after"))
@@ -69,6 +69,13 @@ def fact_drift(built: DataFrame, delivered: DataFrame, mark: str | None) -> Data
     )
 
 
+def _touched(built: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The built rows of the keys that a delivered transaction has now or had before. No other key can drift."""
+    superseded = built.join(delivered, "source_transaction_id", "left_semi")
+    keys = stage(delivered.unionByName(superseded).select("transaction_id").distinct())
+    return built.join(keys, "transaction_id", "left_semi")
+
+
 def restated_months(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """The months whose number of facts or published revenue a merge changes, from its `before_and_after` facts."""
     sides = ("before", "after")

@@ -130,7 +130,7 @@ def _numbered_line() -> Column:
 def _read_headers(headers: DataFrame) -> DataFrame:
     """Replace `header` by its line number, its `width` (null if invalid) and where it has the source columns.
 
-    `positions` count from 1, with 0 for the `absent_columns`.
+    `positions` count from 0, with -1 for the `absent_columns`.
     """
     names, columns = F.col("names"), F.lit(list(SOURCE_COLUMNS))
     each_known_once = F.array_size(F.array_intersect(names, columns)) == F.array_size(names)
@@ -141,7 +141,7 @@ def _read_headers(headers: DataFrame) -> DataFrame:
             {
                 "header_line_no": F.col("header.line_no"),
                 "width": F.when(F.array_contains(names, "transaction_id") & each_known_once, F.array_size(names)),
-                "positions": F.transform(columns, lambda column: F.array_position(names, column).cast("int")),
+                "positions": F.transform(columns, lambda column: F.array_position(names, column).cast("int") - 1),
                 "absent_columns": F.array_except(columns, names),
             }
         )

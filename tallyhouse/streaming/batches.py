@@ -20,6 +20,9 @@ from tallyhouse.storage.table import Snapshot, Table
 # A backlog is worked off in batches of about this many bytes of input, so that a stop loses little work.
 BATCH_BYTES = 64 * 2**30
 
+# By default, Spark silently skips a file that is more than a week older than the newest one that it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -63,9 +66,10 @@ class Batch:
 
 def bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader whose batches hold `BATCH_BYTES`, or else the given number of files."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def feed_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
