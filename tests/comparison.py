@@ -28,6 +28,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given or else all columns of a small result, in a fixed order."""
+    return sorted(map(tuple, frame.select(*columns or frame.columns).collect()), key=repr)
+
+
 def _tally(table: pa.Table) -> Counter:
     columns = (map(_comparable, column.to_pylist()) for column in table.columns)
     return Counter(zip(*columns, strict=True))

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import session_builder
+from tallyhouse.storage.files import Journal
+from tests.samples import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,26 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Input tables with odd values, repeated keys, tied stamps and broken files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def flaky_folders():
+    """A set of folders. Under them, every version of every table fails to be published at the first try."""
+    folders, failed_before = set(), set()
+    publish = Journal.write
+
+    def flaky_publish(journal: Journal, number: int, record: dict) -> None:
+        if journal.folder.startswith(tuple(folders)) and (journal.folder, number) not in failed_before:
+            failed_before.add((journal.folder, number))
+            raise OSError("storage went away")
+        publish(journal, number, record)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Journal, "write", flaky_publish)
+        yield folders

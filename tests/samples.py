@@ -2,8 +2,9 @@
 
 import csv
 import io
+import os
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,6 +64,14 @@ def csv_line(row: dict, columns=schemas.SOURCE_COLUMNS) -> str:
     return text.getvalue()
 
 
+def write_export(path: Path, hours: float, *lines: str) -> None:
+    """Write a CSV export that was received so many hours after the last load."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    received = (LAST_LOAD.replace(tzinfo=UTC) + timedelta(hours=hours)).timestamp()
+    os.utime(path, (received, received))
+
+
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
@@ -96,7 +105,7 @@ _ODD_VALUES = {
     "quantity": [None, None, None, float("nan"), float("-inf"), 0.5, 1.5, 2.5, -2.5, 2147483647.4, 2147483647.5],
     "price": _AMOUNTS + _BLANKS,
     "tax": _AMOUNTS + _BLANKS,
-    "customer_first_name": ["Ada-Lee", "ADA", "Zoë", "Zoë", "Ａ", "😀", *_BLANKS],
+    "customer_first_name": ["Ada-Lee", "ADA", "Zoë", "Zoe\u0308", "Ａ", "😀", *_BLANKS],
     "customer_last_name": ["Lee-Quill", "O'Neil", *_BLANKS],
     "customer_email": ["ada@shop.example", "ADA@Shop.example", "É@shop.example", "é@shop.example", "none", *_BLANKS],
     "customer_phone": ["+999 555 0100", "9995550100", "555-0199", "123456", *_BLANKS],
@@ -138,7 +147,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     numbers = ["1e999", "NaN", " 1", "two", "+.5e1", '""', '"3"']
     exports = [
         [HEADER, *lines(schemas.SOURCE_COLUMNS, 45), "", HEADER, "1,2", " "],
-        ["", "﻿" + ",".join(f'"{name}"' for name in backwards), *lines(backwards, 20)],
+        ["", "\ufeff" + ",".join(f'"{name}"' for name in backwards), *lines(backwards, 20)],
         [",".join(partial), *lines(partial, 30), '1,a"b,2', '1,"a"b,2', '1,"open,2', '1,"""",","', "1,x,2,"],
         ["transaction_id,quantity", *(f"n{at},{text}" for at, text in enumerate(numbers))],
         ["transaction_id,tax", *(f"{each}," for each in ids[240:261])],
