@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.files import Journal
 
 # One training row in this many fits the weights, against effects that were estimated without it.
@@ -94,7 +94,7 @@ class EffectsModel:
         for attribute, prior in self.prior_rows.items():
             effect = F.expr(f"try_divide({total} - {count} * {self.mean!r}D, {count} + {prior!r}D)")
             effects = self.levels(rows.sparkSession, attribute).select(attribute, effect.alias(f"{attribute}_effect"))
-            rows = join_null_safe(rows, effects, [attribute], "left")
+            rows = look_up(rows, effects, attribute, "left")
             features[f"{attribute}_effect"] = F.zeroifnull(f"{attribute}_effect")
         if self.hint:
             hint = F.when(F.col(self.hint).between(F.lit(self.lowest), F.lit(self.highest)), F.col(self.hint))

@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import day_name, month_text
 from tallyhouse.functions.money import REPORTED_TYPE, sale_value, to_cents
 from tallyhouse.models import silver
 from tallyhouse.models.marts import with_calendar_month
+from tallyhouse.operators.skew import look_up
 from tallyhouse.operators.slices import exact_percentile
 from tallyhouse.storage.scratch import stage
 
@@ -53,7 +54,7 @@ def with_median_quantity(rows: DataFrame, medians: DataFrame) -> DataFrame:
     overall = medians.where("product_id IS NULL").agg(F.max("median")).scalar()
     basis = F.when(F.col("median").isNotNull(), "product").when(F.col("imputed_quantity").isNotNull(), "overall")
     return (
-        rows.join(medians, "product_id", "left")
+        look_up(rows, medians, "product_id", "left")
         .withColumn("imputed_quantity", F.coalesce("median", overall))
         .withColumn("basis", basis)
         .drop("median")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.effects import EffectsModel
 from tallyhouse.functions.dates import day_name, month_text
-from tallyhouse.operators.frames import join_null_safe, literal_rows
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.skew import look_up
 from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import Scratch
 
@@ -47,7 +48,8 @@ class QuantityModel:
         with Scratch(spark) as scratch:
             jobs = [lambda: scratch.stage(usual), lambda: rates.write.parquet(posixpath.join(folder, "tax_rates"))]
             fences, _ = concurrently(spark, jobs)
-            plausible = training.join(fences, "product_id").where(F.abs(label) <= OUTLIER_FACTOR * (F.col("usual") + 1))
+            is_plausible = F.abs(label) <= OUTLIER_FACTOR * (F.col("usual") + 1)
+            plausible = look_up(training, fences, "product_id").where(is_plausible)
             tax_rates = _stored_tax_rates(spark, folder)
             rows = _with_implied_quantity(plausible, tax_rates).withColumn("label", label)
             effects = EffectsModel.fit(rows, QUANTITY_ATTRIBUTES, "source_transaction_id", folder, "implied_quantity")
@@ -116,4 +118,4 @@ def _with_implied_quantity(sales: DataFrame, tax_rates: DataFrame) -> DataFrame:
     """Add the quantity that the tax implies. It counts only if it comes out close to a whole number."""
     implied = F.try_divide(_tax_per_price(), "tax_rate")
     whole = F.when(F.abs(implied - F.rint(implied)) < 0.1, F.rint(implied))
-    return join_null_safe(sales, tax_rates, ["customer_country"], "left").withColumn("implied_quantity", whole)
+    return look_up(sales, tax_rates, "customer_country", "left").withColumn("implied_quantity", whole)

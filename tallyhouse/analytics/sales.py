@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sale_value, to_cents
 from tallyhouse.models.marts import BY_COUNTRY, MONTHLY, with_calendar_month
 from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import stage
 
 TOP_CUSTOMERS = 10
@@ -40,8 +41,8 @@ def star_rollup(facts: DataFrame, calendar: DataFrame, locations: DataFrame, pro
     opens_group = list(accumulate(level_changes, or_, initial=F.col("previous").isNull()))
     cells = (
         with_calendar_month(facts, calendar)
-        .join(BY_COUNTRY.members(locations), "customer_location_id")
-        .join(_product_names(products), "product_id")
+        .transform(look_up, BY_COUNTRY.members(locations), "customer_location_id")
+        .transform(look_up, _product_names(products), "product_id")
         .groupBy(*levels, "customer_id")
         .agg(F.count("*").alias("rows"), F.sum(sale_value()).alias("exact"))
         .withColumn("previous", previous)
@@ -138,7 +139,7 @@ def top_customers(facts: DataFrame, locations: DataFrame, customers: DataFrame,
     """
     by_revenue = Window.partitionBy("country").orderBy(F.desc("revenue"), "customer_id")
     return (
-        facts.join(BY_COUNTRY.members(locations), "customer_location_id")
+        look_up(facts, BY_COUNTRY.members(locations), "customer_location_id")
         .groupBy("country", "customer_id")
         .agg(to_cents(F.sum(sale_value())).alias("revenue"))
         .where("revenue IS NOT NULL")

@@ -1,14 +1,11 @@
 """Estimates from summaries of bounded size. Tasks exchange the summaries, never the facts."""
 
-import math
-from collections.abc import Sequence
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT_TYPE
+from tallyhouse.functions.money import from_steps, to_steps
 from tallyhouse.models.marts import BY_COUNTRY, with_calendar_month
+from tallyhouse.operators.skew import look_up
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_BITS = 14
@@ -18,9 +15,6 @@ PRICE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size misses a rank by less than 0.15% in 99 cases of 100.
 QUANTILE_SKETCH_SIZE = 2_000
 
-# The last decimal of an amount. Counted in these, every amount is a whole number that fits 64 bits.
-_SMALLEST_AMOUNT = Decimal("0.0001")
-
 
 def customer_sketches(facts: DataFrame, calendar: DataFrame, locations: DataFrame) -> DataFrame:
     """Per month and country, the number of facts and a HyperLogLog sketch of their customers.
@@ -28,8 +22,7 @@ def customer_sketches(facts: DataFrame, calendar: DataFrame, locations: DataFram
     The sketches of later facts can simply be appended: `distinct_customers` combines whatever rows it gets.
     """
     return (
-        with_calendar_month(facts, calendar)
-        .join(BY_COUNTRY.members(locations), "customer_location_id")
+        look_up(with_calendar_month(facts, calendar), BY_COUNTRY.members(locations), "customer_location_id")
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"), "country")
         .agg(F.count("*").alias("fact_rows"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
     )
@@ -49,36 +42,12 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values of each text column that at least `share` of the rows hold, from one pass.
-
-    A frequent-items sketch never counts too few, so no heavy value is missed. It is sized to count too many by
-    less than a tenth of `share`, so a value that is that close below the line may be listed as well.
-    """
-    most_possible = math.ceil(1 / share)
-    sizes = (F.lit(2 * most_possible), F.lit(40 * most_possible))
-    return (
-        rows.agg(
-            F.count("*").alias("row_count"),
-            *(F.call_function("approx_top_k", F.col(name), *sizes).alias(name) for name in columns),
-        )
-        .unpivot("row_count", list(columns), "field_name", "commonest")
-        .select("field_name", "row_count", F.inline("commonest").alias("field_value", "row_estimate"))
-        .where(F.col("field_value").isNotNull() & (F.col("row_estimate") / F.col("row_count") >= share))
-        .drop("row_count")
-    )
-
-
 def price_quantiles(facts: DataFrame) -> DataFrame:
     """Per product, the number of known prices and estimates of `PRICE_QUANTILES`, each one of its own prices."""
-    whole_price = (F.col("price") * int(1 / _SMALLEST_AMOUNT)).cast("bigint")
-    sketch = F.kll_sketch_agg_bigint(whole_price, QUANTILE_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_bigint(to_steps(F.col("price")), QUANTILE_SKETCH_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(PRICE_QUANTILES.values())))
     price_count = F.count("price")
-    prices = (
-        (F.col("quantiles")[at] * F.lit(_SMALLEST_AMOUNT)).cast(AMOUNT_TYPE).alias(name)
-        for at, name in enumerate(PRICE_QUANTILES)
-    )
+    prices = (from_steps(F.col("quantiles")[at]).alias(name) for at, name in enumerate(PRICE_QUANTILES))
     return (
         facts.groupBy("product_id")
         .agg(price_count.alias("price_count"), F.when(price_count > 0, quantiles).alias("quantiles"))

@@ -51,6 +51,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.warehouse,
         options.target,
         user=options.user,
+        check_changes_only=options.check_changes_only,
         gate_from=options.gate_from,
         hold_back=options.hold_back,
         missing_tokens=MISSING_TOKENS if options.null_placeholders else (),
@@ -83,6 +84,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring models up to date from the landing table, and check them."""
     build = _warehouse(spark, options).build(
         options.select,
+        check_changes_only=options.check_changes_only,
         gate_from=options.gate_from,
         full_refresh=options.full_refresh,
         skip_static=not options.rebuild_calendar,
@@ -173,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--user", help="owner of the schemas outside production")
     gates = argparse.ArgumentParser(add_help=False)
     gates.add_argument("--gate-from", nargs="?", const=LAYERS[0], choices=LAYERS, help="let errors stop what they feed")
+    gates.add_argument("--check-changes-only", action="store_true", help="check the new rows and not whole tables")
     placeholders = argparse.ArgumentParser(add_help=False)
     placeholders.add_argument("--null-placeholders", action="store_true", help="read 'N/A' and the like as null")
     result = argparse.ArgumentParser(add_help=False)

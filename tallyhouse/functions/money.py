@@ -1,5 +1,7 @@
 """Exact money arithmetic. Decimals make a sum independent of row order and partitioning."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ AMOUNT_TYPE = "decimal(18,4)"
 EXACT_SUM_TYPE = "decimal(38,4)"
 REPORTED_TYPE = "decimal(38,2)"
 
+_STEPS_PER_UNIT = 10_000
+
 
 def sale_value() -> Column:
     """Quantity times unit price, before tax; null if either is unknown."""
@@ -16,3 +20,12 @@ def sale_value() -> Column:
 def to_cents(amount: Column | str) -> Column:
     """An exact sum as it is reported: two decimals, halves away from zero."""
     return F.round(amount, 2).cast(REPORTED_TYPE)
+
+
+def to_steps(amount: Column) -> Column:
+    """An amount counted in its last decimal, for the operators that need whole numbers. It always fits."""
+    return (amount * _STEPS_PER_UNIT).cast("bigint")
+
+
+def from_steps(steps: Column) -> Column:
+    return (steps * F.lit(1 / Decimal(_STEPS_PER_UNIT))).cast(AMOUNT_TYPE)

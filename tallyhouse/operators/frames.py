@@ -48,12 +48,17 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def scan_bytes(scan: DataFrame) -> int:
+    """The size that Spark plans with: for a scan, the share of its files that the selected columns take."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal a scan that is too small to occupy half of the cores out to more tasks. A larger one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = scan_bytes(scan)
     tasks = min(cores, size // _CLEANING_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 2 and size < cores * _SCAN_TASK_BYTES / 2 else scan
+    return scan.repartition(tasks, unique_column) if tasks > 2 and size < cores * _SCAN_TASK_BYTES / 2 else scan
 
 
 def refuse_any(offenders: DataFrame, problem: str) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.merge import MAX_BROADCAST_KEYS
 from tallyhouse.storage.scratch import stage
 
 # A group with more rows than this is cut into ranges, and not sorted by one task.
@@ -22,10 +23,13 @@ def consecutive_runs(
     """
     rows = rows.select(group, *order, value)
     large = stage(rows.groupBy(group).count().where(F.col("count") > max_task_rows))
-    if large.isEmpty():
+    large_count = large.count()
+    if not large_count:
         return _runs_within(rows, [group], order, value)
-    small_runs = _runs_within(rows.join(large, group, "left_anti"), [group], order, value)
-    return small_runs.unionByName(_runs_across_ranges(rows.join(large, group, "left_semi"), group, order, value))
+    if large_count > MAX_BROADCAST_KEYS:
+        return _runs_across_ranges(rows, group, order, value)
+    of_small, of_large = (rows.join(F.broadcast(large), group, how) for how in ("left_anti", "left_semi"))
+    return _runs_within(of_small, [group], order, value).unionByName(_runs_across_ranges(of_large, group, order, value))
 
 
 def _runs_within(rows: DataFrame, partition: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

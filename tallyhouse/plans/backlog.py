@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import hour_start, moment_literal, utc_moment
 from tallyhouse.models.gold import FACT_COLUMNS
 from tallyhouse.models.silver import transaction_changes
 from tallyhouse.operators.merge import high_water_mark, latest_per_key, newer_than
+from tallyhouse.plans.increments import cursor_of
 from tallyhouse.sources.rows import DELIVERY_ORDER, loadable_rows
 from tallyhouse.storage.table import Table
 
@@ -19,10 +20,11 @@ def replay_backlog(facts: Table, feed: DataFrame, through_hour: str | None = Non
     hour done is published with them, and a later call goes on after it. While rows of an hour may still come,
     keep that hour for later with `through_hour`.
     """
-    progress = facts.current().progress
-    backlog = newer_than(loadable_rows(feed), progress["cursor"]["mark"], "delivered_at")
+    stored = facts.current()
+    hour_done = stored.progress.get("last_run_hour")
+    backlog = newer_than(loadable_rows(feed), cursor_of(stored).mark, "delivered_at")
     backlog = backlog.withColumn("hour", hour_start(F.col("delivered_at")))
-    backlog = newer_than(backlog, progress.get("last_run_hour"), "hour")
+    backlog = newer_than(backlog, hour_done, "hour")
     if through_hour is not None:
         backlog = backlog.where(F.col("hour") <= moment_literal(through_hour))
 
@@ -32,4 +34,4 @@ def replay_backlog(facts: Table, feed: DataFrame, through_hour: str | None = Non
         utc_moment(F.current_timestamp()).alias("load_timestamp"),
         hour_start(F.col("landed_at")).alias("last_run_hour"),
     )
-    facts.merge(changes, {"last_run_hour": high_water_mark(backlog, "hour") or progress.get("last_run_hour")})
+    facts.merge(changes, {"last_run_hour": high_water_mark(backlog, "hour") or hour_done})

@@ -50,6 +50,7 @@ def run_elt(
     target: str = PRODUCTION,
     *,
     user: str | None = None,
+    check_changes_only: bool = False,
     gate_from: str | None = None,
     hold_back: bool = False,
     missing_tokens: Sequence[str] = (),
@@ -70,10 +71,10 @@ def run_elt(
         return warehouse.landing.load_exports(open_exports(spark, source), received_until, missing_tokens, hold_back)
 
     def build() -> BuildResult:
-        # Without gates, the checks can wait for the run that completes the warehouse.
-        checks = WAREHOUSE_CHECKS if gate_from or layers == LAYERS else ()
+        # Checks of whole tables that stop nothing can wait for the run that completes the warehouse.
+        checks = WAREHOUSE_CHECKS if gate_from or check_changes_only or layers == LAYERS else ()
         models = [name for name, model in MODELS.items() if model.layer in layers]
-        return warehouse.build(models, checks=checks, gate_from=gate_from)
+        return warehouse.build(models, checks=checks, check_changes_only=check_changes_only, gate_from=gate_from)
 
     if waiting := retry.run("load", load):
         log.info("%d files are still waiting, so nothing is built yet", waiting)

@@ -29,6 +29,11 @@ class Increment(NamedTuple):
     reached: Cursor
 
 
+def cursor_of(built: Snapshot | None) -> Cursor | None:
+    """The cursor that an incremental table was published with; None if it was never built."""
+    return Cursor(**built.progress["cursor"]) if built else None
+
+
 def unread_rows(source: str, stored: Snapshot, cursor: Cursor | None, stamp: str = "load_timestamp") -> DataFrame:
     """The rows past the cursor. The parts of the table that it has already covered aren't opened."""
     if cursor is None:

@@ -10,7 +10,8 @@ from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models import bronze
 from tallyhouse.operators.frames import refuse_any
 from tallyhouse.operators.merge import latest_per_key, matching
-from tallyhouse.quality.deliveries import grade_files, key_conflicts
+from tallyhouse.quality.deliveries import key_conflicts
+from tallyhouse.quality.exports import grade_files
 from tallyhouse.schemas import LANDING_COLUMNS, SOURCE_COLUMNS, VALUE_COLUMNS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_lines import accepted_lines, header_verdicts, judge_lines, rejected_lines

@@ -46,7 +46,7 @@ def model_outcomes(warehouse: Warehouse, build: BuildResult) -> DataFrame:
 
 def with_merge_action(build: BuildResult, name: str) -> DataFrame:
     """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row."""
-    stored, written = _merge_sides(build, name)
+    stored, written = build.earlier_rows(name), build.written_rows(name)
     key = list(MODELS[name].key)
     known = _known_keys(stored, written, key).withColumn("merge_action", F.lit("updated"))
     merged = written.join(known, key, "left").fillna("inserted", ["merge_action"])
@@ -58,7 +58,7 @@ def merge_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
 
     def entry(name: str) -> tuple:
         model = MODELS[name]
-        stored, written = _merge_sides(build, name)
+        stored, written = build.earlier_rows(name), build.written_rows(name)
         if not model.follows_mark:
             # Such a merge covers the whole landing table, though it rewrites only the rows that landed anew.
             written = model.define(warehouse.landing.read())
@@ -104,13 +104,5 @@ def refresh_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
     )
 
 
-def _merge_sides(build: BuildResult, name: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that a table held before a build, and the rows that the build wrote to it."""
-    before, after = build.before[name], build.after[name]
-    if before is None:
-        return after.read().limit(0), after.read()
-    return before.read(), after.read(since_version=before.version)
-
-
 def _known_keys(stored: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:
     return stored.select(key).join(written, key, "left_semi").distinct()

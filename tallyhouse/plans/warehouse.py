@@ -3,6 +3,7 @@
 import logging
 import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
@@ -18,7 +19,7 @@ from tallyhouse.models.marts import MARTS, totals_per_key
 from tallyhouse.models.registry import BRONZE, FACTS, LAYERS, MODELS, SILVER, STAGES, Model
 from tallyhouse.models.silver import refuse_invalid_values
 from tallyhouse.operators.frames import literal_rows, spread
-from tallyhouse.plans.increments import Cursor, Increment, next_increment, unread_rows
+from tallyhouse.plans.increments import Cursor, Increment, cursor_of, next_increment, unread_rows
 from tallyhouse.plans.landing import Landing
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.suite import REPORT_COLUMNS, WAREHOUSE_CHECKS, warehouse_report
@@ -45,6 +46,16 @@ class BuildResult:
     before: dict[str, Snapshot | None] = field(default_factory=dict)
     after: dict[str, Snapshot] = field(default_factory=dict)
 
+    def earlier_rows(self, name: str) -> DataFrame:
+        """The rows that a table held before the build."""
+        before = self.before[name]
+        return before.read() if before else self.after[name].read().limit(0)
+
+    def written_rows(self, name: str) -> DataFrame:
+        """The rows that the build wrote to a table."""
+        before = self.before[name]
+        return self.after[name].read(since_version=before.version if before else 0)
+
 
 class QualityGateError(RuntimeError):
     """A gated build met an error. Everything that the error doesn't feed was built all the same."""
@@ -122,6 +133,7 @@ class Warehouse:
         select: Iterable[str] = MODELS,
         *,
         checks: Sequence[Check] = WAREHOUSE_CHECKS,
+        check_changes_only: bool = False,
         gate_from: str | None = None,
         full_refresh: bool = False,
         skip_static: bool = True,
@@ -135,13 +147,16 @@ class Warehouse:
 
         Checks stop nothing unless `gate_from` names a layer. Then each model is checked before those it feeds
         are built, an error in that layer or a later one skips them, and `QualityGateError` ends the run.
+
+        With `check_changes_only`, checks see only the rows that this build takes in or writes, and the marts go
+        unchecked. That keeps their cost in line with a delivery's, but misses a value that repeats an older row's.
         """
         selected = set(select)
         if unknown := selected - set(MODELS):
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
         if gate_from not in (None, *LAYERS):
             raise ValueError(f"unknown layer: {gate_from}")
-        result = _Build(self, checks, gate_from, full_refresh, skip_static, strict).run(selected)
+        result = _Build(self, checks, check_changes_only, gate_from, full_refresh, skip_static, strict).run(selected)
         if gate_from and "error" in result.status.values():
             raise QualityGateError(result)
         return result
@@ -160,6 +175,7 @@ class _Build:
 
     warehouse: Warehouse
     checks: Sequence[Check]
+    check_changes_only: bool
     gate_from: str | None
     full_refresh: bool
     skip_static: bool
@@ -176,7 +192,7 @@ class _Build:
             for stage in STAGES:
                 models = self._unblocked(model for model in stage if model.name in selected)
                 concurrently(spark, (partial(self._materialize, model) for model in models))
-                checking.append(background.submit(self._check, models))
+                checking.append(background.submit(self._check, models, self._changed_rows(models)))
                 if self.gate_from:
                     checking[-1].result()
         self.result.checks = [row for job in checking for row in job.result()]
@@ -211,7 +227,7 @@ class _Build:
 
     def _catch_up(self, model: Model, table: Table, stored: Snapshot | None) -> Snapshot:
         """Write what the table lacks, and publish its new cursor along with those rows."""
-        cursor = Cursor(**stored.progress["cursor"]) if stored else None
+        cursor = cursor_of(stored)
         rows, reached = self._changes(model, cursor)
         if reached == cursor:
             return stored
@@ -228,7 +244,7 @@ class _Build:
             landed, reached = self._new_in_landing(cursor, model.follows_mark)
             rows = MODELS[BRONZE].define(landed)
         if model.name == SILVER:
-            rows = spread(rows)
+            rows = spread(rows, "transaction_id")
             if self.strict:
                 refuse_invalid_values(rows)
         define = model.define_changes if cursor and model.define_changes else model.define
@@ -250,32 +266,39 @@ class _Build:
         if stored is None:
             return self._changes(MODELS[SILVER], cursor)
         rows = unread_rows(SILVER, stored, cursor, stamp="landed_at")
-        return Increment(rows, Cursor(SILVER, stored.version, stored.progress["cursor"]["mark"]))
+        return Increment(rows, Cursor(SILVER, stored.version, cursor_of(stored).mark))
 
-    def _check(self, models: Sequence[Model]) -> list[Row]:
-        """Run the models' checks side by side. A relationship to a model that isn't published is left out."""
+    def _changed_rows(self, models: Sequence[Model]) -> dict[str, DataFrame] | None:
+        """If only changes are checked: what the build wrote to these tables, or is about to take from bronze."""
+        if not self.check_changes_only:
+            return None
         names = {model.name for model in models}
-        due = [
-            check
-            for check in self.checks
-            if check.model_name in names and (not check.parent_name or self.warehouse.is_published(check.parent_name))
-        ]
+        changed = {name: self.result.written_rows(name) for name in names & self.result.after.keys()}
+        if BRONZE in names:
+            silver = None if self.full_refresh else self.warehouse.table(SILVER).snapshot()
+            changed[BRONZE] = self._new_in_landing(cursor_of(silver), follows_mark=True).rows
+        return changed
+
+    def _check(self, models: Sequence[Model], changed: dict[str, DataFrame] | None) -> list[Row]:
+        """Check the models side by side. A relationship to a model that isn't published is left out."""
+        names = {model.name for model in models} if changed is None else set(changed)
+        due = defaultdict(list)
+        for check in self.checks:
+            if check.model_name in names and (not check.parent_name or self.warehouse.is_published(check.parent_name)):
+                due[check.model_name].append(check)
         if not due:
             return []
-        needed = {name for check in due for name in (check.model_name, check.parent_name) if name}
         with Scratch(self.warehouse.spark) as scratch:
-            relations = self.warehouse.read_together(needed, scratch)
-            jobs = (partial(self._grade, model, relations, due) for model in models)
+            subjects = self.warehouse.read_together(due, scratch) if changed is None else changed
+            jobs = (partial(self._grade, MODELS[name], subjects[name], checks) for name, checks in due.items())
             return [row for rows in concurrently(self.warehouse.spark, jobs) for row in rows]
 
-    def _grade(self, model: Model, relations: dict[str, DataFrame], checks: Sequence[Check]) -> list[Row]:
-        """Give the model the worst grade of its checks, and return one row for each of them."""
-        own = [check for check in checks if check.model_name == model.name]
-        if not own:
-            return []
-        report = warehouse_report(relations, own)
+    def _grade(self, model: Model, rows: DataFrame, checks: Sequence[Check]) -> list[Row]:
+        """Give the model the worst grade of its checks on these rows, and return one row for each check."""
+        parents = {check.parent_name: self.warehouse.read(check.parent_name) for check in checks if check.parent_name}
+        report = warehouse_report(parents | {model.name: rows}, checks)
         if self.gate_from and LAYERS.index(model.layer) < LAYERS.index(self.gate_from):
             report = report.withColumn("status", F.when(F.col("status") == "pass", "pass").otherwise("warn"))
-        rows = report.collect()
-        self.result.status[model.name] = max((row.status for row in rows), key=("pass", "warn", "error").index)
-        return rows
+        graded = report.collect()
+        self.result.status[model.name] = max((row.status for row in graded), key=("pass", "warn", "error").index)
+        return graded

@@ -1,12 +1,13 @@
 """Not-null, uniqueness and relationship checks, graded against a threshold.
 
-However many checks a relation has, it is scanned once and they share one pre-aggregated shuffle. No check
-joins rows, so hot values do no harm.
+However many checks there are, each checked relation is scanned once, and all share one pre-aggregated shuffle.
+No check joins rows, so hot values do no harm. What a check looks at is called its probe.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ RELATIONSHIPS = "relationships"
 
 Relations = Mapping[str, DataFrame]
 
-# The failures that a row of `_value_counts` stands for, by the kind of check. Null means none.
+# The failures that a row of `_findings` stands for, by the kind of check.
 _FAILURES = {
-    NOT_NULL: "if(probe = 'nulls' AND find_in_set('{probe}', field_value) > 0, row_count, NULL)",
-    UNIQUE: "if(probe = '{probe}' AND row_count > 1, 1, NULL)",
-    RELATIONSHIPS: "if(probe = '{probe}' AND NOT in_parent, row_count, NULL)",
+    NOT_NULL: "if(probe = '{relation}' AND find_in_set('{probe}', field_value) > 0, row_count, 0)",
+    UNIQUE: "if(probe = '{probe}', 1, 0)",
+    RELATIONSHIPS: "if(probe = '{probe}', row_count, 0)",
 }
 
 
@@ -49,83 +50,92 @@ def grade(failures: Column, error_over: Column | int) -> Column:
 
 def run_checks(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per check: the fields of `Check`, its relation's `row_count`, its `failures` and its `status`."""
-
-    def totals(group: Sequence[Check]) -> DataFrame:
-        failures = ", ".join(f"zeroifnull(sum({each}))" for each in _failures(group))
-        return (
-            _value_counts(relations, group)
-            .selectExpr("zeroifnull(sum(if(probe = 'nulls', row_count, 0))) AS row_count", f"array({failures}) AS sums")
-            .select("row_count", F.posexplode("sums").alias("check_no", "failures"))
-            .withColumn("check", _described(group)[F.col("check_no")])
-        )
-
-    status = grade(F.col("failures"), F.col("check.error_over")).alias("status")
-    return union_all(map(totals, _by_relation(relations, checks))).select("check.*", "row_count", "failures", status)
+    probes = _probes(relations, checks)
+    sizes = (f"zeroifnull(sum(if(probe = '{probe.relation}', row_count, 0)))" for probe in probes)
+    failures = (f"zeroifnull(sum({probe.failures}))" for probe in probes)
+    return (
+        _findings(relations, probes)
+        .selectExpr(f"array({', '.join(sizes)}) AS row_count", f"array({', '.join(failures)}) AS failures")
+        .withColumn("check", _described(checks))
+        .select(F.inline(F.arrays_zip("check", "row_count", "failures")))
+        .select("check.*", "row_count", "failures")
+        .withColumn("status", grade(F.col("failures"), F.col("error_over")))
+    )
 
 
 def offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """Each `field_value` that breaks a uniqueness or relationship check, as text, with its `row_count`."""
+    probes = _probes(relations, checks)
+    names = ", ".join(f"'{probe.name}'" for probe in probes)
+    return (
+        _findings(relations, probes)
+        .selectExpr("*", f"posexplode(array({names})) AS (check_no, probe_of_check)")
+        .where("probe = probe_of_check")
+        .withColumn("check", _described(checks)[F.col("check_no")])
+        .select("check.model_name", "check.field_name", "field_value", "row_count")
+    )
 
-    def offenders(group: Sequence[Check]) -> DataFrame:
-        failures = ", ".join(_failures(group))
-        return (
-            _value_counts(relations, group)
-            .where(f"coalesce({failures}) > 0")
-            .selectExpr("*", f"posexplode(array({failures})) AS (check_no, failures)")
-            .where("failures > 0")
-            .withColumn("check", _described(group)[F.col("check_no")])
-            .select("check.model_name", "check.field_name", "field_value", "row_count")
-        )
 
-    return union_all(map(offenders, _by_relation(relations, checks)))
+class _Probe(NamedTuple):
+    """A check, with short labels for what it looks at and for its relation. They are shuffled with every value."""
 
+    check: Check
+    name: str
+    relation: str
 
-def _by_relation(relations: Relations, checks: Sequence[Check]) -> list[list[Check]]:
-    """The checks that can share a scan. Several names may stand for one DataFrame."""
-    groups = defaultdict(list)
-    for check in checks:
-        groups[id(relations[check.model_name])].append(check)
-    return list(groups.values())
+    @property
+    def failures(self) -> str:
+        return _FAILURES[self.check.check_kind].format(probe=self.name, relation=self.relation)
 
 
-def _probes(checks: Sequence[Check]) -> list[str]:
-    """A short name for what each check looks at. Checks that differ only in name or threshold get the same."""
-    subjects = [(check.check_kind, check.field_name, check.parent_name, check.parent_field) for check in checks]
-    return [f"p{subjects.index(subject)}" for subject in subjects]
+def _probes(relations: Relations, checks: Sequence[Check]) -> list[_Probe]:
+    """Checks that look at the same thing get the same labels, also if two models are one DataFrame."""
+    relation_labels, labels, probes = {}, {}, []
+    for check in checks:
+        relation = relation_labels.setdefault(id(relations[check.model_name]), f"all{len(relation_labels)}")
+        subject = replace(check, model_name=relation, error_over=0)
+        probes.append(_Probe(check, labels.setdefault(subject, f"{check.check_kind[0]}{len(labels)}"), relation))
+    return probes
 
 
-def _failures(checks: Sequence[Check]) -> list[str]:
-    probes = zip(_probes(checks), checks, strict=True)
-    return [_FAILURES[check.check_kind].format(probe=probe) for probe, check in probes]
+def _findings(relations: Relations, probes: Sequence[_Probe]) -> DataFrame:
+    """Per `probe`, each `field_value` that fails it, with its `row_count`.
 
+    Under its relation's label, every row is also counted by the list of the not-null probes that it fails.
+    """
+    by_relation, sightings = defaultdict(list), []
+    for probe in {probe.name: probe for probe in probes}.values():
+        by_relation[probe.relation].append(probe)
+        if probe.check.check_kind == RELATIONSHIPS:
+            sightings.append(_parent_values(relations[probe.check.parent_name], probe))
+    sightings += [_own_values(relations[own[0].check.model_name], own) for own in by_relation.values()]
+    must_be_unique = F.col("probe").startswith(UNIQUE[0])
+    return (
+        union_all(sightings)
+        .where("field_value IS NOT NULL")
+        .groupBy("probe", "field_value")
+        .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
+        .where(F.when(must_be_unique, F.col("row_count") > 1).otherwise(~F.col("in_parent")))
+    )
 
-def _value_counts(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """For one relation's checks: per `probe` and `field_value`, its `row_count` and whether it is `in_parent`.
 
-    All not-null checks share the probe 'nulls', whose value in a row lists those that the row fails.
-    """
-    rows = relations[checks[0].model_name]
-    nulls, values, parents = ["NULL"], [], []
-    for probe, check in dict(zip(_probes(checks), checks, strict=True)).items():
+def _own_values(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
+    nulls, values = ["NULL"], []
+    for check, name, _ in probes:
         if check.check_kind == NOT_NULL:
-            nulls.append(f"if({_quoted(check.field_name)} IS NULL, '{probe}', NULL)")
+            nulls.append(f"if({_quoted(check.field_name)} IS NULL, '{name}', NULL)")
         else:
-            values.append(f"{_as_text(rows, check.field_name)} AS {probe}")
-        if check.check_kind == RELATIONSHIPS:
-            parent = relations[check.parent_name]
-            value = _as_text(parent, check.parent_field)
-            parents.append(parent.selectExpr(f"'{probe}' AS probe", f"{value} AS field_value", "true AS in_parent"))
-    own = (
-        rows.selectExpr(f"concat_ws(',', {', '.join(nulls)}) AS nulls", *values)
+            values.append(f"{_as_text(rows, check.field_name)} AS {name}")
+    return (
+        rows.selectExpr(f"concat_ws(',', {', '.join(nulls)}) AS {probes[0].relation}", *values)
         .unpivot([], None, "probe", "field_value")
         .withColumn("in_parent", F.lit(False))
     )
-    return (
-        union_all([own, *parents])
-        .where("field_value IS NOT NULL")
-        .groupBy("probe", "field_value")
-        .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
-    )
+
+
+def _parent_values(parent: DataFrame, probe: _Probe) -> DataFrame:
+    value = _as_text(parent, probe.check.parent_field)
+    return parent.selectExpr(f"'{probe.name}' AS probe", f"{value} AS field_value", "true AS in_parent")
 
 
 def _described(checks: Sequence[Check]) -> Column:

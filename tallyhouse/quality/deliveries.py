@@ -1,14 +1,11 @@
-"""Audits of what the source delivers, before and around its merge into the landing table."""
+"""Audits of a feed of delivered rows, before and around its merge into the landing table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start, moment_literal
-from tallyhouse.models.registry import BRONZE
 from tallyhouse.operators.merge import latest_per_key, matching
-from tallyhouse.quality.suite import REQUIRED_FIELDS, TOLERATED_NULLS
 from tallyhouse.schemas import LENGTH_BOUNDS, VALUE_COLUMNS
-from tallyhouse.sources.csv_lines import header_names
 from tallyhouse.sources.rows import DELIVERY_ORDER, loadable_rows, winning_rows
 
 
@@ -84,25 +81,3 @@ def rows_behind_mark(landed: DataFrame, feed: DataFrame, mark: str | None) -> Da
             F.floor(seconds_behind).cast("bigint").alias("seconds_behind"),
         )
     )
-
-
-def grade_files(files: DataFrame, headers: DataFrame, judged: DataFrame) -> DataFrame:
-    """Grade each file from its `header_verdicts` and judged lines, by the bronze checks on the columns it holds."""
-    accepted = F.col("reason").isNull()
-    nulls = (F.count_if(accepted & header_names(name) & F.col(name).isNull()) for name in REQUIRED_FIELDS[BRONZE])
-    counts = judged.groupBy("file_id").agg(
-        F.count_if(accepted).alias("accepted_rows"),
-        F.count("reason").alias("rejected_rows"),
-        F.greatest(*nulls).alias("worst_nulls"),
-    )
-    status = (
-        F.when(~F.col("valid_header") | (F.col("worst_nulls") > TOLERATED_NULLS), "error")
-        .when(F.col("worst_nulls") + F.col("rejected_rows") > 0, "warn")
-        .otherwise("pass")
-    )
-    return (
-        files.join(headers, "file_id", "left")
-        .join(counts, "file_id", "left")
-        .fillna({"valid_header": False, "accepted_rows": 0, "rejected_rows": 0, "worst_nulls": 0})
-        .select("file_id", "file_name", "accepted_rows", "rejected_rows", "worst_nulls", status.alias("status"))
-    )

@@ -75,6 +75,15 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.merge_summary(warehouse, warehouse.build())
 
 
+def increment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed in a built warehouse, and grade only the rows that the next build takes in and writes."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _built_earlier(inputs)
+    warehouse.landing.upsert_feed(inputs.feed)
+    warehouse.build(check_changes_only=True)
+    return warehouse.check_results.read().drop("checked_at")
+
+
 def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build three warehouses with gates from bronze, silver and gold on, to show how far each setting gets."""
     inputs = Inputs(spark, data_dir)

@@ -58,7 +58,7 @@ class Inputs:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver.transaction(spread(self.landed))
+        return silver.transaction(spread(self.landed, "transaction_id"))
 
     @cached_property
     def facts(self) -> DataFrame:

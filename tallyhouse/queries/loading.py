@@ -6,10 +6,12 @@ from tallyhouse.operators import merge
 from tallyhouse.plans.increments import Subscription
 from tallyhouse.plans.landing import Landing
 from tallyhouse.quality import deliveries
+from tallyhouse.quality.exports import header_layouts, resent_files
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import LANDING_COLUMNS, LANDING_SCHEMA
+from tallyhouse.sources import csv_lines
 from tallyhouse.sources.csv_dump import ROWS_PER_FILE, read_csv_dump, write_csv_dump
-from tallyhouse.sources.csv_lines import CHUNK_LINES, judge_lines, read_records, rejected_lines, split_into_chunks
+from tallyhouse.sources.csv_lines import CHUNK_LINES
 from tallyhouse.sources.exports import ChunkedExports
 from tallyhouse.sources.rows import MISSING_TOKENS, null_placeholders
 
@@ -17,19 +19,20 @@ from tallyhouse.sources.rows import MISSING_TOKENS, null_placeholders
 def extract_chunks(spark: SparkSession, data_dir: str, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Cut each export into numbered chunks with their own header, and store them to be loaded independently."""
     inputs = Inputs(spark, data_dir)
-    chunks = split_into_chunks(inputs.exports.lines(), inputs.exports.files(), chunk_lines)
+    chunks = csv_lines.split_into_chunks(inputs.exports.lines(), inputs.exports.files(), chunk_lines)
     return inputs.output_table("chunks").replace(chunks).read()
 
 
 def land_csv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read the exports by their headers into the landing schema. `strict` fails on a bad header or line."""
-    return read_records(Inputs(spark, data_dir).exports.lines(), strict)
+    return csv_lines.read_records(Inputs(spark, data_dir).exports.lines(), strict)
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each line that can't be loaded, with its place and the reason."""
     inputs = Inputs(spark, data_dir)
-    return inputs.output_table("rejected_lines").replace(rejected_lines(judge_lines(inputs.exports.lines()))).read()
+    rejected = csv_lines.rejected_lines(csv_lines.judge_lines(inputs.exports.lines()))
+    return inputs.output_table("rejected_lines").replace(rejected).read()
 
 
 def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,18 @@ def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, inputs.output_folder("landing")).screen_exports(inputs.exports)
 
 
+def csv_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that the exports come with and since when, to notice that the source changed its layout."""
+    exports = Inputs(spark, data_dir).exports
+    return header_layouts(exports.files(), csv_lines.header_verdicts(exports.lines()))
+
+
+def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that repeat an earlier one under any name, and would undo later corrections if loaded."""
+    exports = Inputs(spark, data_dir).exports
+    return resent_files(exports.files(), exports.lines())
+
+
 def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after loading the exports, each of which updates only the columns that it holds."""
     inputs = Inputs(spark, data_dir)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import sales, sketches
+from tallyhouse.analytics import prices, sales, sketches
 from tallyhouse.analytics.lateness import lateness_by_month
 from tallyhouse.models.gold import CUSTOMERS, DIMENSIONS, LOCATIONS, PRODUCTS
+from tallyhouse.operators.skew import heavy_keys
 from tallyhouse.queries.inputs import Inputs
 
 
@@ -70,4 +71,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and locations that hold at least one percent of the facts."""
-    return sketches.heavy_keys(Inputs(spark, data_dir).facts, [dimension.foreign_key for dimension in DIMENSIONS])
+    return heavy_keys(Inputs(spark, data_dir).facts, [dimension.foreign_key for dimension in DIMENSIONS], share=0.01)
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = prices.SUSPECT_FACTOR) -> DataFrame:
+    """The sales whose price is far from their product's median, with the revenue that they put in the marts."""
+    return prices.price_outliers(Inputs(spark, data_dir).silver, factor)

@@ -41,7 +41,7 @@ def judge_lines(lines: DataFrame, files: DataFrame | None = None, missing_tokens
         .withColumn("numbers", F.struct(*(parse_double(F.col(name)).alias(name) for name in NUMBER_COLUMNS)))
         .withColumn("reason", computed_once(_rejection_reason()))
         .withColumns({**numbers, "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text"))})
-        .drop("slice", "header_line_no", "width", "positions", "cells", "numbers")
+        .drop("slice", "header_text", "header_line_no", "width", "positions", "cells", "numbers")
     )
 
 
@@ -69,9 +69,9 @@ def read_records(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def header_verdicts(lines: DataFrame) -> DataFrame:
-    """For each file that has a non-empty line, whether it has a `valid_header`."""
+    """For each file that has a non-empty line, its `header_text` and whether that is a `valid_header`."""
     headers = _read_headers(_non_empty(lines).groupBy("file_id").agg(F.min(_numbered_line()).alias("header")))
-    return headers.select("file_id", F.col("width").isNotNull().alias("valid_header"))
+    return headers.select("file_id", "header_text", F.col("width").isNotNull().alias("valid_header"))
 
 
 def split_into_chunks(lines: DataFrame, files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -128,15 +128,15 @@ def _numbered_line() -> Column:
 
 
 def _read_headers(headers: DataFrame) -> DataFrame:
-    """Replace `header` by its line number, its `width` (null if invalid) and where it has the source columns.
+    """Replace `header` by its text, its line number, its `width` (null if invalid) and where it has the columns.
 
     `positions` count from 0, with -1 for the `absent_columns`.
     """
     names, columns = F.col("names"), F.lit(list(SOURCE_COLUMNS))
     each_known_once = F.array_size(F.array_intersect(names, columns)) == F.array_size(names)
-    text = F.regexp_replace("header.line_text", r"\A\uFEFF", "")
     return (
-        headers.withColumn("names", computed_once(split_cells(text)))
+        headers.withColumn("header_text", F.regexp_replace("header.line_text", r"\A\uFEFF", ""))
+        .withColumn("names", computed_once(split_cells(F.col("header_text"))))
         .withColumns(
             {
                 "header_line_no": F.col("header.line_no"),

@@ -8,11 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import merge
+from tallyhouse.operators import merge, runs, skew
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.operators.runs import consecutive_runs
 from tallyhouse.operators.slices import exact_percentile, with_group_totals
+from tallyhouse.storage.scratch import stage
 from tests.comparison import rows_of
 
 
@@ -37,8 +37,9 @@ def test_components_of_a_chain_a_hub_and_a_sparse_graph(spark, max_task_edges):
     assert all(label in nodes for label, nodes in found.items())
 
 
-@pytest.mark.parametrize("max_task_rows", [50, 10_000])
-def test_runs_are_stitched_across_the_ranges_of_a_hot_group(spark, max_task_rows):
+@pytest.mark.parametrize(("max_task_rows", "max_large_groups"), [(50, 1), (50, 10), (10_000, 10)])
+def test_runs_are_stitched_across_the_ranges_of_a_hot_group(spark, monkeypatch, max_task_rows, max_large_groups):
+    monkeypatch.setattr(runs, "MAX_BROADCAST_KEYS", max_large_groups)
     rng = random.Random(2)
     values = {
         "hot": [value for _ in range(40) for value in rng.choice("abc") * rng.choice([1, 1, 2, 150])],
@@ -57,9 +58,9 @@ def test_runs_are_stitched_across_the_ranges_of_a_hot_group(spark, max_task_rows
     rng.shuffle(rows)
 
     frame = literal_rows(spark, rows, owner="string", day="int", serial="int", value="string")
-    runs = consecutive_runs(frame, "owner", ["day", "serial"], "value", max_task_rows)
+    found = runs.consecutive_runs(frame, "owner", ["day", "serial"], "value", max_task_rows)
 
-    assert rows_of(runs) == sorted(expected, key=repr)
+    assert rows_of(found) == sorted(expected, key=repr)
 
 
 def test_group_totals_reach_every_row_of_hot_and_null_groups(spark):
@@ -98,3 +99,22 @@ def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, c
     found.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
     assert rows_of(found) == [(8,), (9,)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_a_lookup_is_whole_and_leaves_a_hot_key_in_many_tasks(spark, monkeypatch, how, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(at, ("hot", "hot", None, f"own{at}")[at % 4]) for at in range(4_000)]
+    labels = {"hot": 1, None: 2, "own3": 3, "unused": 4}
+    frame = literal_rows(session, rows, serial="int", owner="string").repartition(8, "serial")
+    table = stage(literal_rows(session, labels.items(), owner="string", label="int"))
+
+    found = skew.look_up(frame, table, "owner", how).withColumn("task", F.spark_partition_id()).collect()
+
+    expected = [(at, owner, labels.get(owner)) for at, owner in rows if how == "left" or owner in labels]
+    assert sorted(row[:3] for row in found) == expected
+    assert max(Counter(row.task for row in found if row.owner == "hot").values()) < 1_000
