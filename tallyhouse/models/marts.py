@@ -95,4 +95,5 @@ def totals_per_key(facts: DataFrame) -> DataFrame:
 def with_calendar_month(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose `transaction_date` is a day of the calendar, with its `year`, `month` and `quarter`."""
     dated = rows.withColumn("transaction_date", computed_once(F.col("transaction_date")))
-    return dated.join(MONTHLY.members(calendar), "transaction_date")
+    # A calendar has one short row per day, however many sales there are.
+    return dated.join(F.broadcast(MONTHLY.members(calendar)), "transaction_date")

@@ -105,4 +105,4 @@ def refresh_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
 
 
 def _known_keys(stored: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:
-    return stored.select(key).join(written, key, "left_semi").distinct()
+    return stored.select(key).distinct().join(written, key, "left_semi")

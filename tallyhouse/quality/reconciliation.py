@@ -44,31 +44,41 @@ def fact_drift(built: DataFrame, delivered: DataFrame, mark: str | None) -> Data
 
     `built` is the silver of a first build, which left the `mark`. `delivered` is the silver of the rows landed since.
     """
-    sides = ("stored", "rebuilt")
     columns = (*FACT_COLUMNS, *LANDING_ORDER)
     delivered = stage(delivered.select(*columns))
     merged = latest_per_key(newer_than(delivered, mark, "landed_at"), ["transaction_id"], LANDING_ORDER)
-    # A rebuild replaces facts by source id, and a merge by surrogate id.
-    rebuilt = before_and_after(_touched(built.select(*columns), delivered), delivered, ["source_transaction_id"])
-    rebuilt = rebuilt.withColumnsRenamed({"before": "built", "after": "rebuilt"})
-    merged = merged.withColumns({"built": F.lit(True), "rebuilt": F.lit(False)})
-    facts = before_and_after(rebuilt, merged, ["transaction_id"]).withColumn("stored", F.col("built") & F.col("after"))
-
-    variants = facts.groupBy(*FACT_COLUMNS).agg(*(F.count_if(side).alias(side) for side in sides))
-    keys = variants.groupBy("transaction_id").agg(
-        F.bool_or(F.col("stored") != F.col("rebuilt")).alias("differs"),
-        *(F.sum(side).alias(f"{side}_rows") for side in sides),
-        *(F.sum(sale_value() * F.nullifzero(side)).alias(f"{side}_exact") for side in sides),
+    # A rebuild replaces facts by source id. A merge replaces all built facts of a key, which is settled per key below.
+    sides = ("built", "merged", "rebuilt")
+    keys = (
+        before_and_after(_touched(built.select(*columns), delivered), delivered, ["source_transaction_id"])
+        .withColumnsRenamed({"before": "built", "after": "rebuilt"})
+        .unionByName(merged.withColumn("merged", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*FACT_COLUMNS)
+        .agg(*(F.count_if(side).alias(side) for side in sides))
+        .groupBy("transaction_id")
+        .agg(*map(_side_totals, sides))
+        .withColumn("stored", F.when(F.col("merged.rows") > 0, F.col("merged")).otherwise(F.col("built")))
     )
-    kind = F.when(F.col("rebuilt_rows") == 0, "stale").when(F.col("stored_rows") == 0, "missing").otherwise("different")
-    return keys.where("differs").select(
+    kind = F.when(F.col("rebuilt.rows") == 0, "stale").when(F.col("stored.rows") == 0, "missing").otherwise("different")
+    return keys.where("stored.differs").select(
         "transaction_id",
         kind.alias("drift_kind"),
-        *(f"{side}_rows" for side in sides),
-        *(to_cents(f"{side}_exact").alias(f"{side}_revenue") for side in sides),
+        F.col("stored.rows").alias("stored_rows"),
+        F.col("rebuilt.rows").alias("rebuilt_rows"),
+        to_cents("stored.exact").alias("stored_revenue"),
+        to_cents("rebuilt.exact").alias("rebuilt_revenue"),
     )
 
 
+def _side_totals(side: str) -> Column:
+    """Over a key's distinct facts: one side's `rows` and `exact` revenue, and whether it `differs` from a rebuild."""
+    return F.struct(
+        F.sum(side).alias("rows"),
+        F.sum(sale_value() * F.nullifzero(side)).alias("exact"),
+        F.bool_or(F.col(side) != F.col("rebuilt")).alias("differs"),
+    ).alias(side)
+
+
 def _touched(built: DataFrame, delivered: DataFrame) -> DataFrame:
     """The built rows of the keys that a delivered transaction has now or had before. No other key can drift."""
     superseded = built.join(delivered, "source_transaction_id", "left_semi")
