@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import posixpath
 import sys
 from collections.abc import Sequence
 
@@ -20,12 +19,28 @@ from tallyhouse.queries.directory import all_queries
 from tallyhouse.schemas import FEED_SCHEMA, RULES_SCHEMA, SchemaMismatchError
 from tallyhouse.session import session_builder
 from tallyhouse.sources.csv_dump import ROWS_PER_FILE, write_csv_dump
+from tallyhouse.sources.exports import open_exports
 from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.rows import MISSING_TOKENS, null_placeholders
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.table import MissingTableError
-from tallyhouse.streaming.batches import feed_stream, start_stream
-from tallyhouse.streaming.ingest import UpsertLanding
+from tallyhouse.streaming.batches import bounded_reader, feed_stream
+from tallyhouse.streaming.ingest import AppendExports, LogOnce, MergeSilver, UpsertLanding
+from tallyhouse.streaming.monitors import GradeHours, TrackMissingQuantities
+from tallyhouse.streaming.serving import AddDimensionMembers, MaintainMonthlyRevenue
+
+_FEED_JOBS = {
+    job.name: job
+    for job in (
+        UpsertLanding,
+        LogOnce,
+        MergeSilver,
+        AddDimensionMembers,
+        MaintainMonthlyRevenue,
+        GradeHours,
+        TrackMissingQuantities,
+    )
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -74,10 +89,17 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep the landing table current from the files that appear in a feed folder."""
-    job = UpsertLanding(_warehouse(spark, options).landing)
-    checkpoint = posixpath.join(options.warehouse, "landing", "feed_checkpoint")
-    start_stream(feed_stream(spark, options.feed), checkpoint, job, options.every).awaitTermination()
+    """Run a streaming job over the files that appear in a folder."""
+    warehouse = _warehouse(spark, options)
+    if options.job == AppendExports.name:
+        exports = open_exports(spark, options.source)
+        job, source = AppendExports(warehouse, exports), exports.arrivals(bounded_reader(spark))
+    else:
+        job, source = _FEED_JOBS[options.job](warehouse), feed_stream(spark, options.source)
+    if options.every:
+        job.start(source, options.every).awaitTermination()
+    else:
+        _deliver(job.drain(source), options)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -198,8 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("feed", help="Parquet file or folder")
     feed.add_argument("--strict", action="store_true", help="refuse a feed that repeats an id within an hour")
 
-    stream = command("stream", _stream, where)
-    stream.add_argument("feed", help="folder in which Parquet files appear")
+    stream = command("stream", _stream, where, result)
+    stream.add_argument("source", help="folder in which the feed's Parquet files, or the exports, appear")
+    stream.add_argument("--job", choices=[*_FEED_JOBS, AppendExports.name], default=UpsertLanding.name)
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
 
     build = command("build", _build, where, gates)

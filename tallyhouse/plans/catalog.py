@@ -1,7 +1,5 @@
 """Publishing a warehouse in Spark's catalog, so that SQL can read `data_marts.agg_sales_monthly` and the like."""
 
-import posixpath
-
 from tallyhouse.functions.money import REPORTED_TYPE
 from tallyhouse.models.marts import MARTS, Mart
 from tallyhouse.models.registry import BRONZE, FACTS, MODELS
@@ -24,7 +22,7 @@ def publish_to_catalog(warehouse: Warehouse) -> None:
 
     for name in warehouse.published():
         schema = warehouse.schema_name(MODELS[name].layer)
-        folder = qualified(spark, posixpath.join(warehouse.location, warehouse.target, schema))
+        folder = qualified(spark, warehouse.folder(MODELS[name].layer))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION {{folder}}", folder=folder)
         if name in marts:
             select = _mart_sql(marts[name], full_name(FACTS), full_name(marts[name].dimension))

@@ -24,6 +24,7 @@ from tallyhouse.plans.landing import Landing
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.suite import REPORT_COLUMNS, WAREHOUSE_CHECKS, warehouse_report
 from tallyhouse.session import JobPool, concurrently
+from tallyhouse.storage.files import list_names
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import MissingTableError, Snapshot, Table
 
@@ -80,19 +81,26 @@ class Warehouse:
         self.target = target
         self.user = user
         self.landing = Landing(spark, posixpath.join(location, "landing"))
-        self.check_results = Table(spark, self._folder("audit", "check_results"))
+        self.check_results = Table(spark, self.folder("audit", "check_results"))
 
     def schema_name(self, layer: str) -> str:
         return layer if self.target == PRODUCTION else f"{self.user}_{layer}"
 
+    def folder(self, layer: str, *names: str) -> str:
+        return posixpath.join(self.location, self.target, self.schema_name(layer), *names)
+
     def table(self, name: str) -> Table:
         model = MODELS[name]
-        return Table(self.spark, self._folder(model.layer, name), model.key)
+        return Table(self.spark, self.folder(model.layer, name), model.key)
 
     def stored_tables(self) -> list[Table]:
         """Every table that this target reads or writes and that has been published, for upkeep."""
-        models = (self.table(name) for name, model in MODELS.items() if model.materialization != "view")
-        return [table for table in (*self.landing.tables, *models, self.check_results) if table.journal]
+        tables = [*self.landing.tables, self.check_results]
+        tables += [self.table(name) for name, model in MODELS.items() if model.materialization != "view"]
+        for job in list_names(self.spark, self.folder("streams")):
+            names = list_names(self.spark, self.folder("streams", job))
+            tables += [Table(self.spark, self.folder("streams", job, name)) for name in names]
+        return [table for table in tables if table.journal]
 
     def is_published(self, name: str) -> bool:
         return bool(self.table(name).journal)
@@ -165,9 +173,6 @@ class Warehouse:
         inputs = [self.landing.table.read()] if model.name == BRONZE else map(self.read, model.inputs)
         return model.define(*inputs)
 
-    def _folder(self, layer: str, name: str) -> str:
-        return posixpath.join(self.location, self.target, self.schema_name(layer), name)
-
 
 @dataclass
 class _Build:

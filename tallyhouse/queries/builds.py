@@ -22,9 +22,9 @@ _PROMPT_RETRIES = RetryPolicy(first_pause=1)
 
 def elt_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on an empty warehouse, and read the monthly mart that it publishes."""
-    location = Inputs(spark, data_dir).output_folder("warehouse")
-    run_elt(spark, data_dir, location, retry=_PROMPT_RETRIES)
-    return Warehouse(spark, location).read(MONTHLY.name)
+    warehouse = Inputs(spark, data_dir).empty_warehouse()
+    run_elt(spark, data_dir, warehouse.location, retry=_PROMPT_RETRIES)
+    return warehouse.read(MONTHLY.name)
 
 
 def elt_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:

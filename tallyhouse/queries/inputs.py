@@ -1,7 +1,6 @@
 """A folder of input tables, and the starting points that the queries derive from it."""
 
 import posixpath
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -82,14 +81,17 @@ class Inputs:
         changes = self.scratch.stage(gold.transaction_fct(silver.transaction_changes(new_rows)))
         return before_and_after(self.facts, changes, ["transaction_id"])
 
+    def empty_warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, Scratch(self.spark).folder)
+
     def new_warehouse(self) -> Warehouse:
         """A warehouse with nothing built yet, whose landing table starts as the given one without copying it."""
-        warehouse = Warehouse(self.spark, Scratch(self.spark).folder)
+        warehouse = self.empty_warehouse()
         warehouse.landing.table.adopt(self.location("customer_transactions"))
         return warehouse
 
     def output_folder(self, name: str) -> str:
         return posixpath.join(self.scratch.folder, name)
 
-    def output_table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.output_folder(name), key)
+    def output_table(self, name: str) -> Table:
+        return Table(self.spark, self.output_folder(name))

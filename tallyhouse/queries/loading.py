@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import merge
 from tallyhouse.plans.increments import Subscription
-from tallyhouse.plans.landing import Landing
 from tallyhouse.quality import deliveries
 from tallyhouse.quality.exports import header_layouts, resent_files
 from tallyhouse.queries.inputs import Inputs
@@ -38,7 +37,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each export by the bronze checks, and pass on for loading only the files without an error."""
     inputs = Inputs(spark, data_dir)
-    return Landing(spark, inputs.output_folder("landing")).screen_exports(inputs.exports)
+    return inputs.empty_warehouse().landing.screen_exports(inputs.exports)
 
 
 def csv_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

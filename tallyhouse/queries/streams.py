@@ -1,42 +1,37 @@
 """The streaming jobs, each run until its source is drained."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.gold import DIMENSIONS
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.streaming.batches import Batch, bounded_reader, drain, feed_stream
+from tallyhouse.streaming.batches import bounded_reader, feed_stream
 from tallyhouse.streaming.ingest import AppendExports, LogOnce, MergeSilver, UpsertLanding
-from tallyhouse.streaming.monitors import StoreGrades, TrackMissingQuantities, hourly_grades
+from tallyhouse.streaming.monitors import GradeHours, TrackMissingQuantities
 from tallyhouse.streaming.serving import AddDimensionMembers, MaintainMonthlyRevenue
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up exports as they arrive, and append their loadable rows exactly once."""
     inputs = Inputs(spark, data_dir)
-    job = AppendExports(inputs.exports, inputs.output_table("accepted_rows"), inputs.output_table("rejected_lines"))
-    drain(inputs.exports.arrivals(bounded_reader(spark)), inputs.output_folder("checkpoint"), job)
-    return job.accepted.read()
+    return AppendExports(inputs.empty_warehouse(), inputs.exports).drain(inputs.exports.arrivals(bounded_reader(spark)))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a feed that delivers rows at least once into a log that holds each exactly once."""
     inputs = Inputs(spark, data_dir)
-    return _drained(inputs, LogOnce(inputs.output_table("feed_log"))).log.read()
+    return LogOnce(inputs.empty_warehouse()).drain(_feed(inputs))
 
 
 def stream_landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the landing table current from the streamed feed."""
     inputs = Inputs(spark, data_dir)
-    return _drained(inputs, UpsertLanding(inputs.new_warehouse().landing)).landing.read()
+    return UpsertLanding(inputs.new_warehouse()).drain(_feed(inputs))
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and key the streamed feed into a silver table with one row per surrogate key."""
     inputs = Inputs(spark, data_dir)
-    job = MergeSilver(inputs.output_table("silver", ["transaction_id"]), inputs.output_table("rejected", ["feed_id"]))
-    return _drained(inputs, job).silver.read()
+    return MergeSilver(inputs.empty_warehouse()).drain(_feed(inputs))
 
 
 def stream_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,38 +39,28 @@ def stream_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     warehouse.build([dimension.name for dimension in DIMENSIONS], checks=())
-    newcomers = inputs.output_table("newcomers", AddDimensionMembers.KEY)
-    job = AddDimensionMembers(warehouse, newcomers, inputs.output_table("seen"))
-    return _drained(inputs, job).newcomers.read().drop("added_in_batch")
+    return AddDimensionMembers(warehouse).drain(_feed(inputs))
 
 
 def stream_missing_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the streamed transactions that come without a quantity, until one follows."""
     inputs = Inputs(spark, data_dir)
-    job = TrackMissingQuantities(inputs.output_table("states", TrackMissingQuantities.KEY), inputs.output_table("seen"))
-    return _drained(inputs, job).cases()
+    return TrackMissingQuantities(inputs.empty_warehouse()).drain(_feed(inputs))
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue current from the streamed feed, taking back what corrected sales had contributed."""
     inputs = Inputs(spark, data_dir)
-    job = MaintainMonthlyRevenue(inputs.new_warehouse().landing, inputs.output_table("monthly_totals"))
+    job = MaintainMonthlyRevenue(inputs.new_warehouse())
     job.catch_up()
-    return _drained(inputs, job).mart()
+    return job.drain(_feed(inputs))
 
 
 def stream_hourly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each hour of the streamed feed by the bronze not-null checks."""
     inputs = Inputs(spark, data_dir)
-    job = StoreGrades(inputs.output_table("hourly_grades", StoreGrades.KEY))
-    drain(hourly_grades(_feed(inputs)), inputs.output_folder("checkpoint"), job)
-    return job.grades.read()
+    return GradeHours(inputs.empty_warehouse()).drain(_feed(inputs))
 
 
 def _feed(inputs: Inputs) -> DataFrame:
     return feed_stream(inputs.spark, inputs.location("transaction_feed"))
-
-
-def _drained[Job: Callable[[Batch], None]](inputs: Inputs, job: Job) -> Job:
-    drain(_feed(inputs), inputs.output_folder("checkpoint"), job)
-    return job

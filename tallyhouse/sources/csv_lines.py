@@ -11,7 +11,6 @@ from tallyhouse.functions.numbers import parse_double
 from tallyhouse.operators.frames import computed_once, refuse_any
 from tallyhouse.operators.slices import number_slice, slice_summaries
 from tallyhouse.schemas import NUMBER_COLUMNS, SOURCE_COLUMNS
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.rows import unloadable_reason
 
 CHUNK_LINES = 10
@@ -117,10 +116,11 @@ def _non_empty(lines: DataFrame) -> DataFrame:
 def _sliced(lines: DataFrame) -> DataFrame:
     """The non-empty lines, in slices that keep a huge file from landing in one task.
 
-    Finding the headers and joining them back both reuse this one shuffle.
+    Finding the headers and joining them back both reuse this one shuffle. For that, the not-null filters that Spark
+    would infer for only one of the two are spelled out.
     """
     sliced = _non_empty(lines).withColumn("slice", number_slice("line_no")).where("slice IS NOT NULL")
-    return sliced.repartition(shuffle_partitions(lines.sparkSession), "file_id", "slice")
+    return sliced.repartition("file_id", "slice")
 
 
 def _numbered_line() -> Column:

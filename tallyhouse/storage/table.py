@@ -8,7 +8,7 @@ moves without its rows, and a merge writes its own rows and not the whole table
 import posixpath
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import without_keys
+from tallyhouse.schemas import require_columns
 from tallyhouse.storage.files import Journal, list_names, qualified, size_in_bytes
 
 # Every part costs readers a scan, so the last ones are folded together when there are this many.
@@ -73,7 +74,10 @@ class Snapshot:
 
 
 class Table:
-    """A table in `folder`, for one writer at a time. Without a key, a merge only appends."""
+    """A table in `folder`, for one writer at a time.
+
+    The `key` is stored when the table is created or replaced, so readers needn't know it. Without one, a merge appends.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -89,7 +93,7 @@ class Table:
         record = self.journal.read(version)
         parts = tuple(Part(self._resolve(name), written) for name, written in record["parts"])
         schema = StructType.fromJson(record["schema"])
-        return Snapshot(self.spark, self.key, version, schema, parts, record["progress"])
+        return Snapshot(self.spark, tuple(record["key"]), version, schema, parts, record["progress"])
 
     def current(self) -> Snapshot:
         snapshot = self.snapshot()
@@ -103,17 +107,19 @@ class Table:
     def adopt(self, location: str) -> Snapshot:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         schema = self.spark.read.parquet(location).schema
-        return self._publish(1, schema, [Part(qualified(self.spark, location), 1)], {})
+        parts = (Part(qualified(self.spark, location), 1),)
+        return self._publish(Snapshot(self.spark, self.key, 1, schema, parts, {}))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Snapshot:
         """Publish these rows and this progress in place of whatever the table held."""
         version = len(self.journal) + 1
-        return self._publish(version, rows.schema, [self._write(rows, version)], progress or {})
+        parts = (self._write(rows, version),)
+        return self._publish(Snapshot(self.spark, self.key, version, rows.schema, parts, progress or {}))
 
     def merge(self, rows: DataFrame, progress: Mapping | None = None) -> Snapshot:
         """Let the rows replace all stored rows with their keys, and update the given progress entries.
 
-        A column that the table lacks is added, and is null in the rows that stay.
+        A column that the table lacks is added, and is null in the rows that stay. No column may change its type.
         """
         stored = self.snapshot()
         if stored is None:
@@ -121,15 +127,17 @@ class Table:
         version = stored.version + 1
         added = [field for field in rows.schema if field.name not in stored.schema.names]
         schema = StructType([*stored.schema, *added])
-        parts = [*self._fewer_parts(stored), self._write(rows, version)]
-        return self._publish(version, schema, parts, {**stored.progress, **(progress or {})})
+        require_columns(rows.schema, StructType([schema[name] for name in rows.columns]))
+        parts = (*self._fewer_parts(stored), self._write(rows, version))
+        progress = {**stored.progress, **(progress or {})}
+        return self._publish(Snapshot(self.spark, stored.key, version, schema, parts, progress))
 
     def compact(self) -> Snapshot:
         """Rewrite the table as one part, so that reading it is a plain scan again. Rows and progress stay."""
         stored = self.current()
         if len(stored.parts) == 1:
             return stored
-        return self._publish(stored.version + 1, stored.schema, [self._fold(stored, 0)], stored.progress)
+        return self._publish(replace(stored, version=stored.version + 1, parts=(self._fold(stored, 0),)))
 
     def obsolete_parts(self, keep_versions: int) -> list[str]:
         """The folders that none of the last versions needs. Removing them is left to the owner's retention policy."""
@@ -160,10 +168,15 @@ class Table:
         rows.write.parquet(location)
         return Part(location, version)
 
-    def _publish(self, version: int, schema: StructType, parts: Sequence[Part], progress: Mapping) -> Snapshot:
-        names = [(part.location.removeprefix(self._resolve("")), part.version) for part in parts]
-        self.journal.write(version, {"schema": schema.jsonValue(), "parts": names, "progress": progress})
-        return Snapshot(self.spark, self.key, version, schema, tuple(parts), progress)
+    def _publish(self, snapshot: Snapshot) -> Snapshot:
+        record = {
+            "key": snapshot.key,
+            "schema": snapshot.schema.jsonValue(),
+            "parts": [(part.location.removeprefix(self._resolve("")), part.version) for part in snapshot.parts],
+            "progress": snapshot.progress,
+        }
+        self.journal.write(snapshot.version, record)
+        return snapshot
 
     def _resolve(self, name: str) -> str:
         """The journal names the table's own parts without their folder, so that a warehouse can be moved."""

@@ -1,20 +1,16 @@
-"""Exactly-once writes from micro-batches to tables."""
+"""Reading files in micro-batches, and writing each batch to a table exactly once."""
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.dates import moment_literal
-from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.merge import matching
 from tallyhouse.schemas import FEED_SCHEMA
 from tallyhouse.sources.parquet import stream_parquet
-from tallyhouse.storage.files import Journal, size_in_bytes
 from tallyhouse.storage.table import Snapshot, Table
 
 # A backlog is worked off in batches of about this many bytes of input, so that a stop loses little work.
@@ -75,30 +71,3 @@ def bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> D
 def feed_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a feed as a stream."""
     return stream_parquet(bounded_reader(spark, files_per_batch), location, FEED_SCHEMA)
-
-
-def drain(source: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> None:
-    """Handle all that the source holds now. If it never held anything, an empty batch creates the job's tables."""
-    spark = source.sparkSession
-    start_stream(source, checkpoint, handle).awaitTermination()
-    if not size_in_bytes(spark, posixpath.join(checkpoint, "progress", "commits")):
-        handle(Batch(literal_rows(spark, [], **dict(source.dtypes)), "empty", -1))
-
-
-def start_stream(
-    source: DataFrame, checkpoint: str, handle: Callable[[Batch], None], every: str | None = None
-) -> StreamingQuery:
-    """Hand each micro-batch to `handle`: until the source is drained, or for good at an interval like '1 minute'."""
-    spark = source.sparkSession
-    # Batch numbers start again with a new checkpoint, so tables remember them under the checkpoint's own id.
-    identity = Journal(spark, posixpath.join(checkpoint, "identity"))
-    if not identity:
-        identity.append({"stream_id": f"stream-{uuid4().hex}"})
-    stream_id = identity.latest()["stream_id"]
-
-    def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, stream_id, number))
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", posixpath.join(checkpoint, "progress")).start()

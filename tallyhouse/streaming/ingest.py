@@ -1,75 +1,96 @@
 """Streams that bring deliveries in: as a log, into the landing table or straight into silver."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.silver import SILVER_COLUMNS, cleaned
 from tallyhouse.operators.merge import latest_per_key, matching
-from tallyhouse.plans.landing import Landing
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SOURCE_COLUMNS
 from tallyhouse.sources.csv_lines import accepted_lines, judge_lines, rejected_lines
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.rows import DELIVERY_ORDER, loadable_rows, unloadable_rows, winning_rows
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import Snapshot, Table
+from tallyhouse.storage.table import Snapshot
 from tallyhouse.streaming.batches import Batch
+from tallyhouse.streaming.job import StreamJob
 
 
-@dataclass(frozen=True)
-class AppendExports:
-    """Append the loadable rows of the files in a batch of `exports.arrivals`, and quarantine the other lines."""
+class AppendExports(StreamJob):
+    """Append the loadable rows of the files in a stream of `exports.arrivals`, and quarantine the other lines."""
 
-    exports: Exports
-    accepted: Table
-    rejected: Table
+    name = "exports"
 
-    def __call__(self, batch: Batch) -> None:
-        with Scratch(self.exports.spark) as scratch:
+    def __init__(self, warehouse: Warehouse, exports: Exports):
+        super().__init__(warehouse)
+        self.exports = exports
+        self.accepted = self.table("accepted_rows")
+        self.rejected = self.table("rejected_lines")
+
+    def handle(self, batch: Batch) -> None:
+        with Scratch(self.spark) as scratch:
             judged = scratch.stage(judge_lines(*self.exports.unpack(batch.rows, scratch)))
             rows = accepted_lines(judged).selectExpr("file_id", *SOURCE_COLUMNS, "received_at AS load_timestamp")
             batch.merge_once(self.rejected, lambda _: rejected_lines(judged))
             batch.merge_once(self.accepted, lambda _: rows)
 
+    def read(self) -> DataFrame:
+        return self.accepted.read()
+
 
-@dataclass(frozen=True)
-class LogOnce:
+class LogOnce(StreamJob):
     """Keep a log that holds each feed row once, however long after the first copy another comes."""
 
-    log: Table
+    name = "log"
 
-    def __call__(self, batch: Batch) -> None:
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.log = self.table("feed_rows")
+
+    def handle(self, batch: Batch) -> None:
         batch.first_copies(self.log, batch.rows)
 
+    def read(self) -> DataFrame:
+        return self.log.read()
+
 
-@dataclass(frozen=True)
-class UpsertLanding:
+class UpsertLanding(StreamJob):
     """Keep the landing table current from the feed. An older feed row that comes late never replaces a newer one."""
 
-    landing: Landing
+    name = "landing"
 
-    def __call__(self, batch: Batch) -> None:
+    def handle(self, batch: Batch) -> None:
+        landing = self.warehouse.landing
         winners = winning_rows(batch.rows)
         order = ("load_timestamp", "feed_id")
-        batch.merge_once(self.landing.rejected_rows, lambda _: unloadable_rows(batch.rows))
-        batch.merge_once(self.landing.table, lambda stored: _newer_than_stored(winners, batch.rows, stored, order))
+        batch.merge_once(landing.rejected_rows, lambda _: unloadable_rows(batch.rows))
+        batch.merge_once(landing.table, lambda stored: _newer_than_stored(winners, batch.rows, stored, order))
 
+    def read(self) -> DataFrame:
+        return self.warehouse.landing.read()
 
-@dataclass(frozen=True)
-class MergeSilver:
-    """Clean and key feed rows as they come, keeping the newest for each surrogate transaction id."""
 
-    silver: Table
-    rejected: Table
+class MergeSilver(StreamJob):
+    """Clean and key feed rows as they come, into a silver table with the newest row of each surrogate key."""
 
-    def __call__(self, batch: Batch) -> None:
+    name = "silver"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.silver = self.table("transaction", ["transaction_id"])
+        self.rejected = self.table("rejected_feed_rows", ["feed_id"])
+
+    def handle(self, batch: Batch) -> None:
         rows = cleaned(loadable_rows(batch.rows)).select(*SILVER_COLUMNS, "feed_id", "delivered_at")
         winners = latest_per_key(rows, self.silver.key, DELIVERY_ORDER)
         batch.merge_once(self.rejected, lambda _: unloadable_rows(batch.rows))
         batch.merge_once(self.silver, lambda stored: _newer_than_stored(winners, rows, stored, DELIVERY_ORDER))
 
+    def read(self) -> DataFrame:
+        return self.silver.read()
+
 
 def _newer_than_stored(winners: DataFrame, keys: DataFrame, stored: Snapshot | None, order: Sequence[str]) -> DataFrame:
     """The winners that no stored feed row beats. A stored row that didn't come by the feed always gives way."""

@@ -1,59 +1,63 @@
 """Streams that watch the quality of the feed."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.models.registry import BRONZE
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.checks import grade
 from tallyhouse.quality.suite import REQUIRED_FIELDS, TOLERATED_NULLS
 from tallyhouse.sources.rows import loadable_rows
-from tallyhouse.storage.table import Table
 from tallyhouse.streaming.batches import Batch
+from tallyhouse.streaming.job import StreamJob
 
 
-def hourly_grades(feed: DataFrame) -> DataFrame:
-    """Grade each clock hour of a feed, as received, by the bronze not-null checks.
+class GradeHours(StreamJob):
+    """Grade each clock hour of the feed, as received, by the bronze not-null checks.
 
-    On a stream, Spark's state is one row of counts per hour. That is small enough to keep for good, so there is no
-    watermark, and a row regrades its own hour however late it comes.
+    Spark's state is one row of counts per hour. That is small enough to keep for good, so there is no watermark,
+    and a row regrades its own hour however late it comes.
     """
-    fields = list(REQUIRED_FIELDS[BRONZE])
-    return (
-        feed.groupBy(hour_start(F.col("delivered_at")).alias("hour_start"))
-        .agg(F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in fields))
-        .unpivot(["hour_start", "row_count"], fields, "field_name", "failures")
-        .select(*StoreGrades.KEY, "row_count", "failures", grade(F.col("failures"), TOLERATED_NULLS).alias("status"))
-    )
-
 
-@dataclass(frozen=True)
-class StoreGrades:
-    """Store the hours that a batch of `hourly_grades` regraded. They are totals, so a replay changes nothing."""
+    name = "hourly_checks"
 
-    KEY = ("hour_start", "field_name")
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.grades = self.table("grades", ["hour_start", "field_name"])
 
-    grades: Table
+    def transform(self, source: DataFrame) -> DataFrame:
+        fields = list(REQUIRED_FIELDS[BRONZE])
+        return (
+            source.groupBy(hour_start(F.col("delivered_at")).alias("hour_start"))
+            .agg(F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in fields))
+            .unpivot(["hour_start", "row_count"], fields, "field_name", "failures")
+            .select(*self.grades.key, "row_count", "failures")
+            .withColumn("status", grade(F.col("failures"), TOLERATED_NULLS))
+        )
 
-    def __call__(self, batch: Batch) -> None:
+    def handle(self, batch: Batch) -> None:
+        """The batch holds the totals of the hours that changed, so merging it twice does no harm."""
         self.grades.merge(batch.rows)
 
+    def read(self) -> DataFrame:
+        return self.grades.read()
+
 
-@dataclass(frozen=True)
-class TrackMissingQuantities:
+class TrackMissingQuantities(StreamJob):
     """Open a case for each transaction that is delivered without a quantity, and close it when one follows.
 
     `states` covers all transactions: a row without a quantity may come after the newer row that settles it.
     """
 
-    KEY = ("transaction_id",)
+    name = "missing_quantity"
 
-    states: Table
-    seen: Table
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.states = self.table("states", ["transaction_id"])
+        self.seen = self.table("seen")
 
-    def __call__(self, batch: Batch) -> None:
+    def handle(self, batch: Batch) -> None:
         rows = loadable_rows(batch.rows).select("feed_id", "delivered_at", "transaction_id", "quantity")
         is_missing = F.col("quantity").isNull()
         versions = batch.first_copies(self.seen, rows).select(
@@ -69,7 +73,7 @@ class TrackMissingQuantities:
         ]
         batch.accumulate(self.states, versions, combine)
 
-    def cases(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The transactions that ever lacked a quantity. A case `is_open` while its newest row does."""
         return (
             self.states.read()

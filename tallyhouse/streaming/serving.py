@@ -1,6 +1,5 @@
 """Streams that keep dimensions and the monthly mart current between builds."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,39 +12,41 @@ from tallyhouse.models.marts import MONTHLY
 from tallyhouse.models.silver import NATURAL_KEYS, cleaned, key_of, trimmed
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import matching
-from tallyhouse.plans.landing import Landing
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
 from tallyhouse.sources.rows import loadable_rows
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import Table
 from tallyhouse.streaming.batches import Batch
 from tallyhouse.streaming.ingest import UpsertLanding
+from tallyhouse.streaming.job import StreamJob
 
 
-@dataclass(frozen=True)
-class AddDimensionMembers:
+class AddDimensionMembers(StreamJob):
     """Add unseen customers, products and locations to a warehouse's built dimensions as their rows come.
 
     `newcomers` tells which batch added each member, and when and how often it has been seen.
     """
 
-    KEY = ("model_name", "id")
+    name = "dimensions"
 
-    warehouse: Warehouse
-    newcomers: Table
-    seen: Table
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.newcomers = self.table("newcomers", ["model_name", "id"])
+        self.seen = self.table("seen")
 
-    def __call__(self, batch: Batch) -> None:
+    def handle(self, batch: Batch) -> None:
         parts = [part for dimension in DIMENSIONS for part in NATURAL_KEYS[dimension.foreign_key]]
         rows = trimmed(loadable_rows(batch.rows)).select("feed_id", "delivered_at", *parts)
         rows = batch.first_copies(self.seen, rows)
         # Newcomers are recorded before the dimensions change, so a restart between the two adds the same ones.
         added = self._record_newcomers(batch, rows).where(F.col("added_in_batch") == batch.number)
-        concurrently(self.warehouse.spark, (partial(self._add, batch, each, rows, added) for each in DIMENSIONS))
+        concurrently(self.spark, (partial(self._add, batch, each, rows, added) for each in DIMENSIONS))
+
+    def read(self) -> DataFrame:
+        return self.newcomers.read().drop("added_in_batch")
 
     def _record_newcomers(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        key = list(self.KEY)
+        key = list(self.newcomers.key)
         members = union_all(
             self.warehouse.read(each.name).select(F.lit(each.name).alias("model_name"), "id") for each in DIMENSIONS
         )
@@ -55,7 +56,7 @@ class AddDimensionMembers:
             F.sum("feed_rows").alias("feed_rows"),
             F.min("added_in_batch").alias("added_in_batch"),
         ]
-        with Scratch(self.warehouse.spark) as scratch:
+        with Scratch(self.spark) as scratch:
             sightings = scratch.stage(_sightings(rows).withColumn("added_in_batch", F.lit(batch.number).cast("bigint")))
             established = matching(members, sightings, key)
             if stored := self.newcomers.snapshot():
@@ -69,21 +70,22 @@ class AddDimensionMembers:
         batch.merge_once(self.warehouse.table(dimension.name), lambda _: stamped)
 
 
-@dataclass(frozen=True)
-class MaintainMonthlyRevenue:
+class MaintainMonthlyRevenue(StreamJob):
     """Land the feed and adjust monthly `totals` by the difference that it makes, without summing all sales again.
 
     The totals remember which version of the landing table they reflect. Rows written since then are added, and
     the rows that those replaced are taken back, also from another month.
     """
 
-    KEY = tuple(MONTHLY.groups)
+    name = "monthly_revenue"
 
-    landing: Landing
-    totals: Table
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.landing = warehouse.landing
+        self.totals = self.table("totals")
 
-    def __call__(self, batch: Batch) -> None:
-        UpsertLanding(self.landing)(batch)
+    def handle(self, batch: Batch) -> None:
+        UpsertLanding(self.warehouse).handle(batch)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -101,12 +103,12 @@ class MaintainMonthlyRevenue:
         if stored:
             months = months.unionByName(stored.read())
         sums = (F.sum(name).alias(name) for name in ("fact_rows", "valued_rows", "exact_revenue"))
-        self.totals.replace(months.groupBy(*self.KEY).agg(*sums), {"landing_version": landed.version})
+        self.totals.replace(months.groupBy(*MONTHLY.groups).agg(*sums), {"landing_version": landed.version})
 
-    def mart(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The months that still have transactions. Revenue is null where none has a quantity and a price."""
         revenue = F.when(F.col("valued_rows") > 0, to_cents("exact_revenue")).alias(MONTHLY.measure)
-        return self.totals.read().where("fact_rows > 0").select(*self.KEY, "fact_rows", revenue)
+        return self.totals.read().where("fact_rows > 0").select(*MONTHLY.groups, "fact_rows", revenue)
 
 
 def _sightings(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from tests.samples import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The zone has daylight saving time, which no result may notice.
+    # The zone has daylight saving time, which no result may notice. On tiny tables, the JVM's slow compiler only costs.
     session = (
         session_builder("tallyhouse-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -50,6 +50,15 @@ def test_an_imported_table_is_built_checked_completed_and_tidied(command, given,
     assert "2024-01-15,2,10.5000" in "".join(path.read_text() for path in (tmp_path / "dump").glob("*.csv"))
 
 
+def test_exports_are_streamed_and_the_tables_of_the_stream_are_tidied_too(command, tmp_path):
+    warehouse, inbox = tmp_path / "warehouse", tmp_path / "inbox"
+    for hour in (1, 2):
+        write_export(inbox / f"{hour}.csv", hour, "transaction_id", f"sale{hour}")
+        assert f"sale{hour}" in command("stream", warehouse, inbox, "--job", "exports")
+    command("compact", warehouse)
+    assert "exports/accepted_rows/v2-" in command("obsolete", warehouse, "--keep-versions", 1)
+
+
 def test_a_query_writes_its_whole_result(command, given, tmp_path):
     command("query", "parse_dates", given, "--output", tmp_path / "dates")
     assert pq.read_table(tmp_path / "dates")["outcome"].to_pylist() == ["ok"]

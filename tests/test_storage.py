@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.schemas import SchemaMismatchError
 from tallyhouse.storage import table as table_module
 from tallyhouse.storage.files import ConcurrentWriteError, Journal
 from tallyhouse.storage.scratch import Scratch
@@ -66,11 +67,17 @@ def test_a_failed_write_changes_neither_rows_nor_progress(spark, table):
     assert (rows_of(table.read()), table.current().progress) == ([("a", 1)], {"mark": 1})
 
 
+def test_a_merge_cannot_change_the_type_of_a_column(spark, table):
+    table.replace(entries(spark, ("a", 1)))
+    with pytest.raises(SchemaMismatchError, match="value should be int but is string"):
+        table.merge(entries(spark, ("a", 2)).withColumn("value", F.lit("two")))
+
+
 def test_compacting_keeps_rows_and_progress_and_makes_the_old_parts_obsolete(spark, table):
     table.replace(entries(spark, ("a", 1), ("b", 1)), {"mark": 1})
     merged = table.merge(entries(spark, ("a", 2)).withColumn("note", F.lit("new")), {"batch": 7})
 
-    compacted = table.compact()
+    compacted = Table(spark, table.folder).compact()
 
     assert (len(compacted.parts), compacted.progress) == (1, {"mark": 1, "batch": 7})
     assert rows_of(table.read()) == [("a", 2, "new"), ("b", 1, None)]

@@ -1,6 +1,5 @@
 """Every stream, fed in several batches and stopped at every write, against the SQL of its final result."""
 
-from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,10 +11,10 @@ from tallyhouse.models.gold import CUSTOMERS, DIMENSIONS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import FEED_SCHEMA
 from tallyhouse.sources.exports import ExportFolder, ExportTables
-from tallyhouse.storage.table import Table
-from tallyhouse.streaming.batches import bounded_reader, drain, feed_stream
+from tallyhouse.streaming.batches import bounded_reader, feed_stream
 from tallyhouse.streaming.ingest import AppendExports, LogOnce, MergeSilver, UpsertLanding
-from tallyhouse.streaming.monitors import StoreGrades, TrackMissingQuantities, hourly_grades
+from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.monitors import GradeHours, TrackMissingQuantities
 from tallyhouse.streaming.serving import AddDimensionMembers, MaintainMonthlyRevenue
 from tests.comparison import assert_same_rows, rows_of, stated
 from tests.parallel import side_by_side
@@ -23,6 +22,17 @@ from tests.samples import arrow_table, delivered, landed, write_export, write_ta
 
 BATCHES = 3
 
+STATEMENTS = {
+    AddDimensionMembers: "stream_dimension_members",
+    MaintainMonthlyRevenue: "stream_monthly_revenue",
+    AppendExports: "stream_csv_ingest",
+    MergeSilver: "stream_silver_merge",
+    UpsertLanding: "stream_landing_upsert",
+    TrackMissingQuantities: "stream_missing_quantity",
+    LogOnce: "stream_drop_redeliveries",
+    GradeHours: "stream_hourly_checks",
+}
+
 
 class Rig:
     """A warehouse over given tables, whose feed and list of exports arrive one piece per batch."""
@@ -37,95 +47,46 @@ class Rig:
             (folder / name).mkdir()
             for piece in range(BATCHES):
                 pq.write_table(rows[piece::BATCHES], folder / name / f"{piece}.parquet")
-        self.feed = feed_stream(spark, str(folder / "transaction_feed.parquet"), files_per_batch=1)
-
-    def table(self, name: str, key=()) -> Table:
-        return Table(self.spark, f"{self.warehouse.location}/{name}", key)
-
-    def drain(self, source: DataFrame, job: Callable) -> int:
-        """Start the stream again and again until it gets through, and say how often it stopped."""
-        for stops in range(30):
-            try:
-                drain(source, str(self.folder / "checkpoint"), job)
-                return stops
-            except StreamingQueryException as failure:
-                if "storage went away" not in str(failure):
-                    raise
-        raise AssertionError("the stream makes no progress")
-
-
-def stream_csv_ingest(rig: Rig):
-    job = AppendExports(ExportTables(rig.spark, str(rig.folder)), rig.table("accepted"), rig.table("rejected"))
-    return job.exports.arrivals(bounded_reader(rig.spark, files_per_batch=1)), job, job.accepted.read
-
-
-def stream_drop_redeliveries(rig: Rig):
-    job = LogOnce(rig.table("log"))
-    return rig.feed, job, job.log.read
-
-
-def stream_landing_upsert(rig: Rig):
-    return rig.feed, UpsertLanding(rig.warehouse.landing), rig.warehouse.landing.read
-
-
-def stream_silver_merge(rig: Rig):
-    job = MergeSilver(rig.table("silver", ["transaction_id"]), rig.table("rejected", ["feed_id"]))
-    return rig.feed, job, job.silver.read
 
+    def build_dimensions(self) -> None:
+        self.warehouse.build([dimension.name for dimension in DIMENSIONS], checks=())
 
-def stream_dimension_members(rig: Rig):
-    rig.warehouse.build([dimension.name for dimension in DIMENSIONS], checks=())
-    job = AddDimensionMembers(rig.warehouse, rig.table("newcomers", AddDimensionMembers.KEY), rig.table("seen"))
-    return rig.feed, job, lambda: job.newcomers.read().drop("added_in_batch")
-
-
-def stream_missing_quantity(rig: Rig):
-    job = TrackMissingQuantities(rig.table("states", TrackMissingQuantities.KEY), rig.table("seen"))
-    return rig.feed, job, job.cases
-
-
-def stream_monthly_revenue(rig: Rig):
-    job = MaintainMonthlyRevenue(rig.warehouse.landing, rig.table("totals"))
-    job.catch_up()
-    return rig.feed, job, job.mart
-
-
-def stream_hourly_checks(rig: Rig):
-    job = StoreGrades(rig.table("grades", StoreGrades.KEY))
-    return hourly_grades(rig.feed), job, job.grades.read
-
-
-STREAMS = (
-    stream_dimension_members,
-    stream_monthly_revenue,
-    stream_csv_ingest,
-    stream_silver_merge,
-    stream_landing_upsert,
-    stream_missing_quantity,
-    stream_drop_redeliveries,
-    stream_hourly_checks,
-)
+    def drain(self, job: type[StreamJob]) -> DataFrame:
+        """Run a new instance of the job, which knows only what is stored."""
+        if job is AppendExports:
+            exports = ExportTables(self.spark, str(self.folder))
+            return job(self.warehouse, exports).drain(exports.arrivals(bounded_reader(self.spark, files_per_batch=1)))
+        feed = feed_stream(self.spark, str(self.folder / "transaction_feed.parquet"), files_per_batch=1)
+        return job(self.warehouse).drain(feed)
 
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, awkward_dir, flaky_folders, tmp_path_factory):
-    folders = {stream: tmp_path_factory.mktemp(stream.__name__) for stream in STREAMS}
+    folders = {job: tmp_path_factory.mktemp(job.name) for job in STATEMENTS}
 
-    def run(stream: Callable) -> tuple[int, DataFrame]:
-        rig = Rig(spark, awkward_dir, folders[stream])
-        source, job, read_result = stream(rig)
+    def run(job: type[StreamJob]) -> tuple[int, DataFrame]:
+        """Start the job again and again until it gets through, and say how often it stopped."""
+        rig = Rig(spark, awkward_dir, folders[job])
+        if job is AddDimensionMembers:
+            rig.build_dimensions()
         flaky_folders.add(rig.warehouse.location)
-        return rig.drain(source, job), read_result()
+        for stops in range(30):
+            try:
+                return stops, rig.drain(job)
+            except (OSError, StreamingQueryException) as failure:
+                if "storage went away" not in str(failure):
+                    raise
+        raise AssertionError("the stream makes no progress")
 
     with side_by_side(request, run) as outcome:
         yield outcome
 
 
-@pytest.mark.parametrize("stream", STREAMS)
-def test_batches_and_restarts_neither_lose_nor_repeat_a_row(interrupted_runs, awkward_dir, stream):
-    stops, result = interrupted_runs(stream=stream)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_batches_and_restarts_neither_lose_nor_repeat_a_row(interrupted_runs, awkward_dir, job):
+    stops, result = interrupted_runs(job=job)
     assert stops >= BATCHES
-    assert_same_rows(result, stated(stream.__name__, awkward_dir))
+    assert_same_rows(result, stated(STATEMENTS[job], awkward_dir))
 
 
 @pytest.fixture
@@ -137,32 +98,37 @@ def rig(spark, tmp_path) -> Rig:
 
 
 def test_a_new_member_enters_its_dimension_once_with_its_attributes(rig):
-    rig.drain(*stream_dimension_members(rig)[:2])
+    rig.build_dimensions()
+    rig.drain(AddDimensionMembers)
     assert rows_of(rig.warehouse.read(CUSTOMERS.name), "first_name") == [("Ada",), ("Noor",)]
 
 
 def test_a_month_leaves_the_mart_when_its_sales_are_corrected_into_another(rig):
-    source, job, mart = stream_monthly_revenue(rig)
     moved = [delivered(10 + at, str(at), hours=5, transaction_date="2024-02-01", quantity=None) for at in (1, 2)]
     pq.write_table(arrow_table(moved, FEED_SCHEMA), rig.folder / "transaction_feed.parquet" / "later.parquet")
-    rig.drain(source, job)
-    assert rows_of(mart()) == [(2024, 2, 1, 2, None)]
+    assert rows_of(rig.drain(MaintainMonthlyRevenue)) == [(2024, 2, 1, 2, None)]
+
+
+@pytest.mark.parametrize("job", [GradeHours, TrackMissingQuantities])
+def test_a_feed_without_files_gives_an_empty_result(spark, rig, job):
+    (rig.folder / "quiet").mkdir()
+    assert job(rig.warehouse).drain(feed_stream(spark, str(rig.folder / "quiet"))).isEmpty()
 
 
 def test_csv_files_are_picked_up_as_they_appear(spark, rig):
     inbox = rig.folder / "inbox"
-    job = AppendExports(ExportFolder(spark, str(inbox)), rig.table("accepted"), rig.table("rejected"))
+    job = AppendExports(rig.warehouse, ExportFolder(spark, str(inbox)))
     for hour, header in enumerate(["transaction_id,price", "price,transaction_id"]):
         write_export(inbox / f"{hour}.csv", hour, header, "1,2", "cut short")
-        rig.drain(job.exports.arrivals(bounded_reader(spark)), job)
-    assert rows_of(job.accepted.read(), "transaction_id", "price") == [("1", "2"), ("2", "1")]
+        job.drain(job.exports.arrivals(bounded_reader(spark)))
+    assert rows_of(job.read(), "transaction_id", "price") == [("1", "2"), ("2", "1")]
     assert rows_of(job.rejected.read(), "line_no", "reason") == [(3, "malformed")] * 2
 
 
 def test_a_file_that_comes_weeks_late_is_not_dropped(spark, rig):
     inbox = rig.folder / "inbox"
-    job = AppendExports(ExportFolder(spark, str(inbox)), rig.table("accepted"), rig.table("rejected"))
+    job = AppendExports(rig.warehouse, ExportFolder(spark, str(inbox)))
     for name, hours in (("prompt", 1_000), ("late", 0)):
         write_export(inbox / f"{name}.csv", hours, "transaction_id", name)
-        rig.drain(job.exports.arrivals(bounded_reader(spark)), job)
-    assert rows_of(job.accepted.read(), "transaction_id") == [("late",), ("prompt",)]
+        job.drain(job.exports.arrivals(bounded_reader(spark)))
+    assert rows_of(job.read(), "transaction_id") == [("late",), ("prompt",)]
