@@ -68,6 +68,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         user=options.user,
         check_changes_only=options.check_changes_only,
         gate_from=options.gate_from,
+        take_late_rows=options.take_late_rows,
+        strict=options.strict,
         hold_back=options.hold_back,
         missing_tokens=MISSING_TOKENS if options.null_placeholders else (),
         retry=RetryPolicy(retries=options.retries),
@@ -108,6 +110,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         options.select,
         check_changes_only=options.check_changes_only,
         gate_from=options.gate_from,
+        take_late_rows=options.take_late_rows,
         full_refresh=options.full_refresh,
         skip_static=not options.rebuild_calendar,
         strict=options.strict,
@@ -195,9 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("warehouse", help="folder of the warehouse")
     where.add_argument("--target", default=PRODUCTION, help="environment to use (default: %(default)s)")
     where.add_argument("--user", help="owner of the schemas outside production")
-    gates = argparse.ArgumentParser(add_help=False)
-    gates.add_argument("--gate-from", nargs="?", const=LAYERS[0], choices=LAYERS, help="let errors stop what they feed")
-    gates.add_argument("--check-changes-only", action="store_true", help="check the new rows and not whole tables")
+    building = argparse.ArgumentParser(add_help=False)
+    building.add_argument("--gate-from", nargs="?", const=LAYERS[0], choices=LAYERS, help="let errors stop the build")
+    building.add_argument("--check-changes-only", action="store_true", help="check the new rows and not whole tables")
+    building.add_argument("--take-late-rows", action="store_true", help="also merge new rows with old stamps")
+    building.add_argument("--strict", action="store_true", help="fail on invalid dates and numbers")
     placeholders = argparse.ArgumentParser(add_help=False)
     placeholders.add_argument("--null-placeholders", action="store_true", help="read 'N/A' and the like as null")
     result = argparse.ArgumentParser(add_help=False)
@@ -209,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=handler)
         return sub
 
-    run = command("run", _run, where, gates, placeholders)
+    run = command("run", _run, where, building, placeholders)
     run.add_argument("source", help="folder of CSV exports")
     run.add_argument("--hold-back", action="store_true", help="land nothing of a file that fails its checks")
     run.add_argument("--retries", type=int, default=RetryPolicy.retries, help="further tries of a failed stage")
@@ -225,11 +230,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=[*_FEED_JOBS, AppendExports.name], default=UpsertLanding.name)
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
 
-    build = command("build", _build, where, gates)
+    build = command("build", _build, where, building)
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these models")
     build.add_argument("--full-refresh", action="store_true", help="rebuild incremental tables from scratch")
     build.add_argument("--rebuild-calendar", action="store_true", help="write the static calendar even if it exists")
-    build.add_argument("--strict", action="store_true", help="fail on invalid dates and numbers")
 
     replay = command("replay", _replay, where)
     replay.add_argument("feed", help="Parquet file or folder")

@@ -9,8 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyhouse.models.registry import LAYERS, MODELS
-from tallyhouse.plans.warehouse import PRODUCTION, BuildResult, QualityGateError, Warehouse
-from tallyhouse.quality.suite import WAREHOUSE_CHECKS
+from tallyhouse.plans.warehouse import PRODUCTION, BuildOptions, BuildResult, QualityGateError, Warehouse
 from tallyhouse.sources.exports import open_exports
 
 log = logging.getLogger(__name__)
@@ -50,31 +49,33 @@ def run_elt(
     target: str = PRODUCTION,
     *,
     user: str | None = None,
-    check_changes_only: bool = False,
-    gate_from: str | None = None,
     hold_back: bool = False,
     missing_tokens: Sequence[str] = (),
     received_until: str | None = None,
     stop_after: str = LAYERS[-1],
     retry: RetryPolicy = DEFAULT_RETRIES,
+    **build_options,
 ) -> BuildResult | None:
     """Load the exports in the `source` folder into the warehouse at `location`, and build `target`.
 
     The same call serves a new deployment, an hourly run and a restart, since all progress is stored with the
     tables. `received_until` and `stop_after` (a layer) end a run early, and the next run goes on from there.
     The result is None if files are still waiting: building then would move the marks past their rows.
+
+    `hold_back` and `missing_tokens` go to `Landing.load_exports`, and the rest are `BuildOptions`.
     """
     warehouse = Warehouse(spark, location, target, user)
     layers = LAYERS[: LAYERS.index(stop_after) + 1]
+    options = BuildOptions(**build_options)
+    if layers != LAYERS and not (options.gate_from or options.check_changes_only):
+        # Checks of whole tables that stop nothing can wait for the run that completes the warehouse.
+        build_options["checks"] = ()
 
     def load() -> int:
         return warehouse.landing.load_exports(open_exports(spark, source), received_until, missing_tokens, hold_back)
 
     def build() -> BuildResult:
-        # Checks of whole tables that stop nothing can wait for the run that completes the warehouse.
-        checks = WAREHOUSE_CHECKS if gate_from or check_changes_only or layers == LAYERS else ()
-        models = [name for name, model in MODELS.items() if model.layer in layers]
-        return warehouse.build(models, checks=checks, check_changes_only=check_changes_only, gate_from=gate_from)
+        return warehouse.build([name for name, model in MODELS.items() if model.layer in layers], **build_options)
 
     if waiting := retry.run("load", load):
         log.info("%d files are still waiting, so nothing is built yet", waiting)

@@ -1,14 +1,19 @@
 """High-water marks: which rows of a table a consumer hasn't had yet."""
 
+import logging
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.merge import high_water_mark, newer_than
+from tallyhouse.functions.dates import moment_literal
+from tallyhouse.operators.merge import newer_than
 from tallyhouse.storage.files import Journal
 from tallyhouse.storage.table import Snapshot, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cursor:
@@ -35,17 +40,22 @@ def cursor_of(built: Snapshot | None) -> Cursor | None:
 
 
 def unread_rows(source: str, stored: Snapshot, cursor: Cursor | None, stamp: str = "load_timestamp") -> DataFrame:
-    """The rows past the cursor. The parts of the table that it has already covered aren't opened."""
+    """The rows written since the cursor. If it comes from another table, only its mark can tell which those are."""
     if cursor is None:
         return stored.read()
-    return newer_than(stored.read(since_version=cursor.version if cursor.source == source else 0), cursor.mark, stamp)
-
-
-def next_increment(source: str, stored: Snapshot, cursor: Cursor | None) -> Increment:
-    """The rows past the cursor. If there are none, the mark stays where it is."""
-    rows = unread_rows(source, stored, cursor)
-    mark = high_water_mark(rows) or (cursor.mark if cursor else None)
-    return Increment(rows, Cursor(source, stored.version, mark))
+    if cursor.source != source or cursor.version > stored.version:
+        return newer_than(stored.read(), cursor.mark, stamp)
+    return stored.read(since_version=cursor.version)
+
+
+def next_increment(source: str, stored: Snapshot, cursor: Cursor | None, take_late_rows: bool = False) -> Increment:
+    """The rows written since the cursor and stamped after its mark, or with `take_late_rows` stamped at any time."""
+    rows, mark = unread_rows(source, stored, cursor), cursor.mark if cursor else None
+    stamp, old_mark = F.col("load_timestamp"), moment_literal(mark)
+    new_mark, late = rows.agg(F.greatest(F.max(stamp), old_mark).cast("string"), F.count_if(stamp <= old_mark)).first()
+    if late and not take_late_rows:
+        log.warning("%d new rows of %s are stamped at or before the mark %s, and are passed over", late, source, mark)
+    return Increment(rows if take_late_rows else newer_than(rows, mark), Cursor(source, stored.version, new_mark))
 
 
 class Subscription:

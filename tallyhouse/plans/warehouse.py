@@ -33,6 +33,38 @@ log = logging.getLogger(__name__)
 PRODUCTION = "pro"
 
 
+@dataclass(frozen=True, kw_only=True)
+class BuildOptions:
+    """How a build goes about its models.
+
+    Attributes:
+        checks: The checks to run and record on the models that are built.
+        check_changes_only: Check only the rows that this build takes in or writes, and not the marts. That keeps the
+            cost in line with a delivery's, but misses a value that repeats an older row's.
+        gate_from: The layer from which a failed check stops the models that it feeds. Without one, none does.
+        full_refresh: Build the incremental tables whole, as the first time.
+        take_late_rows: Also merge the newly landed rows that are stamped at or before the high-water mark.
+        skip_static: Leave an existing calendar alone.
+        strict: Refuse invalid dates and numbers, which would otherwise become null.
+    """
+
+    checks: Sequence[Check] = WAREHOUSE_CHECKS
+    check_changes_only: bool = False
+    gate_from: str | None = None
+    full_refresh: bool = False
+    take_late_rows: bool = False
+    skip_static: bool = True
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        if self.gate_from not in (None, *LAYERS):
+            raise ValueError(f"unknown layer: {self.gate_from}")
+
+    def forgives(self, layer: str) -> bool:
+        """Whether the layer comes before the gates, so that its errors count as warnings."""
+        return self.gate_from is not None and LAYERS.index(layer) < LAYERS.index(self.gate_from)
+
+
 @dataclass
 class BuildResult:
     """What a build did.
@@ -136,36 +168,18 @@ class Warehouse:
         if not self.is_published(name):
             self.table(name).journal.append({"view_of": model.inputs})
 
-    def build(
-        self,
-        select: Iterable[str] = MODELS,
-        *,
-        checks: Sequence[Check] = WAREHOUSE_CHECKS,
-        check_changes_only: bool = False,
-        gate_from: str | None = None,
-        full_refresh: bool = False,
-        skip_static: bool = True,
-        strict: bool = False,
-    ) -> BuildResult:
+    def build(self, select: Iterable[str] = MODELS, **options) -> BuildResult:
         """Bring the selected models up to date in dependency order, and run and record their checks.
 
-        An incremental table is built whole the first time or on `full_refresh`, and merges only new rows after
-        that. If silver was never stored, the gold tables clean the rows that they need on the way.
-        `skip_static` leaves an existing calendar alone. `strict` refuses invalid dates and numbers.
-
-        Checks stop nothing unless `gate_from` names a layer. Then each model is checked before those it feeds
-        are built, an error in that layer or a later one skips them, and `QualityGateError` ends the run.
-
-        With `check_changes_only`, checks see only the rows that this build takes in or writes, and the marts go
-        unchecked. That keeps their cost in line with a delivery's, but misses a value that repeats an older row's.
+        An incremental table is built whole the first time, and merges only new rows after that. If silver was never
+        stored, the gold tables clean the rows that they need on the way. The `options` are those of `BuildOptions`.
+        A gated build that meets an error ends with `QualityGateError`.
         """
-        selected = set(select)
+        selected, settings = set(select), BuildOptions(**options)
         if unknown := selected - set(MODELS):
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-        if gate_from not in (None, *LAYERS):
-            raise ValueError(f"unknown layer: {gate_from}")
-        result = _Build(self, checks, check_changes_only, gate_from, full_refresh, skip_static, strict).run(selected)
-        if gate_from and "error" in result.status.values():
+        result = _Build(self, settings).run(selected)
+        if settings.gate_from and "error" in result.status.values():
             raise QualityGateError(result)
         return result
 
@@ -174,20 +188,15 @@ class Warehouse:
         return model.define(*inputs)
 
 
-@dataclass
 class _Build:
     """One run of `Warehouse.build`."""
 
-    warehouse: Warehouse
-    checks: Sequence[Check]
-    check_changes_only: bool
-    gate_from: str | None
-    full_refresh: bool
-    skip_static: bool
-    strict: bool
-    result: BuildResult = field(default_factory=BuildResult)
-    _landed: dict[Cursor | None, Increment] = field(default_factory=dict)
-    _landed_lock: Lock = field(default_factory=Lock)
+    def __init__(self, warehouse: Warehouse, options: BuildOptions):
+        self.warehouse = warehouse
+        self.options = options
+        self.result = BuildResult()
+        self._landed: dict[Cursor | None, Increment] = {}
+        self._landed_lock = Lock()
 
     def run(self, selected: Collection[str]) -> BuildResult:
         """A stage's checks run beside the next stage's writes, unless a gate has to wait for them."""
@@ -198,7 +207,7 @@ class _Build:
                 models = self._unblocked(model for model in stage if model.name in selected)
                 concurrently(spark, (partial(self._materialize, model) for model in models))
                 checking.append(background.submit(self._check, models, self._changed_rows(models)))
-                if self.gate_from:
+                if self.options.gate_from:
                     checking[-1].result()
         self.result.checks = [row for job in checking for row in job.result()]
         if self.result.checks:
@@ -224,8 +233,8 @@ class _Build:
         table = self.warehouse.table(model.name)
         before = after = table.snapshot()
         if model.materialization == "incremental":
-            after = self._catch_up(model, table, None if self.full_refresh else before)
-        elif before is None or not self.skip_static:
+            after = self._catch_up(model, table, None if self.options.full_refresh else before)
+        elif before is None or not self.options.skip_static:
             after = table.replace(model.define(self.warehouse.spark))
         self.result.before[model.name], self.result.after[model.name] = before, after
         log.info("%s is at version %d", model.name, after.version)
@@ -246,24 +255,25 @@ class _Build:
         if model.inputs == (SILVER,):
             rows, reached = self._new_in_silver(cursor)
         else:
-            landed, reached = self._new_in_landing(cursor, model.follows_mark)
+            landed, reached = self._past_mark(cursor) if model.follows_mark else self._newly_landed(cursor)
             rows = MODELS[BRONZE].define(landed)
         if model.name == SILVER:
             rows = spread(rows, "transaction_id")
-            if self.strict:
+            if self.options.strict:
                 refuse_invalid_values(rows)
         define = model.define_changes if cursor and model.define_changes else model.define
         return Increment(define(rows), reached)
 
-    def _new_in_landing(self, cursor: Cursor | None, follows_mark: bool) -> Increment:
-        landing = self.warehouse.landing.table
-        if not follows_mark:
-            stored = landing.current()
-            return Increment(unread_rows(BRONZE, stored, cursor), Cursor(BRONZE, stored.version, mark=None))
-        # Finding the new mark is a Spark job, which tables with the same cursor share.
+    def _newly_landed(self, cursor: Cursor | None) -> Increment:
+        stored = self.warehouse.landing.table.current()
+        return Increment(unread_rows(BRONZE, stored, cursor), Cursor(BRONZE, stored.version, mark=None))
+
+    def _past_mark(self, cursor: Cursor | None) -> Increment:
+        """Finding the new mark is a Spark job, which the tables with the same cursor share."""
         with self._landed_lock:
             if cursor not in self._landed:
-                self._landed[cursor] = next_increment(BRONZE, landing.current(), cursor)
+                stored = self.warehouse.landing.table.current()
+                self._landed[cursor] = next_increment(BRONZE, stored, cursor, self.options.take_late_rows)
             return self._landed[cursor]
 
     def _new_in_silver(self, cursor: Cursor | None) -> Increment:
@@ -275,20 +285,20 @@ class _Build:
 
     def _changed_rows(self, models: Sequence[Model]) -> dict[str, DataFrame] | None:
         """If only changes are checked: what the build wrote to these tables, or is about to take from bronze."""
-        if not self.check_changes_only:
+        if not self.options.check_changes_only:
             return None
         names = {model.name for model in models}
         changed = {name: self.result.written_rows(name) for name in names & self.result.after.keys()}
         if BRONZE in names:
-            silver = None if self.full_refresh else self.warehouse.table(SILVER).snapshot()
-            changed[BRONZE] = self._new_in_landing(cursor_of(silver), follows_mark=True).rows
+            silver = None if self.options.full_refresh else self.warehouse.table(SILVER).snapshot()
+            changed[BRONZE] = self._past_mark(cursor_of(silver)).rows
         return changed
 
     def _check(self, models: Sequence[Model], changed: dict[str, DataFrame] | None) -> list[Row]:
         """Check the models side by side. A relationship to a model that isn't published is left out."""
         names = {model.name for model in models} if changed is None else set(changed)
         due = defaultdict(list)
-        for check in self.checks:
+        for check in self.options.checks:
             if check.model_name in names and (not check.parent_name or self.warehouse.is_published(check.parent_name)):
                 due[check.model_name].append(check)
         if not due:
@@ -302,7 +312,7 @@ class _Build:
         """Give the model the worst grade of its checks on these rows, and return one row for each check."""
         parents = {check.parent_name: self.warehouse.read(check.parent_name) for check in checks if check.parent_name}
         report = warehouse_report(parents | {model.name: rows}, checks)
-        if self.gate_from and LAYERS.index(model.layer) < LAYERS.index(self.gate_from):
+        if self.options.forgives(model.layer):
             report = report.withColumn("status", F.when(F.col("status") == "pass", "pass").otherwise("warn"))
         graded = report.collect()
         self.result.status[model.name] = max((row.status for row in graded), key=("pass", "warn", "error").index)

@@ -75,6 +75,11 @@ def fct_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, FACTS)
 
 
+def fct_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the facts of all newly landed rows, also of those that are stamped too early to pass the mark."""
+    return _merged(spark, data_dir, FACTS, take_late_rows=True)
+
+
 def customer_dim_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customers of new silver rows into their stored dimension. Changed details add a member."""
     return _merged(spark, data_dir, CUSTOMERS.name)
@@ -112,14 +117,14 @@ def _published(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     return _built(spark, data_dir, mart.name, FACTS, mart.dimension)
 
 
-def _built_around_feed(spark: SparkSession, data_dir: str, name: str) -> tuple[Warehouse, BuildResult]:
+def _built_around_feed(spark: SparkSession, data_dir: str, name: str, **options) -> tuple[Warehouse, BuildResult]:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     warehouse.build([name], checks=())
     warehouse.landing.upsert_feed(inputs.feed)
-    return warehouse, warehouse.build([name], checks=())
+    return warehouse, warehouse.build([name], checks=(), **options)
 
 
-def _merged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    _, build = _built_around_feed(spark, data_dir, name)
+def _merged(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    _, build = _built_around_feed(spark, data_dir, name, **options)
     return with_merge_action(build, name).drop(*_BOOKKEEPING)

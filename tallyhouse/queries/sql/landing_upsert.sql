@@ -1,4 +1,4 @@
--- uses: winning_feed
-SELECT * EXCLUDE (feed_id, delivered_at), delivered_at AS load_timestamp FROM winning_feed
+-- uses: landed_feed_rows
+SELECT * FROM landed_feed_rows
 UNION ALL
-SELECT * FROM customer_transactions ANTI JOIN winning_feed USING (transaction_id)
+SELECT * FROM customer_transactions ANTI JOIN landed_feed_rows USING (transaction_id)

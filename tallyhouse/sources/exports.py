@@ -83,7 +83,8 @@ class ExportFolder:
     def files(self) -> DataFrame:
         """The files that aren't empty, from the folder's listing alone."""
         listing = self.spark.read.format("binaryFile").load(self.folder, pathGlobFilter="*.csv")
-        return listing.select(*_file_identity())
+        # No content is read, so there is no need for the task per block of content that Spark would plan.
+        return listing.select(*_file_identity()).coalesce(self.spark.sparkContext.defaultParallelism)
 
     def lines(self, scratch: Scratch | None = None, received_since: str | None = None) -> DataFrame:
         """The numbered lines. Files received before `received_since` aren't opened."""

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import union_all
@@ -27,15 +28,19 @@ MAX_PARTS = 8
 # of a table alone, and a row is rewritten only a few times in its life.
 REWRITE_SHARE = 0.25
 
+# In parts that were folded together, this column keeps the version that wrote each row.
+_VERSION = "_version"
+
 
 class MissingTableError(LookupError):
     """A table or view was read before it was published."""
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files, and the version of the table that wrote its newest rows."""
+    """A folder of Parquet files, whose rows were written from `oldest_version` through `version` of the table."""
 
     location: str
+    oldest_version: int
     version: int
 
 
@@ -51,26 +56,37 @@ class Snapshot:
     progress: Mapping
 
     def read(self, since_version: int = 0) -> DataFrame:
-        """The rows. `since_version` leaves out the parts that hold nothing written after that version."""
-        return self.read_parts([part for part in self.parts if part.version > since_version])
+        """The rows, or only those written after `since_version`. Parts that hold none of those aren't opened."""
+        parts = [part for part in self.parts if part.version > since_version]
+        if not parts:
+            return self.last_written().limit(0)
+        first, *later = parts
+        if first.oldest_version > since_version:
+            return self.visible([self._scan(part) for part in parts])
+        newer_rows = self.scan_with_version(first).where(F.col(_VERSION) > since_version).drop(_VERSION)
+        return self.visible([newer_rows, *map(self._scan, later)])
 
     def last_written(self) -> DataFrame:
-        """The rows of the write that made this version."""
-        return self.read_parts(self.parts[-1:])
+        """The rows of the last write."""
+        return self.read(since_version=self.parts[-1].version - 1)
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts, where a key in a later part hides that key in the earlier ones.
+    def visible(self, scans: Sequence[DataFrame]) -> DataFrame:
+        """The rows of consecutive parts, where a key in a later part hides that key in the earlier ones.
 
         The later keys come straight from files, so Spark knows their size. It broadcasts them while they are
         small, and shuffles both sides beyond that, until the table is compacted.
         """
-        scans = [self.spark.read.schema(self.schema).parquet(part.location) for part in parts]
-        if not scans:
-            return self.last_written().limit(0)
         if not self.key:
             return union_all(scans)
-        visible = (without_keys(scan, union_all(scans[at + 1 :]), self.key) for at, scan in enumerate(scans[:-1]))
-        return union_all([scans[-1], *visible])
+        kept = (without_keys(scan, union_all(scans[at + 1 :]), self.key) for at, scan in enumerate(scans[:-1]))
+        return union_all([scans[-1], *kept])
+
+    def scan_with_version(self, part: Part) -> DataFrame:
+        rows = self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long")).parquet(part.location)
+        return rows.fillna(part.version, [_VERSION])
+
+    def _scan(self, part: Part) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(part.location)
 
 
 class Table:
@@ -91,7 +107,7 @@ class Table:
         if not version:
             return None
         record = self.journal.read(version)
-        parts = tuple(Part(self._resolve(name), written) for name, written in record["parts"])
+        parts = tuple(Part(self._resolve(name), *versions) for name, *versions in record["parts"])
         schema = StructType.fromJson(record["schema"])
         return Snapshot(self.spark, tuple(record["key"]), version, schema, parts, record["progress"])
 
@@ -107,7 +123,7 @@ class Table:
     def adopt(self, location: str) -> Snapshot:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         schema = self.spark.read.parquet(location).schema
-        parts = (Part(qualified(self.spark, location), 1),)
+        parts = (Part(qualified(self.spark, location), oldest_version=1, version=1),)
         return self._publish(Snapshot(self.spark, self.key, 1, schema, parts, {}))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Snapshot:
@@ -161,18 +177,20 @@ class Table:
 
     def _fold(self, stored: Snapshot, first: int) -> Part:
         """Write the parts from `first` on as one."""
-        return self._write(stored.read_parts(stored.parts[first:]), stored.parts[-1].version)
+        parts = stored.parts[first:]
+        rows = stored.visible([stored.scan_with_version(part) for part in parts])
+        return self._write(rows, parts[-1].version)._replace(oldest_version=parts[0].oldest_version)
 
     def _write(self, rows: DataFrame, version: int) -> Part:
         location = self._resolve(f"v{version}-{uuid4().hex[:12]}")
         rows.write.parquet(location)
-        return Part(location, version)
+        return Part(location, oldest_version=version, version=version)
 
     def _publish(self, snapshot: Snapshot) -> Snapshot:
         record = {
             "key": snapshot.key,
             "schema": snapshot.schema.jsonValue(),
-            "parts": [(part.location.removeprefix(self._resolve("")), part.version) for part in snapshot.parts],
+            "parts": [(location.removeprefix(self._resolve("")), *versions) for location, *versions in snapshot.parts],
             "progress": snapshot.progress,
         }
         self.journal.write(snapshot.version, record)

@@ -13,8 +13,9 @@ from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, SchemaMismatchError
 from tallyhouse.sources.csv_dump import read_csv_dump, write_csv_dump
 from tallyhouse.sources.exports import ExportFolder
 from tallyhouse.sources.rows import MISSING_TOKENS
+from tallyhouse.storage.scratch import Scratch
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import HEADER, arrow_table, csv_line, delivered, frame, landed, sale, write_export
+from tests.samples import HEADER, LAST_LOAD, arrow_table, csv_line, delivered, frame, landed, sale, write_export
 
 
 @pytest.fixture
@@ -57,6 +58,20 @@ def test_a_file_that_several_tasks_read_keeps_its_line_numbers(spark, inbox):
     assert dict(lines.select("line_no", "line_text").collect()) == dict(enumerate(texts, start=1))
 
 
+def test_files_from_before_the_wanted_time_are_not_opened(spark, inbox):
+    class Archiving(Scratch):
+        """Takes the old file away between the listing and the reading."""
+
+        def stage(self, rows):
+            (inbox / "old.csv").unlink()
+            return super().stage(rows)
+
+    write_export(inbox / "old.csv", -48, "old")
+    write_export(inbox / "new.csv", 48, "new")
+    lines = ExportFolder(spark, str(inbox)).lines(Archiving(spark), received_since=str(LAST_LOAD))
+    assert rows_of(lines, "line_text") == [("new",)]
+
+
 def test_a_file_with_too_many_gaps_is_held_back_whole(spark, landing, inbox):
     write_export(inbox / "bad.csv", 1, "transaction_id,price", "sound,1", *(f"bad{at}," for at in range(21)))
     write_export(inbox / "tolerable.csv", 1, "transaction_id,price", *(f"kept{at:02}," for at in range(20)))

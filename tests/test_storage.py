@@ -49,7 +49,9 @@ def test_many_merges_equal_a_dictionary_and_leave_the_bulk_alone(spark, table, m
         stored = table.merge(entries(spark, *changes.items()))
         assert stored.parts[0] == bulk and len(stored.parts) <= 4
     assert rows_of(table.read()) == sorted(expected.items(), key=repr)
-    assert rows_of(stored.read(since_version=stored.version - 1)) == sorted(changes.items(), key=repr)
+    for version in (1, 4, 8):
+        written_since = [(key, turn) for key, turn in expected.items() if version - 1 <= turn < 8]
+        assert rows_of(stored.read(since_version=version)) == sorted(written_since, key=repr)
 
 
 def test_a_reader_keeps_its_version_while_others_are_published(spark, table):
@@ -82,6 +84,7 @@ def test_compacting_keeps_rows_and_progress_and_makes_the_old_parts_obsolete(spa
     assert (len(compacted.parts), compacted.progress) == (1, {"mark": 1, "batch": 7})
     assert rows_of(table.read()) == [("a", 2, "new"), ("b", 1, None)]
     assert compacted.read(since_version=merged.version).isEmpty()
+    assert rows_of(compacted.last_written()) == [("a", 2, "new")]
     assert table.obsolete_parts(keep_versions=2) == []
     assert table.obsolete_parts(keep_versions=1) == [part.location for part in merged.parts]
 

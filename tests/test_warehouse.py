@@ -12,6 +12,7 @@ from tallyhouse.operators.frames import RefusedDataError
 from tallyhouse.plans.backlog import replay_backlog
 from tallyhouse.plans.catalog import publish_to_catalog
 from tallyhouse.plans.elt import RetryPolicy, run_elt
+from tallyhouse.plans.increments import cursor_of
 from tallyhouse.plans.quarantine import release_resolved
 from tallyhouse.plans.warehouse import QualityGateError, Warehouse
 from tallyhouse.quality.suite import WAREHOUSE_CHECKS
@@ -148,6 +149,28 @@ def test_a_full_refresh_picks_up_late_rows_and_leaves_the_old_table_readable(war
     assert (merged_rows.count(), warehouse.read(SILVER).count()) == (1, 2)
 
 
+@pytest.mark.parametrize("take_late_rows", [False, True])
+def test_late_rows_are_taken_or_reported_also_after_a_compaction(warehouse, caplog, take_late_rows):
+    twice = {"customer_email": "twice@shop.example", "customer_phone": None}
+    start_with(warehouse, landed("1", **twice), landed("2", **twice))
+    mark = cursor_of(warehouse.build([SILVER, FACTS], checks=()).after[FACTS]).mark
+    deliver(warehouse, delivered(1, "late", hours=-1, quantity=9.0))
+    warehouse.landing.table.compact()
+
+    build = warehouse.build([SILVER, FACTS], checks=(), take_late_rows=take_late_rows)
+
+    assert rows_of(warehouse.read(FACTS), "quantity") == [(2,), (2,)] + [(9,)] * take_late_rows
+    assert ("1 new rows" in caplog.text) != take_late_rows
+    assert cursor_of(build.after[FACTS]).mark == mark
+
+
+def test_facts_that_were_built_without_silver_go_on_from_their_mark_once_it_exists(warehouse):
+    start_with(warehouse, landed("1"))
+    warehouse.build([FACTS], checks=())
+    deliver(warehouse, delivered(1, "2", quantity=9.0))
+    assert rows_of(warehouse.build([SILVER, FACTS], checks=()).written_rows(FACTS), "quantity") == [(9,)]
+
+
 def test_released_rows_leave_the_quarantine_for_good(warehouse):
     start_with(warehouse, landed("open", quantity=None), landed("completed", quantity=None))
     warehouse.build([QUARANTINE], checks=())
