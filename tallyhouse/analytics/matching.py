@@ -24,6 +24,7 @@ from tallyhouse.analytics.identity import comparable_email, comparable_phone
 from tallyhouse.models.gold import CUSTOMERS
 from tallyhouse.models.silver import CUSTOMER_DETAILS, key_of, transaction
 from tallyhouse.operators.components import connected_components, relabel
+from tallyhouse.operators.skew import look_up
 from tallyhouse.operators.slices import with_group_totals
 from tallyhouse.sources.rows import MISSING_TOKENS
 from tallyhouse.storage.scratch import stage
@@ -123,7 +124,7 @@ def _with_context(records: DataFrame) -> DataFrame:
     phones = named.groupBy("phone").agg(F.count("*").alias("office_keys"))
     offices = stage(phones.where(F.col("office_keys") > HOUSEHOLD_KEYS))
     phoneless = stage(named.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_namesakes")))
-    return named.join(offices, "phone", "left").join(phoneless, "full_name", "left")
+    return look_up(look_up(named, offices, "phone", "left"), phoneless, "full_name", "left")
 
 
 def _match_keys(records: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models.registry import FACTS, LAYERS, MODELS
 from tallyhouse.operators.frames import RefusedDataError, refuse_any
 from tallyhouse.plans.backlog import replay_backlog
+from tallyhouse.plans.build import BuildResult, QualityGateError
 from tallyhouse.plans.catalog import publish_to_catalog
 from tallyhouse.plans.elt import RetryPolicy, run_elt
 from tallyhouse.plans.quarantine import release_resolved
-from tallyhouse.plans.warehouse import PRODUCTION, BuildResult, QualityGateError, Warehouse
+from tallyhouse.plans.warehouse import PRODUCTION, Warehouse
 from tallyhouse.quality.declared_rules import run_declared_rules
 from tallyhouse.queries.directory import all_queries
 from tallyhouse.schemas import FEED_SCHEMA, RULES_SCHEMA, SchemaMismatchError
@@ -199,8 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--target", default=PRODUCTION, help="environment to use (default: %(default)s)")
     where.add_argument("--user", help="owner of the schemas outside production")
     building = argparse.ArgumentParser(add_help=False)
-    building.add_argument("--gate-from", nargs="?", const=LAYERS[0], choices=LAYERS, help="let errors stop the build")
-    building.add_argument("--check-changes-only", action="store_true", help="check the new rows and not whole tables")
+    checking = building.add_mutually_exclusive_group()
+    checking.add_argument("--gate-from", nargs="?", const=LAYERS[0], choices=LAYERS, help="let errors stop the build")
+    checking.add_argument("--check-changes-only", action="store_true", help="check the new rows and not whole tables")
     building.add_argument("--take-late-rows", action="store_true", help="also merge new rows with old stamps")
     building.add_argument("--strict", action="store_true", help="fail on invalid dates and numbers")
     placeholders = argparse.ArgumentParser(add_help=False)

@@ -53,3 +53,9 @@ def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFr
     keys = wanted.select(*key)
     keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
     return stored.join(keys, list(key), "left_semi")
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows that are `matching`, ahead of a join. The others are dropped if that takes no shuffle."""
+    keys = wanted.select(*key)
+    return stored.join(F.broadcast(keys), list(key), "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else stored

@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyhouse.models.registry import LAYERS, MODELS
-from tallyhouse.plans.warehouse import PRODUCTION, BuildOptions, BuildResult, QualityGateError, Warehouse
+from tallyhouse.plans.build import BuildOptions, BuildResult, QualityGateError
+from tallyhouse.plans.warehouse import PRODUCTION, Warehouse
 from tallyhouse.sources.exports import open_exports
 
 log = logging.getLogger(__name__)

@@ -9,7 +9,8 @@ from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.merge import without_keys
-from tallyhouse.plans.warehouse import BuildResult, Warehouse
+from tallyhouse.plans.build import BuildResult
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
 
 

@@ -1,104 +1,22 @@
-"""Building the warehouse's models from the landing table, checking them, and reading them back."""
+"""A warehouse: where its models are kept, and how they are built and read back."""
 
-import logging
 import posixpath
 import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from concurrent.futures import Future
-from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
-from functools import partial
-from threading import Lock
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models.marts import MARTS, totals_per_key
-from tallyhouse.models.registry import BRONZE, FACTS, LAYERS, MODELS, SILVER, STAGES, Model
-from tallyhouse.models.silver import refuse_invalid_values
-from tallyhouse.operators.frames import literal_rows, spread
-from tallyhouse.plans.increments import Cursor, Increment, cursor_of, next_increment, unread_rows
+from tallyhouse.models.registry import BRONZE, FACTS, MODELS, Model
+from tallyhouse.plans.build import Build, BuildOptions, BuildResult
 from tallyhouse.plans.landing import Landing
-from tallyhouse.quality.checks import Check
-from tallyhouse.quality.suite import REPORT_COLUMNS, WAREHOUSE_CHECKS, warehouse_report
-from tallyhouse.session import JobPool, concurrently
 from tallyhouse.storage.files import list_names
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import MissingTableError, Snapshot, Table
-
-log = logging.getLogger(__name__)
+from tallyhouse.storage.table import MissingTableError, Table
 
 PRODUCTION = "pro"
 
 
-@dataclass(frozen=True, kw_only=True)
-class BuildOptions:
-    """How a build goes about its models.
-
-    Attributes:
-        checks: The checks to run and record on the models that are built.
-        check_changes_only: Check only the rows that this build takes in or writes, and not the marts. That keeps the
-            cost in line with a delivery's, but misses a value that repeats an older row's.
-        gate_from: The layer from which a failed check stops the models that it feeds. Without one, none does.
-        full_refresh: Build the incremental tables whole, as the first time.
-        take_late_rows: Also merge the newly landed rows that are stamped at or before the high-water mark.
-        skip_static: Leave an existing calendar alone.
-        strict: Refuse invalid dates and numbers, which would otherwise become null.
-    """
-
-    checks: Sequence[Check] = WAREHOUSE_CHECKS
-    check_changes_only: bool = False
-    gate_from: str | None = None
-    full_refresh: bool = False
-    take_late_rows: bool = False
-    skip_static: bool = True
-    strict: bool = False
-
-    def __post_init__(self) -> None:
-        if self.gate_from not in (None, *LAYERS):
-            raise ValueError(f"unknown layer: {self.gate_from}")
-
-    def forgives(self, layer: str) -> bool:
-        """Whether the layer comes before the gates, so that its errors count as warnings."""
-        return self.gate_from is not None and LAYERS.index(layer) < LAYERS.index(self.gate_from)
-
-
-@dataclass
-class BuildResult:
-    """What a build did.
-
-    A model's `status` is 'skipped', or else the worst grade of its checks: 'pass', 'warn' or 'error'. `checks` has
-    a row for each check that ran. `before` and `after` are the versions of each table around the build.
-    """
-
-    load_time: str = field(default_factory=lambda: datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f"))
-    status: dict[str, str] = field(default_factory=dict)
-    checks: list[Row] = field(default_factory=list)
-    before: dict[str, Snapshot | None] = field(default_factory=dict)
-    after: dict[str, Snapshot] = field(default_factory=dict)
-
-    def earlier_rows(self, name: str) -> DataFrame:
-        """The rows that a table held before the build."""
-        before = self.before[name]
-        return before.read() if before else self.after[name].read().limit(0)
-
-    def written_rows(self, name: str) -> DataFrame:
-        """The rows that the build wrote to a table."""
-        before = self.before[name]
-        return self.after[name].read(since_version=before.version if before else 0)
-
-
-class QualityGateError(RuntimeError):
-    """A gated build met an error. Everything that the error doesn't feed was built all the same."""
-
-    def __init__(self, result: BuildResult):
-        failed = ", ".join(name for name, status in result.status.items() if status == "error")
-        super().__init__(f"checks failed on {failed}")
-        self.result = result
-
-
 class Warehouse:
     """One target's models under `location`. All targets share the landing table there, and only read it.
 
@@ -175,145 +93,11 @@ class Warehouse:
         stored, the gold tables clean the rows that they need on the way. The `options` are those of `BuildOptions`.
         A gated build that meets an error ends with `QualityGateError`.
         """
-        selected, settings = set(select), BuildOptions(**options)
+        selected = set(select)
         if unknown := selected - set(MODELS):
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-        result = _Build(self, settings).run(selected)
-        if settings.gate_from and "error" in result.status.values():
-            raise QualityGateError(result)
-        return result
+        return Build(self, BuildOptions(**options)).run(selected)
 
     def _view_rows(self, model: Model) -> DataFrame:
         inputs = [self.landing.table.read()] if model.name == BRONZE else map(self.read, model.inputs)
         return model.define(*inputs)
-
-
-class _Build:
-    """One run of `Warehouse.build`."""
-
-    def __init__(self, warehouse: Warehouse, options: BuildOptions):
-        self.warehouse = warehouse
-        self.options = options
-        self.result = BuildResult()
-        self._landed: dict[Cursor | None, Increment] = {}
-        self._landed_lock = Lock()
-
-    def run(self, selected: Collection[str]) -> BuildResult:
-        """A stage's checks run beside the next stage's writes, unless a gate has to wait for them."""
-        spark = self.warehouse.spark
-        checking: list[Future] = []
-        with JobPool(spark) as background:
-            for stage in STAGES:
-                models = self._unblocked(model for model in stage if model.name in selected)
-                concurrently(spark, (partial(self._materialize, model) for model in models))
-                checking.append(background.submit(self._check, models, self._changed_rows(models)))
-                if self.options.gate_from:
-                    checking[-1].result()
-        self.result.checks = [row for job in checking for row in job.result()]
-        if self.result.checks:
-            report = literal_rows(spark, self.result.checks, **REPORT_COLUMNS)
-            self.warehouse.check_results.merge(report.withColumn("checked_at", moment_literal(self.result.load_time)))
-        return self.result
-
-    def _unblocked(self, models: Iterable[Model]) -> list[Model]:
-        """The models that no error feeds. The others are marked as skipped."""
-        status, unblocked = self.result.status, []
-        for model in models:
-            if any(status.get(name) in ("error", "skipped") for name in model.inputs):
-                status[model.name] = "skipped"
-            else:
-                status[model.name] = "pass"
-                unblocked.append(model)
-        return unblocked
-
-    def _materialize(self, model: Model) -> None:
-        if model.materialization == "view":
-            self.warehouse.publish_view(model.name)
-            return
-        table = self.warehouse.table(model.name)
-        before = after = table.snapshot()
-        if model.materialization == "incremental":
-            after = self._catch_up(model, table, None if self.options.full_refresh else before)
-        elif before is None or not self.options.skip_static:
-            after = table.replace(model.define(self.warehouse.spark))
-        self.result.before[model.name], self.result.after[model.name] = before, after
-        log.info("%s is at version %d", model.name, after.version)
-
-    def _catch_up(self, model: Model, table: Table, stored: Snapshot | None) -> Snapshot:
-        """Write what the table lacks, and publish its new cursor along with those rows."""
-        cursor = cursor_of(stored)
-        rows, reached = self._changes(model, cursor)
-        if reached == cursor:
-            return stored
-        if model.follows_mark:
-            rows = rows.withColumn("load_timestamp", moment_literal(self.result.load_time))
-        write = table.merge if stored else table.replace
-        return write(rows, {"cursor": asdict(reached)})
-
-    def _changes(self, model: Model, cursor: Cursor | None) -> Increment:
-        """What the model makes of its input's rows past the cursor."""
-        if model.inputs == (SILVER,):
-            rows, reached = self._new_in_silver(cursor)
-        else:
-            landed, reached = self._past_mark(cursor) if model.follows_mark else self._newly_landed(cursor)
-            rows = MODELS[BRONZE].define(landed)
-        if model.name == SILVER:
-            rows = spread(rows, "transaction_id")
-            if self.options.strict:
-                refuse_invalid_values(rows)
-        define = model.define_changes if cursor and model.define_changes else model.define
-        return Increment(define(rows), reached)
-
-    def _newly_landed(self, cursor: Cursor | None) -> Increment:
-        stored = self.warehouse.landing.table.current()
-        return Increment(unread_rows(BRONZE, stored, cursor), Cursor(BRONZE, stored.version, mark=None))
-
-    def _past_mark(self, cursor: Cursor | None) -> Increment:
-        """Finding the new mark is a Spark job, which the tables with the same cursor share."""
-        with self._landed_lock:
-            if cursor not in self._landed:
-                stored = self.warehouse.landing.table.current()
-                self._landed[cursor] = next_increment(BRONZE, stored, cursor, self.options.take_late_rows)
-            return self._landed[cursor]
-
-    def _new_in_silver(self, cursor: Cursor | None) -> Increment:
-        stored = self.warehouse.table(SILVER).snapshot()
-        if stored is None:
-            return self._changes(MODELS[SILVER], cursor)
-        rows = unread_rows(SILVER, stored, cursor, stamp="landed_at")
-        return Increment(rows, Cursor(SILVER, stored.version, cursor_of(stored).mark))
-
-    def _changed_rows(self, models: Sequence[Model]) -> dict[str, DataFrame] | None:
-        """If only changes are checked: what the build wrote to these tables, or is about to take from bronze."""
-        if not self.options.check_changes_only:
-            return None
-        names = {model.name for model in models}
-        changed = {name: self.result.written_rows(name) for name in names & self.result.after.keys()}
-        if BRONZE in names:
-            silver = None if self.options.full_refresh else self.warehouse.table(SILVER).snapshot()
-            changed[BRONZE] = self._past_mark(cursor_of(silver)).rows
-        return changed
-
-    def _check(self, models: Sequence[Model], changed: dict[str, DataFrame] | None) -> list[Row]:
-        """Check the models side by side. A relationship to a model that isn't published is left out."""
-        names = {model.name for model in models} if changed is None else set(changed)
-        due = defaultdict(list)
-        for check in self.options.checks:
-            if check.model_name in names and (not check.parent_name or self.warehouse.is_published(check.parent_name)):
-                due[check.model_name].append(check)
-        if not due:
-            return []
-        with Scratch(self.warehouse.spark) as scratch:
-            subjects = self.warehouse.read_together(due, scratch) if changed is None else changed
-            jobs = (partial(self._grade, MODELS[name], subjects[name], checks) for name, checks in due.items())
-            return [row for rows in concurrently(self.warehouse.spark, jobs) for row in rows]
-
-    def _grade(self, model: Model, rows: DataFrame, checks: Sequence[Check]) -> list[Row]:
-        """Give the model the worst grade of its checks on these rows, and return one row for each check."""
-        parents = {check.parent_name: self.warehouse.read(check.parent_name) for check in checks if check.parent_name}
-        report = warehouse_report(parents | {model.name: rows}, checks)
-        if self.options.forgives(model.layer):
-            report = report.withColumn("status", F.when(F.col("status") == "pass", "pass").otherwise("warn"))
-        graded = report.collect()
-        self.result.status[model.name] = max((row.status for row in graded), key=("pass", "warn", "error").index)
-        return graded

@@ -11,8 +11,9 @@ from tallyhouse.models.registry import FACTS, INCREMENTAL_MODELS
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import reports
 from tallyhouse.plans.backlog import replay_backlog
+from tallyhouse.plans.build import QualityGateError
 from tallyhouse.plans.elt import RetryPolicy, run_elt
-from tallyhouse.plans.warehouse import QualityGateError, Warehouse
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.session import concurrently
 

@@ -6,9 +6,10 @@ from tallyhouse.models.gold import CUSTOMERS, LOCATIONS, PRODUCTS
 from tallyhouse.models.marts import BY_COUNTRY, BY_CUSTOMER, MONTHLY, Mart
 from tallyhouse.models.registry import BRONZE, FACTS, QUARANTINE, SILVER
 from tallyhouse.models.silver import LANDING_ORDER
+from tallyhouse.plans.build import BuildResult
 from tallyhouse.plans.quarantine import release_resolved
 from tallyhouse.plans.reports import with_merge_action
-from tallyhouse.plans.warehouse import BuildResult, Warehouse
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries.inputs import Inputs
 
 # Columns that are stored for incremental builds and say nothing about a sale.

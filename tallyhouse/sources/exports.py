@@ -10,7 +10,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.dates import moment_literal, utc_moment
-from tallyhouse.operators.merge import matching
+from tallyhouse.operators.merge import narrowed
 from tallyhouse.operators.slices import slice_summaries
 from tallyhouse.schemas import EXPORT_FILES_SCHEMA, EXPORT_LINES_SCHEMA
 from tallyhouse.sources.csv_lines import CHUNK_LINES, lines_of_chunks
@@ -62,7 +62,7 @@ class ExportTables:
         lines = read_parquet(self.spark, posixpath.join(self.folder, LINES_TABLE), EXPORT_LINES_SCHEMA)
         if received_since is None:
             return lines
-        return matching(lines, _received_since(self.files(), received_since), ["file_id"])
+        return narrowed(lines, _received_since(self.files(), received_since), ["file_id"])
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """The table of files as a stream. A file is listed there only once all its lines are stored."""
@@ -70,7 +70,7 @@ class ExportTables:
 
     def unpack(self, arrived: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The lines and the files in a batch of `arrivals`."""
-        return matching(self.lines(), arrived, ["file_id"]), arrived
+        return narrowed(self.lines(), arrived, ["file_id"]), arrived
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.dates import moment_literal
-from tallyhouse.operators.merge import matching
+from tallyhouse.operators.merge import matching, narrowed
 from tallyhouse.schemas import FEED_SCHEMA
 from tallyhouse.sources.parquet import stream_parquet
 from tallyhouse.storage.table import Snapshot, Table
@@ -55,7 +55,7 @@ class Batch:
             # Copies agree in `delivered_at`, so the scan can skip the log's older row groups.
             oldest = rows.agg(F.min("delivered_at").cast("string")).first()[0]
             recent = stored.read().where(F.col("delivered_at") >= moment_literal(oldest)).select("feed_id")
-            return rows.join(matching(recent, rows, ["feed_id"]), "feed_id", "left_anti").distinct()
+            return rows.distinct().join(narrowed(recent, rows, ["feed_id"]), "feed_id", "left_anti")
 
         return self.merge_once(log, unseen).last_written()
 

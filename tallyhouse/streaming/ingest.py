@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.silver import SILVER_COLUMNS, cleaned
-from tallyhouse.operators.merge import latest_per_key, matching
+from tallyhouse.operators.merge import latest_per_key, narrowed
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SOURCE_COLUMNS
 from tallyhouse.sources.csv_lines import accepted_lines, judge_lines, rejected_lines
@@ -96,7 +96,7 @@ def _newer_than_stored(winners: DataFrame, keys: DataFrame, stored: Snapshot | N
     """The winners that no stored feed row beats. A stored row that didn't come by the feed always gives way."""
     if stored is None or "feed_id" not in stored.schema.names:
         return winners
-    rivals = matching(stored.read().where("feed_id IS NOT NULL"), keys, stored.key)
+    rivals = narrowed(stored.read().where("feed_id IS NOT NULL"), keys, stored.key)
     return (
         winners.join(rivals.select(*stored.key, F.struct(*order).alias("rival")), list(stored.key), "left")
         .where(F.col("rival").isNull() | (F.struct(*order) > F.col("rival")))

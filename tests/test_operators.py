@@ -99,6 +99,7 @@ def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, c
     found.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
     assert rows_of(found) == [(8,), (9,)]
+    assert merge.narrowed(spark.range(10), spark.range(8, 11), ["id"]).count() == (2 if is_broadcast else 10)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

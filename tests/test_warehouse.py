@@ -10,11 +10,12 @@ from tallyhouse.models.marts import MARTS, MONTHLY
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, INCREMENTAL_MODELS, MODELS, QUARANTINE, SILVER
 from tallyhouse.operators.frames import RefusedDataError
 from tallyhouse.plans.backlog import replay_backlog
+from tallyhouse.plans.build import QualityGateError
 from tallyhouse.plans.catalog import publish_to_catalog
 from tallyhouse.plans.elt import RetryPolicy, run_elt
 from tallyhouse.plans.increments import cursor_of
 from tallyhouse.plans.quarantine import release_resolved
-from tallyhouse.plans.warehouse import QualityGateError, Warehouse
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.suite import WAREHOUSE_CHECKS
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, SchemaMismatchError
@@ -140,6 +141,12 @@ def test_a_gate_keeps_everything_downstream_of_an_error_unwritten(warehouse):
     assert rows_of(warehouse.check_results.read().where("status = 'error'"), "field_name") == [("customer_phone",)]
 
 
+@pytest.mark.parametrize("options", [{"gate_from": "tin"}, {"gate_from": "gold", "check_changes_only": True}])
+def test_a_gate_that_would_not_hold_is_refused(warehouse, options):
+    with pytest.raises(ValueError, match="layer|whole tables"):
+        warehouse.build(**options)
+
+
 def test_a_full_refresh_picks_up_late_rows_and_leaves_the_old_table_readable(warehouse):
     start_with(warehouse, landed("1"))
     warehouse.build([SILVER], checks=())
