@@ -22,14 +22,20 @@ _PROMPT_RETRIES = RetryPolicy(first_pause=1)
 
 
 def elt_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job on an empty warehouse, and read the monthly mart that it publishes."""
+    """Run the whole job on an empty warehouse, and read the monthly mart that it publishes.
+
+    This is what a new deployment does: load every export, then build and check all eleven models.
+    """
     warehouse = Inputs(spark, data_dir).empty_warehouse()
     run_elt(spark, data_dir, warehouse.location, retry=_PROMPT_RETRIES)
     return warehouse.read(MONTHLY.name)
 
 
 def elt_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job on a built warehouse, so that each layer merges only what the exports bring, and stack the marts."""
+    """Run the job on a built warehouse, so that each layer merges only what the exports bring, and stack the marts.
+
+    The result has a row per `mart` and `group_key`, which is a month, a customer id or a country.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _built_earlier(inputs)
     run_elt(spark, data_dir, warehouse.location, retry=_PROMPT_RETRIES)
@@ -62,14 +68,21 @@ def elt_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and check every model for production, and list what was published."""
+    """Build and check every model for production, and list what was published.
+
+    There is a row per model, with the number of rows that reading it back gives.
+    """
     warehouse = Inputs(spark, data_dir).new_warehouse()
     warehouse.build()
     return reports.inventory(warehouse).drop("target_name")
 
 
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed in a built warehouse, build again, and report what each merge did."""
+    """Land the feed in a built warehouse, build again, and report what each merge did.
+
+    There is a row per incremental table. A merge leaves one row for a key that was stored several times, so a table
+    can grow by less than its inserted keys.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _built_earlier(inputs)
     warehouse.landing.upsert_feed(inputs.feed)
@@ -77,7 +90,10 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def increment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed in a built warehouse, and grade only the rows that the next build takes in and writes."""
+    """Land the feed in a built warehouse, and grade only the rows that the next build takes in and writes.
+
+    Old failures would drown those of one delivery, and finding them again costs a pass over every table.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _built_earlier(inputs)
     warehouse.landing.upsert_feed(inputs.feed)
@@ -86,7 +102,10 @@ def increment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build three warehouses with gates from bronze, silver and gold on, to show how far each setting gets."""
+    """Build three warehouses with gates from bronze, silver and gold on, to show how far each setting gets.
+
+    There is a row per setting and model. A model is 'skipped' if one that feeds it has an error or was skipped.
+    """
     inputs = Inputs(spark, data_dir)
 
     def gated(layer: str) -> DataFrame:
@@ -101,7 +120,10 @@ def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_dev_build(spark: SparkSession, data_dir: str, user: str = "analyst") -> DataFrame:
-    """Land the feed, build a developer's own copy of the warehouse, and list it beside untouched production."""
+    """Land the feed, build a developer's own copy of the warehouse, and list it beside untouched production.
+
+    Both read the same landing table, so of production's models only the bronze view shows the feed.
+    """
     inputs = Inputs(spark, data_dir)
     production = _built_earlier(inputs)
     production.landing.upsert_feed(inputs.feed)
@@ -111,7 +133,10 @@ def warehouse_dev_build(spark: SparkSession, data_dir: str, user: str = "analyst
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the incrementally kept tables from scratch, and report the keys that this drops and picks up."""
+    """Rebuild the incrementally kept tables from scratch, and report the keys that this drops and picks up.
+
+    Merges never delete, and they pass over late rows, so a table drifts from its source until it is refreshed.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _built_earlier(inputs)
     warehouse.landing.upsert_feed(inputs.feed)

@@ -19,13 +19,19 @@ from tallyhouse.sources.rows import winning_rows
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and grade the nulls in the required fields of every layer."""
+    """Count and grade the nulls in the required fields of every layer.
+
+    There is a row per model and field. Up to 20 nulls are a warning, and more an error.
+    """
     graded = run_checks(_models(Inputs(spark, data_dir)), suite.NOT_NULL_CHECKS)
     return graded.select("model_name", "field_name", "row_count", "failures", "status")
 
 
 def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated values in the fields that should be unique."""
+    """List the repeated values in the fields that should be unique.
+
+    There is a row per model, field and value, with the number of rows that hold it.
+    """
     inputs = Inputs(spark, data_dir)
     models = _row_models(inputs) | _dimensions(inputs)
     models[BY_CUSTOMER.name] = BY_CUSTOMER.revenue(inputs.facts, models[BY_CUSTOMER.dimension])
@@ -33,40 +39,58 @@ def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationships_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fact values without a dimension member, after a complete build and with facts merged ahead."""
+    """List the fact values without a dimension member, after a complete build and with facts merged ahead.
+
+    The second state is what readers see if a run stops between the facts and the dimensions.
+    """
     inputs = Inputs(spark, data_dir)
     states = {"complete": F.col("before"), "facts_ahead": F.col("after")}
     return suite.orphans_by_state(inputs.facts_around_feed(), states, _dimensions(inputs))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every check of the warehouse, and store the graded report."""
+    """Run every check of the warehouse, and store the graded report.
+
+    There is a row per check, with its failures, its threshold and 'pass', 'warn' or 'error'.
+    """
     inputs = Inputs(spark, data_dir)
     report = suite.warehouse_report(_models(inputs))
     return inputs.output_table("quality_report").replace(report).read()
 
 
 def declared_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the checks that users declared on the landing table and the feed, each with its own threshold."""
+    """Run the checks that users declared on the landing table and the feed, each with its own threshold.
+
+    There is a row per rule. One that names something unknown is 'invalid', and doesn't stop the others.
+    """
     inputs = Inputs(spark, data_dir)
     return run_declared_rules(inputs.rules, {"customer_transactions": inputs.landed, "transaction_feed": inputs.feed})
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the difference between each mart's revenue and the fact table's."""
+    """Explain the difference between each mart's revenue and the fact table's.
+
+    It consists of the facts that the mart's dimension can't place, and of rounding each group to cents.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.reconcile_marts(inputs.facts, _dimensions(inputs))
 
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where facts merged incrementally from the feed differ from a rebuild over the same landing table."""
+    """Where facts merged incrementally from the feed differ from a rebuild over the same landing table.
+
+    There is a row per key that differs. Their revenue tells when a full refresh is due.
+    """
     inputs = Inputs(spark, data_dir)
     delivered = silver.transaction(winning_rows(inputs.feed))
     return reconciliation.fact_drift(inputs.silver, delivered, high_water_mark(inputs.landed))
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published months that an incremental run over the feed changes, and by how much."""
+    """The published months that an incremental run over the feed changes, and by how much.
+
+    Late and corrected sales alter months that were already reported, and their readers need to be told.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.restated_months(inputs.facts_around_feed(), inputs.calendar)
 

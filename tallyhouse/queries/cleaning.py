@@ -14,19 +14,29 @@ def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's date with the layout that it was written in, or why it can't be read."""
+    """Each transaction's date with the layout that it was written in, or why it can't be read.
+
+    The `outcome` is 'ok', 'missing', 'unknown' for text in no known layout, or 'invalid' for a day that doesn't
+    exist.
+    """
     converted = silver.conversions(Inputs(spark, data_dir).landed)
     return converted.select("transaction_id", "layout", "outcome", "parsed_date")
 
 
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's quantity, price and tax as exact numbers, with how each was written."""
+    """Each transaction's quantity, price and tax as exact numbers, with how each was written.
+
+    A value's kind is 'numeral', 'words', 'missing' or 'invalid'.
+    """
     converted = silver.conversions(Inputs(spark, data_dir).landed)
     return converted.select("transaction_id", "quantity", "quantity_kind", "price", "price_kind", "tax", "tax_kind")
 
 
 def words_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every amount that is spelled out in the landing table or the feed, with its value if it has one."""
+    """Every amount that is spelled out in the landing table or the feed, with its value if it has one.
+
+    The phrases without a value are the ones that cost revenue, and `occurrences` tells which matter.
+    """
     inputs = Inputs(spark, data_dir)
     return values.spelled_amounts(inputs.landed.select("price", "tax").unionByName(inputs.feed.select("price", "tax")))
 
@@ -42,7 +52,10 @@ def round_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source transaction's four hashed keys."""
+    """Each source transaction's four hashed keys.
+
+    This is the way from an id of the operational system to the warehouse's rows.
+    """
     return Inputs(spark, data_dir).silver.select("source_transaction_id", *silver.NATURAL_KEYS)
 
 
@@ -58,7 +71,10 @@ def transaction_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer and location keys that stand for more than one natural key."""
+    """The customer and location keys that stand for more than one natural key.
+
+    The parts of a key are joined by hyphens, so 'Ann-Lee', 'Ray' and 'Ann', 'Lee-Ray' get the same one.
+    """
     kinds = {"customer": "customer_id", "location": "customer_location_id"}
     return keys.ambiguous_keys(Inputs(spark, data_dir).silver, kinds)
 

@@ -9,22 +9,34 @@ from tallyhouse.queries.inputs import Inputs
 
 
 def customer_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the source's customer numbers to surrogate keys, and show where that isn't one to one."""
+    """Map the source's customer numbers to surrogate keys, and show where that isn't one to one.
+
+    Silver discards those numbers, so this is how the operational system's customers are found in the marts.
+    """
     return customer_keys.crosswalk(Inputs(spark, data_dir).landed)
 
 
 def customer_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each of the source's customers from one surrogate key to the next."""
+    """Trace each of the source's customers from one surrogate key to the next.
+
+    There is a row per version, which lasts for as long as the customer's rows land with the same key.
+    """
     return customer_keys.key_history(Inputs(spark, data_dir).landed)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer keys that are connected through shared emails and phones."""
+    """Group the customer keys that are connected through shared emails and phones.
+
+    Each key gets the least key of its group as `identity_id`. Names play no part, so households fall together.
+    """
     return identity.identity_clusters(Inputs(spark, data_dir).members(CUSTOMERS))
 
 
 def revenue_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per group of connected customer keys, with the group's latest email."""
+    """Revenue per group of connected customer keys, with the group's latest email.
+
+    The customer mart splits a buyer's revenue whenever their details change, and this puts it together again.
+    """
     inputs = Inputs(spark, data_dir)
     return identity.revenue_by_identity(inputs.silver, identity.identity_clusters(inputs.members(CUSTOMERS)))
 

@@ -22,32 +22,50 @@ def bronze_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the quarantine of landed transactions that have no quantity."""
+    """Build the quarantine of landed transactions that have no quantity.
+
+    They add nothing to revenue until the source completes them. They are copies, and also go on to silver.
+    """
     return _built(spark, data_dir, QUARANTINE)
 
 
 def silver_transaction(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Build silver: every landed transaction cleaned, typed and keyed. `strict` fails on an invalid value."""
+    """Build silver: every landed transaction cleaned, typed and keyed. `strict` fails on an invalid value.
+
+    No row is dropped. What can't be read becomes null, and sales with the same natural key share their id.
+    """
     return _built(spark, data_dir, SILVER, strict=strict).drop(*_BOOKKEEPING)
 
 
 def transaction_fct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table."""
+    """Build the fact table.
+
+    It has a row per silver row, with the four surrogate keys, the date and the amounts.
+    """
     return _built(spark, data_dir, FACTS).drop(*_BOOKKEEPING)
 
 
 def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer dimension."""
+    """Build the customer dimension.
+
+    It has a row per key, so any difference in name, email or phone makes another customer.
+    """
     return _built(spark, data_dir, CUSTOMERS.name).drop(*_BOOKKEEPING)
 
 
 def location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the location dimension."""
+    """Build the location dimension.
+
+    It has a row per key of city and country. An unknown place is a member too, so that every fact finds one.
+    """
     return _built(spark, data_dir, LOCATIONS.name).drop(*_BOOKKEEPING)
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the product dimension."""
+    """Build the product dimension.
+
+    It has a row per product name. The source's product codes are too inconsistent to be used.
+    """
     return _built(spark, data_dir, PRODUCTS.name).drop(*_BOOKKEEPING)
 
 
@@ -57,17 +75,26 @@ def agg_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_sales_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish revenue by customer."""
+    """Publish revenue by customer.
+
+    Revenue is quantity times price over all dates. It is null for a customer with no sale that has both.
+    """
     return _published(spark, data_dir, BY_CUSTOMER)
 
 
 def agg_sales_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish revenue by the customer's country."""
+    """Publish revenue by the customer's country.
+
+    The column is named `monthly_revenue` because its readers expect that, but it covers all dates.
+    """
     return _published(spark, data_dir, BY_COUNTRY)
 
 
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newly landed rows into stored silver, and show what the merge did to each row."""
+    """Merge the newly landed rows into stored silver, and show what the merge did to each row.
+
+    Only rows past the mark are cleaned. The last of them for a key replaces every stored row with that key.
+    """
     return _merged(spark, data_dir, SILVER)
 
 

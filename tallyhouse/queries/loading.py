@@ -23,7 +23,10 @@ def extract_chunks(spark: SparkSession, data_dir: str, chunk_lines: int = CHUNK_
 
 
 def land_csv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read the exports by their headers into the landing schema. `strict` fails on a bad header or line."""
+    """Read the exports by their headers into the landing schema. `strict` fails on a bad header or line.
+
+    There is a row per readable line, with its file. Nothing is merged, trimmed or checked for length yet.
+    """
     return csv_lines.read_records(Inputs(spark, data_dir).exports.lines(), strict)
 
 
@@ -35,7 +38,10 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each export by the bronze checks, and pass on for loading only the files without an error."""
+    """Grade each export by the bronze checks, and pass on for loading only the files without an error.
+
+    A file has an error if its header is missing or invalid, or a required column has more than 20 nulls.
+    """
     inputs = Inputs(spark, data_dir)
     return inputs.empty_warehouse().landing.screen_exports(inputs.exports)
 
@@ -53,7 +59,10 @@ def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table after loading the exports, each of which updates only the columns that it holds."""
+    """The landing table after loading the exports, each of which updates only the columns that it holds.
+
+    Lines apply in the order of their file's arrival, which becomes their load time. Rejected lines are set aside.
+    """
     inputs = Inputs(spark, data_dir)
     landing = inputs.new_warehouse().landing
     landing.load_exports(inputs.exports)
@@ -70,7 +79,10 @@ def chunked_landing_load(spark: SparkSession, data_dir: str, chunk_lines: int =
 
 
 def landing_upsert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The landing table after merging the feed. `strict` refuses a feed that repeats an id within an hour."""
+    """The landing table after merging the feed. `strict` refuses a feed that repeats an id within an hour.
+
+    An id's last delivered row replaces the stored one whole. Rows without an id or with over-long text are set aside.
+    """
     inputs = Inputs(spark, data_dir)
     landing = inputs.new_warehouse().landing
     landing.upsert_feed(inputs.feed, strict)
@@ -78,7 +90,10 @@ def landing_upsert(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's values that are too long for their landing columns."""
+    """The feed's values that are too long for their landing columns.
+
+    One such value keeps its whole row from landing, so this is the list to send back to the source.
+    """
     return deliveries.overlong_values(Inputs(spark, data_dir).feed)
 
 
@@ -88,7 +103,10 @@ def missing_to_null(spark: SparkSession, data_dir: str, tokens: tuple[str, ...]
 
 
 def chunked_roundtrip(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Dump the landing table as CSV files of bounded size, and read them back."""
+    """Dump the landing table as CSV files of bounded size, and read them back.
+
+    The rows come back as they were, except that empty text becomes null.
+    """
     inputs = Inputs(spark, data_dir)
     folder = inputs.output_folder("dump")
     write_csv_dump(inputs.landed, folder, rows_per_file)
@@ -109,7 +127,10 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's late rows that reach the landing table but no incremental build."""
+    """The feed's late rows that reach the landing table but no incremental build.
+
+    They are stamped at or before the last load, so only a build with `take_late_rows` picks them up.
+    """
     inputs = Inputs(spark, data_dir)
     return deliveries.rows_behind_mark(inputs.landed, inputs.feed, merge.high_water_mark(inputs.landed))
 

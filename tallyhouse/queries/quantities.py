@@ -14,7 +14,10 @@ log = logging.getLogger(__name__)
 
 
 def missing_quantity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate of missing quantities by product, country, month and weekday."""
+    """The rate of missing quantities by product, country, month and weekday.
+
+    A `lift` far above 1 points to where the source loses quantities.
+    """
     return gaps.gap_patterns(gaps.flagged_sales(Inputs(spark, data_dir).landed))
 
 
@@ -27,7 +30,10 @@ def impute_quantity_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the revenue that the monthly mart leaves out for want of quantities."""
+    """Estimate the revenue that the monthly mart leaves out for want of quantities.
+
+    Each missing quantity is taken to be its product's median. Known quantities are never replaced.
+    """
     inputs = Inputs(spark, data_dir)
     sales = gaps.flagged_sales(inputs.landed)
     return gaps.revenue_with_imputed(sales, gaps.median_quantities(sales), inputs.calendar)

@@ -16,14 +16,20 @@ def agg_sales_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and buyers by year, quarter, country and product, with subtotals."""
+    """Revenue and buyers by year, quarter, country and product, with subtotals.
+
+    A row's `depth` is how many of those four it is grouped by, from 0 for the grand total.
+    """
     inputs = Inputs(spark, data_dir)
     locations, products = inputs.staged_members(LOCATIONS, PRODUCTS)
     return sales.star_rollup(inputs.facts, inputs.calendar, locations, products)
 
 
 def sales_monthly_unknown_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue with one more row for the facts that the calendar can't place."""
+    """Monthly revenue with one more row for the facts that the calendar can't place.
+
+    Unlike the monthly mart, it therefore adds up to the whole fact table.
+    """
     inputs = Inputs(spark, data_dir)
     return sales.by_month_or_unknown(inputs.facts, inputs.calendar)
 
@@ -53,12 +59,18 @@ def top_customers_by_country(spark: SparkSession, data_dir: str, top: int = sale
 
 
 def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after their date transactions are landed, by month of landing."""
+    """How many days after their date transactions are landed, by month of landing.
+
+    This tells how long to wait before a month's revenue can be taken as final.
+    """
     return lateness_by_month(Inputs(spark, data_dir).silver)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customer sketches by month and country, and estimate active customers at four grains from them."""
+    """Store customer sketches by month and country, and estimate active customers at four grains from them.
+
+    Exact distinct counts can't be added up. Sketches can, so a later load only appends its own.
+    """
     inputs = Inputs(spark, data_dir)
     summaries = sketches.customer_sketches(inputs.facts, inputs.calendar, *inputs.staged_members(LOCATIONS))
     return sketches.distinct_customers(inputs.output_table("customer_sketches").merge(summaries).read())
@@ -70,7 +82,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and locations that hold at least one percent of the facts."""
+    """The customers, products and locations that hold at least one percent of the facts.
+
+    They are the ones that dominate a mart, and that would overload a task in a plain join.
+    """
     return heavy_keys(Inputs(spark, data_dir).facts, [dimension.foreign_key for dimension in DIMENSIONS], share=0.01)
 
 

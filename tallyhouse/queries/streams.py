@@ -23,7 +23,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the landing table current from the streamed feed."""
+    """Keep the landing table current from the streamed feed.
+
+    However the rows are batched and ordered, the table ends as `landing_upsert` leaves it.
+    """
     inputs = Inputs(spark, data_dir)
     return UpsertLanding(inputs.new_warehouse()).drain(_feed(inputs))
 
@@ -43,7 +46,10 @@ def stream_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_missing_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the streamed transactions that come without a quantity, until one follows."""
+    """Track the streamed transactions that come without a quantity, until one follows.
+
+    There is a row per transaction that ever lacked one. Its case is open while its newest row does.
+    """
     inputs = Inputs(spark, data_dir)
     return TrackMissingQuantities(inputs.empty_warehouse()).drain(_feed(inputs))
 
@@ -57,7 +63,10 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each hour of the streamed feed by the bronze not-null checks."""
+    """Grade each hour of the streamed feed by the bronze not-null checks.
+
+    There is a row per hour and required field, which shows when the source began to lose values.
+    """
     inputs = Inputs(spark, data_dir)
     return GradeHours(inputs.empty_warehouse()).drain(_feed(inputs))
 

@@ -147,6 +147,20 @@ def test_a_gate_that_would_not_hold_is_refused(warehouse, options):
         warehouse.build(**options)
 
 
+def test_sales_merged_delivery_by_delivery_equal_a_full_build(warehouse):
+    start_with(warehouse, landed("first"))
+    warehouse.build(INCREMENTAL_MODELS, checks=())
+    for hour in (1, 2):
+        again = delivered(hour, "first", hour, price=f"{hour}.25")
+        new = delivered(10 + hour, f"new{hour}", hour, product_name=f"Item {hour}", customer_city=None, quantity=None)
+        deliver(warehouse, again, new)
+        warehouse.build(INCREMENTAL_MODELS, checks=())
+    refresh = warehouse.build(INCREMENTAL_MODELS, checks=(), full_refresh=True)
+    for name in INCREMENTAL_MODELS:
+        rebuilt = refresh.written_rows(name).drop("load_timestamp")
+        assert rows_of(refresh.earlier_rows(name).drop("load_timestamp")) == rows_of(rebuilt)
+
+
 def test_a_full_refresh_picks_up_late_rows_and_leaves_the_old_table_readable(warehouse):
     start_with(warehouse, landed("1"))
     warehouse.build([SILVER], checks=())
