@@ -3,10 +3,9 @@
 A shared contact alone isn't enough, because households and offices share phones and mailboxes. After case,
 accents, punctuation and placeholders are set aside, two keys are linked if they have
 
-* the same first name and email (a new surname or phone);
-* the same first name and customer number in the source (all contacts new or missing);
-* the same full name and phone (a new email);
-* the same first name and a phone that few keys share (a new surname and email);
+* the same full name, and the same email or phone (the other is new);
+* the same first name, and the same email or phone if that isn't an office's (the surname is new too);
+* the same first name and customer number in the source (all contacts are new or missing);
 * the same email, or the same phone and no email, and full names one typo apart; or
 * the same full name, which some key has without a phone, and emails one mistyped letter apart.
 
@@ -15,6 +14,7 @@ costs one edge per record. A person is all the keys that such links connect.
 """
 
 import unicodedata
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,14 @@ from tallyhouse.models.silver import CUSTOMER_DETAILS, key_of, transaction
 from tallyhouse.operators.components import connected_components, relabel
 from tallyhouse.operators.skew import look_up
 from tallyhouse.operators.slices import with_group_totals
+from tallyhouse.session import concurrently
 from tallyhouse.sources.rows import MISSING_TOKENS
 from tallyhouse.storage.scratch import stage
 
-# A phone that more keys than this share is taken for an office's, where first names repeat by chance.
-HOUSEHOLD_KEYS = 8
+# An email or phone that more names than this share is taken for an office's, where first names repeat by chance.
+HOUSEHOLD_NAMES = 8
+
+_CONTACTS = ("email", "phone")
 
 # Shorter texts are too easily one letter away from somebody else's.
 MIN_LENGTH_FOR_TYPOS = 10
@@ -111,8 +114,8 @@ def _with_context(records: DataFrame) -> DataFrame:
     record could join two people of one household.
     """
     parts = ("first_name", "last_name")
-    contact = F.coalesce("email", "phone", F.format_string("nobody else's %d", "serial"))
-    known = records.select("serial", "number", *CUSTOMERS.attributes, contact.alias("contact"))
+    main_contact = F.coalesce(*_CONTACTS, F.format_string("nobody else's %d", "serial"))
+    known = records.select("serial", "number", *CUSTOMERS.attributes, main_contact.alias("contact"))
     extremes = {f"min_{part}": (F.min, part) for part in parts} | {f"max_{part}": (F.max, part) for part in parts}
     agreed = {part: F.col(f"min_{part}").eqNullSafe(F.col(f"max_{part}")) for part in parts}
     named = stage(
@@ -121,10 +124,17 @@ def _with_context(records: DataFrame) -> DataFrame:
         .withColumns({"full_name": F.concat(*parts), "names_vary": ~(agreed["first_name"] & agreed["last_name"])})
         .drop(*extremes)
     )
-    phones = named.groupBy("phone").agg(F.count("*").alias("office_keys"))
-    offices = stage(phones.where(F.col("office_keys") > HOUSEHOLD_KEYS))
-    phoneless = stage(named.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_namesakes")))
-    return look_up(look_up(named, offices, "phone", "left"), phoneless, "full_name", "left")
+    context = {contact: _offices(named, contact) for contact in _CONTACTS}
+    context["full_name"] = named.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_keys"))
+    staged = concurrently(records.sparkSession, (partial(stage, table) for table in context.values()))
+    for column, table in zip(context, staged, strict=True):
+        named = look_up(named, table, column, "left")
+    return named
+
+
+def _offices(named: DataFrame, contact: str) -> DataFrame:
+    names = named.groupBy(contact).agg(F.count_distinct("full_name").alias(f"{contact}_office_size"))
+    return names.where(F.col(f"{contact}_office_size") > HOUSEHOLD_NAMES)
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
@@ -134,13 +144,12 @@ def _match_keys(records: DataFrame) -> DataFrame:
         return F.concat(F.lit(rule), *(piece for part in parts for piece in (F.lit("\n"), part)))
 
     exact = F.array(
-        key("first name and email", "first_name", "email"),
-        key("first name and number", "first_name", F.col("number").cast("string")),
-        key("full name and phone", "full_name", "phone"),
-        F.when(F.col("office_keys").isNull(), key("first name and phone", "first_name", "phone")),
+        *(key("full name", "full_name", each) for each in _CONTACTS),
+        *(F.when(F.isnull(f"{each}_office_size"), key("first name", "first_name", each)) for each in _CONTACTS),
+        key("number", "first_name", F.col("number").cast("string")),
     )
     names = _typo_variants(F.when(F.col("names_vary"), F.col("full_name")))
-    emails = _typo_variants(F.when(F.col("phoneless_namesakes") > 0, F.col("email")))
+    emails = _typo_variants(F.when(F.col("phoneless_keys") > 0, F.col("email")))
     keys = F.concat(
         exact,
         F.transform(names, lambda name: key("name typo", name, "contact")),

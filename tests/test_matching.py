@@ -51,6 +51,7 @@ PEOPLE = {
     "other placeholders": [("Kit", "Sedge", "N/A", "000", float("nan"))],
     "nothing known": [(None, " ", "", None, None)],
     **{f"clerk {at}": [("Robin", f"Desk{at * 111}", f"desk{at}@firm.example", OFFICE, None)] for at in range(1, 41)},
+    **{f"walk-in {at}": [("Sam", f"Till{at * 111}", "no-mail@shop.example", None, None)] for at in range(1, 13)},
 }
 
 
