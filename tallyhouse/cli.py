@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     run = command("run", _run, where, building, placeholders)
-    run.add_argument("source", help="folder of CSV exports")
+    run.add_argument("source", help="a CSV export, or a folder of them")
     run.add_argument("--hold-back", action="store_true", help="land nothing of a file that fails its checks")
     run.add_argument("--retries", type=int, default=RetryPolicy.retries, help="further tries of a failed stage")
 

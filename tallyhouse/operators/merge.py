@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
 
-# Keys are ids of at most a few dozen bytes, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
+# Keys are ids of at most a few dozen bytes, so this many make a broadcast of about a hundred megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def high_water_mark(rows: DataFrame, stamp: str = "load_timestamp") -> str | None:

@@ -80,7 +80,10 @@ class Warehouse:
         return {name: shared[name] if name in shared else self.read(name) for name in names}
 
     def publish_view(self, name: str) -> None:
-        """Record that a view exists, and offer it to this session's SQL as `<schema>_<model>`. No rows are stored."""
+        """Record that a view exists, so that `read` serves it. No rows are stored.
+
+        This session's SQL also gets it as `<schema>_<model>`, over the versions of the tables that are current now.
+        """
         model = MODELS[name]
         self._view_rows(model).createOrReplaceTempView(f"{self.schema_name(model.layer)}_{name}")
         if not self.is_published(name):

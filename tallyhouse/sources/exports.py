@@ -75,7 +75,10 @@ class ExportTables:
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """UTF-8 `*.csv` files, each moved into the folder whole. A file is received when it was last modified."""
+    """UTF-8 `*.csv` files, each moved into the folder whole. A file is received when it was last modified.
+
+    `folder` may also be a single file. Spark passes over names that begin with '.' or '_', which suits uploads.
+    """
 
     spark: SparkSession
     folder: str

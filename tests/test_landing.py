@@ -11,7 +11,7 @@ from tallyhouse.plans.landing import Landing
 from tallyhouse.queries import loading
 from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, SchemaMismatchError
 from tallyhouse.sources.csv_dump import read_csv_dump, write_csv_dump
-from tallyhouse.sources.exports import ExportFolder
+from tallyhouse.sources.exports import ExportFolder, open_exports
 from tallyhouse.sources.rows import MISSING_TOKENS
 from tallyhouse.storage.scratch import Scratch
 from tests.comparison import assert_same_rows, rows_of
@@ -49,6 +49,19 @@ def test_files_land_once_and_in_the_order_of_their_arrival(spark, landing, inbox
     assert rows_of(landing.read(), *columns) == [("1", None, "10.50"), ("2", None, None), ("3", 5.0, None)]
 
 
+def test_a_single_export_is_loaded_again_whenever_it_is_overwritten(spark, landing, inbox):
+    for hour in (1, 2):
+        write_export(inbox / "sales.csv", hour, "transaction_id,quantity", f"1,{hour}")
+        landing.load_exports(open_exports(spark, str(inbox / "sales.csv")))
+    assert rows_of(landing.read(), "transaction_id", "quantity") == [("1", 2.0)]
+
+
+def test_an_empty_inbox_gives_an_empty_landing_table(spark, landing, inbox):
+    inbox.mkdir()
+    landing.load_exports(open_exports(spark, str(inbox)))
+    assert landing.read().isEmpty()
+
+
 def test_a_file_that_several_tasks_read_keeps_its_line_numbers(spark, inbox):
     texts = [f"{at},{'é' * (at % 40)}" if at % 7 else "" for at in range(2_000)]
     write_export(inbox / "huge.csv", 1, *texts)
@@ -82,6 +95,9 @@ def test_a_file_with_too_many_gaps_is_held_back_whole(spark, landing, inbox):
     ]
     assert rows_of(landing.read(), "transaction_id") == [(f"kept{at:02}",) for at in range(20)]
 
+    landing.screen_exports(ExportFolder(spark, str(inbox)))
+    assert rows_of(landing.screened_lines.read(), "transaction_id") == rows_of(landing.read(), "transaction_id")
+
 
 @pytest.mark.parametrize("lines", [["id,price"], ["transaction_id,price", '1,"open']])
 def test_strict_reading_fails_on_a_bad_header_or_line(spark, inbox, lines):
