@@ -82,8 +82,10 @@ class Snapshot:
         return union_all([scans[-1], *kept])
 
     def scan_with_version(self, part: Part) -> DataFrame:
-        rows = self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long")).parquet(part.location)
-        return rows.fillna(part.version, [_VERSION])
+        """All rows of a part, with the version that wrote each."""
+        if part.oldest_version == part.version:
+            return self._scan(part).withColumn(_VERSION, F.lit(part.version).cast("long"))
+        return self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long")).parquet(part.location)
 
     def _scan(self, part: Part) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(part.location)
