@@ -115,6 +115,22 @@ def test_a_feed_without_files_gives_an_empty_result(spark, rig, job):
     assert job(rig.warehouse).drain(feed_stream(spark, str(rig.folder / "quiet"))).isEmpty()
 
 
+def test_a_job_that_runs_for_good_takes_files_that_come_after_its_start(spark, rig):
+    folder, job = rig.folder / "transaction_feed.parquet", LogOnce(rig.warehouse)
+    running = job.start(feed_stream(spark, str(folder)), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        rows = [delivered(0, "2", customer_first_name=" Noor "), delivered(9, "9")]
+        pq.write_table(arrow_table(rows, FEED_SCHEMA), rig.folder / "upload")
+        (rig.folder / "upload").rename(folder / "later.parquet")
+        # The first wait may end with a trigger that listed the folder just before the file came.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.read(), "feed_id") == [(0,), (1,), (2,), (9,)]
+
+
 def test_csv_files_are_picked_up_as_they_appear(spark, rig):
     inbox = rig.folder / "inbox"
     job = AppendExports(rig.warehouse, ExportFolder(spark, str(inbox)))
