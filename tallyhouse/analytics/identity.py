@@ -44,7 +44,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         )
     )
     labels = connected_components(anchored.selectExpr("phone AS a", "anchor AS b"))
-    clustered = relabel(anchored.drop("phone"), "anchor", labels)
+    clustered = relabel(anchored.drop("phone"), labels, "anchor")
     totals = {"identity_id": (F.min, "customer_id"), "member_count": (F.sum, F.lit(1))}
     return with_group_totals(clustered, ["anchor"], salt_by="customer_id", **totals).drop("anchor")
 

@@ -48,7 +48,7 @@ def match_customers(bronze: DataFrame) -> DataFrame:
     # Staging fixes the serial numbers, which are cheaper to shuffle and to aggregate than the ids.
     records = stage(_records(bronze).withColumn("serial", F.monotonically_increasing_id()))
     labels = connected_components(_links(stage(_match_keys(_with_context(records)))))
-    clustered = relabel(records.withColumnRenamed("serial", "cluster"), "cluster", labels)
+    clustered = relabel(records.withColumnRenamed("serial", "cluster"), labels, "cluster")
 
     def candidate(detail: str) -> Column:
         standing = ((F.col("rows") > 1).alias("confirmed"), "last_landed", "customer_id")

@@ -3,43 +3,42 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import Scratch, stage
 
-# A graph is contracted until it has no more edges than this, which is some tens of megabytes.
-MAX_TASK_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that an edge (`a`, `b`) joins to another node with one member of its `component`.
 
     In each pass every node merges into the neighbour with the least hash. That removes a constant share of
-    the nodes, so even a long chain takes a logarithmic number of passes. The counted remainder is labelled
-    in one task, and the labels are handed back through the passes. Both sides of every join are staged
-    tables, which is what adaptive execution needs to split the partition of a hub.
+    the nodes, so even a long chain takes a logarithmic number of passes. When no edge is left, the labels are
+    handed back through the passes. Every pass is staged, and the edges of a hub are spread over many tasks.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(_simple(edges))
         passes = []
-        while edges.count() > max_task_edges:
+        while not passes or not edges.isEmpty():
             # A hash order that is kept for two passes collapses any star; a new one breaks up slow chains.
             leaders = scratch.stage(_leaders(edges, seed=len(passes) // 2))
-            edges = scratch.stage(_simple(relabel(relabel(edges, "a", leaders), "b", leaders)))
+            edges = scratch.stage(_simple(relabel(edges, leaders, "a", "b")))
             passes.append(leaders)
-        labels = _label_remainder(edges)
-        for leaders in reversed(passes):
-            labels = relabel(leaders, "component", scratch.stage(labels))
+        labels = passes.pop()
+        for done, leaders in enumerate(reversed(passes)):
+            labels = relabel(leaders, scratch.stage(labels) if done else labels, "component")
         return stage(labels)
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in `column` by its component. A node without a label stands for itself."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in `columns` by its component in the stored `labels`. Without one, it stands for itself."""
+    relabelled = rows
+    for column in columns:
+        lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        found = look_up(relabelled, lookup, column, "left", keys_from=rows)
+        relabelled = found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -53,28 +52,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("leader")["component"].alias("component"))
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # A nested function travels with the task, so executors don't need this package installed.
-    def label(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            columns = {"node": list(parent), "component": [root(node) for node in parent]}
-            yield pa.record_batch({name: pa.array(values, batch["a"].type) for name, values in columns.items()})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

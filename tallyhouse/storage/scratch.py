@@ -8,6 +8,7 @@ import atexit
 import posixpath
 import shutil
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,10 @@ class Scratch:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, and return a scan of the result."""
+    def stage(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows once, and return a scan of the result. `options` are those of the Parquet writer."""
         location = posixpath.join(self.folder, uuid4().hex)
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> "Scratch":
@@ -39,9 +40,9 @@ class Scratch:
         self._fs.delete(self._path, True)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str) -> DataFrame:
     """Compute the rows once, and return a scan of the result that lasts as long as the application."""
-    return Scratch(rows.sparkSession).stage(rows)
+    return Scratch(rows.sparkSession).stage(rows, **options)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,7 +52,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("on a cluster, spark.checkpoint.dir must name a folder that every executor can reach")
+    return _own_folder()
+
+
+@cache
+def _own_folder() -> str:
+    """Stands in for the shared folder in a session on one machine that names none."""
     folder = tempfile.mkdtemp(prefix="tallyhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
     return folder

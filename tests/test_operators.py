@@ -16,8 +16,7 @@ from tallyhouse.storage.scratch import stage
 from tests.comparison import rows_of
 
 
-@pytest.mark.parametrize("max_task_edges", [10, 10_000])
-def test_components_of_a_chain_a_hub_and_a_sparse_graph(spark, max_task_edges):
+def test_components_of_a_chain_a_hub_and_a_sparse_graph(spark):
     rng = random.Random(1)
     edges = [(node, node + 1) for node in range(300)]
     edges += [(1_999, node) for node in range(1_000, 1_300)]
@@ -28,7 +27,7 @@ def test_components_of_a_chain_a_hub_and_a_sparse_graph(spark, max_task_edges):
         touched = [nodes for nodes in expected if nodes & edge]
         expected = [nodes for nodes in expected if nodes not in touched] + [edge.union(*touched)]
 
-    labels = connected_components(literal_rows(spark, edges + odd, a="bigint", b="bigint"), max_task_edges)
+    labels = connected_components(literal_rows(spark, edges + odd, a="bigint", b="bigint"))
 
     found = defaultdict(list)
     for row in labels.collect():
