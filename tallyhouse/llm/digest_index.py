@@ -61,7 +61,8 @@ class DigestIndex:
             writer.bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(table)
             keepers = stage(groups.drop("keep_id").join(self.spark.table(table).hint("merge"), "text_sha256"))
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-        return salted_join(digests, keepers, "text_sha256").select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+        decided = salted_join(digests, keepers, "text_sha256")
+        return decided.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
     @contextmanager
     def as_table(self) -> Iterator[str]:

@@ -136,7 +136,8 @@ def _rank_within_lengths(pieces: DataFrame, histogram: Mapping[int, int], capaci
     before = F.sum("count").over(Window.partitionBy("length").orderBy("cell")) - F.col("count")
     firsts = dealt.groupBy("length", "cell").count().select("length", "cell", before.alias("before"))
     place = F.row_number().over(Window.partitionBy("length", "cell").orderBy("doc_id", "start"))
-    return dealt.withColumn("place", place).join(firsts, ["length", "cell"]).withColumn("rank", F.expr("before + place - 1"))
+    placed = dealt.withColumn("place", place).join(firsts, ["length", "cell"])
+    return placed.withColumn("rank", F.expr("before + place - 1"))
 
 
 def _cut_pieces(batch: pa.RecordBatch, encoder: DocumentEncoder, capacity: int) -> dict:

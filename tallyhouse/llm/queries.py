@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import ID_TYPE, DocumentEncoder
 from tallyhouse.llm.digest_index import DigestIndex
+from tallyhouse.llm.importance import select_by_quality
+from tallyhouse.llm.language_id import LanguageModel
+from tallyhouse.llm.near_duplicates import group_near_duplicates
+from tallyhouse.llm.neighbours import VectorIndex
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.repeated_windows import remove_repeated_windows
 from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.sentence_pieces import encode_n_best
 from tallyhouse.llm.tasks import map_batches
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.session import shuffle_partitions
@@ -76,6 +81,38 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return index.add(read_table(spark, sf_dir, "documents"))
 
 
+def best_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of each document, each decoded again and compared with the text."""
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    return encode_n_best(read_table(spark, sf_dir, "documents"), model).select(
+        "doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"), "round_trip"
+    )
+
+
+def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to those labelled as good, and say whether resampling keeps it."""
+    return select_by_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: those with three quarters of their five-word shingles in common."""
+    return group_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all, the held-out third too."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
