@@ -91,7 +91,7 @@ class VectorIndex:
         shard_values: int = SHARD_VALUES,
         seed: int = 0,
     ) -> "VectorIndex":
-        """Index every usable vector, in about √n lists as far as the sample allows. No vectors make an empty index."""
+        """Index every usable vector, in about √n lists as far as the sample allows. The index may be empty."""
         vectors = usable_vectors(rows)
         count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         wanted = min(max(max_sample_values // dimensions, 1), 4 * _SAMPLE_PER_LIST * math.isqrt(count))

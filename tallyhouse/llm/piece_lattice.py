@@ -1,4 +1,4 @@
-"""The lattice of all ways to spell a text in SentencePiece pieces, and its best paths.
+"""The lattices of all ways to spell some strings in SentencePiece pieces, and their best paths.
 
 A forward Viterbi pass finds the best score up to every place. An A* search then runs backward from the end, with
 those scores as its heuristic. As that is exact, whole paths leave the queue in the order of their scores.
@@ -10,99 +10,140 @@ See Nagata, "A stochastic Japanese morphological analyzer using a forward-DP bac
 import heapq
 import re
 from collections.abc import Iterator
-from itertools import count
-from math import inf
+from itertools import count, pairwise
 
+import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from tallyhouse.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+
 # How SentencePiece writes a space in a piece, and how far below the worst piece it scores an unknown character.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10
 
-type Edge = tuple[int, float, tuple[int, ...]]
+_NO_PIECE = -1
 
 
 class Vocabulary:
-    """The pieces of a model that falls back on bytes, and in which a space only ever leads a piece."""
+    """The pieces of a model that falls back on bytes, and in which a space only ever leads a piece.
+
+    `scores` and `surfaces` have an entry for each id. A last surface, which is empty, serves all ids beyond.
+    """
 
     def __init__(self, model: bytes):
         processor = SentencePieceProcessor(model_proto=model)
-        pieces, surfaces, self._byte_ids = {}, [], {}
+        pieces, surfaces, byte_ids = {}, [], {}
         for piece_id in range(processor.vocab_size()):
             piece = processor.id_to_piece(piece_id).replace(_SPACE_MARK, " ")
             if processor.is_byte(piece_id):
                 surfaces.append(bytes.fromhex(piece[3:5]))
-                self._byte_ids[surfaces[-1][0]] = piece_id
+                byte_ids[surfaces[-1][0]] = piece_id
             elif processor.is_control(piece_id) or processor.is_unknown(piece_id) or processor.is_unused(piece_id):
                 surfaces.append(b"")
             else:
                 surfaces.append(piece.encode())
-                pieces[piece] = processor.get_score(piece_id), (piece_id,)
-        if len(self._byte_ids) < 256 or any(re.search("[^ ] ", piece) for piece in pieces):
+                pieces[piece] = piece_id
+        if len(byte_ids) < 256 or any(re.search("[^ ] ", piece) for piece in pieces):
             raise ValueError("the model must have byte fallback, and no piece that spans two words")
-        # What each id spells. The last entry serves every id beyond the vocabulary.
         self.surfaces = pa.array([*surfaces, b""], pa.binary())
-        self._unknown_score = min(score for score, _ in pieces.values()) - _UNKNOWN_PENALTY
-        # A mere prefix of a piece has an empty entry, which tells a search to go on.
-        self._entries = {piece[:end]: () for piece in pieces for end in range(1, len(piece))} | pieces
-
-    def edges(self, text: str) -> list[list[Edge]]:
-        """For each place, the (start, score, ids) of the pieces that end there. Unknown characters go as bytes."""
-        ending, entry_of, size = [[] for _ in range(len(text) + 1)], self._entries.get, len(text)
-        for start, character in enumerate(text):
-            ending[start + 1].append((start, *(entry_of(character) or self._as_bytes(character))))
-            end = start + 2
-            while end <= size and (entry := entry_of(text[start:end])) is not None:
-                if entry:
-                    ending[end].append((start, *entry))
-                end += 1
-        return ending
-
-    def _as_bytes(self, character: str) -> tuple[float, tuple[int, ...]]:
-        return self._unknown_score, tuple(self._byte_ids[byte] for byte in character.encode(errors="surrogateescape"))
-
-
-class Lattice:
-    def __init__(self, vocabulary: Vocabulary, text: str):
-        self._edges = vocabulary.edges(text)
-        self._forward = forward = [0.0]
-        for edges in self._edges[1:]:
-            forward.append(max([forward[start] + score for start, score, _ in edges]))
-        self.best_score = forward[-1]
-
-    def best_path(self) -> tuple[list[int], float]:
-        """The ids of a best path, and how much less the second best scores. That is infinite if there is none.
-
-        The second best path leaves the best one by a single edge, and then follows the best way back from there.
+        self.scores = np.array([processor.get_score(piece_id) for piece_id in range(len(surfaces))])
+        self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
+        self._is_character = np.isin(range(len(surfaces)), [pieces[piece] for piece in pieces if len(piece) == 1])
+        # An unknown character is scored once, at its first byte.
+        unknown_score = self.scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
+        self.scores[self._byte_ids] = np.where(np.arange(256) & 0xC0 == 0x80, 0, unknown_score)
+
+        # A trie of the pieces' bytes. Its root is node 0, which no step leads to.
+        nodes = {b"": 0}
+        for piece in map(str.encode, pieces):
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        self._steps = np.zeros(256 * len(nodes), np.min_scalar_type(len(nodes)))
+        self._steps[[256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix]] = range(1, len(nodes))
+        self._piece_at = np.full(len(nodes), _NO_PIECE, np.int32)
+        self._piece_at[[nodes[piece.encode()] for piece in pieces]] = list(pieces.values())
+
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The start, end and id of every piece in the strings. A character that is no piece is matched by its bytes."""
+        starts, limits = np.arange(len(data)), np.repeat(offsets[1:], np.diff(offsets))
+        nodes, is_known, found = np.zeros(len(data), np.int64), np.zeros(len(data), bool), []
+        for size in count(1):
+            nodes = self._steps[256 * nodes + data[starts + (size - 1)]].astype(np.int64)
+            ids = self._piece_at[nodes]
+            hits = np.flatnonzero(ids != _NO_PIECE)
+            found.append((starts[hits], starts[hits] + size, ids[hits]))
+            is_known[starts[hits[self._is_character[ids[hits]]], None] + np.arange(size)] = True
+            going_on = np.flatnonzero((nodes > 0) & (starts + size < limits[starts]))
+            starts, nodes = starts[going_on], nodes[going_on]
+            if not len(starts):
+                break
+        unknown = np.flatnonzero(~is_known)
+        found.append((unknown, unknown + 1, self._byte_ids[data[unknown]]))
+        return [np.concatenate(column) for column in zip(*reversed(found), strict=True)]
+
+
+class Lattices:
+    """The lattices of strings that lie end to end. The edges that end with one byte are together, longest first."""
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
+        starts, ends, ids = vocabulary.matches(data, offsets)
+        by_end = np.argsort(ends, stable=True)
+        self._offsets, self._starts, self._ids = offsets, starts[by_end], ids[by_end]
+        fans = np.bincount(ends - 1, minlength=len(data))
+        self._edges = offsets_of(fans)
+
+        # All strings advance together, one byte at a time. Place 0 stands for the start of any of them.
+        depths, scores = ranges(0, np.diff(offsets)), vocabulary.scores[self._ids]
+        sources, forward = self._starts * (depths[self._starts] > 0), np.zeros(len(data) + 1)
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), stable=True)
+        by_depth = by_depth[fans[by_depth] > 0]
+        for first, beyond in pairwise(run_offsets(depths[by_depth]).tolist()):
+            places = by_depth[first:beyond]
+            edges = ranges(self._edges[places], fans[places])
+            totals = forward[sources[edges]] + scores[edges]
+            forward[places + 1] = np.maximum.reduceat(totals, offsets_of(fans[places])[:-1])
+        self.best_scores = np.where(np.diff(offsets) > 0, forward[offsets[1:]], 0)
+        # How much less the best path through each edge scores, up to the edge's end, than the best of all.
+        self._detours = np.repeat(forward[1:], fans) - (forward[sources] + scores)
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of each string's best path, their offsets, and by what margin it beats the second best.
+
+        The second best path leaves the best one by a single edge. The margin is infinite if there is no such edge.
         """
-        backwards, margin, end, forward = [], inf, len(self._edges) - 1, self._forward
-        while end:
-            taken = None
-            for start, score, ids in self._edges[end]:
-                loss = forward[end] - (forward[start] + score)
-                if taken is None and not loss:
-                    taken = start
-                    backwards += ids[::-1]
-                elif loss < margin:
-                    margin = loss
-            end = taken
-        return backwards[::-1], margin
-
-    def paths(self) -> Iterator[tuple[float, list[Edge]]]:
-        """Every path, best first, with how much less than the best it scores. The first is that of `best_path`."""
-        forward, serial = self._forward, count()
+        best_edges = np.flatnonzero(self._detours == 0)
+        best_edges = best_edges[offsets_of(self._detours == 0)[self._edges[:-1]]]
+        on_path, firsts, places = np.zeros(self._offsets[-1], bool), self._offsets[:-1], self._offsets[1:]
+        while (unfinished := places > firsts).any():
+            firsts, places = firsts[unfinished], places[unfinished]
+            on_path[places - 1] = True
+            places = self._starts[best_edges[places - 1]]
+        places = np.flatnonzero(on_path)
+        fans = self._edges[places + 1] - self._edges[places]
+        rivals = ranges(self._edges[places], fans)
+        detours = np.where(rivals == np.repeat(best_edges[places], fans), np.inf, self._detours[rivals])
+        offsets, margins = np.searchsorted(places, self._offsets), np.full(len(self.best_scores), np.inf)
+        np.minimum.at(margins, np.repeat(owners_of(offsets), fans), detours)
+        return self._ids[best_edges[places]], offsets, margins
+
+    def paths(self, string: int) -> Iterator[tuple[float, list[tuple[int, int]]]]:
+        """Every path through a string, best first: how much less than the best it scores, and its (start, id) pairs."""
+        first, last = self._offsets[string : string + 2].tolist()
+        own = slice(self._edges[first], self._edges[last])
+        fans = (self._edges[first : last + 1] - own.start).tolist()
+        columns = self._detours[own], self._starts[own] - first, self._ids[own]
+        edges, serial = list(zip(*(column.tolist() for column in columns), strict=True)), count()
         # Among equals, the path nearest to the start goes first, so that ties don't make the search wide.
-        queue = [(0.0, len(forward) - 1, next(serial), None)]
+        queue = [(0.0, last - first, next(serial), None)]
         while queue:
             loss, end, _, tail = heapq.heappop(queue)
-            for edge in self._edges[end]:
-                start, score, _ = edge
-                detour = forward[end] - (forward[start] + score)
-                heapq.heappush(queue, (loss + detour, start, next(serial), (edge, tail)))
-            if not end:
-                path = []
-                while tail:
-                    edge, tail = tail
-                    path.append(edge)
-                yield loss, path
+            if end:
+                for detour, start, piece_id in edges[fans[end - 1] : fans[end]]:
+                    heapq.heappush(queue, (loss + detour, start, next(serial), ((start, piece_id), tail)))
+                continue
+            path = []
+            while tail:
+                piece, tail = tail
+                path.append(piece)
+            yield loss, path

@@ -6,9 +6,9 @@ change is no better than N - 1 changes that are at hand. The backward search run
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache, partial
-from itertools import accumulate, islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import from_binary, offsets_of, owners_of, to_binary
 from tallyhouse.llm.byte_bpe import ID_TYPE
 from tallyhouse.llm.documents import texts_of
-from tallyhouse.llm.piece_lattice import Lattice, Vocabulary
+from tallyhouse.llm.piece_lattice import Lattices, Vocabulary
 from tallyhouse.llm.tasks import map_batches
-from tallyhouse.llm.words import WordCache, Words
+from tallyhouse.llm.words import Lexicon, Words
 
 N_BEST = 4
 
@@ -61,40 +61,39 @@ def decode(encoded: DataFrame, model: bytes, keys: Sequence[str] = ("doc_id", "r
 
 
 @lru_cache(maxsize=1)
-def _load(model: bytes) -> tuple[Vocabulary, WordCache]:
-    """The vocabulary, and this process's cache of each word's best ids, their score and their margin."""
+def _load(model: bytes) -> tuple[Vocabulary, Lexicon]:
+    """The vocabulary, and this process's lexicon of each word's best ids, their score and their margin."""
     vocabulary = Vocabulary(model)
 
-    def segment(words: list[bytes]) -> Iterator[tuple[bytes, float, float]]:
-        for word in words:
-            lattice = Lattice(vocabulary, word.decode(errors="surrogateescape"))
-            ids, margin = lattice.best_path()
-            yield np.array(ids, ID_TYPE).tobytes(), lattice.best_score, margin
+    def segment(words: pa.BinaryArray) -> dict:
+        lattices = Lattices(vocabulary, *from_binary(words))
+        ids, offsets, margins = lattices.best_paths()
+        return {"ids": to_binary(ids, offsets), "score": lattices.best_scores, "margin": margins}
 
-    return vocabulary, WordCache(segment)
+    return vocabulary, Lexicon(segment)
 
 
 def _encode(batch: pa.RecordBatch, model: bytes, n_best: int) -> dict:
-    vocabulary, cache = _load(model)
+    vocabulary, lexicon = _load(model)
     data, offsets = from_binary(batch["text"])
     filled = np.diff(offsets) > 0
     data, offsets = np.insert(data, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
     words = Words.cut_at(data, offsets, (data == _SPACE) & (np.roll(data, 1) != _SPACE))
-    distinct, places = words.vocabulary
-    segmented = cache.look_up(distinct)
-    best_ids, id_offsets = words.spell([ids for ids, _, _ in segmented], ID_TYPE)
-    scores = np.array([score for _, score, _ in segmented])[places]
-    margins = np.array([margin for _, _, margin in segmented])[places]
-    best_scores = np.bincount(owners_of(words.offsets), scores, batch.num_rows)
-
-    rows = []
-    for document, (first, last) in enumerate(zip(words.offsets[:-1], words.offsets[1:], strict=True)):
-        doubtful = first + np.sort(np.argsort(margins[first:last], stable=True)[: n_best - 1])
-        borders = id_offsets[[first, *np.column_stack([doubtful, doubtful + 1]).flat, last]].reshape(-1, 2)
+    best = lexicon.look_up(words)
+    (best_ids, id_offsets), margins = from_binary(best["ids"], ID_TYPE), best["margin"].to_numpy()
+    best_scores = np.bincount(owners_of(words.offsets), best["score"].to_numpy(), batch.num_rows)
+
+    spans = list(pairwise(words.offsets))
+    doubtful = [first + np.sort(np.argsort(margins[first:last], stable=True)[: n_best - 1]) for first, last in spans]
+    data, offsets = from_binary(words.strings.take(np.concatenate(doubtful)))
+    firsts = offsets_of(np.fromiter(map(len, doubtful), np.int64))
+    lattices, rows = Lattices(vocabulary, data, offsets[firsts]), []
+    for document, ((first, last), chosen) in enumerate(zip(spans, doubtful, strict=True)):
+        borders = zip(id_offsets[[first, *chosen + 1]], id_offsets[[*chosen, last]], strict=True)
         settled = [best_ids[start:end].tobytes() for start, end in borders]
-        variants = _variants(vocabulary, [distinct[place] for place in places[doubtful]], settled)
-        for rank, (loss, ids) in enumerate(islice(variants, n_best), 1):
-            rows.append((document, rank, best_scores[document] - loss, ids))
+        word_ends = (offsets[firsts[document] + 1 : firsts[document + 1] + 1] - offsets[firsts[document]]).tolist()
+        for rank, (loss, path) in enumerate(islice(lattices.paths(document), n_best), 1):
+            rows.append((document, rank, best_scores[document] - loss, _splice(settled, word_ends, path)))
 
     documents, ranks, scores, ids = (pa.array(column) for column in zip(*rows, strict=True))
     return {
@@ -107,16 +106,12 @@ def _encode(batch: pa.RecordBatch, model: bytes, n_best: int) -> dict:
     }
 
 
-def _variants(vocabulary: Vocabulary, doubtful: list[bytes], settled: list[bytes]) -> Iterator[tuple[float, bytes]]:
-    """The paths through the doubtful words, best first, each spliced between the ids of the settled stretches."""
-    words = [word.decode(errors="surrogateescape") for word in doubtful]
-    word_ends = list(accumulate(map(len, words)))
-    for loss, path in Lattice(vocabulary, "".join(words)).paths():
-        spellings = [[] for _ in settled]
-        for start, _, ids in path:
-            spellings[bisect_right(word_ends, start)] += ids
-        parts = zip(settled, spellings, strict=True)
-        yield loss, b"".join(stretch + np.array(ids, ID_TYPE).tobytes() for stretch, ids in parts)
+def _splice(settled: list[bytes], word_ends: list[int], path: list[tuple[int, int]]) -> bytes:
+    """Put the ids of a path through the doubtful words between those of the settled stretches around them."""
+    parts = [[stretch] for stretch in settled]
+    for start, piece_id in path:
+        parts[bisect_right(word_ends, start)].append(piece_id.to_bytes(ID_TYPE.itemsize, "little"))
+    return b"".join(map(b"".join, parts))
 
 
 def _decode(packed_ids: pa.Array, vocabulary: Vocabulary) -> pa.BinaryArray:

@@ -87,3 +87,29 @@ class WordCache:
             found[place] = self._known[word] = value
         self._bytes += self._ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
         return found
+
+
+class Lexicon:
+    """Applies `compute` to distinct words, and remembers its rows for the common ones, up to `max_bytes` of them.
+
+    Most distinct words are rare, and not worth remembering. A word counts as common if a batch has it twice.
+    """
+
+    def __init__(self, compute: Callable[[pa.BinaryArray], dict], max_bytes: int = 8 * 2**20):
+        self._compute = compute
+        self._max_bytes = max_bytes
+        self._known = self._entries(pa.array([], pa.binary()))
+
+    def look_up(self, words: Words) -> pa.RecordBatch:
+        """The computed columns, with a row for each occurrence."""
+        known = self._known.num_rows
+        encoded = pa.concat_arrays([self._known["word"], words.strings]).dictionary_encode()
+        places, new = encoded.indices[known:], self._entries(encoded.dictionary[known:])
+        entries = pa.concat_batches([self._known, new])
+        common = new.filter(np.bincount(places, minlength=entries.num_rows)[known:] > 1)
+        if self._known.nbytes + common.nbytes <= self._max_bytes:
+            self._known = pa.concat_batches([self._known, common])
+        return entries.drop_columns("word").take(places)
+
+    def _entries(self, words: pa.BinaryArray) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, **self._compute(words)})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = ("block", "bucket", "count", "kept", "rank", "start", "row", "place", "shard", "component", "score")
 
-ODD_TEXTS = [None, "", " ", "\t\n\v\f\r", "a", "é", "\x00", "one  two\tthree", "no\u00a0break ▁ mark", "😀" * 40, None]
+ODD_TEXTS = [None, "", " ", "\t\n\v\f\r", "a", "é", "\x00", "one  two\tthree"]
+ODD_TEXTS += ["no\u00a0break ▁ mark", "😀" * 40, None]
 
 
 def prose(rng: random.Random, words: int, syllables: str = "ba ke li mo nu pa ré si tö vu xa ze") -> str:

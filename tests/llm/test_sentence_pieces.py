@@ -1,11 +1,13 @@
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.piece_lattice import Lattice, Vocabulary
+from tallyhouse.llm.arrays import from_binary
+from tallyhouse.llm.piece_lattice import Lattices, Vocabulary
 from tallyhouse.llm.sentence_pieces import decode, encode_n_best
 from tests.llm.corpora import awkward_frame, frame, repetitive_texts
 
@@ -51,8 +53,8 @@ def test_the_n_best_equal_an_enumeration_of_all_segmentations(spark, model, n_be
 def test_the_search_agrees_with_the_library_on_a_unigram_model(model):
     text = "the interesting nation"
     expected = SentencePieceProcessor(model_proto=model + AS_UNIGRAM).nbest_encode_as_ids(text, 8)
-    paths = islice(Lattice(Vocabulary(model), f" {text}").paths(), 8)
-    assert [[piece for *_, ids in path for piece in ids] for _, path in paths] == expected
+    paths = islice(Lattices(Vocabulary(model), *from_binary(pa.array([f" {text}".encode()]))).paths(0), 8)
+    assert [[piece_id for _, piece_id in path] for _, path in paths] == expected
 
 
 def test_every_segmentation_of_odd_and_long_texts_decodes_exactly(spark, model):
