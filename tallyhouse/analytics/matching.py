@@ -4,17 +4,24 @@ A shared contact alone isn't enough, because households and offices share phones
 accents, punctuation and placeholders are set aside, two keys are linked if they have
 
 * the same full name, and the same email or phone (the other is new);
-* the same first name, and the same email or phone if that isn't an office's (the surname is new too);
-* the same first name and customer number in the source (all contacts are new or missing);
-* the same email, or the same phone and no email, and full names one typo apart; or
-* the same full name, which some key has without a phone, and emails one mistyped letter apart.
+* the same first name, and the same email and phone or the same customer number (the surname is new);
+* the same email, or the same phone and no email, and full names one typo apart, unless their phones or numbers differ
+  or both spellings are well established; or
+* the same full name, which some key has without a phone, and emails one mistyped letter apart, unless their numbers
+  differ.
+
+Once those links have merged the spellings, it is known how many people use each contact. Two of them with the same
+first name are then one whose surname changed, unless their numbers differ or so many use the contact that a namesake
+is to be expected among them.
 
 Every rule is an equality of derived match keys. So no two records are ever compared, and a block of any size
 costs one edge per record. A person is all the keys that such links connect.
 """
 
 import unicodedata
-from functools import partial
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +33,22 @@ from tallyhouse.models.silver import CUSTOMER_DETAILS, key_of, transaction
 from tallyhouse.operators.components import connected_components, relabel
 from tallyhouse.operators.skew import look_up
 from tallyhouse.operators.slices import with_group_totals
-from tallyhouse.session import concurrently
 from tallyhouse.sources.rows import MISSING_TOKENS
 from tallyhouse.storage.scratch import stage
 
-# An email or phone that more names than this share is taken for an office's, where first names repeat by chance.
-HOUSEHOLD_NAMES = 8
+# A spelling is no typo if it is on more than one sale, and on this share of as many as its contact's commonest key has.
+ESTABLISHED_SHARE = 0.1
+
+# A first name and one contact link two people while fewer namesakes than this would share the contact by chance.
+CHANCE_NAMESAKES = 0.2
+
+# Before any records are seen, a first name is taken to be one of this many that are equally common.
+_PRIOR_FIRST_NAMES = 200
 
 _CONTACTS = ("email", "phone")
 
-# Shorter texts are too easily one letter away from somebody else's.
-MIN_LENGTH_FOR_TYPOS = 10
+# What may speak against the links of a block: two different values of any of these that its rule heeds.
+_WITNESSES = ("phone", "number", "established_name")
 
 
 def match_customers(bronze: DataFrame) -> DataFrame:
@@ -47,8 +59,10 @@ def match_customers(bronze: DataFrame) -> DataFrame:
     """
     # Staging fixes the serial numbers, which are cheaper to shuffle and to aggregate than the ids.
     records = stage(_records(bronze).withColumn("serial", F.monotonically_increasing_id()))
-    labels = connected_components(_links(stage(_match_keys(_with_context(records)))))
-    clustered = relabel(records.withColumnRenamed("serial", "cluster"), labels, "cluster")
+    known = _with_context(records)
+    spellings = connected_components(_links(_spelling_keys(known)))
+    renamings = connected_components(_links(_renaming_keys(stage(relabel(known, spellings, "serial")))))
+    clustered = relabel(stage(relabel(records, spellings, "serial")), renamings, "serial")
 
     def candidate(detail: str) -> Column:
         standing = ((F.col("rows") > 1).alias("confirmed"), "last_landed", "customer_id")
@@ -56,7 +70,7 @@ def match_customers(bronze: DataFrame) -> DataFrame:
 
     best = {f"best_{name}": (F.max, candidate(name)) for name in CUSTOMERS.attributes}
     totals = {"person_id": (F.min, "customer_id"), "member_count": (F.sum, F.lit(1)), **best}
-    people = with_group_totals(clustered, ["cluster"], salt_by="customer_id", **totals)
+    people = with_group_totals(clustered, ["serial"], salt_by="customer_id", **totals)
     details = (F.col(f"best_{name}.value").alias(name) for name in CUSTOMERS.attributes)
     return people.select("customer_id", "person_id", "member_count", *details)
 
@@ -115,50 +129,61 @@ def _with_context(records: DataFrame) -> DataFrame:
     """
     parts = ("first_name", "last_name")
     main_contact = F.coalesce(*_CONTACTS, F.format_string("nobody else's %d", "serial"))
-    known = records.select("serial", "number", *CUSTOMERS.attributes, main_contact.alias("contact"))
+    number = F.col("number").cast("string")
+    known = records.select("serial", "rows", number, *CUSTOMERS.attributes, main_contact.alias("contact"))
     extremes = {f"min_{part}": (F.min, part) for part in parts} | {f"max_{part}": (F.max, part) for part in parts}
     agreed = {part: F.col(f"min_{part}").eqNullSafe(F.col(f"max_{part}")) for part in parts}
-    named = stage(
-        with_group_totals(known, ["contact"], salt_by="serial", **extremes)
+    is_established = F.col("rows") > F.greatest(F.lit(1), ESTABLISHED_SHARE * F.col("most_rows"))
+    return stage(
+        with_group_totals(known, ["contact"], salt_by="serial", most_rows=(F.max, "rows"), **extremes)
         .withColumns({part: F.coalesce(part, F.when(agreed[part], F.col(f"min_{part}"))) for part in parts})
         .withColumns({"full_name": F.concat(*parts), "names_vary": ~(agreed["first_name"] & agreed["last_name"])})
-        .drop(*extremes)
+        .withColumn("established_name", F.when(is_established, F.col("full_name")))
+        .drop("most_rows", *extremes)
     )
-    context = {contact: _offices(named, contact) for contact in _CONTACTS}
-    context["full_name"] = named.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_keys"))
-    staged = concurrently(records.sparkSession, (partial(stage, table) for table in context.values()))
-    for column, table in zip(context, staged, strict=True):
-        named = look_up(named, table, column, "left")
-    return named
-
-
-def _offices(named: DataFrame, contact: str) -> DataFrame:
-    names = named.groupBy(contact).agg(F.count_distinct("full_name").alias(f"{contact}_office_size"))
-    return names.where(F.col(f"{contact}_office_size") > HOUSEHOLD_NAMES)
 
 
-def _match_keys(records: DataFrame) -> DataFrame:
-    """Each record's `serial` once for each `match_key`. Typo variants are made only where they can link something."""
+def _key(rule: str, *parts: Column | str, unless_differing: Sequence[str] = ()) -> Column:
+    """A match key's `text`, which is null if any part is, and the values of the witnesses that its rule heeds."""
+    text = F.concat(F.lit(rule), *(piece for part in parts for piece in (F.lit("\n"), part)))
+    witnesses = (name if name in unless_differing else F.lit(None).cast("string").alias(name) for name in _WITNESSES)
+    return F.struct(text.alias("text"), *witnesses)
 
-    def key(rule: str, *parts: Column | str) -> Column:
-        return F.concat(F.lit(rule), *(piece for part in parts for piece in (F.lit("\n"), part)))
 
-    exact = F.array(
-        *(key("full name", "full_name", each) for each in _CONTACTS),
-        *(F.when(F.isnull(f"{each}_office_size"), key("first name", "first_name", each)) for each in _CONTACTS),
-        key("number", "first_name", F.col("number").cast("string")),
-    )
+def _spelling_keys(records: DataFrame) -> DataFrame:
+    """Each record's `serial` with each of its keys. Typo variants are made only where they can link something."""
+    phoneless = stage(records.where("phone IS NULL").groupBy("full_name").agg(F.count("*").alias("phoneless_keys")))
     names = _typo_variants(F.when(F.col("names_vary"), F.col("full_name")))
     emails = _typo_variants(F.when(F.col("phoneless_keys") > 0, F.col("email")))
+
+    def name_typo(name: Column) -> Column:
+        # Where a household's phones or numbers differ, a typo still finds the member who has the same one.
+        scopes = {"name typo": (), "name typo by phone": ("phone",), "name typo by number": ("number",)}
+        keys = (_key(rule, name, "contact", *scope, unless_differing=_WITNESSES) for rule, scope in scopes.items())
+        return F.array(*keys)
+
     keys = F.concat(
-        exact,
-        F.transform(names, lambda name: key("name typo", name, "contact")),
-        F.transform(emails, lambda email: key("email typo", "full_name", email)),
+        F.array(*(_key("full name", "full_name", each) for each in _CONTACTS)),
+        F.array(_key("contacts", "first_name", *_CONTACTS), _key("number", "first_name", "number")),
+        F.flatten(F.transform(names, name_typo)),
+        F.transform(emails, lambda email: _key("email typo", "full_name", email, unless_differing=["number"])),
     )
+    return look_up(records, phoneless, "full_name", "left").select("serial", F.inline(keys))
+
+
+def _renaming_keys(records: DataFrame) -> DataFrame:
+    """The keys of first name and contact that a namesake is unlikely to have too. A `serial` is now one person."""
+    named = records.where("first_name IS NOT NULL")
+    uses = named.select("serial", "first_name", "number", F.explode(F.array(*_CONTACTS)).alias("contact"))
+    uses = stage(uses.where("contact IS NOT NULL").distinct())
+    users = stage(uses.groupBy("contact").agg(F.count_distinct("serial").alias("users")).where("users > 1"))
+    bearers = stage(named.groupBy("first_name").agg(F.count_distinct("serial").alias("bearers")))
+    # The two who might be one person don't count towards how common their name is.
+    name_share = (F.col("bearers") - 1) / (bearers.agg(F.sum("bearers")).scalar() + _PRIOR_FIRST_NAMES)
     return (
-        records.select("serial", F.explode(keys).alias("text"))
-        .where("text IS NOT NULL")
-        .select("serial", F.unhex(F.md5("text")).alias("match_key"))
+        look_up(look_up(uses, users, "contact"), bearers, "first_name", keys_from=uses)
+        .where((F.col("users") - 1) * name_share < CHANCE_NAMESAKES)
+        .select("serial", F.inline(F.array(_key("first name", "first_name", "contact", unless_differing=["number"]))))
     )
 
 
@@ -171,12 +196,17 @@ def _typo_variants(text: Column) -> Column:
     def without(at: Column) -> Column:
         return F.when(~text.substr(at, F.lit(1)).between("0", "9"), F.overlay(text, F.lit(""), at, 1))
 
-    length = F.length(text)
-    variants = F.transform(F.sequence(F.lit(1), length + 1), without)
-    return F.when(length >= MIN_LENGTH_FOR_TYPOS, variants).otherwise(F.array())
+    return F.coalesce(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without), F.array())
 
 
-def _links(keyed: DataFrame) -> DataFrame:
-    """An edge from each record to the first one with the same match key. Most keys are one record's and drop out."""
-    blocks = keyed.groupBy("match_key").agg(F.min("serial").alias("a"), F.max("serial").alias("last"))
-    return keyed.join(stage(blocks.where("a < last")), "match_key").selectExpr("a", "serial AS b")
+def _links(keys: DataFrame) -> DataFrame:
+    """An edge from each record to the first one with the same match key, unless that block's witnesses disagree.
+
+    Most keys are one record's and drop out.
+    """
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in _WITNESSES)
+    keyed = stage(keys.where("text IS NOT NULL").select("serial", F.unhex(F.md5("text")).alias("match_key"), *hashes))
+    agreed = reduce(and_, (F.min(name).eqNullSafe(F.max(name)) for name in _WITNESSES))
+    links = (agreed & (F.min("serial") < F.max("serial"))).alias("links")
+    blocks = stage(keyed.groupBy("match_key").agg(F.min("serial").alias("a"), links).where("links"))
+    return look_up(keyed, blocks, "match_key").selectExpr("a", "serial AS b")

@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import join_null_safe, scan_bytes
@@ -40,54 +39,33 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
     )
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The `values` of a key whose rows a join deals out, and into how many `pieces`. They affect no result."""
-
-    values: tuple = ()
-    pieces: int = 1
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str | Column) -> "HotKeys":
-        """Found in a sample of the key column."""
-        counts = rows.select(key).toDF("value").sample(_SAMPLED_SHARE, seed=0).groupBy("value").count()
-        common = counts.where(F.col("count") >= _PIECE_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).take(MAX_PIECES)
-        if not common:
-            return cls()
-        pieces = math.ceil(common[0]["count"] / _SAMPLED_SHARE / _PIECE_ROWS)
-        return cls(tuple(row.value for row in common if row.value is not None), min(pieces, MAX_PIECES))
-
-    def salt(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the `_salt` of each row's piece."""
-        # The task's number spreads even exact copies, and unlike a random number it is the same in a redone task.
-        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._pieces_of(key)))
-
-    def repeat(self, table: DataFrame, key: str) -> DataFrame:
-        """Repeat each entry with every `_salt` that its key has."""
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
-
-    def _pieces_of(self, key: str) -> Column:
-        return F.when(F.col(key).isNull() | F.col(key).isin(list(self.values)), self.pieces).otherwise(1)
-
-
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """A shuffled inner or left (outer, semi or anti) join where null equals null, and hot keys span many tasks.
 
-    An extra pass over the key column finds the hot keys. Where `rows` are dear to compute, name as `keys_from` a
-    stored table that has the same column.
+    The hot keys are found in a sample of the key columns, which affects the plan and never the result. Their rows are
+    salted, and the table's entries for them are repeated for every salt. Where `rows` are dear to compute, name as
+    `keys_from` a stored table that has the same keys.
     """
-    hot = HotKeys.of(rows if keys_from is None else keys_from, key)
-    if hot.pieces == 1:
-        return join_null_safe(rows, table, [key], how)
-    return join_null_safe(hot.salt(rows, key), hot.repeat(table, key), [key, "_salt"], how).drop("_salt")
+    on = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(*on)
+    sample = (rows if keys_from is None else keys_from).select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0)
+    sizes = sample.groupBy("hash").agg((F.count("*") / _SAMPLED_SHARE).alias("rows"))
+    hot = dict(sizes.where(F.col("rows") > _PIECE_ROWS).orderBy(F.desc("rows")).take(MAX_PIECES))
+    if not hot:
+        return join_null_safe(rows, table, on, how)
+    salts = F.when(key_hash.isin(*hot), min(math.ceil(max(hot.values()) / _PIECE_ROWS), MAX_PIECES)).otherwise(1)
+    # The task's number spreads even exact copies, and unlike a random number it is the same when a task is redone.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """As `salted_join`, with a stored table of short values. The table is broadcast while its files are small."""
     if scan_bytes(table) <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(table), [key], how)
-    return salted_join(rows, table, key, how, keys_from)
+        return join_null_safe(rows, F.broadcast(table), [on] if isinstance(on, str) else on, how)
+    return salted_join(rows, table, on, how, keys_from)

@@ -14,6 +14,7 @@ from tests.comparison import stated
 from tests.samples import frame, landed
 
 HOME, OFFICE = "+999-555-0101", "+999-555-0900"
+SURNAME = "Featherstonehaughborne"
 
 # Each person's sales, oldest first: first name, last name, email, phone and the source's customer number.
 PEOPLE = {
@@ -45,6 +46,23 @@ PEOPLE = {
     "one of a household": [("Bram", "Yewtree", "yewtrees@shop.example", HOME, None)],
     "the other of the household": [("Sunniva", "Yewtree", "yewtrees@shop.example", HOME, None)],
     "either of the household": [(None, "Yewtree", "yewtrees@shop.example", HOME, None)],
+    "short name": [
+        ("John", "Doe", "doe@shop.example", "+999-555-0177", None),
+        ("Jhon", "Doe", "doe@shop.example", "+999-555-0177", None),
+    ],
+    "often mistyped, then married": [
+        *[("Wilhelmina", SURNAME, "mina@shop.example", None, None)] * 3,
+        *(("Wilhelmina", SURNAME[:at] + SURNAME[at + 1 :], "mina@shop.example", None, None) for at in range(20)),
+        ("Wilhelmina", "Oakes", "mina@shop.example", "+999-555-0188", None),
+    ],
+    "husband with his own phone": [
+        ("Mario", "Rossini", "rossini@shop.example", "+999-555-0191", 91.0),
+        ("Mari", "Rossini", "rossini@shop.example", "+999-555-0191", None),
+    ],
+    "wife with her own phone": [("Maria", "Rossini", "rossini@shop.example", "+999-555-0192", 92.0)],
+    "regular": [("Paul", "Verne", "vernes@shop.example", "+999-555-0193", None)] * 4,
+    "regular a letter away": [("Paula", "Verne", "vernes@shop.example", "+999-555-0193", None)] * 2,
+    "clerk who married": [("Robin", surname, "desk0@firm.example", OFFICE, None) for surname in ("Ash", "Whitlock")],
     "namesake": [("Lee", "Ashgrove", "lee.ashgrove1@shop.example", None, None)],
     "other namesake": [("Lee", "Ashgrove", "lee.ashgrove2@shop.example", None, None)],
     "placeholders": [("Kit", "Ember", "N/A", "000", float("nan"))],
