@@ -1,21 +1,27 @@
 """The command line. The master and all other Spark settings come from `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.registry import FACTS, LAYERS, MODELS
+from tallyhouse.models.registry import FACTS, LAYERS, MODELS, model_shapes
 from tallyhouse.operators.frames import RefusedDataError, refuse_any
 from tallyhouse.plans.backlog import replay_backlog
 from tallyhouse.plans.build import BuildResult, QualityGateError
 from tallyhouse.plans.catalog import publish_to_catalog
-from tallyhouse.plans.elt import RetryPolicy, run_elt
+from tallyhouse.plans.elt import BUILD_SECONDS, RetryPolicy, build_in_time, run_elt
 from tallyhouse.plans.quarantine import release_resolved
+from tallyhouse.plans.reports import data_dictionary
+from tallyhouse.plans.trial import Trial
+from tallyhouse.plans.upkeep import obsolete_data, stored_tables
 from tallyhouse.plans.warehouse import PRODUCTION, Warehouse
-from tallyhouse.quality.declared_rules import run_declared_rules
+from tallyhouse.quality.declared_rules import checks_of_rules, rules_of_checks, run_declared_rules
+from tallyhouse.quality.suite import WAREHOUSE_CHECKS
 from tallyhouse.queries.directory import all_queries
 from tallyhouse.schemas import FEED_SCHEMA, RULES_SCHEMA, SchemaMismatchError
 from tallyhouse.session import session_builder
@@ -67,13 +73,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.warehouse,
         options.target,
         user=options.user,
-        check_changes_only=options.check_changes_only,
-        gate_from=options.gate_from,
-        take_late_rows=options.take_late_rows,
-        strict=options.strict,
         hold_back=options.hold_back,
         missing_tokens=MISSING_TOKENS if options.null_placeholders else (),
-        retry=RetryPolicy(retries=options.retries),
+        **_build_options(spark, options),
     )
     _print_statuses(build)
 
@@ -107,18 +109,33 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring models up to date from the landing table, and check them."""
-    build = _warehouse(spark, options).build(
+    build = build_in_time(
+        Warehouse(spark, options.warehouse, options.target, options.user, options.landing_table),
         options.select,
-        check_changes_only=options.check_changes_only,
-        gate_from=options.gate_from,
-        take_late_rows=options.take_late_rows,
         full_refresh=options.full_refresh,
         skip_static=not options.rebuild_calendar,
-        strict=options.strict,
+        **_build_options(spark, options),
     )
     _print_statuses(build)
 
 
+def _try(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build changed models and what they feed in a developer's schemas, and compare them with the given target's."""
+    changes = {name: resolve_name(function) for name, function in options.change}
+    trial = Trial(_warehouse(spark, options), options.developer, changes)
+    _deliver(trial.differences(trial.build()), options)
+
+
+def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List every field of the published models with its description, its checks and its nulls."""
+    _deliver(data_dictionary(_warehouse(spark, options)), options)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the standard checks as a table of rules, to start one's own from."""
+    _deliver(rules_of_checks(spark, WAREHOUSE_CHECKS), options)
+
+
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Catch the fact table up on the hours of a feed that were never run."""
     feed = read_parquet(spark, options.feed, FEED_SCHEMA)
@@ -147,7 +164,7 @@ def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Point the catalog's views at the current version of every model."""
+    """Publish every model in the catalog, where it then follows each load and build."""
     publish_to_catalog(_warehouse(spark, options))
 
 
@@ -158,21 +175,31 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite every table that has taken merges, so that reading it is a plain scan again."""
-    for table in _warehouse(spark, options).stored_tables():
+    """Rewrite every table that has taken merges, into few files that are in order."""
+    for table in stored_tables(_warehouse(spark, options)):
         table.compact()
 
 
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the data folders that recent versions of the tables no longer need."""
-    for table in _warehouse(spark, options).stored_tables():
-        for location in table.obsolete_parts(options.keep_versions):
-            print(location)
+    """List the data folders and files that recent versions of the tables no longer need."""
+    for location in obsolete_data(_warehouse(spark, options), options.keep_versions):
+        print(location)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job or report on a folder of input tables."""
-    _deliver(all_queries()[options.name](spark, options.data), options)
+    query, stores = all_queries()[options.name], {"store": options.store} if options.store else {}
+    if stores and "store" not in inspect.signature(query).parameters:
+        sys.exit(f"error: {options.name} keeps nothing besides its result; use --output")
+    _deliver(query(spark, options.data, **stores), options)
+
+
+def _build_options(spark: SparkSession, options: argparse.Namespace) -> dict:
+    checks = WAREHOUSE_CHECKS
+    if options.rules:
+        checks = checks_of_rules(read_parquet(spark, options.rules, RULES_SCHEMA), model_shapes(spark))
+    flags = {name: getattr(options, name) for name in ("check_changes_only", "gate_from", "take_late_rows", "strict")}
+    return {"checks": checks, "seconds": options.time_limit or None, "retry": RetryPolicy(options.retries), **flags}
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -205,6 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     checking.add_argument("--check-changes-only", action="store_true", help="check the new rows and not whole tables")
     building.add_argument("--take-late-rows", action="store_true", help="also merge new rows with old stamps")
     building.add_argument("--strict", action="store_true", help="fail on invalid dates and numbers")
+    building.add_argument("--rules", help="Parquet table of rules to check in place of the standard ones")
+    building.add_argument("--time-limit", type=float, default=BUILD_SECONDS, help="seconds for a build; 0 for any")
+    building.add_argument("--retries", type=int, default=RetryPolicy.retries, help="further tries of a failed stage")
     placeholders = argparse.ArgumentParser(add_help=False)
     placeholders.add_argument("--null-placeholders", action="store_true", help="read 'N/A' and the like as null")
     result = argparse.ArgumentParser(add_help=False)
@@ -219,7 +249,6 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, where, building, placeholders)
     run.add_argument("source", help="a CSV export, or a folder of them")
     run.add_argument("--hold-back", action="store_true", help="land nothing of a file that fails its checks")
-    run.add_argument("--retries", type=int, default=RetryPolicy.retries, help="further tries of a failed stage")
 
     command("import", _import, where).add_argument("table", help="Parquet file or folder")
 
@@ -236,6 +265,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these models")
     build.add_argument("--full-refresh", action="store_true", help="rebuild incremental tables from scratch")
     build.add_argument("--rebuild-calendar", action="store_true", help="write the static calendar even if it exists")
+    build.add_argument("--landing-table", help="Parquet table that another system keeps, to read where it lies")
+
+    trial = command("try", _try, where, result)
+    trial.add_argument("developer", help="owner of the schemas to build in")
+    trial.add_argument("--change", nargs=2, action="append", required=True, metavar=("MODEL", "MODULE:FUNCTION"))
 
     replay = command("replay", _replay, where)
     replay.add_argument("feed", help="Parquet file or folder")
@@ -247,6 +281,8 @@ def _parser() -> argparse.ArgumentParser:
     dump.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     command("check", _check, where, result).add_argument("rules", help="Parquet file or folder")
+    command("rules", _rules, result)
+    command("describe", _describe, where, result)
     command("release", _release, where, result)
     command("publish", _publish, where)
     command("sql", _sql, where, result).add_argument("statement")
@@ -256,4 +292,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="folder of input tables")
+    query.add_argument("--store", help="folder for the models, sketches and quarantines that the query keeps")
     return parser

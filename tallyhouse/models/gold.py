@@ -29,6 +29,11 @@ def transaction_fct(silver: DataFrame) -> DataFrame:
     return silver.select(*FACT_COLUMNS)
 
 
+def distinct_facts(silver: DataFrame) -> DataFrame:
+    """A variant of the fact table that takes facts which are equal in everything for one sale submitted twice."""
+    return transaction_fct(silver).distinct()
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension whose `attributes` are the parts of the natural key behind the fact's `foreign_key`."""

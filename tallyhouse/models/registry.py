@@ -4,10 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models import bronze, gold, silver
 from tallyhouse.models.marts import MARTS
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.schemas import LANDING_SCHEMA
 
 LAYERS = ("bronze", "silver", "gold", "data_marts")
 
@@ -25,6 +28,7 @@ class Model:
     An incremental model has one input. New rows of it go through `define_changes` if there is one, else
     through `define`, and are merged on `key`. If the model `follows_mark`, rows are new when they landed after its
     high-water mark, and get the build's load time. Otherwise it takes whatever was landed and keeps those stamps.
+    Its files are grouped by `cluster_by`, which its key determines, so that a merge has few of them to look at.
     """
 
     name: str
@@ -35,20 +39,25 @@ class Model:
     key: tuple[str, ...] = ()
     define_changes: Callable[[DataFrame], DataFrame] | None = None
     follows_mark: bool = True
+    cluster_by: str | None = None
 
 
 _BY_ID = ("transaction_id",)
 
+# A sale's day is hashed into its surrogate key.
+_SALES = {"key": _BY_ID, "cluster_by": "transaction_date"}
+_CLEANED_SALES = {"define_changes": silver.transaction_changes, **_SALES}
+
 # A stage needs only earlier stages, so its models can be built side by side.
 STAGES = (
     (Model(BRONZE, "bronze", "view", ("landing",), bronze.customer_transactions),),
     (
         Model(QUARANTINE, "bronze", "incremental", (BRONZE,), bronze.missing_quantity, _BY_ID, follows_mark=False),
-        Model(SILVER, "silver", "incremental", (BRONZE,), silver.transaction, _BY_ID, silver.transaction_changes),
+        Model(SILVER, "silver", "incremental", (BRONZE,), silver.transaction, **_CLEANED_SALES),
         Model(CALENDAR, "gold", "table", (), gold.date_dim),
     ),
     (
-        Model(FACTS, "gold", "incremental", (SILVER,), gold.transaction_fct, _BY_ID),
+        Model(FACTS, "gold", "incremental", (SILVER,), gold.transaction_fct, **_SALES),
         *(Model(each.name, "gold", "incremental", (SILVER,), each.members, ("id",)) for each in gold.DIMENSIONS),
     ),
     tuple(Model(mart.name, "data_marts", "view", (FACTS, mart.dimension), mart.revenue) for mart in MARTS),
@@ -56,3 +65,14 @@ STAGES = (
 
 MODELS = {model.name: model for stage in STAGES for model in stage}
 INCREMENTAL_MODELS = tuple(name for name, model in MODELS.items() if model.materialization == "incremental")
+
+
+def model_shapes(spark: SparkSession) -> dict[str, DataFrame]:
+    """Each model over no sales at all, which tells its columns and their types before anything is built."""
+    types = {field.name: field.dataType.simpleString() for field in LANDING_SCHEMA}
+    shapes = {"landing": literal_rows(spark, [], **types)}
+    for name, model in MODELS.items():
+        rows = model.define(*([shapes[each] for each in model.inputs] or [spark]))
+        is_stamped = model.materialization == "incremental"
+        shapes[name] = rows.withColumn("load_timestamp", moment_literal(None)) if is_stamped else rows
+    return {name: shapes[name] for name in MODELS}

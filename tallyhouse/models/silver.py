@@ -9,7 +9,6 @@ from tallyhouse.functions.dates import date_layout, date_outcome, parse_date
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.numbers import amount_kind, parse_amount, quantity_kind, round_to_int
 from tallyhouse.functions.text import blank_to_null
-from tallyhouse.operators.frames import refuse_any
 from tallyhouse.operators.merge import latest_per_key
 
 CUSTOMER_DETAILS = ("customer_first_name", "customer_last_name", "customer_email", "customer_phone")
@@ -117,9 +116,13 @@ def invalid_values(bronze: DataFrame) -> DataFrame:
     )
 
 
-def refuse_invalid_values(bronze: DataFrame) -> None:
-    """Strict mode: fail on the values that would otherwise become null without being missing."""
-    refuse_any(invalid_values(bronze), "some dates or numbers are invalid")
+def grouped_by_day(bronze: DataFrame) -> DataFrame:
+    """Deal the rows out by the text of their day, so that what is written from them has few days in each file.
+
+    A day that is too large for one task is split.
+    """
+    day = F.substring(F.trim("transaction_date"), 1, len("2024-01-31"))
+    return bronze.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
 
 
 @cache

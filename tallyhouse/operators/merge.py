@@ -1,15 +1,21 @@
 """Building blocks of incremental, keyed merges."""
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
+from tallyhouse.operators.skew import look_up, salted_join
 
 # Keys are ids of at most a few dozen bytes, so this many make a broadcast of about a hundred megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Up to this many values are sought in a scan one by one. Of more, it is told only their range.
+MAX_SOUGHT_VALUES = 200
+
 
 def high_water_mark(rows: DataFrame, stamp: str = "load_timestamp") -> str | None:
     """The greatest stamp, as text; None if there are no rows."""
@@ -29,33 +35,69 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*(name if name in key else f"latest.{name}" for name in columns))
 
 
-def without_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that an upsert of the changes keeps. A null key matches nothing."""
-    return stored.join(changes.select(*key), list(key), "left_anti")
-
-
 def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Both states of an upsert from one scan: every row once, flagged as present `before` it and `after` it.
+    """Both states of an upsert: every row once, flagged as present `before` it and `after` it.
 
-    The changes must have one row per key.
+    The changes must be a stored table with one row per key, and no key may be null.
     """
     replaced = changes.select(*key, F.lit(False).alias("after"))
-    old = stored.join(replaced, list(key), "left").fillna(True, ["after"]).withColumn("before", F.lit(True))
+    old = look_up(stored, replaced, key, "left").fillna(True, ["after"]).withColumn("before", F.lit(True))
     return changes.withColumns({"before": F.lit(False), "after": F.lit(True)}).unionByName(old)
 
 
-def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `wanted`, which should be cheap to count.
+class Keys:
+    """The keys of some rows, measured so that they can be sought in a large table. A null key matches nothing.
 
-    Few keys are broadcast, so that a large table is scanned but not shuffled. More get a shuffled join, ahead of
-    which a hot key shrinks to a row per task.
+    The rows should be cheap to read. `cluster_by` is the column by which the table's files are ordered: by default the
+    last of the key, or else any that the key determines. Its values go into the scan as constants, so that the reader
+    skips what lies elsewhere. Few keys are broadcast, and the table isn't shuffled. More get a salted join.
     """
-    keys = wanted.select(*key)
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
-    return stored.join(keys, list(key), "left_semi")
-
 
-def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least the rows that are `matching`, ahead of a join. The others are dropped if that takes no shuffle."""
-    keys = wanted.select(*key)
-    return stored.join(F.broadcast(keys), list(key), "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else stored
+    def __init__(self, rows: DataFrame, key: Sequence[str], cluster_by: str | None = None):
+        self._key, self._column = list(key), cluster_by or key[-1]
+        self._rows = rows.where(reduce(and_, map(F.isnotnull, key)))
+        column = F.col(self._column)
+        self._extent = self._rows.agg(
+            F.count("*").alias("rows"),
+            F.count_if(column.isNull()).alias("nulls"),
+            F.approx_count_distinct(column, 0.25).alias("values"),
+            F.min(column).cast("string").alias("least"),
+            F.max(column).cast("string").alias("greatest"),
+        ).first()
+        self.count = self._extent.rows
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        return self._join(stored.where(self._nearby), "left_semi")
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """At least the rows that are `matching`, ahead of a join. The others are dropped if that takes no shuffle."""
+        return self.matching(stored) if self.count <= MAX_BROADCAST_KEYS else stored.where(self._nearby)
+
+    def lacking(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have none of the keys."""
+        return self._join(stored, "left_anti")
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        keys = self._rows.select(self._key)
+        if self.count <= MAX_BROADCAST_KEYS:
+            return stored.join(F.broadcast(keys), self._key, how).select(stored.columns)
+        return salted_join(stored, keys.distinct(), self._key, how)
+
+    @cached_property
+    def _nearby(self) -> str:
+        """A condition that every row with one of the keys meets, in a form that Parquet statistics can answer."""
+        column, kind = f"`{self._column}`", self._rows.schema[self._column].dataType.simpleString()
+
+        def constant(text: str) -> str:
+            return f"CAST(string(X'{text.encode().hex()}') AS {kind})"
+
+        terms = [f"{column} IS NULL" if self._extent.nulls else "false"]
+        if self._extent.least is None:
+            return terms[0]
+        if self._extent["values"] <= MAX_SOUGHT_VALUES:
+            values = self._rows.selectExpr(f"string({column})").dropna().distinct().take(MAX_SOUGHT_VALUES + 1)
+            if len(values) <= MAX_SOUGHT_VALUES:
+                return " OR ".join(terms + [f"{column} = {constant(value)}" for (value,) in values])
+        least, greatest = constant(self._extent.least), constant(self._extent.greatest)
+        return f"{terms[0]} OR {column} >= {least} AND {column} <= {greatest}"

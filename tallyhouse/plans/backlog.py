@@ -1,16 +1,20 @@
 """Catching the fact table up on hourly deliveries that were never run."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start, moment_literal, utc_moment
 from tallyhouse.models.gold import FACT_COLUMNS
 from tallyhouse.models.silver import transaction_changes
-from tallyhouse.operators.merge import high_water_mark, latest_per_key, newer_than
+from tallyhouse.operators.merge import latest_per_key, newer_than
 from tallyhouse.plans.increments import cursor_of
 from tallyhouse.sources.rows import DELIVERY_ORDER, loadable_rows
 from tallyhouse.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def replay_backlog(facts: Table, feed: DataFrame, through_hour: str | None = None) -> None:
     """Leave the facts as if each clock hour of the feed past their mark had been cleaned and merged in turn.
@@ -18,15 +22,19 @@ def replay_backlog(facts: Table, feed: DataFrame, through_hour: str | None = Non
     A later hour always overwrites an earlier one, so all hours fit in one merge: choose each transaction's row
     within its hour, then the last of those for each key. Written facts get their `last_run_hour`. The last
     hour done is published with them, and a later call goes on after it. While rows of an hour may still come,
-    keep that hour for later with `through_hour`.
+    keep that hour for later with `through_hour`. Rows that come for an hour already done are passed over, and logged.
     """
     stored = facts.current()
     hour_done = stored.progress.get("last_run_hour")
     backlog = newer_than(loadable_rows(feed), cursor_of(stored).mark, "delivered_at")
     backlog = backlog.withColumn("hour", hour_start(F.col("delivered_at")))
-    backlog = newer_than(backlog, hour_done, "hour")
     if through_hour is not None:
-        backlog = backlog.where(F.col("hour") <= moment_literal(through_hour))
+        backlog = backlog.where(F.col("hour") <= F.greatest(moment_literal(through_hour), moment_literal(hour_done)))
+    is_done = F.col("hour") <= moment_literal(hour_done)
+    last_hour, seen, of_done = backlog.agg(F.max("hour").cast("string"), F.count("*"), F.count_if(is_done)).first()
+    if (late := of_done - stored.progress.get("replayed_rows", 0)) > 0:
+        log.warning("%d new rows of the feed are of hours up to %s, and are passed over", late, hour_done)
+    backlog = newer_than(backlog, hour_done, "hour")
 
     hourly_winners = latest_per_key(backlog, ["transaction_id", "hour"], DELIVERY_ORDER)
     changes = transaction_changes(hourly_winners.withColumnRenamed("delivered_at", "load_timestamp")).select(
@@ -34,4 +42,4 @@ def replay_backlog(facts: Table, feed: DataFrame, through_hour: str | None = Non
         utc_moment(F.current_timestamp()).alias("load_timestamp"),
         hour_start(F.col("landed_at")).alias("last_run_hour"),
     )
-    facts.merge(changes, {"last_run_hour": high_water_mark(backlog, "hour") or hour_done})
+    facts.merge(changes, {"last_run_hour": last_hour if seen > of_done else hour_done, "replayed_rows": seen})

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
-from tallyhouse.models.registry import BRONZE, LAYERS, MODELS, SILVER, STAGES, Model
-from tallyhouse.models.silver import refuse_invalid_values
-from tallyhouse.operators.frames import literal_rows, spread
+from tallyhouse.models.descriptions import documentation
+from tallyhouse.models.marts import MARTS
+from tallyhouse.models.registry import BRONZE, LAYERS, SILVER, STAGES, Model
+from tallyhouse.models.silver import grouped_by_day, invalid_values
+from tallyhouse.operators.frames import literal_rows, refuse_any
 from tallyhouse.plans.increments import Cursor, Increment, cursor_of, next_increment, unread_rows
+from tallyhouse.plans.inspection import marts_from_totals, model_report
 from tallyhouse.quality.checks import Check
-from tallyhouse.quality.suite import REPORT_COLUMNS, WAREHOUSE_CHECKS, warehouse_report
+from tallyhouse.quality.suite import REPORT_COLUMNS, WAREHOUSE_CHECKS
 from tallyhouse.session import JobPool, concurrently
-from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Snapshot, Table
 
 if TYPE_CHECKING:
@@ -29,6 +31,8 @@ if TYPE_CHECKING:
 
 log = logging.getLogger(__name__)
 
+_GRADES = ("pass", "warn", "error")
+
 
 @dataclass(frozen=True, kw_only=True)
 class BuildOptions:
@@ -36,13 +40,16 @@ class BuildOptions:
 
     Attributes:
         checks: The checks to run and record on the models that are built.
-        check_changes_only: Check only the rows that this build takes in or writes, and not the marts. That keeps the
-            cost in line with a delivery's, but misses a value that repeats an older row's.
-        gate_from: The layer from which a failed check stops the models that it feeds. Without one, none does.
+        check_changes_only: Check only the rows that this build takes in or writes, and not the marts. That grades a
+            delivery by itself, but misses a value that repeats an older row's.
+        gate_from: The layer from which a failed check stops the models that it feeds. Without one, none does. With
+            one, the marts go on showing what they did until a build ends without an error.
         full_refresh: Build the incremental tables whole, as the first time.
-        take_late_rows: Also merge the newly landed rows that are stamped at or before the high-water mark.
+        take_late_rows: Also merge the newly landed rows that are stamped at or before the high-water mark. Those
+            of a landing table that another system keeps can't be told from old rows.
         skip_static: Leave an existing calendar alone.
-        strict: Refuse invalid dates and numbers, which would otherwise become null.
+        strict: Refuse invalid dates and numbers, which would otherwise become null, and list them in
+            `Warehouse.invalid_values`.
     """
 
     checks: Sequence[Check] = WAREHOUSE_CHECKS
@@ -106,126 +113,158 @@ class Build:
         self.options = options
         self.result = BuildResult()
         self._landed: dict[Cursor | None, Increment] = {}
-        self._landed_lock = Lock()
+        self._lock = Lock()
 
     def run(self, selected: Collection[str]) -> BuildResult:
-        """A stage's checks run beside the next stage's writes, unless a gate has to wait for them."""
-        spark = self.warehouse.spark
+        """A stage's checks run beside the next stage's writes, unless a gate has to wait for them.
+
+        Only this thread sets a status, and only a gated build looks at one.
+        """
+        spark, views, is_gated = self.warehouse.spark, self.warehouse.views, self.options.gate_from is not None
+        if is_gated:
+            for mart in filter(self.warehouse.is_published, (mart.name for mart in MARTS)):
+                views.hold(mart)
+        to_come, unchecked = set(selected), [check for check in self.options.checks if check.model_name in selected]
         checking: list[Future] = []
         with JobPool(spark) as background:
             for stage in STAGES:
-                models = self._unblocked(model for model in stage if model.name in selected)
+                names = [model.name for model in stage if model.name in selected]
+                for name in names:
+                    self.result.status[name] = "skipped" if is_gated and self._is_blocked(name) else "pass"
+                models = [self.warehouse.models[name] for name in names if self.result.status[name] != "skipped"]
                 concurrently(spark, (partial(self._materialize, model) for model in models))
-                checking.append(background.submit(self._check, models, self._changed_rows(models)))
-                if self.options.gate_from:
-                    checking[-1].result()
-        self.result.checks = [row for job in checking for row in job.result()]
+
+                to_come.difference_update(names)
+                due = [check for check in unchecked if not to_come & {check.model_name, check.parent_name}]
+                unchecked = [check for check in unchecked if check not in due]
+                checking.append(background.submit(self._check, self._possible(due), self._changed_rows(due)))
+                if is_gated:
+                    self._record(checking.pop().result())
+            concurrently(spark, (partial(views.publish, mart.name) for mart in MARTS if self._may_show(mart.name)))
+        for job in checking:
+            self._record(job.result())
         if self.result.checks:
             report = literal_rows(spark, self.result.checks, **REPORT_COLUMNS)
             self.warehouse.check_results.merge(report.withColumn("checked_at", moment_literal(self.result.load_time)))
-        if self.options.gate_from and "error" in self.result.status.values():
+        if is_gated and "error" in self.result.status.values():
             raise QualityGateError(self.result)
         return self.result
 
-    def _unblocked(self, models: Iterable[Model]) -> list[Model]:
-        """The models that no error feeds. The others are marked as skipped."""
-        status, unblocked = self.result.status, []
-        for model in models:
-            if any(status.get(name) in ("error", "skipped") for name in model.inputs):
-                status[model.name] = "skipped"
-            else:
-                status[model.name] = "pass"
-                unblocked.append(model)
-        return unblocked
+    def _is_blocked(self, name: str) -> bool:
+        """Whether an error that has been recorded feeds the model, directly or not."""
+        inputs = [each for each in self.warehouse.models[name].inputs if each in self.warehouse.models]
+        return any(self.result.status.get(each) == "error" or self._is_blocked(each) for each in inputs)
+
+    def _may_show(self, mart: str) -> bool:
+        """A new mart needs only what feeds it to pass. Those that readers already have move on together, or stay."""
+        if self.result.status.get(mart) not in ("pass", "warn") or self._is_blocked(mart):
+            return False
+        return "error" not in self.result.status.values() or not self.warehouse.is_published(mart)
+
+    def _record(self, graded: Iterable[Row]) -> None:
+        for row in graded:
+            self.result.checks.append(row)
+            self.result.status[row.model_name] = max(self.result.status[row.model_name], row.status, key=_GRADES.index)
 
     def _materialize(self, model: Model) -> None:
+        """Write a table, or publish the bronze view. Marts are published after their checks."""
+        if model.name == BRONZE:
+            self.warehouse.views.publish(BRONZE)
         if model.materialization == "view":
-            self.warehouse.publish_view(model.name)
             return
         table = self.warehouse.table(model.name)
         before = after = table.snapshot()
         if model.materialization == "incremental":
             after = self._catch_up(model, table, None if self.options.full_refresh else before)
         elif before is None or not self.options.skip_static:
-            after = table.replace(model.define(self.warehouse.spark))
+            after = table.replace(model.define(self.warehouse.spark), {"documentation": documentation(model.name)})
         self.result.before[model.name], self.result.after[model.name] = before, after
         log.info("%s is at version %d", model.name, after.version)
 
     def _catch_up(self, model: Model, table: Table, stored: Snapshot | None) -> Snapshot:
         """Write what the table lacks, and publish its new cursor along with those rows."""
         cursor = cursor_of(stored)
-        rows, reached = self._changes(model, cursor)
-        if reached == cursor:
+        # Later deliveries are of recent days by themselves.
+        rows, reached = self._changes(model, cursor, by_day=cursor is None and model.cluster_by is not None)
+        if reached == cursor and (reached.version or reached.mark):
             return stored
         if model.follows_mark:
             rows = rows.withColumn("load_timestamp", moment_literal(self.result.load_time))
         write = table.merge if stored else table.replace
-        return write(rows, {"cursor": asdict(reached)})
+        return write(rows, {"cursor": asdict(reached), "documentation": documentation(model.name)})
 
-    def _changes(self, model: Model, cursor: Cursor | None) -> Increment:
-        """What the model makes of its input's rows past the cursor."""
+    def _changes(self, model: Model, cursor: Cursor | None, by_day: bool) -> Increment:
+        """What the model makes of its input's rows past the cursor. Silver rows may be grouped `by_day` on the way."""
         if model.inputs == (SILVER,):
-            rows, reached = self._new_in_silver(cursor)
+            rows, reached = self._new_in_silver(cursor, by_day)
         else:
             landed, reached = self._past_mark(cursor) if model.follows_mark else self._newly_landed(cursor)
-            rows = MODELS[BRONZE].define(landed)
+            rows = self.warehouse.models[BRONZE].define(landed)
         if model.name == SILVER:
-            rows = spread(rows, "transaction_id")
             if self.options.strict:
-                refuse_invalid_values(rows)
+                self._refuse_invalid_values(rows)
+            rows = grouped_by_day(rows) if by_day else rows
         define = model.define_changes if cursor and model.define_changes else model.define
         return Increment(define(rows), reached)
 
+    def _refuse_invalid_values(self, bronze: DataFrame) -> None:
+        with self._lock:
+            invalid = self.warehouse.invalid_values.replace(invalid_values(bronze))
+        refuse_any(invalid.read(), f"the values listed in {self.warehouse.invalid_values.folder} are invalid")
+
     def _newly_landed(self, cursor: Cursor | None) -> Increment:
-        stored = self.warehouse.landing.table.current()
+        stored = self.warehouse.landed()
         return Increment(unread_rows(BRONZE, stored, cursor), Cursor(BRONZE, stored.version, mark=None))
 
     def _past_mark(self, cursor: Cursor | None) -> Increment:
         """Finding the new mark is a Spark job, which the tables with the same cursor share."""
-        with self._landed_lock:
+        with self._lock:
             if cursor not in self._landed:
-                stored = self.warehouse.landing.table.current()
+                stored = self.warehouse.landed()
                 self._landed[cursor] = next_increment(BRONZE, stored, cursor, self.options.take_late_rows)
             return self._landed[cursor]
 
-    def _new_in_silver(self, cursor: Cursor | None) -> Increment:
+    def _new_in_silver(self, cursor: Cursor | None, by_day: bool) -> Increment:
         stored = self.warehouse.table(SILVER).snapshot()
         if stored is None:
-            return self._changes(MODELS[SILVER], cursor)
+            return self._changes(self.warehouse.models[SILVER], cursor, by_day)
         rows = unread_rows(SILVER, stored, cursor, stamp="landed_at")
         return Increment(rows, Cursor(SILVER, stored.version, cursor_of(stored).mark))
 
-    def _changed_rows(self, models: Sequence[Model]) -> dict[str, DataFrame] | None:
+    def _possible(self, checks: Iterable[Check]) -> list[Check]:
+        """Leave out the checks of skipped models, and relationships to models that neither exist nor are built."""
+        built = {name for name, status in self.result.status.items() if status != "skipped"}
+        return [
+            check
+            for check in checks
+            if check.model_name in built
+            and (check.parent_name in (None, *built) or self.warehouse.is_published(check.parent_name))
+        ]
+
+    def _changed_rows(self, checks: Iterable[Check]) -> dict[str, DataFrame] | None:
         """If only changes are checked: what the build wrote to these tables, or is about to take from bronze."""
         if not self.options.check_changes_only:
             return None
-        names = {model.name for model in models}
+        names = {check.model_name for check in checks}
         changed = {name: self.result.written_rows(name) for name in names & self.result.after.keys()}
         if BRONZE in names:
-            silver = None if self.options.full_refresh else self.warehouse.table(SILVER).snapshot()
-            changed[BRONZE] = self._past_mark(cursor_of(silver)).rows
+            silver = self.result.before.get(SILVER, self.warehouse.table(SILVER).snapshot())
+            changed[BRONZE] = self._past_mark(None if self.options.full_refresh else cursor_of(silver)).rows
         return changed
 
-    def _check(self, models: Sequence[Model], changed: dict[str, DataFrame] | None) -> list[Row]:
-        """Check the models side by side. A relationship to a model that isn't published is left out."""
-        names = {model.name for model in models} if changed is None else set(changed)
+    def _check(self, checks: Iterable[Check], changed: dict[str, DataFrame] | None) -> list[Row]:
+        """Check the models side by side, and return one graded row for each check."""
         due = defaultdict(list)
-        for check in self.options.checks:
-            if check.model_name in names and (not check.parent_name or self.warehouse.is_published(check.parent_name)):
+        for check in checks:
+            if changed is None or check.model_name in changed:
                 due[check.model_name].append(check)
-        if not due:
-            return []
-        with Scratch(self.warehouse.spark) as scratch:
-            subjects = self.warehouse.read_together(due, scratch) if changed is None else changed
-            jobs = (partial(self._grade, MODELS[name], subjects[name], checks) for name, checks in due.items())
-            return [row for rows in concurrently(self.warehouse.spark, jobs) for row in rows]
-
-    def _grade(self, model: Model, rows: DataFrame, checks: Sequence[Check]) -> list[Row]:
-        """Give the model the worst grade of its checks on these rows, and return one row for each check."""
-        parents = {check.parent_name: self.warehouse.read(check.parent_name) for check in checks if check.parent_name}
-        report = warehouse_report(parents | {model.name: rows}, checks)
-        if self.options.forgives(model.layer):
-            report = report.withColumn("status", F.when(F.col("status") == "pass", "pass").otherwise("warn"))
-        graded = report.collect()
-        self.result.status[model.name] = max((row.status for row in graded), key=("pass", "warn", "error").index)
-        return graded
+        given = marts_from_totals(self.warehouse, due) if changed is None else changed
+
+        def grade(name: str) -> list[Row]:
+            report = model_report(self.warehouse, due[name], given)
+            if self.options.forgives(self.warehouse.models[name].layer):
+                report = report.withColumn("status", F.when(F.col("status") == "pass", "pass").otherwise("warn"))
+            return report.collect()
+
+        reports = concurrently(self.warehouse.spark, (partial(grade, name) for name in due))
+        return [row for report in reports for row in report]

@@ -1,51 +1,95 @@
 """Publishing a warehouse in Spark's catalog, so that SQL can read `data_marts.agg_sales_monthly` and the like."""
 
+from collections.abc import Collection
+from typing import TYPE_CHECKING
+
 from tallyhouse.functions.money import REPORTED_TYPE
 from tallyhouse.models.marts import MARTS, Mart
-from tallyhouse.models.registry import BRONZE, FACTS, MODELS
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.models.registry import BRONZE, MODELS
 from tallyhouse.schemas import LANDING_COLUMNS
-from tallyhouse.storage.files import qualified
-from tallyhouse.storage.table import Snapshot
+from tallyhouse.storage.files import Journal, qualified
+from tallyhouse.storage.table import Part, Snapshot, in_files
+
+if TYPE_CHECKING:
+    from tallyhouse.plans.warehouse import Warehouse
+
+# The property of a catalog view that names the folder of the model that it shows.
+_OWNER = "tallyhouse.model"
 
 
-def publish_to_catalog(warehouse: Warehouse) -> None:
-    """Create or replace a catalog view for each published model. With a metastore they outlive the session.
+def publish_to_catalog(warehouse: "Warehouse") -> None:
+    """Create or replace a catalog view, with descriptions, for each published model.
 
-    The view of a table shows the version that is current now, so call this again after each load or build.
+    With a metastore they outlive the session. From now on they follow every load and build of this warehouse, until
+    another warehouse takes over their names.
     """
+    if not _enrolment(warehouse):
+        _enrolment(warehouse).append({})
+    for name in warehouse.published():
+        _create_view(warehouse, name)
+
+
+def refresh_catalog(warehouse: "Warehouse", names: Collection[str]) -> None:
+    """If the warehouse was published in the catalog, point these models' views at what they hold now."""
+    if not (names and _enrolment(warehouse)):
+        return
     spark = warehouse.spark
-    marts = {mart.name: mart for mart in MARTS}
+    for name in names:
+        view, folder = _full_name(warehouse, name), qualified(spark, warehouse.table(name).folder)
+        is_free = not spark.catalog.tableExists(view)
+        if is_free or spark.sql(f"SHOW TBLPROPERTIES {view} ('{_OWNER}')").first().value == folder:
+            _create_view(warehouse, name)
 
-    def full_name(name: str) -> str:
-        return f"`{warehouse.schema_name(MODELS[name].layer)}`.`{name}`"
 
-    for name in warehouse.published():
-        schema = warehouse.schema_name(MODELS[name].layer)
-        folder = qualified(spark, warehouse.folder(MODELS[name].layer))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION {{folder}}", folder=folder)
-        if name in marts:
-            select = _mart_sql(marts[name], full_name(FACTS), full_name(marts[name].dimension))
-        elif name == BRONZE:
-            select = f"SELECT {', '.join(LANDING_COLUMNS)} FROM ({_table_sql(warehouse.landing.table.current())})"
-        else:
-            select = _table_sql(warehouse.table(name).current())
-        spark.sql(f"CREATE OR REPLACE VIEW {full_name(name)} AS {select}")
+def model_sql(warehouse: "Warehouse", name: str) -> str:
+    """`Warehouse.read` as SQL."""
+    if warehouse.models[name].materialization != "view":
+        return _table_sql(warehouse.table(name).current())
+    if warehouse.models[name] != MODELS[name]:
+        raise ValueError(f"the changed view {name} has no SQL")
+    tables = [_table_sql(table) for table in warehouse.views.inputs(name)]
+    if name == BRONZE:
+        return f"SELECT {', '.join(LANDING_COLUMNS)} FROM ({tables[0]})"
+    return _mart_sql(next(mart for mart in MARTS if mart.name == name), *tables)
+
+
+def _enrolment(warehouse: "Warehouse") -> Journal:
+    return Journal(warehouse.spark, warehouse.folder("audit", "_catalog"))
+
+
+def _full_name(warehouse: "Warehouse", name: str) -> str:
+    return f"`{warehouse.schema_name(MODELS[name].layer)}`.`{name}`"
+
+
+def _create_view(warehouse: "Warehouse", name: str) -> None:
+    spark, layer, published = warehouse.spark, MODELS[name].layer, warehouse.documentation(name)
+    folder = _quoted(qualified(spark, warehouse.folder(layer)))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.schema_name(layer)}` LOCATION {folder}")
+    comments = {field: f" COMMENT {_quoted(text)}" for field, text in published["fields"].items()}
+    columns = ", ".join(f"`{field}`{comments.get(field, '')}" for field in warehouse.read(name).columns)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {_full_name(warehouse, name)} ({columns})
+        COMMENT {_quoted(published["description"])}
+        TBLPROPERTIES ('{_OWNER}' = {_quoted(qualified(spark, warehouse.table(name).folder))})
+        AS {model_sql(warehouse, name)}
+    """)
 
 
 def _table_sql(table: Snapshot) -> str:
     """`Snapshot.read` as SQL."""
-    locations = [qualified(table.spark, part.location) for part in table.parts]
-    scans = ["parquet.`{}`".format(location.replace("`", "``")) for location in locations]
-    key = ", ".join(table.key)
-    selects = []
-    for at, location in enumerate(locations):
+
+    def scan(part: Part) -> str:
+        location = qualified(table.spark, part.location)
         stored = table.spark.read.parquet(location).columns
         columns = ", ".join(f"`{name}`" if name in stored else f"NULL AS `{name}`" for name in table.schema.names)
-        later_keys = " UNION ALL ".join(f"SELECT {key} FROM {scan}" for scan in scans[at + 1 :] if key)
-        hidden = f" ANTI JOIN ({later_keys}) USING ({key})" if later_keys else ""
-        selects.append(f"SELECT {columns} FROM {scans[at]}{hidden}")
-    return " UNION ALL ".join(selects)
+        return f"SELECT {columns} FROM parquet.`{location.replace('`', '``')}` WHERE NOT {in_files(part.dropped)}"
+
+    columns, key = (", ".join(f"`{name}`" for name in names) for names in (table.schema.names, table.key))
+    rows = " UNION ALL ".join(map(scan, table.settled))
+    for later in map(scan, table.pending):
+        kept = f"SELECT /*+ BROADCAST(later) */ {columns} FROM ({rows}) ANTI JOIN ({later}) AS later USING ({key})"
+        rows = f"{later} UNION ALL {kept}"
+    return rows
 
 
 def _mart_sql(mart: Mart, facts: str, dimension: str) -> str:
@@ -53,7 +97,11 @@ def _mart_sql(mart: Mart, facts: str, dimension: str) -> str:
     groups = ", ".join(f"members.`{attribute}` AS `{name}`" for name, attribute in mart.groups.items())
     return f"""
         SELECT {groups}, CAST(round(sum(exact), 2) AS {REPORTED_TYPE}) AS {mart.measure}
-        FROM (SELECT {mart.foreign_key} AS member, sum(quantity * price) AS exact FROM {facts} GROUP BY ALL)
-        JOIN {dimension} AS members ON member = members.`{mart.dimension_key}`
+        FROM (SELECT {mart.foreign_key} AS member, sum(quantity * price) AS exact FROM ({facts}) GROUP BY ALL)
+        JOIN ({dimension}) AS members ON member = members.`{mart.dimension_key}`
         GROUP BY ALL
     """
+
+
+def _quoted(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

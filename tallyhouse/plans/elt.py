@@ -1,7 +1,7 @@
 """The recurring job: land the CSV exports, bring every layer up to date, check it and publish the marts."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from time import sleep
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.models.registry import LAYERS, MODELS
 from tallyhouse.plans.build import BuildOptions, BuildResult, QualityGateError
 from tallyhouse.plans.warehouse import PRODUCTION, Warehouse
+from tallyhouse.session import time_limit
 from tallyhouse.sources.exports import open_exports
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,26 @@ class RetryPolicy:
 
 DEFAULT_RETRIES = RetryPolicy()
 
+# The seconds after which a build is taken to hang. A first build of a large warehouse needs more, or no limit.
+BUILD_SECONDS = 600
+
+
+def build_in_time(
+    warehouse: Warehouse,
+    select: Collection[str] = MODELS,
+    *,
+    seconds: float | None = BUILD_SECONDS,
+    retry: RetryPolicy = DEFAULT_RETRIES,
+    **options,
+) -> BuildResult:
+    """`Warehouse.build`, cancelled after so many seconds and tried again. Each try goes on from what is published."""
+
+    def build() -> BuildResult:
+        with time_limit(warehouse.spark, seconds):
+            return warehouse.build(select, **options)
+
+    return retry.run("build", build)
+
 
 def run_elt(
     spark: SparkSession,
@@ -52,18 +73,19 @@ def run_elt(
     user: str | None = None,
     hold_back: bool = False,
     missing_tokens: Sequence[str] = (),
-    received_until: str | None = None,
+    through_file: tuple[str, int] | None = None,
     stop_after: str = LAYERS[-1],
+    seconds: float | None = BUILD_SECONDS,
     retry: RetryPolicy = DEFAULT_RETRIES,
     **build_options,
 ) -> BuildResult | None:
     """Load the exports in the `source` folder into the warehouse at `location`, and build `target`.
 
     The same call serves a new deployment, an hourly run and a restart, since all progress is stored with the
-    tables. `received_until` and `stop_after` (a layer) end a run early, and the next run goes on from there.
+    tables. `through_file` and `stop_after` (a layer) end a run early, and the next run goes on from there.
     The result is None if files are still waiting: building then would move the marks past their rows.
 
-    `hold_back` and `missing_tokens` go to `Landing.load_exports`, and the rest are `BuildOptions`.
+    `through_file`, `hold_back` and `missing_tokens` go to `Landing.load_exports`, and the rest to `build_in_time`.
     """
     warehouse = Warehouse(spark, location, target, user)
     layers = LAYERS[: LAYERS.index(stop_after) + 1]
@@ -73,12 +95,10 @@ def run_elt(
         build_options["checks"] = ()
 
     def load() -> int:
-        return warehouse.landing.load_exports(open_exports(spark, source), received_until, missing_tokens, hold_back)
-
-    def build() -> BuildResult:
-        return warehouse.build([name for name, model in MODELS.items() if model.layer in layers], **build_options)
+        return warehouse.landing.load_exports(open_exports(spark, source), through_file, missing_tokens, hold_back)
 
     if waiting := retry.run("load", load):
         log.info("%d files are still waiting, so nothing is built yet", waiting)
         return None
-    return retry.run("build", build)
+    select = [name for name, model in MODELS.items() if model.layer in layers]
+    return build_in_time(warehouse, select, seconds=seconds, retry=retry, **build_options)

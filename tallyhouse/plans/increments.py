@@ -40,10 +40,10 @@ def cursor_of(built: Snapshot | None) -> Cursor | None:
 
 
 def unread_rows(source: str, stored: Snapshot, cursor: Cursor | None, stamp: str = "load_timestamp") -> DataFrame:
-    """The rows written since the cursor. If it comes from another table, only its mark can tell which those are."""
+    """The rows written since the cursor. Without a version of this table, only its mark can tell which those are."""
     if cursor is None:
         return stored.read()
-    if cursor.source != source or cursor.version > stored.version:
+    if cursor.source != source or not 0 < cursor.version <= stored.version:
         return newer_than(stored.read(), cursor.mark, stamp)
     return stored.read(since_version=cursor.version)
 

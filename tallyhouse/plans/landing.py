@@ -1,7 +1,7 @@
 """The landing area: one row per source transaction, as last delivered, and whatever couldn't be landed."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models import bronze
 from tallyhouse.operators.frames import refuse_any
-from tallyhouse.operators.merge import latest_per_key, matching
+from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.quality.deliveries import key_conflicts
 from tallyhouse.quality.exports import grade_files
-from tallyhouse.schemas import LANDING_COLUMNS, SOURCE_COLUMNS, VALUE_COLUMNS
+from tallyhouse.schemas import TRANSACTIONS, TableLayout
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_lines import accepted_lines, header_verdicts, judge_lines, rejected_lines
 from tallyhouse.sources.exports import Loadable
@@ -20,84 +20,114 @@ from tallyhouse.sources.rows import unloadable_reason, unloadable_rows, winning_
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
-LANDING_KEY = ("transaction_id",)
 LINE_KEY = ("file_id", "line_no")
 
 
-class Landing:
-    """The landing table and its side tables in `folder`. Loads never delete or clean a row."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, key: Sequence[str] = ()) -> Table:
-            self.tables.append(Table(spark, posixpath.join(folder, name), key))
-            return self.tables[-1]
+class LoadedTable:
+    """A table in `folder` that CSV exports are upserted into, with the files loaded and the lines rejected."""
 
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: TableLayout, on_publish: Callable[[], None] | None = None
+    ):
         self.spark = spark
+        self.folder = folder
+        self.layout = layout
         self.tables: list[Table] = []
-        self.table = table("customer_transactions", LANDING_KEY)
-        self.rejected_rows = table("rejected_feed_rows", ["feed_id"])
-        self.rejected_lines = table("rejected_csv_lines", LINE_KEY)
-        self.loaded_files = table("loaded_files")
-        self.file_grades = table("file_grades", ["file_id"])
-        self.screened_lines = table("screened_csv_lines", LINE_KEY)
+        self.table = self._add_table(layout.name, layout.key, on_publish=on_publish)
+        self.rejected_lines = self._add_table("rejected_csv_lines", LINE_KEY, cluster_by="file_id")
+        self.loaded_files = self._add_table("loaded_files")
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*LANDING_COLUMNS)
-
-    def import_rows(self, landed: DataFrame) -> None:
-        """Take over rows of a landing table that was kept elsewhere, such as in a database, with their stamps.
-
-        They must have the landing columns, a stamp, an id of their own and no over-long text.
-        """
-        with Scratch(self.spark) as scratch:
-            rows = scratch.stage(bronze.customer_transactions(landed))
-            unfit = rows.where(unloadable_reason().isNotNull() | F.col("load_timestamp").isNull())
-            refuse_any(unfit.select(*LANDING_KEY), "some rows lack their id or stamp, or hold over-long text")
-            refuse_any(rows.groupBy(*LANDING_KEY).count().where("count > 1"), "some ids come more than once")
-            self.table.merge(rows)
-
-    def upsert_feed(self, feed: DataFrame, strict: bool = False) -> None:
-        """Land each transaction's newest loadable row, and set the unloadable rows aside.
-
-        In strict mode, a feed that repeats an id within an hour is refused and nothing is written.
-        """
-        if strict:
-            refuse_any(key_conflicts(feed), "some ids come more than once in an hourly delivery")
-        rejects, winners = unloadable_rows(feed), winning_rows(feed)
-        concurrently(self.spark, [lambda: self.rejected_rows.merge(rejects), lambda: self.table.merge(winners)])
+        return self.table.read().select(*self.layout.schema.names, "load_timestamp")
 
     def load_exports(
         self,
         exports: Loadable,
-        received_until: str | None = None,
+        through_file: tuple[str, int] | None = None,
         missing_tokens: Sequence[str] = (),
         hold_back: bool = False,
     ) -> int:
-        """Land the files that aren't loaded yet, and return how many of them `received_until` left waiting.
+        """Land the files that aren't loaded yet, and return how many of them `through_file` left waiting.
 
-        A file updates only the columns in its header. With `hold_back`, files are graded first, as in
-        `screen_exports`, and those with an error land none of their rows.
+        Files apply in the order of their (`received_at`, `file_id`), and `through_file` is the last such pair to load.
+        A file updates only the columns in its header. With `hold_back`, which only the landing table offers, files
+        are graded first, and those with an error land none of their rows.
 
         Files are listed as loaded last. Every write before that can be repeated, so a load may stop anywhere.
         """
+        stored = self.table.snapshot()
+        if stored and stored.key != self.layout.key:
+            raise ValueError(f"the key of {self.layout.name} is {', '.join(stored.key)}")
         pending = exports.files()
         if loaded := self.loaded_files.snapshot():
             pending = pending.join(loaded.read(), "file_id", "left_anti")
-        is_due = F.lit(True) if received_until is None else F.col("received_at") <= moment_literal(received_until)
+        is_due = F.lit(True)
+        if through_file is not None:
+            received, last = F.col("received_at"), moment_literal(through_file[0])
+            is_due = (received < last) | ((received == last) & (F.col("file_id") <= through_file[1]))
         oldest, due, waiting = pending.agg(
             F.min("received_at").cast("string"), F.count_if(is_due), F.count_if(~is_due)
         ).first()
-        if due or self.table.snapshot() is None:
+        if due or stored is None:
             files = pending.where(is_due)
             with Scratch(self.spark) as scratch:
                 lines = exports.lines(scratch, received_since=oldest)
-                judged = scratch.stage(judge_lines(lines, files, missing_tokens))
+                judged = scratch.stage(judge_lines(lines, files, missing_tokens, self.layout))
                 accepted = self._pass_gate(files, lines, judged) if hold_back else accepted_lines(judged)
                 rejects = rejected_lines(judged)
                 concurrently(self.spark, [lambda: self.rejected_lines.merge(rejects), lambda: self._apply(accepted)])
             self.loaded_files.merge(files)
         return waiting
 
+    def _add_table(self, name: str, key: Sequence[str] = (), **options) -> Table:
+        self.tables.append(Table(self.spark, posixpath.join(self.folder, name), key, **options))
+        return self.tables[-1]
+
+    def _pass_gate(self, files: DataFrame, lines: DataFrame, judged: DataFrame) -> DataFrame:
+        raise ValueError(f"there are no checks by which to hold back the files of {self.layout.name}")
+
+    def _apply(self, accepted: DataFrame) -> None:
+        stored = self.table.snapshot()
+        patched = stored.keys_of(accepted.where(_is_partial())).matching(stored.read()) if stored else None
+        self.table.merge(rows_after_lines(accepted, patched, self.layout))
+
+
+class Landing(LoadedTable):
+    """The landing table and its side tables in `folder`. Loads never delete or clean a row."""
+
+    def __init__(self, spark: SparkSession, folder: str, on_publish: Callable[[], None] | None = None):
+        super().__init__(spark, folder, TRANSACTIONS, on_publish)
+        self.rejected_rows = self._add_table("rejected_feed_rows", ["feed_id"])
+        self.file_grades = self._add_table("file_grades", ["file_id"])
+        self.screened_lines = self._add_table("screened_csv_lines", LINE_KEY, cluster_by="file_id")
+        self.declared_folder = posixpath.join(folder, "declared")
+
+    def declared(self, layout: TableLayout) -> LoadedTable:
+        """Any other table to load exports into. Its first load creates it."""
+        return LoadedTable(self.spark, posixpath.join(self.declared_folder, layout.name), layout)
+
+    def import_rows(self, landed: DataFrame) -> None:
+        """Take over rows of a landing table that was kept elsewhere, such as in a database, with their stamps.
+
+        They must have the landing columns, a stamp, an id of their own and no over-long text.
+        """
+        with Scratch(self.spark) as scratch:
+            rows = scratch.stage(bronze.customer_transactions(landed))
+            unfit = rows.where(unloadable_reason().isNotNull() | F.col("load_timestamp").isNull())
+            refuse_any(unfit.select(*self.layout.key), "some rows lack their id or stamp, or hold over-long text")
+            refuse_any(rows.groupBy(*self.layout.key).count().where("count > 1"), "some ids come more than once")
+            self.table.merge(rows)
+
+    def upsert_feed(self, feed: DataFrame, strict: bool = False) -> None:
+        """Land each transaction's newest loadable row, and set the unloadable rows aside.
+
+        In strict mode, a feed that repeats an id within an hour is refused and nothing is written.
+        """
+        if strict:
+            refuse_any(key_conflicts(feed), "some ids come more than once in an hourly delivery")
+        rejects, winners = unloadable_rows(feed), winning_rows(feed)
+        concurrently(self.spark, [lambda: self.rejected_rows.merge(rejects), lambda: self.table.merge(winners)])
+
     def screen_exports(self, exports: Loadable) -> DataFrame:
         """Grade every file ahead of a load, store the accepted lines of those without an error, and give the grades."""
         with Scratch(self.spark) as scratch:
@@ -109,35 +139,31 @@ class Landing:
         grades = self.file_grades.merge(grade_files(files, header_verdicts(lines), judged)).last_written()
         return accepted_lines(judged).join(grades.where("status = 'error'"), "file_id", "left_anti")
 
-    def _apply(self, accepted: DataFrame) -> None:
-        stored = self.table.snapshot()
-        patched = matching(stored.read(), accepted.where(_is_partial()), LANDING_KEY) if stored else None
-        self.table.merge(rows_after_lines(accepted, patched))
-
 
-def rows_after_lines(accepted: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The landing rows that applying the lines one by one would leave.
+def rows_after_lines(accepted: DataFrame, stored: DataFrame | None, layout: TableLayout) -> DataFrame:
+    """The rows that applying the lines one by one would leave.
 
     An id's last complete line is its row, except for the cells that later lines of partial files overwrite.
     A `stored` row counts as a complete line before all others, so it is needed only for ids in partial files.
     """
+    columns, others = layout.schema.names, layout.value_columns
     lines = accepted.withColumn("turn", F.struct("received_at", "file_id", "line_no"))
-    complete = lines.where(~_is_partial()).select(*SOURCE_COLUMNS, "turn")
+    complete = lines.where(~_is_partial()).select(*columns, "turn")
     if stored is not None:
-        complete = complete.unionByName(stored.select(*SOURCE_COLUMNS), allowMissingColumns=True)
+        complete = complete.unionByName(stored.drop(*set(stored.columns) - set(columns)), allowMissingColumns=True)
     last_cells = (
         F.expr(f"max((turn, {name} AS cell)) FILTER (WHERE NOT array_contains(absent_columns, '{name}')) AS new_{name}")
-        for name in VALUE_COLUMNS
+        for name in others
     )
     patched_at = F.max("received_at").alias("patched_at")
-    patches = lines.where(_is_partial()).groupBy(*LANDING_KEY).agg(patched_at, *last_cells)
+    patches = lines.where(_is_partial()).groupBy(*layout.key).agg(patched_at, *last_cells)
     values = (
-        f"if(new_{name} IS NULL OR new_{name}.turn < turn, {name}, new_{name}.cell) AS {name}" for name in VALUE_COLUMNS
+        f"if(new_{name} IS NULL OR new_{name}.turn < turn, {name}, new_{name}.cell) AS {name}" for name in others
     )
     return (
-        latest_per_key(complete, LANDING_KEY, ["turn"])
-        .join(patches, list(LANDING_KEY), "full")
-        .selectExpr(*LANDING_KEY, *values, "greatest(turn.received_at, patched_at) AS load_timestamp")
+        latest_per_key(complete, layout.key, ["turn"])
+        .join(patches, list(layout.key), "full")
+        .selectExpr(*layout.key, *values, "greatest(turn.received_at, patched_at) AS load_timestamp")
     )
 
 

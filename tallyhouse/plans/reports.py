@@ -1,14 +1,16 @@
 """Reports on what a warehouse holds and on what a build changed."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
+from tallyhouse.functions.money import REPORTED_TYPE
+from tallyhouse.models.marts import MARTS
 from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.merge import without_keys
 from tallyhouse.plans.build import BuildResult
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
@@ -47,25 +49,29 @@ def model_outcomes(warehouse: Warehouse, build: BuildResult) -> DataFrame:
 
 def with_merge_action(build: BuildResult, name: str) -> DataFrame:
     """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row."""
-    stored, written = build.earlier_rows(name), build.written_rows(name)
-    key = list(MODELS[name].key)
-    known = _known_keys(stored, written, key).withColumn("merge_action", F.lit("updated"))
-    merged = written.join(known, key, "left").fillna("inserted", ["merge_action"])
-    return merged.unionByName(without_keys(stored, written, key).withColumn("merge_action", F.lit("kept")))
+    before, after, written = build.before[name], build.after[name], build.written_rows(name)
+    key = list(after.key)
+    known = after.keys_of(written).matching(build.earlier_rows(name)).select(key).distinct()
+    merged = written.join(known.withColumn("merge_action", F.lit("updated")), key, "left")
+    kept = after.unchanged_since(before.version if before else 0).withColumn("merge_action", F.lit("kept"))
+    return merged.fillna("inserted", ["merge_action"]).unionByName(kept)
 
 
 def merge_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
-    """Per incremental table, its rows before and after a build and the keys that the merge inserted and updated."""
+    """Per incremental table, its rows before and after a build and the keys that the merge inserted and updated.
+
+    Only the stored rows that have a merged key are grouped. The rest follows from how many those are.
+    """
 
     def entry(name: str) -> tuple:
-        model = MODELS[name]
-        stored, written = build.earlier_rows(name), build.written_rows(name)
-        if not model.follows_mark:
-            # Such a merge covers the whole landing table, though it rewrites only the rows that landed anew.
-            written = model.define(warehouse.landing.read())
-        counted = (stored, written, _known_keys(stored, written, list(model.key)), build.after[name].read())
-        before, merged, updated, after = concurrently(warehouse.spark, (rows.count for rows in counted))
-        return name, before, merged - updated, updated, after
+        model, stored = MODELS[name], build.earlier_rows(name)
+        # A merge that follows no mark covers the whole landing table, though it writes only the rows that landed anew.
+        merged = build.written_rows(name) if model.follows_mark else model.define(warehouse.landed().read())
+        keys = build.after[name].keys_of(merged)
+        replaced = keys.matching(stored).groupBy(*model.key).count()
+        size = stored.agg(F.count("*")).scalar()
+        updated, removed, before = replaced.agg(F.count("*"), F.zeroifnull(F.sum("count"))).select("*", size).first()
+        return name, before, keys.count - updated, updated, before - removed + keys.count
 
     return literal_rows(
         warehouse.spark,
@@ -105,5 +111,36 @@ def refresh_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
     )
 
 
-def _known_keys(stored: DataFrame, written: DataFrame, key: list[str]) -> DataFrame:
-    return stored.select(key).distinct().join(written, key, "left_semi")
+def readings(warehouse: Warehouse) -> DataFrame:
+    """What a reader gets from each published model at this moment: its `row_count`, and a mart's total `revenue`."""
+    measures = {mart.name: F.sum(mart.measure) for mart in MARTS}
+
+    def entry(name: str) -> tuple:
+        return name, *warehouse.read(name).agg(F.count("*"), measures.get(name, F.lit(None)).cast("string")).first()
+
+    entries = concurrently(warehouse.spark, (partial(entry, name) for name in warehouse.published()))
+    return literal_rows(warehouse.spark, entries, model_name="string", row_count="bigint", revenue=REPORTED_TYPE)
+
+
+def data_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Each described field of each published model, with the kinds of check last recorded on it and its gaps."""
+
+    def entries(name: str) -> list[tuple]:
+        rows, published = warehouse.read(name), warehouse.documentation(name)
+        fields = [field for field in rows.columns if field in published["fields"]]
+        size, *filled = rows.agg(F.count("*"), *map(F.count, fields)).first()
+        model = warehouse.schema_name(MODELS[name].layer), name, published["description"]
+        described = ((field, published["fields"][field]) for field in fields)
+        return [(*model, at + 1, *field, size, size - filled[at]) for at, field in enumerate(described)]
+
+    per_model = concurrently(warehouse.spark, (partial(entries, name) for name in warehouse.published()))
+    described = dict.fromkeys(["schema_name", "model_name", "model_description"], "string")
+    described |= {"field_no": "int", "field_name": "string", "field_description": "string"}
+    listed = literal_rows(warehouse.spark, chain(*per_model), **described, row_count="bigint", null_count="bigint")
+    if recorded := warehouse.check_results.snapshot():
+        kinds = F.array_join(F.array_sort(F.collect_set("check_kind")), ",").alias("checks")
+        field = ["model_name", "field_name"]
+        listed = listed.join(recorded.last_written().groupBy(field).agg(kinds), field, "left")
+    else:
+        listed = listed.withColumn("checks", F.lit(None).cast("string"))
+    return listed.select(*described, "checks", "row_count", "null_count")

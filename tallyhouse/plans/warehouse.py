@@ -2,17 +2,17 @@
 
 import posixpath
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.marts import MARTS, totals_per_key
-from tallyhouse.models.registry import BRONZE, FACTS, MODELS, Model
+from tallyhouse.models.registry import BRONZE, MODELS, Model
 from tallyhouse.plans.build import Build, BuildOptions, BuildResult
 from tallyhouse.plans.landing import Landing
-from tallyhouse.storage.files import list_names
-from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import MissingTableError, Table
+from tallyhouse.plans.views import Views
+from tallyhouse.storage.files import list_names, qualified
+from tallyhouse.storage.table import Snapshot, Table
 
 PRODUCTION = "pro"
 
@@ -21,17 +21,32 @@ class Warehouse:
     """One target's models under `location`. All targets share the landing table there, and only read it.
 
     Production's schemas are named for the layers. In any other target each `user` has schemas of their own.
+
+    With `landing_table`, the models are built over that Parquet table instead, which another system owns and changes.
+    It is read where it lies, and never written. The target remembers it from then on.
     """
 
-    def __init__(self, spark: SparkSession, location: str, target: str = PRODUCTION, user: str | None = None):
+    models: Mapping[str, Model] = MODELS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        target: str = PRODUCTION,
+        user: str | None = None,
+        landing_table: str | None = None,
+    ):
         if target != PRODUCTION and not all(re.fullmatch(r"\w+", name or "", re.ASCII) for name in (target, user)):
             raise ValueError("outside production, a target and a user of letters, digits and underscores are needed")
         self.spark = spark
         self.location = location
         self.target = target
         self.user = user
-        self.landing = Landing(spark, posixpath.join(location, "landing"))
+        self.views = Views(self)
+        self.landing = Landing(spark, posixpath.join(location, "landing"), on_publish=self._follow_landing)
         self.check_results = Table(spark, self.folder("audit", "check_results"))
+        self.invalid_values = Table(spark, self.folder("audit", "invalid_values"))
+        self._landing_table = landing_table
 
     def schema_name(self, layer: str) -> str:
         return layer if self.target == PRODUCTION else f"{self.user}_{layer}"
@@ -39,55 +54,39 @@ class Warehouse:
     def folder(self, layer: str, *names: str) -> str:
         return posixpath.join(self.location, self.target, self.schema_name(layer), *names)
 
+    @cached_property
+    def external_landing(self) -> str | None:
+        """Where the landing table lies, if another system keeps it."""
+        if self._landing_table:
+            return qualified(self.spark, self._landing_table)
+        return (self.table(BRONZE).journal.latest() or {}).get("landing_table")
+
+    def landed(self) -> Snapshot:
+        """The landing table as it is now."""
+        external = self.external_landing
+        return Snapshot.of_files(self.spark, external) if external else self.landing.table.current()
+
     def table(self, name: str) -> Table:
-        model = MODELS[name]
-        return Table(self.spark, self.folder(model.layer, name), model.key)
-
-    def stored_tables(self) -> list[Table]:
-        """Every table that this target reads or writes and that has been published, for upkeep."""
-        tables = [*self.landing.tables, self.check_results]
-        tables += [self.table(name) for name, model in MODELS.items() if model.materialization != "view"]
-        for job in list_names(self.spark, self.folder("streams")):
-            names = list_names(self.spark, self.folder("streams", job))
-            tables += [Table(self.spark, self.folder("streams", job, name)) for name in names]
-        return [table for table in tables if table.journal]
+        model = self.models[name]
+        # The star schema is read far more often than it is merged, so its merges put nothing off.
+        urgency = {"max_pending": 0} if model.layer == "gold" else {}
+        folder, follow = self.folder(model.layer, name), partial(self.views.follow, name)
+        return Table(self.spark, folder, model.key, cluster_by=model.cluster_by, on_publish=follow, **urgency)
 
     def is_published(self, name: str) -> bool:
         return bool(self.table(name).journal)
 
     def published(self) -> list[str]:
-        return [name for name in MODELS if self.is_published(name)]
+        return [name for name in self.models if self.is_published(name)]
 
     def read(self, name: str) -> DataFrame:
-        """A published model's current rows. A view is resolved against the current tables on every call."""
-        model = MODELS[name]
-        if model.materialization != "view":
-            return self.table(name).read()
-        if not self.is_published(name):
-            raise MissingTableError(f"the view {self.schema_name(model.layer)}.{name} isn't published")
-        return self._view_rows(model)
-
-    def read_together(self, names: Collection[str], scratch: Scratch) -> dict[str, DataFrame]:
-        """Several published models, for as long as `scratch` lasts.
-
-        Once facts have been merged, every pass over them pays for hiding the replaced ones. So the marts share one.
-        """
-        marts = [mart for mart in MARTS if mart.name in names and self.is_published(mart.name)]
-        shared = {}
-        if len(marts) > 1 and len(self.table(FACTS).current().parts) > 1:
-            totals = scratch.stage(totals_per_key(self.read(FACTS)))
-            shared = {mart.name: mart.revenue_from_totals(totals, self.read(mart.dimension)) for mart in marts}
-        return {name: shared[name] if name in shared else self.read(name) for name in names}
-
-    def publish_view(self, name: str) -> None:
-        """Record that a view exists, so that `read` serves it. No rows are stored.
+        """A published model's rows. A view is resolved anew on every call."""
+        return self.views.read(name) if self.models[name].materialization == "view" else self.table(name).read()
 
-        This session's SQL also gets it as `<schema>_<model>`, over the versions of the tables that are current now.
-        """
-        model = MODELS[name]
-        self._view_rows(model).createOrReplaceTempView(f"{self.schema_name(model.layer)}_{name}")
-        if not self.is_published(name):
-            self.table(name).journal.append({"view_of": model.inputs})
+    def documentation(self, name: str) -> Mapping:
+        """The `description` that a model was published with, and those of its `fields`."""
+        is_view = self.models[name].materialization == "view"
+        return (self.views.record(name) if is_view else self.table(name).current().progress)["documentation"]
 
     def build(self, select: Iterable[str] = MODELS, **options) -> BuildResult:
         """Bring the selected models up to date in dependency order, and run and record their checks.
@@ -97,10 +96,19 @@ class Warehouse:
         A gated build that meets an error ends with `QualityGateError`.
         """
         selected = set(select)
-        if unknown := selected - set(MODELS):
+        if unknown := selected - set(self.models):
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-        return Build(self, BuildOptions(**options)).run(selected)
-
-    def _view_rows(self, model: Model) -> DataFrame:
-        inputs = [self.landing.table.read()] if model.name == BRONZE else map(self.read, model.inputs)
-        return model.define(*inputs)
+        with self.views.following_at_end():
+            return Build(self, BuildOptions(**options)).run(selected)
+
+    def targets(self) -> Iterator["Warehouse"]:
+        """Every target and user that has built something at this location."""
+        for target in list_names(self.spark, self.location):
+            schemas = list_names(self.spark, posixpath.join(self.location, target))
+            owners = (re.fullmatch(r"(?:(\w+)_)?(?:bronze|silver|gold|streams)", schema) for schema in schemas)
+            for user in {owner[1] for owner in owners if owner}:
+                yield Warehouse(self.spark, self.location, target, user)
+
+    def _follow_landing(self) -> None:
+        for target in self.targets():
+            target.views.follow(*MODELS[BRONZE].inputs)

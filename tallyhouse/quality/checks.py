@@ -1,7 +1,8 @@
 """Not-null, uniqueness and relationship checks, graded against a threshold.
 
-However many checks there are, each checked relation is scanned once, and all share one pre-aggregated shuffle.
-No check joins rows, so hot values do no harm. What a check looks at is called its probe.
+All the nulls of a relation are counted by one aggregate without a key. Only the values that must be unique or have a
+parent are shuffled, all in one pre-aggregated exchange. No check joins rows, so hot values do no harm. What a check
+looks at is called its probe.
 """
 
 from collections import defaultdict
@@ -22,7 +23,7 @@ Relations = Mapping[str, DataFrame]
 
 # The failures that a row of `_findings` stands for, by the kind of check.
 _FAILURES = {
-    NOT_NULL: "if(probe = '{relation}' AND find_in_set('{probe}', field_value) > 0, row_count, 0)",
+    NOT_NULL: "if(probe = '{probe}', row_count, 0)",
     UNIQUE: "if(probe = '{probe}', 1, 0)",
     RELATIONSHIPS: "if(probe = '{probe}', row_count, 0)",
 }
@@ -48,13 +49,16 @@ def grade(failures: Column, error_over: Column | int) -> Column:
     return F.when(failures > error_over, "error").when(failures > 0, "warn").otherwise("pass")
 
 
-def run_checks(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: the fields of `Check`, its relation's `row_count`, its `failures` and its `status`."""
+def run_checks(relations: Relations, checks: Sequence[Check], counted: DataFrame | None = None) -> DataFrame:
+    """One row per check: the fields of `Check`, its relation's `row_count`, its `failures` and its `status`.
+
+    If all checks are of one relation, its `tally` for them may be given as `counted`. Its rows aren't read then.
+    """
     probes = _probes(relations, checks)
     sizes = (f"zeroifnull(sum(if(probe = '{probe.relation}', row_count, 0)))" for probe in probes)
     failures = (f"zeroifnull(sum({probe.failures}))" for probe in probes)
     return (
-        _findings(relations, probes)
+        _findings(relations, probes, counted)
         .selectExpr(f"array({', '.join(sizes)}) AS row_count", f"array({', '.join(failures)}) AS failures")
         .withColumn("check", _described(checks))
         .select(F.inline(F.arrays_zip("check", "row_count", "failures")))
@@ -68,7 +72,7 @@ def offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame
     probes = _probes(relations, checks)
     names = ", ".join(f"'{probe.name}'" for probe in probes)
     return (
-        _findings(relations, probes)
+        _failing_values(relations, probes)
         .selectExpr("*", f"posexplode(array({names})) AS (check_no, probe_of_check)")
         .where("probe = probe_of_check")
         .withColumn("check", _described(checks)[F.col("check_no")])
@@ -76,6 +80,20 @@ def offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame
     )
 
 
+def tally(rows: DataFrame, checks: Sequence[Check], key: Sequence[str] = ()) -> DataFrame:
+    """All that the checks of one relation need to know of its rows: the `row_count` by `probe` and `field_value`.
+
+    The tallies of rows that have no `key` in common add up. So a key that is there once needn't be listed.
+    """
+    probes = _distinct(_probes({checks[0].model_name: rows}, checks))
+    valued = [probe for probe in probes if probe.check.check_kind != NOT_NULL]
+    if not valued:
+        return _null_counts(rows, probes)
+    of_key = [name for check, name, _ in valued if check.check_kind == UNIQUE and [check.field_name] == list(key)]
+    values = _own_values(rows, valued).groupBy("probe", "field_value").agg(F.sum("row_count").alias("row_count"))
+    return values.where(~F.col("probe").isin(of_key) | (F.col("row_count") > 1)).unionByName(_null_counts(rows, probes))
+
+
 class _Probe(NamedTuple):
     """A check, with short labels for what it looks at and for its relation. They are shuffled with every value."""
 
@@ -85,7 +103,7 @@ class _Probe(NamedTuple):
 
     @property
     def failures(self) -> str:
-        return _FAILURES[self.check.check_kind].format(probe=self.name, relation=self.relation)
+        return _FAILURES[self.check.check_kind].format(probe=self.name)
 
 
 def _probes(relations: Relations, checks: Sequence[Check]) -> list[_Probe]:
@@ -98,44 +116,64 @@ def _probes(relations: Relations, checks: Sequence[Check]) -> list[_Probe]:
     return probes
 
 
-def _findings(relations: Relations, probes: Sequence[_Probe]) -> DataFrame:
-    """Per `probe`, each `field_value` that fails it, with its `row_count`.
+def _distinct(probes: Sequence[_Probe]) -> list[_Probe]:
+    return list({probe.name: probe for probe in probes}.values())
 
-    Under its relation's label, every row is also counted by the list of the not-null probes that it fails.
-    """
-    by_relation, sightings = defaultdict(list), []
-    for probe in {probe.name: probe for probe in probes}.values():
-        by_relation[probe.relation].append(probe)
+
+def _by_relation(relations: Relations, probes: Sequence[_Probe]) -> list[tuple[DataFrame, list[_Probe]]]:
+    groups = defaultdict(list)
+    for probe in _distinct(probes):
+        groups[probe.relation].append(probe)
+    return [(relations[own[0].check.model_name], own) for own in groups.values()]
+
+
+def _findings(relations: Relations, probes: Sequence[_Probe], counted: DataFrame | None) -> DataFrame:
+    """The `_null_counts` and the `_failing_values` of all probes."""
+    if counted is None:
+        findings = [_null_counts(rows, own) for rows, own in _by_relation(relations, probes)]
+    else:
+        findings = [counted.where("field_value IS NULL")]
+    if valued := [probe for probe in probes if probe.check.check_kind != NOT_NULL]:
+        findings.append(_failing_values(relations, valued, counted))
+    return union_all(findings)
+
+
+def _null_counts(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
+    """The `row_count` that fails each not-null `probe`, and under the relation's label that of all its rows."""
+    counts = {probes[0].relation: "count(*)"}
+    for check, name, _ in probes:
+        if check.check_kind == NOT_NULL:
+            counts[name] = f"count(*) - count({_quoted(check.field_name)})"
+    entries = ", ".join(f"'{name}', string(NULL), {count}" for name, count in counts.items())
+    return rows.selectExpr(f"stack({len(counts)}, {entries}) AS (probe, field_value, row_count)")
+
+
+def _failing_values(relations: Relations, probes: Sequence[_Probe], counted: DataFrame | None = None) -> DataFrame:
+    """Per `probe`, each `field_value` that is repeated or lacks its parent, with its `row_count`."""
+    own = [_own_values(*each) for each in _by_relation(relations, probes)] if counted is None else [counted]
+    sightings = [values.withColumn("in_parent", F.lit(False)) for values in own]
+    for probe in _distinct(probes):
         if probe.check.check_kind == RELATIONSHIPS:
             sightings.append(_parent_values(relations[probe.check.parent_name], probe))
-    sightings += [_own_values(relations[own[0].check.model_name], own) for own in by_relation.values()]
     must_be_unique = F.col("probe").startswith(UNIQUE[0])
     return (
         union_all(sightings)
         .where("field_value IS NOT NULL")
         .groupBy("probe", "field_value")
-        .agg(F.count("*").alias("row_count"), F.max("in_parent").alias("in_parent"))
+        .agg(F.sum("row_count").alias("row_count"), F.max("in_parent").alias("in_parent"))
         .where(F.when(must_be_unique, F.col("row_count") > 1).otherwise(~F.col("in_parent")))
+        .drop("in_parent")
     )
 
 
 def _own_values(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
-    nulls, values = ["NULL"], []
-    for check, name, _ in probes:
-        if check.check_kind == NOT_NULL:
-            nulls.append(f"if({_quoted(check.field_name)} IS NULL, '{name}', NULL)")
-        else:
-            values.append(f"{_as_text(rows, check.field_name)} AS {name}")
-    return (
-        rows.selectExpr(f"concat_ws(',', {', '.join(nulls)}) AS {probes[0].relation}", *values)
-        .unpivot([], None, "probe", "field_value")
-        .withColumn("in_parent", F.lit(False))
-    )
+    values = (f"{_as_text(rows, check.field_name)} AS {name}" for check, name, _ in probes)
+    return rows.selectExpr("1L AS row_count", *values).unpivot("row_count", None, "probe", "field_value")
 
 
 def _parent_values(parent: DataFrame, probe: _Probe) -> DataFrame:
-    value = _as_text(parent, probe.check.parent_field)
-    return parent.selectExpr(f"'{probe.name}' AS probe", f"{value} AS field_value", "true AS in_parent")
+    value = f"{_as_text(parent, probe.check.parent_field)} AS field_value"
+    return parent.selectExpr(f"'{probe.name}' AS probe", value, "0L AS row_count", "true AS in_parent")
 
 
 def _described(checks: Sequence[Check]) -> Column:

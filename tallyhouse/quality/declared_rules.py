@@ -1,10 +1,14 @@
 """Checks that users declare as rows of a table."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from operator import attrgetter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import join_null_safe, literal_structs
+from tallyhouse.operators.frames import join_null_safe, literal_rows, literal_structs, refuse_any
 from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, Relations, grade, run_checks
+from tallyhouse.schemas import RULES_SCHEMA
 
 _CHECK_FIELDS = ("model_name", "field_name", "check_kind", "parent_name", "parent_field")
 
@@ -26,6 +30,23 @@ def run_declared_rules(rules: DataFrame, relations: Relations) -> DataFrame:
     return declared.select("rule_id", "failures", status.alias("status"))
 
 
+def checks_of_rules(rules: DataFrame, relations: Relations) -> list[Check]:
+    """The rules as checks for a build. Of rules that differ only in their threshold, the strictest counts.
+
+    An invalid rule is refused, since a gate that silently lacks a check would let bad rows through.
+    """
+    declared = _as_checks(rules, relations)
+    refuse_any(declared.where("valid IS NOT TRUE").drop("valid"), "some rules name something unknown")
+    strictest = declared.groupBy(*_CHECK_FIELDS).agg(F.min("error_over").alias("error_over"))
+    return sorted((Check(**row.asDict()) for row in strictest.collect()), key=repr)
+
+
+def rules_of_checks(spark: SparkSession, checks: Iterable[Check]) -> DataFrame:
+    """Checks as a table of rules, which a user can store and edit."""
+    rules = [(at, *attrgetter(*_CHECK_FIELDS, "error_over")(check)) for at, check in enumerate(checks, start=1)]
+    return literal_rows(spark, rules, **{field.name: field.dataType.simpleString() for field in RULES_SCHEMA})
+
+
 def _as_checks(rules: DataFrame, relations: Relations) -> DataFrame:
     kind = F.col("check_kind")
     field_type = _type_of(relations, F.col("source_name"), F.col("field_name"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start, moment_literal
-from tallyhouse.operators.merge import latest_per_key, narrowed
+from tallyhouse.operators.merge import Keys, latest_per_key
 from tallyhouse.schemas import LENGTH_BOUNDS, VALUE_COLUMNS
 from tallyhouse.sources.rows import DELIVERY_ORDER, loadable_rows, winning_rows
 
@@ -52,7 +52,7 @@ def change_log(landed: DataFrame, feed: DataFrame) -> DataFrame:
     return (
         winning_rows(feed)
         .alias("new")
-        .join(narrowed(landed, feed, ["transaction_id"]).alias("old"), "transaction_id", "left")
+        .join(Keys(loadable_rows(feed), ["transaction_id"]).narrow(landed).alias("old"), "transaction_id", "left")
         .select(
             "transaction_id",
             kind.alias("change_kind"),
@@ -68,7 +68,7 @@ def rows_behind_mark(landed: DataFrame, feed: DataFrame, mark: str | None) -> Da
     deliveries = loadable_rows(feed).select("transaction_id", *DELIVERY_ORDER)
     seconds_behind = (moment_literal(mark) - F.col("delivered_at")).cast("decimal(24,6)")
     is_behind = F.col("delivered_at") <= moment_literal(mark)
-    stored = narrowed(landed, feed.where(is_behind), ["transaction_id"])
+    stored = Keys(deliveries.where(is_behind), ["transaction_id"]).narrow(landed)
     return (
         latest_per_key(deliveries, ["transaction_id"], DELIVERY_ORDER)
         .where(is_behind)

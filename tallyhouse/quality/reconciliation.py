@@ -11,6 +11,7 @@ from tallyhouse.models.marts import MARTS, Mart, totals_per_key, with_calendar_m
 from tallyhouse.models.silver import LANDING_ORDER
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import before_and_after, latest_per_key, newer_than
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import stage
 
 
@@ -83,7 +84,7 @@ def _touched(built: DataFrame, delivered: DataFrame) -> DataFrame:
     """The built rows of the keys that a delivered transaction has now or had before. No other key can drift."""
     superseded = built.join(delivered, "source_transaction_id", "left_semi")
     keys = stage(delivered.unionByName(superseded).select("transaction_id").distinct())
-    return built.join(keys, "transaction_id", "left_semi")
+    return look_up(built, keys, "transaction_id", "left_semi")
 
 
 def restated_months(facts: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -55,10 +55,12 @@ REPORT_COLUMNS = {
 }
 
 
-def warehouse_report(models: Relations, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """Run checks on the warehouse's models, and give one graded row per check with the model's layer."""
+def warehouse_report(
+    models: Relations, checks: Sequence[Check] = WAREHOUSE_CHECKS, counted: DataFrame | None = None
+) -> DataFrame:
+    """`run_checks` on the warehouse's models: one graded row per check, with the model's layer."""
     layers = F.str_to_map(F.lit(",".join(f"{model.name}:{model.layer}" for model in MODELS.values())))
-    return run_checks(models, checks).withColumn("layer", layers[F.col("model_name")]).select(*REPORT_COLUMNS)
+    return run_checks(models, checks, counted).withColumn("layer", layers[F.col("model_name")]).select(*REPORT_COLUMNS)
 
 
 def orphans_by_state(facts: DataFrame, states: Mapping[str, Column], dimensions: Relations) -> DataFrame:

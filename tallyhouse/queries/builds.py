@@ -1,25 +1,32 @@
 """Whole runs: the load-and-build job, and builds of the complete warehouse."""
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.gold import FACT_COLUMNS
-from tallyhouse.models.marts import BY_COUNTRY, BY_CUSTOMER, MARTS, MONTHLY
-from tallyhouse.models.registry import FACTS, INCREMENTAL_MODELS
+from tallyhouse.models.gold import FACT_COLUMNS, distinct_facts
+from tallyhouse.models.marts import BY_COUNTRY, BY_CUSTOMER, MONTHLY
+from tallyhouse.models.registry import CALENDAR, FACTS, INCREMENTAL_MODELS, LAYERS, model_shapes
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import reports
 from tallyhouse.plans.backlog import replay_backlog
 from tallyhouse.plans.build import QualityGateError
-from tallyhouse.plans.elt import RetryPolicy, run_elt
+from tallyhouse.plans.elt import BUILD_SECONDS, RetryPolicy, build_in_time, run_elt
+from tallyhouse.plans.trial import Trial
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.declared_rules import checks_of_rules, rules_of_checks
+from tallyhouse.quality.suite import RELATIONSHIP_CHECKS
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.session import concurrently
 
 # Somebody is waiting for the result of a query, so a failed stage is tried again within seconds.
 _PROMPT_RETRIES = RetryPolicy(first_pause=1)
 
+# They can also stop it, so it may take as long as the tables need.
+_run_attended = partial(run_elt, seconds=None, retry=_PROMPT_RETRIES)
+
 
 def elt_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on an empty warehouse, and read the monthly mart that it publishes.
@@ -27,7 +34,7 @@ def elt_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     This is what a new deployment does: load every export, then build and check all eleven models.
     """
     warehouse = Inputs(spark, data_dir).empty_warehouse()
-    run_elt(spark, data_dir, warehouse.location, retry=_PROMPT_RETRIES)
+    _run_attended(spark, data_dir, warehouse.location)
     return warehouse.read(MONTHLY.name)
 
 
@@ -36,19 +43,9 @@ def elt_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has a row per `mart` and `group_key`, which is a month, a customer id or a country.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = _built_earlier(inputs)
-    run_elt(spark, data_dir, warehouse.location, retry=_PROMPT_RETRIES)
-    served = warehouse.read_together([mart.name for mart in MARTS], inputs.scratch)
-    group_keys = (
-        (MONTHLY, F.format_string("%04d-%02d", "year", "month")),
-        (BY_CUSTOMER, F.col("customer_id")),
-        (BY_COUNTRY, F.col("country")),
-    )
-    return union_all(
-        served[mart.name].select(F.lit(mart.name), key, mart.measure).toDF("mart", "group_key", "revenue")
-        for mart, key in group_keys
-    )
+    warehouse = _built_earlier(Inputs(spark, data_dir))
+    _run_attended(spark, data_dir, warehouse.location)
+    return _stacked_marts(warehouse)
 
 
 def elt_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +55,11 @@ def elt_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     location = _built_earlier(inputs).location
-    first, last = F.min("received_at"), F.max("received_at")
-    halfway = inputs.exports.files().agg((first + (last - first) / 2).cast("string")).first()[0]
-    start = partial(run_elt, spark, data_dir, location, retry=_PROMPT_RETRIES)
-    start(received_until=halfway, stop_after="bronze")
+    files = inputs.exports.files()
+    halfway = files.where(F.col("received_at") == files.agg(F.percentile_approx("received_at", 0.5)).scalar())
+    received_at, file_id = halfway.agg(F.min("received_at").cast("string"), F.min("file_id")).first()
+    start = partial(_run_attended, spark, data_dir, location)
+    start(through_file=(received_at, file_id), stop_after="bronze")
     start(stop_after="silver")
     start()
     return Warehouse(spark, location).read(FACTS).select(*FACT_COLUMNS)
@@ -92,7 +90,7 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
 def increment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed in a built warehouse, and grade only the rows that the next build takes in and writes.
 
-    Old failures would drown those of one delivery, and finding them again costs a pass over every table.
+    In a report on the whole tables, old failures would drown those of one delivery.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _built_earlier(inputs)
@@ -119,6 +117,56 @@ def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, (partial(gated, layer) for layer in ("bronze", "silver", "gold"))))
 
 
+def declared_gate_run(
+    spark: SparkSession, data_dir: str, rules: Sequence[DataFrame] = (), seconds: float | None = BUILD_SECONDS
+) -> DataFrame:
+    """Land the feed in a built warehouse, build once under each table of `rules`, and stack the marts after each run.
+
+    A run is 'held' if a rule grades an error, and readers then see the marts as before. By default the first run
+    wants every fact to have all four dimensions, and the second lets facts off the calendar through.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _built_earlier(inputs)
+    warehouse.landing.upsert_feed(inputs.feed)
+    lenient = [check for check in RELATIONSHIP_CHECKS if check.parent_name != CALENDAR]
+    rules = rules or [rules_of_checks(spark, checks) for checks in (RELATIONSHIP_CHECKS, lenient)]
+    shapes, seen = model_shapes(spark), []
+    for number, declared in enumerate(rules, start=1):
+        gate = {"checks": checks_of_rules(declared, shapes), "gate_from": LAYERS[0]}
+        try:
+            build_in_time(warehouse, seconds=seconds, retry=_PROMPT_RETRIES, **gate)
+            outcome = "published"
+        except QualityGateError:
+            outcome = "held"
+        run = F.lit(number).alias("run_no"), F.lit(outcome).alias("outcome")
+        seen.append(_stacked_marts(warehouse).select(*run, "*"))
+    return union_all(seen)
+
+
+def changed_models_build(
+    spark: SparkSession,
+    data_dir: str,
+    changes: Mapping[str, Callable[..., DataFrame]] | None = None,
+    user: str = "analyst",
+) -> DataFrame:
+    """Build only some changed models and what they feed, on production's other tables, and show what would differ.
+
+    By default the change is a fact table that keeps one of the facts that are equal in everything.
+    """
+    trial = Trial(_built_earlier(Inputs(spark, data_dir)), user, changes or {FACTS: distinct_facts})
+    return trial.differences(trial.build())
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check the warehouse, and read its data dictionary back from what was published.
+
+    There is a row per field of each model, with what both hold, the kinds of check on the field, and its nulls.
+    """
+    warehouse = Inputs(spark, data_dir).new_warehouse()
+    warehouse.build()
+    return reports.data_dictionary(warehouse)
+
+
 def warehouse_dev_build(spark: SparkSession, data_dir: str, user: str = "analyst") -> DataFrame:
     """Land the feed, build a developer's own copy of the warehouse, and list it beside untouched production.
 
@@ -128,7 +176,7 @@ def warehouse_dev_build(spark: SparkSession, data_dir: str, user: str = "analyst
     production = _built_earlier(inputs)
     production.landing.upsert_feed(inputs.feed)
     development = Warehouse(spark, production.location, "dev", user)
-    development.build(checks=())
+    development.build()
     return reports.inventory(production).unionByName(reports.inventory(development)).drop("materialization")
 
 
@@ -153,6 +201,19 @@ def hourly_backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACTS).select(*FACT_COLUMNS, "last_run_hour")
 
 
+def _stacked_marts(warehouse: Warehouse) -> DataFrame:
+    """The three marts as readers see them now. Later builds don't change the result."""
+    group_keys = (
+        (MONTHLY, F.format_string("%04d-%02d", "year", "month")),
+        (BY_CUSTOMER, F.col("customer_id")),
+        (BY_COUNTRY, F.col("country")),
+    )
+    return union_all(
+        warehouse.read(mart.name).select(F.lit(mart.name), key, mart.measure).toDF("mart", "group_key", "revenue")
+        for mart, key in group_keys
+    )
+
+
 def _built_earlier(inputs: Inputs) -> Warehouse:
     """The tables and views that a full build of the given landing table leaves, as the start of a later run."""
     warehouse = inputs.new_warehouse()

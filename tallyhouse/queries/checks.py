@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import silver
 from tallyhouse.models.gold import DIMENSIONS
-from tallyhouse.models.marts import BY_CUSTOMER, MARTS, totals_per_key
+from tallyhouse.models.marts import MARTS, totals_per_key
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, SILVER
 from tallyhouse.operators.merge import high_water_mark
 from tallyhouse.quality import reconciliation, suite
@@ -32,10 +32,7 @@ def unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is a row per model, field and value, with the number of rows that hold it.
     """
-    inputs = Inputs(spark, data_dir)
-    models = _row_models(inputs) | _dimensions(inputs)
-    models[BY_CUSTOMER.name] = BY_CUSTOMER.revenue(inputs.facts, models[BY_CUSTOMER.dimension])
-    return offending_values(models, suite.UNIQUE_CHECKS)
+    return offending_values(_models(Inputs(spark, data_dir)), suite.UNIQUE_CHECKS)
 
 
 def relationships_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +45,12 @@ def relationships_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.orphans_by_state(inputs.facts_around_feed(), states, _dimensions(inputs))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every check of the warehouse, and store the graded report.
+def quality_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Run every check of the warehouse, and keep the graded report in `store`.
 
     There is a row per check, with its failures, its threshold and 'pass', 'warn' or 'error'.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store)
     report = suite.warehouse_report(_models(inputs))
     return inputs.output_table("quality_report").replace(report).read()
 
@@ -99,15 +96,11 @@ def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
     return {each.name: inputs.members(each) for each in DIMENSIONS} | {CALENDAR: inputs.calendar}
 
 
-def _row_models(inputs: Inputs) -> dict[str, DataFrame]:
-    """The models with a row per transaction. The facts are columns of silver, so one scan checks both."""
-    return {BRONZE: inputs.landed, SILVER: inputs.silver, FACTS: inputs.silver}
-
-
 def _models(inputs: Inputs) -> dict[str, DataFrame]:
-    """The models of a first build. Only the aggregates that several of them read are written."""
-    shared = [totals_per_key(inputs.facts), *map(inputs.members, DIMENSIONS)]
+    """The models of a first build. Each row is cleaned once, and the facts are checked as columns of silver."""
+    cleaned = inputs.scratch.stage(inputs.silver.select(*silver.SILVER_COLUMNS))
+    shared = [totals_per_key(cleaned), *(each.members(cleaned) for each in DIMENSIONS)]
     totals, *members = concurrently(inputs.spark, (partial(inputs.scratch.stage, rows) for rows in shared))
     dimensions = {each.name: rows for each, rows in zip(DIMENSIONS, members, strict=True)} | {CALENDAR: inputs.calendar}
     marts = {mart.name: mart.revenue_from_totals(totals, dimensions[mart.dimension]) for mart in MARTS}
-    return _row_models(inputs) | dimensions | marts
+    return {BRONZE: inputs.landed, SILVER: cleaned, FACTS: cleaned} | dimensions | marts

@@ -59,9 +59,9 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).silver.select("source_transaction_id", *silver.NATURAL_KEYS)
 
 
-def strict_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every value that would stop a strict build, so that the source can mend them all at once."""
-    inputs = Inputs(spark, data_dir)
+def strict_cast_failures(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Quarantine in `store` every value that would stop a strict build, so that the source can mend them at once."""
+    inputs = Inputs(spark, data_dir, store)
     return inputs.output_table("invalid_values").replace(silver.invalid_values(inputs.landed)).read()
 
 

@@ -27,10 +27,13 @@ class Inputs:
     * `transaction_feed.parquet`: delivered rows that aren't loaded yet.
     * `csv_files.parquet` and `csv_lines.parquet`, or `*.csv` files: exports that aren't loaded yet.
     * `check_rules.parquet`: checks that users declared.
+
+    What a query writes besides its result goes to `store`. Without one it lasts only as long as the application.
     """
 
     spark: SparkSession
     folder: str
+    store: str | None = None
 
     def location(self, table: str) -> str:
         return posixpath.join(self.folder, f"{table}.parquet")
@@ -75,10 +78,13 @@ class Inputs:
         """The same, but written once. Spark then knows each size, and broadcasts a small dimension to the facts."""
         return concurrently(self.spark, [partial(self.scratch.stage, self.members(each)) for each in dimensions])
 
+    def new_rows(self) -> DataFrame:
+        """The landing rows that the feed brings past the high-water mark."""
+        return winning_rows(newer_than(self.feed, high_water_mark(self.landed), "delivered_at"))
+
     def facts_around_feed(self) -> DataFrame:
         """The facts `before` and `after` landing the feed and running an incremental build."""
-        new_rows = winning_rows(newer_than(self.feed, high_water_mark(self.landed), "delivered_at"))
-        changes = self.scratch.stage(gold.transaction_fct(silver.transaction_changes(new_rows)))
+        changes = self.scratch.stage(gold.transaction_fct(silver.transaction_changes(self.new_rows())))
         return before_and_after(self.facts, changes, ["transaction_id"])
 
     def empty_warehouse(self) -> Warehouse:
@@ -91,7 +97,7 @@ class Inputs:
         return warehouse
 
     def output_folder(self, name: str) -> str:
-        return posixpath.join(self.scratch.folder, name)
+        return posixpath.join(self.store or self.scratch.folder, name)
 
     def output_table(self, name: str) -> Table:
         return Table(self.spark, self.output_folder(name))

@@ -1,23 +1,37 @@
 """Getting exports and feeds into the landing table, and auditing that step."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.models.silver import CUSTOMER_DETAILS
 from tallyhouse.operators import merge
 from tallyhouse.plans.increments import Subscription
+from tallyhouse.plans.landing import LoadedTable
 from tallyhouse.quality import deliveries
 from tallyhouse.quality.exports import header_layouts, resent_files
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.schemas import LANDING_COLUMNS, LANDING_SCHEMA
+from tallyhouse.schemas import LANDING_COLUMNS, LANDING_SCHEMA, TableLayout
+from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_lines
 from tallyhouse.sources.csv_dump import ROWS_PER_FILE, read_csv_dump, write_csv_dump
 from tallyhouse.sources.csv_lines import CHUNK_LINES
 from tallyhouse.sources.exports import ChunkedExports
 from tallyhouse.sources.rows import MISSING_TOKENS, null_placeholders
 
+MASTER_TABLES = (
+    TableLayout.of_source("customers", "customer_id", *CUSTOMER_DETAILS, "customer_country", "customer_city"),
+    TableLayout.of_source("products", "product_id", "product_name", "price"),
+)
+
 
-def extract_chunks(spark: SparkSession, data_dir: str, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def extract_chunks(
+    spark: SparkSession, data_dir: str, chunk_lines: int = CHUNK_LINES, store: str | None = None
+) -> DataFrame:
     """Cut each export into numbered chunks with their own header, and store them to be loaded independently."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store)
     chunks = csv_lines.split_into_chunks(inputs.exports.lines(), inputs.exports.files(), chunk_lines)
     return inputs.output_table("chunks").replace(chunks).read()
 
@@ -30,9 +44,9 @@ def land_csv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
     return csv_lines.read_records(Inputs(spark, data_dir).exports.lines(), strict)
 
 
-def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine each line that can't be loaded, with its place and the reason."""
-    inputs = Inputs(spark, data_dir)
+def csv_rejects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Quarantine in `store` each line that can't be loaded, with its place and the reason."""
+    inputs = Inputs(spark, data_dir, store)
     rejected = csv_lines.rejected_lines(csv_lines.judge_lines(inputs.exports.lines()))
     return inputs.output_table("rejected_lines").replace(rejected).read()
 
@@ -78,6 +92,21 @@ def chunked_landing_load(spark: SparkSession, data_dir: str, chunk_lines: int =
     return landing.read()
 
 
+def declared_table_load(
+    spark: SparkSession, data_dir: str, layouts: Sequence[TableLayout] = MASTER_TABLES, store: str | None = None
+) -> DataFrame:
+    """Load the exports into tables that the caller declares by name, columns and key, and stack those tables.
+
+    By default they are the source's customers and products. Each has its own rejected lines, as its key differs.
+    """
+    inputs = Inputs(spark, data_dir, store)
+    tables = [LoadedTable(spark, inputs.output_folder(layout.name), layout) for layout in layouts]
+    concurrently(spark, [partial(table.load_exports, inputs.exports) for table in tables])
+    named = (table.read().select(F.lit(table.layout.name).alias("table_name"), "*") for table in tables)
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    return stacked.select(*stacked.drop("load_timestamp").columns, "load_timestamp")
+
+
 def landing_upsert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The landing table after merging the feed. `strict` refuses a feed that repeats an id within an hour.
 

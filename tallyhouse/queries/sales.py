@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import prices, sales, sketches
 from tallyhouse.analytics.lateness import lateness_by_month
+from tallyhouse.models import silver
 from tallyhouse.models.gold import CUSTOMERS, DIMENSIONS, LOCATIONS, PRODUCTS
+from tallyhouse.operators.merge import high_water_mark, newer_than
 from tallyhouse.operators.skew import heavy_keys
 from tallyhouse.queries.inputs import Inputs
 
@@ -66,14 +68,21 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_by_month(Inputs(spark, data_dir).silver)
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customer sketches by month and country, and estimate active customers at four grains from them.
+def approx_distinct_customers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Keep customer sketches by month and country in `store`, and estimate active customers at four grains from them.
 
-    Exact distinct counts can't be added up. Sketches can, so a later load only appends its own.
+    Exact distinct counts can't be added up. Sketches can, so a later run reads only the rows that landed since and
+    appends theirs. Nothing can be taken out of a sketch, so a sale that is corrected later counts as another fact.
     """
-    inputs = Inputs(spark, data_dir)
-    summaries = sketches.customer_sketches(inputs.facts, inputs.calendar, *inputs.staged_members(LOCATIONS))
-    return sketches.distinct_customers(inputs.output_table("customer_sketches").merge(summaries).read())
+    inputs = Inputs(spark, data_dir, store)
+    table = inputs.output_table("customer_sketches")
+    stored = table.snapshot()
+    landed = newer_than(inputs.landed, stored.progress["mark"] if stored else None)
+    if (mark := high_water_mark(landed)) or stored is None:
+        locations = inputs.scratch.stage(LOCATIONS.members(silver.trimmed(landed)))
+        summaries = sketches.customer_sketches(silver.transaction(landed), inputs.calendar, locations)
+        stored = table.merge(summaries, {"mark": mark})
+    return sketches.distinct_customers(stored.read())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue current from the streamed feed, taking back what corrected sales had contributed."""
     inputs = Inputs(spark, data_dir)
     job = MaintainMonthlyRevenue(inputs.new_warehouse())
-    job.catch_up()
+    job.totals.catch_up()
     return job.drain(_feed(inputs))
 
 

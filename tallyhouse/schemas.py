@@ -1,8 +1,13 @@
 """Declared shapes of the raw inputs. Nothing in the library infers a type from the data."""
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     DoubleType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -31,7 +36,6 @@ SOURCE_SCHEMA = StructType(
 SOURCE_COLUMNS = tuple(SOURCE_SCHEMA.names)
 VALUE_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "transaction_id")
 TEXT_COLUMNS = tuple(field.name for field in SOURCE_SCHEMA if field.dataType == StringType())
-NUMBER_COLUMNS = tuple(field.name for field in SOURCE_SCHEMA if field.dataType == DoubleType())
 
 # The longest text, in code points, that the landing table accepts in each column.
 LENGTH_BOUNDS = {
@@ -79,6 +83,37 @@ RULES_SCHEMA = StructType(
 )
 
 
+@dataclass(frozen=True, eq=False)
+class TableLayout:
+    """A table that exports are loaded into: its text and number columns, its primary key, and its longest texts."""
+
+    name: str
+    schema: StructType
+    key: tuple[str, ...]
+    length_bounds: Mapping[str, int]
+
+    def __post_init__(self) -> None:
+        if not all(re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) for name in (self.name, *self.schema.names)):
+            raise ValueError("names begin with a letter, and consist of letters, digits and underscores")
+        if not all(isinstance(field.dataType, StringType | NumericType) for field in self.schema):
+            raise ValueError("a column holds text or numbers")
+        if not self.key or not {*self.key, *self.length_bounds} <= set(self.schema.names):
+            raise ValueError(f"{self.name} needs a key, and its key and length bounds must name its columns")
+
+    @classmethod
+    def of_source(cls, name: str, key: str, *others: str) -> "TableLayout":
+        """A table of some of the source's columns, with the types and bounds that they have in the landing table."""
+        bounds = {column: LENGTH_BOUNDS[column] for column in (key, *others) if column in LENGTH_BOUNDS}
+        return cls(name, StructType([SOURCE_SCHEMA[column] for column in (key, *others)]), (key,), bounds)
+
+    @property
+    def value_columns(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.key]
+
+
+TRANSACTIONS = TableLayout.of_source("customer_transactions", *SOURCE_COLUMNS)
+
+
 class SchemaMismatchError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 

@@ -1,13 +1,19 @@
-"""Spark sessions, and running independent Spark jobs side by side."""
+"""Spark sessions, running independent Spark jobs side by side, and cancelling those that take too long."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event, Thread
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
 
+# Once the time is up, jobs that start later are cancelled too, within this many seconds.
+_CANCEL_INTERVAL = 0.05
+
 
 def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
     """A builder with the settings that the jobs are tuned for. No result depends on them."""
@@ -44,3 +50,26 @@ def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     with JobPool(spark) as pool:
         running = [pool.submit(job) for job in jobs]
     return [job.result() for job in running]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs of a block, also those of its job pools, after so long. It then ends in `TimeoutError`."""
+    context, tag, ended, expired = spark.sparkContext, f"limited-{uuid4().hex}", Event(), Event()
+
+    def watch() -> None:
+        while not ended.wait(_CANCEL_INTERVAL if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as failure:
+        if expired.is_set():
+            raise TimeoutError(f"cancelled after {seconds:g} s") from failure
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)

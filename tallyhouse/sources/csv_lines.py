@@ -5,12 +5,13 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, NumericType
 
 from tallyhouse.functions.csv_cells import cell_text, split_cells
 from tallyhouse.functions.numbers import parse_double
 from tallyhouse.operators.frames import computed_once, refuse_any
 from tallyhouse.operators.slices import number_slice, slice_summaries
-from tallyhouse.schemas import NUMBER_COLUMNS, SOURCE_COLUMNS
+from tallyhouse.schemas import SOURCE_COLUMNS, TRANSACTIONS, TableLayout
 from tallyhouse.sources.rows import unloadable_reason
 
 CHUNK_LINES = 10
@@ -18,27 +19,42 @@ CHUNK_LINES = 10
 # A line rejected for one of these reasons yields no row at all. The others yield a row that can't be landed.
 UNREADABLE_REASONS = ("bad_header", "malformed", "bad_number")
 
+# The columns that lines have on their way into a table, which can't be columns of the table too.
+_RESERVED_NAMES = {
+    *("file_id", "line_no", "line_text", "received_at", "reason", "absent_columns", "load_timestamp"),
+    *("slice", "header_text", "header_line_no", "width", "positions", "cells", "numbers", "turn", "patched_at"),
+}
 
-def judge_lines(lines: DataFrame, files: DataFrame | None = None, missing_tokens: Sequence[str] = ()) -> DataFrame:
+
+def judge_lines(
+    lines: DataFrame,
+    files: DataFrame | None = None,
+    missing_tokens: Sequence[str] = (),
+    layout: TableLayout = TRANSACTIONS,
+) -> DataFrame:
     """Read every data line by its file's header, which is the file's first non-empty line.
 
-    The result has the line's place, the source columns in their declared types and, for a line that can't be
+    The result has the line's place, the table's columns in their declared types and, for a line that can't be
     landed, a `reason` and the `line_text`. `absent_columns` are those that the file doesn't hold. With `files`,
     only their lines are read, and each gets its file's `received_at`. Cells in `missing_tokens` count as empty.
+
+    A header must name the table's key. It may also name source columns that the table lacks, which are dropped.
     """
+    if clashing := _RESERVED_NAMES.intersection(map(str.lower, layout.schema.names)):
+        raise ValueError(f"a loaded table can't have columns named {', '.join(sorted(clashing))}")
     sliced = _sliced(lines)
-    headers = _read_headers(slice_summaries(sliced, ["file_id"], totals={"header": (F.min, _numbered_line())}))
+    headers = _read_headers(slice_summaries(sliced, ["file_id"], totals={"header": (F.min, _numbered_line())}), layout)
     if files is not None:
         headers = headers.join(files.select("file_id", "received_at"), "file_id")
-    numbers = {name: F.col(f"numbers.{name}") for name in NUMBER_COLUMNS}
+    numbers = {name: F.col(f"numbers.{name}") for name in _numbers(layout)}
     return (
         # A slice has one short header row, so hashing those spares the lines a sort.
         sliced.join(headers.hint("shuffle_hash"), ["file_id", "slice"])
         .where("line_no > header_line_no")
         .withColumn("cells", computed_once(split_cells(F.col("line_text"))))
-        .withColumns(_cells_by_name(tuple(missing_tokens)))
-        .withColumn("numbers", F.struct(*(parse_double(F.col(name)).alias(name) for name in NUMBER_COLUMNS)))
-        .withColumn("reason", computed_once(_rejection_reason()))
+        .withColumns(_cells_by_name(layout, tuple(missing_tokens)))
+        .withColumn("numbers", F.struct(*(number.alias(name) for name, number in _numbers(layout).items())))
+        .withColumn("reason", computed_once(_rejection_reason(layout)))
         .withColumns({**numbers, "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text"))})
         .drop("slice", "header_text", "header_line_no", "width", "positions", "cells", "numbers")
     )
@@ -127,20 +143,22 @@ def _numbered_line() -> Column:
     return F.struct("line_no", "line_text")
 
 
-def _read_headers(headers: DataFrame) -> DataFrame:
+def _read_headers(headers: DataFrame, layout: TableLayout = TRANSACTIONS) -> DataFrame:
     """Replace `header` by its text, its line number, its `width` (null if invalid) and where it has the columns.
 
     `positions` count from 0, with -1 for the `absent_columns`.
     """
-    names, columns = F.col("names"), F.lit(list(SOURCE_COLUMNS))
-    each_known_once = F.array_size(F.array_intersect(names, columns)) == F.array_size(names)
+    names, columns = F.col("names"), F.lit(layout.schema.names)
+    known = F.split(F.lit(",".join([*SOURCE_COLUMNS, *layout.schema.names])), ",")
+    each_known_once = F.array_size(F.array_intersect(names, known)) == F.array_size(names)
+    has_key = F.array_size(F.array_except(F.lit(list(layout.key)), names)) == 0
     return (
         headers.withColumn("header_text", F.regexp_replace("header.line_text", r"\A\uFEFF", ""))
         .withColumn("names", computed_once(split_cells(F.col("header_text"))))
         .withColumns(
             {
                 "header_line_no": F.col("header.line_no"),
-                "width": F.when(F.array_contains(names, "transaction_id") & each_known_once, F.array_size(names)),
+                "width": F.when(has_key & each_known_once, F.array_size(names)),
                 "positions": F.transform(columns, lambda column: F.array_position(names, column).cast("int") - 1),
                 "absent_columns": F.array_except(columns, names),
             }
@@ -150,17 +168,29 @@ def _read_headers(headers: DataFrame) -> DataFrame:
 
 
 @cache
-def _cells_by_name(missing_tokens: tuple[str, ...]) -> dict[str, Column]:
-    cells = {name: cell_text(F.col("cells"), F.get("positions", at)) for at, name in enumerate(SOURCE_COLUMNS)}
+def _cells_by_name(layout: TableLayout, missing_tokens: tuple[str, ...]) -> dict[str, Column]:
+    cells = {name: cell_text(F.col("cells"), F.get("positions", at)) for at, name in enumerate(layout.schema.names)}
     if missing_tokens:
         return {name: F.when(~text.isin(*missing_tokens), text) for name, text in cells.items()}
     return cells
 
 
 @cache
-def _rejection_reason() -> Column:
+def _numbers(layout: TableLayout) -> dict[str, Column]:
+    """Each number column, read from its text; null unless that is a plain numeral that fits the column's type."""
+    numbers = {}
+    for field in layout.schema:
+        if isinstance(field.dataType, NumericType):
+            text, double = F.col(field.name), parse_double(F.col(field.name))
+            exact = F.when(double.isNotNull(), text.try_cast(field.dataType))
+            numbers[field.name] = double if field.dataType == DoubleType() else exact
+    return numbers
+
+
+@cache
+def _rejection_reason(layout: TableLayout) -> Column:
     reason = F.when(F.col("width").isNull(), "bad_header")
     reason = reason.when(~F.array_size("cells").eqNullSafe(F.col("width")), "malformed")
-    for name in NUMBER_COLUMNS:
+    for name in _numbers(layout):
         reason = reason.when(F.col(name).isNotNull() & F.col(f"numbers.{name}").isNull(), "bad_number")
-    return reason.otherwise(unloadable_reason())
+    return reason.otherwise(unloadable_reason(layout))

@@ -10,17 +10,20 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.dates import moment_literal, utc_moment
-from tallyhouse.operators.merge import narrowed
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.merge import Keys
 from tallyhouse.operators.slices import slice_summaries
 from tallyhouse.schemas import EXPORT_FILES_SCHEMA, EXPORT_LINES_SCHEMA
 from tallyhouse.sources.csv_lines import CHUNK_LINES, lines_of_chunks
 from tallyhouse.sources.parquet import read_parquet, stream_parquet
-from tallyhouse.storage.files import exists
+from tallyhouse.storage.files import empty_files, exists
 from tallyhouse.storage.scratch import Scratch
 
 FILES_TABLE = "csv_files.parquet"
 LINES_TABLE = "csv_lines.parquet"
 
+_EXPORT_NAMES = "[!._]*.[cC][sS][vV]"
+
 
 class Loadable(Protocol):
     """What a batch load needs of its exports."""
@@ -62,7 +65,7 @@ class ExportTables:
         lines = read_parquet(self.spark, posixpath.join(self.folder, LINES_TABLE), EXPORT_LINES_SCHEMA)
         if received_since is None:
             return lines
-        return narrowed(lines, _received_since(self.files(), received_since), ["file_id"])
+        return Keys(_received_since(self.files(), received_since), ["file_id"]).narrow(lines)
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """The table of files as a stream. A file is listed there only once all its lines are stored."""
@@ -70,12 +73,12 @@ class ExportTables:
 
     def unpack(self, arrived: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The lines and the files in a batch of `arrivals`."""
-        return narrowed(self.lines(), arrived, ["file_id"]), arrived
+        return Keys(arrived, ["file_id"]).narrow(self.lines()), arrived
 
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """UTF-8 `*.csv` files, each moved into the folder whole. A file is received when it was last modified.
+    """UTF-8 `*.csv` or `*.CSV` files, each moved into the folder whole. A file is received when it was last modified.
 
     `folder` may also be a single file. Spark passes over names that begin with '.' or '_', which suits uploads.
     """
@@ -84,10 +87,13 @@ class ExportFolder:
     folder: str
 
     def files(self) -> DataFrame:
-        """The files that aren't empty, from the folder's listing alone."""
-        listing = self.spark.read.format("binaryFile").load(self.folder, pathGlobFilter="*.csv")
+        """The files, from the folder's listing alone."""
+        listing = self.spark.read.format("binaryFile").load(self.folder, pathGlobFilter=_EXPORT_NAMES)
         # No content is read, so there is no need for the task per block of content that Spark would plan.
-        return listing.select(*_file_identity()).coalesce(self.spark.sparkContext.defaultParallelism)
+        files = listing.select(*_file_identity()).coalesce(self.spark.sparkContext.defaultParallelism)
+        # Spark's readers pass over empty files, but an export that came empty has to be graded like any other.
+        empty = literal_rows(self.spark, empty_files(self.spark, self.folder, _EXPORT_NAMES), name="string", at="long")
+        return files.union(empty.select(F.xxhash64("name", "at"), "name", utc_moment(F.timestamp_millis("at"))))
 
     def lines(self, scratch: Scratch | None = None, received_since: str | None = None) -> DataFrame:
         """The numbered lines. Files received before `received_since` aren't opened."""
@@ -98,7 +104,7 @@ class ExportFolder:
 
     def arrivals(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The text of the files, which Spark reads in blocks, so that a huge file is shared among tasks."""
-        return reader.text(self.folder, lineSep="\n", pathGlobFilter="*.csv").select(
+        return reader.text(self.folder, lineSep="\n", pathGlobFilter=_EXPORT_NAMES).select(
             *_file_identity(),
             F.col("_metadata.file_block_start").alias("slice"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import latest_per_key
-from tallyhouse.schemas import LENGTH_BOUNDS, SOURCE_COLUMNS, TEXT_COLUMNS
+from tallyhouse.schemas import SOURCE_COLUMNS, TEXT_COLUMNS, TRANSACTIONS, TableLayout
 
 # What exports write in a cell that has no value.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -26,10 +26,10 @@ def null_placeholders(rows: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -
 
 
 @cache
-def unloadable_reason() -> Column:
-    """Why the landing table refuses a row: 'null_key' or 'too_long'. Null for a row that it takes."""
-    too_long = reduce(or_, (F.length(name) > bound for name, bound in LENGTH_BOUNDS.items()))
-    return F.when(F.col("transaction_id").isNull(), "null_key").when(too_long, "too_long")
+def unloadable_reason(layout: TableLayout = TRANSACTIONS) -> Column:
+    """Why a table refuses a row: 'null_key' or 'too_long'. Null for a row that it takes."""
+    too_long = reduce(or_, (F.length(name) > bound for name, bound in layout.length_bounds.items()), F.lit(False))
+    return F.when(reduce(or_, map(F.isnull, layout.key)), "null_key").when(too_long, "too_long")
 
 
 def loadable_rows(feed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import posixpath
 from bisect import bisect_left
 from contextlib import closing
+from fnmatch import fnmatchcase
 from functools import cached_property
 from uuid import uuid4
 
@@ -41,6 +42,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int]]:
+    """The name and the time of modification, in milliseconds, of each empty file whose name fits a glob pattern."""
+    fs, path = hadoop_path(spark, folder)
+    empty = (status for status in fs.listStatus(path) if not status.getLen() and status.isFile())
+    found = ((status.getPath().getName(), status.getModificationTime()) for status in empty)
+    return [(name, modified) for name, modified in found if fnmatchcase(name, pattern)]
+
+
 class Journal:
     """JSON records numbered from 1 in a folder. A record appears whole or not at all, and never changes."""
 

@@ -1,14 +1,18 @@
 """Parquet tables that take keyed merges, which plain Parquet folders don't.
 
-Spark writes each change to a new folder, called a part. A journal record then lists the parts that make
-up the table, along with the writer's progress. So readers see the old table or the new one, a mark never
-moves without its rows, and a merge writes its own rows and not the whole table again.
+Spark writes each change to a new folder, called a part. A journal record then lists the parts that make up the
+table, along with the writer's progress. So readers see the old table or the new one, and a mark never moves without
+its rows.
+
+A merge finds the files that hold a replaced key, rewrites only those, and leaves a table that is a plain scan. A
+table that takes many small merges may put that off while the keys merged meanwhile are few enough to broadcast.
+Either way, reading a table never shuffles it.
 """
 
 import posixpath
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,19 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.merge import without_keys
+from tallyhouse.operators.merge import MAX_BROADCAST_KEYS, Keys
 from tallyhouse.schemas import require_columns
 from tallyhouse.storage.files import Journal, list_names, qualified, size_in_bytes
 
-# Every part costs readers a scan, so the last ones are folded together when there are this many.
-MAX_PARTS = 8
+# The smallest parts are folded together when there are more than this many, and likewise all the pending ones.
+MAX_PARTS = 16
+MAX_PENDING_PARTS = 4
 
-# A part is rewritten only once the parts after it reach this share of its size. So small merges leave the bulk
-# of a table alone, and a row is rewritten only a few times in its life.
+# A part is folded only once the smaller parts reach this share of its size. So small merges leave the bulk of a table
+# alone, and a row is folded only a few times in its life.
 REWRITE_SHARE = 0.25
 
-# In parts that were folded together, this column keeps the version that wrote each row.
+# The version of the table that wrote each row. It is null in files that the table took over.
 _VERSION = "_version"
 
 
@@ -37,71 +41,112 @@ class MissingTableError(LookupError):
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files, whose rows were written from `oldest_version` through `version` of the table."""
+    """A folder of Parquet files, whose rows were written up to `version` of the table.
+
+    The files named in `dropped` have been rewritten, and no longer count. If some keys are `pending`, the rows that
+    they replace are still in the files of earlier parts, and readers have to hide them.
+    """
 
     location: str
-    oldest_version: int
     version: int
+    pending: int = 0
+    dropped: tuple[str, ...] = ()
+
+
+def in_files(names: Iterable[str]) -> str:
+    """SQL for the rows of some files, by their names as URIs spell them. Spark plans no task for the other files."""
+    quoted = ", ".join("'{}'".format(name.replace("'", "\\'")) for name in names)
+    return f"_metadata.file_name IN ({quoted})" if quoted else "false"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published version of a table. It stays readable whatever is published later."""
+    """One published version of a table. It stays readable whatever is published later.
+
+    `origin` is the version that last replaced the table whole. There have been only merges since.
+    """
 
     spark: SparkSession
-    key: tuple[str, ...]
-    version: int
     schema: StructType
     parts: tuple[Part, ...]
-    progress: Mapping
+    version: int = 0
+    origin: int = 0
+    key: tuple[str, ...] = ()
+    cluster_by: str | None = None
+    progress: Mapping = field(default_factory=dict)
 
-    def read(self, since_version: int = 0) -> DataFrame:
-        """The rows, or only those written after `since_version`. Parts that hold none of those aren't opened."""
-        parts = [part for part in self.parts if part.version > since_version]
-        if not parts:
-            return self.last_written().limit(0)
-        first, *later = parts
-        if first.oldest_version > since_version:
-            return self.visible([self._scan(part) for part in parts])
-        newer_rows = self.scan_with_version(first).where(F.col(_VERSION) > since_version).drop(_VERSION)
-        return self.visible([newer_rows, *map(self._scan, later)])
+    @classmethod
+    def of_files(cls, spark: SparkSession, location: str) -> "Snapshot":
+        """Ordinary Parquet data as it is now. It has no history, which its version 0 says."""
+        return cls(spark, spark.read.parquet(location).schema, (Part(qualified(spark, location), version=1),))
 
-    def last_written(self) -> DataFrame:
-        """The rows of the last write."""
-        return self.read(since_version=self.parts[-1].version - 1)
+    @property
+    def settled(self) -> list[Part]:
+        return [part for part in self.parts if not part.pending]
 
-    def visible(self, scans: Sequence[DataFrame]) -> DataFrame:
-        """The rows of consecutive parts, where a key in a later part hides that key in the earlier ones.
+    @property
+    def pending(self) -> list[Part]:
+        return [part for part in self.parts if part.pending]
 
-        The later keys come straight from files, so Spark knows their size. It broadcasts them while they are
-        small, and shuffles both sides beyond that, until the table is compacted.
-        """
-        if not self.key:
-            return union_all(scans)
-        kept = (without_keys(scan, union_all(scans[at + 1 :]), self.key) for at, scan in enumerate(scans[:-1]))
-        return union_all([scans[-1], *kept])
+    def read(self, since_version: int = 0) -> DataFrame:
+        """The rows, or only those written after `since_version`. Parts that hold none of those aren't opened."""
+        rows = self.rows_of([part for part in self.parts if part.version > since_version])
+        return (rows.where(F.col(_VERSION) > since_version) if since_version else rows).drop(_VERSION)
 
-    def scan_with_version(self, part: Part) -> DataFrame:
-        """All rows of a part, with the version that wrote each."""
-        if part.oldest_version == part.version:
-            return self._scan(part).withColumn(_VERSION, F.lit(part.version).cast("long"))
-        return self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long")).parquet(part.location)
+    def unchanged_since(self, version: int) -> DataFrame:
+        """The rows that were written up to a version."""
+        return self.rows_of(self.parts).where(F.coalesce(_VERSION, F.lit(1)) <= version).drop(_VERSION)
 
-    def _scan(self, part: Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(part.location)
+    def last_written(self) -> DataFrame:
+        """The rows of the last write."""
+        return self.read(since_version=max(part.version for part in self.parts) - 1)
+
+    def keys_of(self, rows: DataFrame) -> Keys:
+        """The keys of some rows, ready to be sought in this table."""
+        return Keys(rows, self.key, self.cluster_by)
+
+    def rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts with their versions, where a pending part's keys hide those of the parts before it."""
+        rows = self.scan([part for part in parts if not part.pending])
+        for later in (self.scan([part]) for part in parts if part.pending):
+            rows = later.unionByName(rows.join(F.broadcast(later.select(*self.key)), list(self.key), "left_anti"))
+        return rows
+
+    def scan(self, parts: Sequence[Part]) -> DataFrame:
+        """One scan of the files that count in some parts."""
+        reader = self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long"))
+        if not parts:
+            return reader.parquet(self.parts[-1].location).where("false")
+        rows = reader.parquet(*(part.location for part in parts))
+        dropped = [name for part in parts for name in part.dropped]
+        return rows.where(f"NOT {in_files(dropped)}") if dropped else rows
 
 
 class Table:
     """A table in `folder`, for one writer at a time.
 
     The `key` is stored when the table is created or replaced, so readers needn't know it. Without one, a merge appends.
+    So is `cluster_by`, by which folded parts are ordered: the last column of the key, or one that the key determines.
+    Rewriting files is put off while at most `max_pending` keys wait for it. `on_publish` is called after each version.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        *,
+        cluster_by: str | None = None,
+        max_pending: int = MAX_BROADCAST_KEYS,
+        on_publish: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.key = tuple(key)
+        self.cluster_by = cluster_by or (self.key[-1] if key else None)
         self.journal = Journal(spark, posixpath.join(folder, "_journal"))
+        self._max_pending = min(max_pending, MAX_BROADCAST_KEYS)
+        self._on_publish = on_publish
 
     def snapshot(self, version: int | None = None) -> Snapshot | None:
         """The given or else the current version; None if nothing is published yet."""
@@ -109,9 +154,9 @@ class Table:
         if not version:
             return None
         record = self.journal.read(version)
-        parts = tuple(Part(self._resolve(name), *versions) for name, *versions in record["parts"])
-        schema = StructType.fromJson(record["schema"])
-        return Snapshot(self.spark, tuple(record["key"]), version, schema, parts, record["progress"])
+        parts = tuple(Part(self._resolve(name), *counts, tuple(dropped)) for name, *counts, dropped in record["parts"])
+        layout = record["origin"], tuple(record["key"]), record["cluster_by"]
+        return Snapshot(self.spark, StructType.fromJson(record["schema"]), parts, version, *layout, record["progress"])
 
     def current(self) -> Snapshot:
         snapshot = self.snapshot()
@@ -123,16 +168,15 @@ class Table:
         return self.current().read()
 
     def adopt(self, location: str) -> Snapshot:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        schema = self.spark.read.parquet(location).schema
-        parts = (Part(qualified(self.spark, location), oldest_version=1, version=1),)
-        return self._publish(Snapshot(self.spark, self.key, 1, schema, parts, {}))
+        """Start the table from a Parquet file or a plain folder of them, which are neither copied nor ever changed."""
+        given = Snapshot.of_files(self.spark, location)
+        return self._publish(replace(given, version=1, origin=1, key=self.key, cluster_by=self.cluster_by))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> Snapshot:
         """Publish these rows and this progress in place of whatever the table held."""
         version = len(self.journal) + 1
-        parts = (self._write(rows, version),)
-        return self._publish(Snapshot(self.spark, self.key, version, rows.schema, parts, progress or {}))
+        parts, layout = (self._write_new(rows, version),), (self.key, self.cluster_by)
+        return self._publish(Snapshot(self.spark, rows.schema, parts, version, version, *layout, progress or {}))
 
     def merge(self, rows: DataFrame, progress: Mapping | None = None) -> Snapshot:
         """Let the rows replace all stored rows with their keys, and update the given progress entries.
@@ -142,60 +186,108 @@ class Table:
         stored = self.snapshot()
         if stored is None:
             return self.replace(rows, progress)
-        version = stored.version + 1
         added = [field for field in rows.schema if field.name not in stored.schema.names]
         schema = StructType([*stored.schema, *added])
         require_columns(rows.schema, StructType([schema[name] for name in rows.columns]))
-        parts = (*self._fewer_parts(stored), self._write(rows, version))
-        progress = {**stored.progress, **(progress or {})}
-        return self._publish(Snapshot(self.spark, stored.key, version, schema, parts, progress))
+        merged = replace(stored, version=stored.version + 1, schema=schema, progress=stored.progress | (progress or {}))
+        return self._publish(self._with_few_parts(self._with_part(merged, self._write_new(rows, merged.version))))
 
     def compact(self) -> Snapshot:
-        """Rewrite the table as one part, so that reading it is a plain scan again. Rows and progress stay."""
+        """Rewrite the table as one part in the order of `cluster_by`. Rows and progress stay."""
         stored = self.current()
         if len(stored.parts) == 1:
             return stored
-        return self._publish(replace(stored, version=stored.version + 1, parts=(self._fold(stored, 0),)))
+        return self._publish(replace(stored, version=stored.version + 1, parts=(self._fold(stored, stored.parts),)))
+
+    def obsolete_parts(self, keep_versions: int, held: Iterable[int] = ()) -> list[str]:
+        """The folders and files that neither the last versions nor the `held` ones need.
 
-    def obsolete_parts(self, keep_versions: int) -> list[str]:
-        """The folders that none of the last versions needs. Removing them is left to the owner's retention policy."""
+        Removing them is left to the owner's retention policy.
+        """
         if keep_versions < 1:
             raise ValueError("the current version is always kept")
         latest = len(self.journal)
-        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        needed = {part.location for version in kept for part in self.snapshot(version).parts}
+        kept = sorted({*range(max(latest - keep_versions, 0) + 1, latest + 1), *held}, reverse=True)
+        # The oldest version that has a part needs the most of it.
+        needed = {part.location: part for version in kept for part in self.snapshot(version).parts}
         folders = (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(self.spark, self.folder))
         # A writer that is at work now fills folders that are named for the current version or the next.
         finished = {self._resolve(folder[0]) for folder in folders if folder and int(folder[1]) < latest}
-        return sorted(finished - needed)
-
-    def _fewer_parts(self, stored: Snapshot) -> Sequence[Part]:
-        if len(stored.parts) < MAX_PARTS:
-            return stored.parts
-        sizes = [size_in_bytes(self.spark, part.location) for part in stored.parts]
-        due = (at for at, size in enumerate(sizes[:-2]) if sum(sizes[at + 1 :]) >= REWRITE_SHARE * size)
-        first = next(due, len(sizes) - 2)
-        return [*stored.parts[:first], self._fold(stored, first)]
-
-    def _fold(self, stored: Snapshot, first: int) -> Part:
-        """Write the parts from `first` on as one."""
-        parts = stored.parts[first:]
-        rows = stored.visible([stored.scan_with_version(part) for part in parts])
-        return self._write(rows, parts[-1].version)._replace(oldest_version=parts[0].oldest_version)
+        files = {posixpath.join(folder, name) for folder in finished & needed.keys() for name in needed[folder].dropped}
+        return sorted(finished - needed.keys() | files)
+
+    def _with_part(self, stored: Snapshot, written: Part) -> Snapshot:
+        """Add a new part, which is left pending or has the rows that it replaces removed at once."""
+        if not stored.key:
+            return replace(stored, parts=(*stored.parts, written))
+        keys = stored.keys_of(stored.scan([written]))
+        stored = replace(stored, parts=(*stored.parts, written._replace(pending=keys.count)))
+        pending = stored.pending
+        if sum(part.pending for part in pending) <= self._max_pending:
+            return stored
+        if pending != [stored.parts[-1]]:
+            written = self._fold(stored, pending)
+            keys = stored.keys_of(stored.scan([written]))
+        return replace(stored, parts=(*self._without(stored, keys), written))
+
+    def _without(self, stored: Snapshot, keys: Keys) -> list[Part]:
+        """The settled parts, after rewriting the files that a scan of the key columns finds any of the keys in."""
+        scan = stored.scan(stored.settled)
+        located = scan.select(*{*stored.key, stored.cluster_by}, F.col("_metadata.file_name").alias("_file"))
+        touched = {name for (name,) in keys.matching(located).select("_file").distinct().collect()}
+        if not touched:
+            return stored.settled
+        parts, versions = [], []
+        for part in stored.settled:
+            files = {posixpath.basename(file) for file in stored.scan([part]).inputFiles()} - set(part.dropped)
+            if files & touched:
+                versions.append(part.version)
+            if files - touched:
+                parts.append(part._replace(dropped=(*part.dropped, *sorted(files & touched))))
+        rest = self._write(keys.lacking(scan.where(in_files(touched))), stored.version)
+        return [*parts, rest._replace(version=max(versions))]
+
+    def _with_few_parts(self, stored: Snapshot) -> Snapshot:
+        settled, pending = stored.settled, stored.pending
+        if len(pending) > MAX_PENDING_PARTS:
+            pending = [self._fold(stored, pending)._replace(pending=sum(part.pending for part in pending))]
+        if len(settled) > MAX_PARTS:
+            sized = sorted(((size_in_bytes(self.spark, part.location), part) for part in settled), reverse=True)
+            sizes, settled = zip(*sized, strict=True)
+            due = (at for at, size in enumerate(sizes[:-3]) if sum(sizes[at + 1 :]) >= REWRITE_SHARE * size)
+            first = next(due, len(sizes) - 3)
+            settled = [*settled[:first], self._fold(stored, settled[first:])]
+        return replace(stored, parts=(*settled, *pending))
+
+    def _fold(self, stored: Snapshot, parts: Sequence[Part]) -> Part:
+        """Write some parts as one, each of whose files covers a narrow range of `cluster_by`."""
+        rows = stored.rows_of(parts)
+        if stored.cluster_by:
+            # The task's number lets the rows of one hot value span several files.
+            rows = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(stored.cluster_by, "_task")
+            rows = rows.drop("_task").sortWithinPartitions(stored.cluster_by)
+        return self._write(rows, stored.version)._replace(version=max(part.version for part in parts))
+
+    def _write_new(self, rows: DataFrame, version: int) -> Part:
+        return self._write(rows.withColumn(_VERSION, F.lit(version).cast("long")), version)
 
     def _write(self, rows: DataFrame, version: int) -> Part:
         location = self._resolve(f"v{version}-{uuid4().hex[:12]}")
         rows.write.parquet(location)
-        return Part(location, oldest_version=version, version=version)
+        return Part(location, version)
 
     def _publish(self, snapshot: Snapshot) -> Snapshot:
         record = {
+            "origin": snapshot.origin,
             "key": snapshot.key,
+            "cluster_by": snapshot.cluster_by,
             "schema": snapshot.schema.jsonValue(),
-            "parts": [(location.removeprefix(self._resolve("")), *versions) for location, *versions in snapshot.parts],
+            "parts": [(location.removeprefix(self._resolve("")), *details) for location, *details in snapshot.parts],
             "progress": snapshot.progress,
         }
         self.journal.write(snapshot.version, record)
+        if self._on_publish:
+            self._on_publish()
         return snapshot
 
     def _resolve(self, name: str) -> str:

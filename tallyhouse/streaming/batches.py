@@ -4,11 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.dates import moment_literal
-from tallyhouse.operators.merge import matching, narrowed
+from tallyhouse.operators.merge import Keys
 from tallyhouse.schemas import FEED_SCHEMA
 from tallyhouse.sources.parquet import stream_parquet
 from tallyhouse.storage.table import Snapshot, Table
@@ -41,7 +39,7 @@ class Batch:
         def totals(stored: Snapshot | None) -> DataFrame:
             rows = partials
             if stored:
-                rows = rows.unionByName(matching(stored.read(), partials, table.key).select(partials.columns))
+                rows = rows.unionByName(stored.keys_of(partials).matching(stored.read()).select(partials.columns))
             return rows.groupBy(*table.key).agg(*combine)
 
         return self.merge_once(table, totals, **progress)
@@ -52,10 +50,9 @@ class Batch:
         def unseen(stored: Snapshot | None) -> DataFrame:
             if stored is None:
                 return rows.distinct()
-            # Copies agree in `delivered_at`, so the scan can skip the log's older row groups.
-            oldest = rows.agg(F.min("delivered_at").cast("string")).first()[0]
-            recent = stored.read().where(F.col("delivered_at") >= moment_literal(oldest)).select("feed_id")
-            return rows.distinct().join(narrowed(recent, rows, ["feed_id"]), "feed_id", "left_anti")
+            # Copies agree in `delivered_at`, so the scan can skip the log's row groups of other times.
+            logged = Keys(rows, ["feed_id"], cluster_by="delivered_at").narrow(stored.read())
+            return rows.distinct().join(logged, "feed_id", "left_anti")
 
         return self.merge_once(log, unseen).last_written()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.silver import SILVER_COLUMNS, cleaned
-from tallyhouse.operators.merge import latest_per_key, narrowed
+from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SOURCE_COLUMNS
 from tallyhouse.sources.csv_lines import accepted_lines, judge_lines, rejected_lines
@@ -47,7 +47,7 @@ class LogOnce(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.log = self.table("feed_rows")
+        self.log = self.table("feed_rows", cluster_by="delivered_at")
 
     def handle(self, batch: Batch) -> None:
         batch.first_copies(self.log, batch.rows)
@@ -63,10 +63,10 @@ class UpsertLanding(StreamJob):
 
     def handle(self, batch: Batch) -> None:
         landing = self.warehouse.landing
-        winners = winning_rows(batch.rows)
+        rows, winners = loadable_rows(batch.rows), winning_rows(batch.rows)
         order = ("load_timestamp", "feed_id")
         batch.merge_once(landing.rejected_rows, lambda _: unloadable_rows(batch.rows))
-        batch.merge_once(landing.table, lambda stored: _newer_than_stored(winners, batch.rows, stored, order))
+        batch.merge_once(landing.table, lambda stored: _newer_than_stored(winners, rows, stored, order))
 
     def read(self) -> DataFrame:
         return self.warehouse.landing.read()
@@ -79,7 +79,7 @@ class MergeSilver(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.silver = self.table("transaction", ["transaction_id"])
+        self.silver = self.table("transaction", ["transaction_id"], cluster_by="transaction_date")
         self.rejected = self.table("rejected_feed_rows", ["feed_id"])
 
     def handle(self, batch: Batch) -> None:
@@ -96,7 +96,7 @@ def _newer_than_stored(winners: DataFrame, keys: DataFrame, stored: Snapshot | N
     """The winners that no stored feed row beats. A stored row that didn't come by the feed always gives way."""
     if stored is None or "feed_id" not in stored.schema.names:
         return winners
-    rivals = narrowed(stored.read().where("feed_id IS NOT NULL"), keys, stored.key)
+    rivals = stored.keys_of(keys).narrow(stored.read().where("feed_id IS NOT NULL"))
     return (
         winners.join(rivals.select(*stored.key, F.struct(*order).alias("rival")), list(stored.key), "left")
         .where(F.col("rival").isNull() | (F.struct(*order) > F.col("rival")))

@@ -27,8 +27,8 @@ class StreamJob(ABC):
         self.folder = warehouse.folder("streams", self.name)
         self.checkpoint = posixpath.join(self.folder, "_checkpoint")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, posixpath.join(self.folder, name), key)
+    def table(self, name: str, key: Sequence[str] = (), cluster_by: str | None = None) -> Table:
+        return Table(self.spark, posixpath.join(self.folder, name), key, cluster_by=cluster_by)
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming query whose batches go to `handle`."""

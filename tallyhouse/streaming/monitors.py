@@ -24,7 +24,7 @@ class GradeHours(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.grades = self.table("grades", ["hour_start", "field_name"])
+        self.grades = self.table("grades", ["hour_start", "field_name"], cluster_by="hour_start")
 
     def transform(self, source: DataFrame) -> DataFrame:
         fields = list(REQUIRED_FIELDS[BRONZE])
@@ -55,7 +55,7 @@ class TrackMissingQuantities(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.states = self.table("states", ["transaction_id"])
-        self.seen = self.table("seen")
+        self.seen = self.table("seen", cluster_by="delivered_at")
 
     def handle(self, batch: Batch) -> None:
         rows = loadable_rows(batch.rows).select("feed_id", "delivered_at", "transaction_id", "quantity")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_moment
 from tallyhouse.functions.money import sale_value, to_cents
 from tallyhouse.models.gold import DIMENSIONS, Dimension, date_dim
-from tallyhouse.models.marts import MONTHLY
+from tallyhouse.models.marts import MONTHLY, with_calendar_month
 from tallyhouse.models.silver import NATURAL_KEYS, cleaned, key_of, trimmed
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.merge import matching
+from tallyhouse.operators.merge import Keys
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
 from tallyhouse.sources.rows import loadable_rows
 from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.totals import RunningTotals
 from tallyhouse.streaming.batches import Batch
 from tallyhouse.streaming.ingest import UpsertLanding
 from tallyhouse.streaming.job import StreamJob
@@ -32,7 +33,7 @@ class AddDimensionMembers(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.newcomers = self.table("newcomers", ["model_name", "id"])
-        self.seen = self.table("seen")
+        self.seen = self.table("seen", cluster_by="delivered_at")
 
     def handle(self, batch: Batch) -> None:
         parts = [part for dimension in DIMENSIONS for part in NATURAL_KEYS[dimension.foreign_key]]
@@ -58,9 +59,10 @@ class AddDimensionMembers(StreamJob):
         ]
         with Scratch(self.spark) as scratch:
             sightings = scratch.stage(_sightings(rows).withColumn("added_in_batch", F.lit(batch.number).cast("bigint")))
-            established = matching(members, sightings, key)
+            sighted = Keys(sightings, key)
+            established = sighted.matching(members)
             if stored := self.newcomers.snapshot():
-                established = established.join(stored.read(), key, "left_anti")
+                established = established.join(sighted.narrow(stored.read()), key, "left_anti")
             of_newcomers = sightings.join(established, key, "left_anti")
             return batch.accumulate(self.newcomers, of_newcomers, combine).last_written()
 
@@ -81,34 +83,17 @@ class MaintainMonthlyRevenue(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.landing = warehouse.landing
-        self.totals = self.table("totals")
+        measures = ("fact_rows", "valued_rows", "exact_revenue")
+        self.totals = RunningTotals(warehouse.landing.table, self.table("totals"), _monthly_sums, measures)
 
     def handle(self, batch: Batch) -> None:
         UpsertLanding(self.warehouse).handle(batch)
-        self.catch_up()
-
-    def catch_up(self) -> None:
-        """Bring the totals up to the landing table's current version. The first call sums the whole table."""
-        landed, stored = self.landing.table.current(), self.totals.snapshot()
-        reflected = stored.progress["landing_version"] if stored else 0
-        if reflected == landed.version:
-            return
-        written = landed.read(since_version=reflected)
-        signed = _signed(written, 1)
-        if stored:
-            replaced = matching(self.landing.table.snapshot(reflected).read(), written, landed.key)
-            signed = signed.unionByName(_signed(replaced, -1))
-        months = _monthly_differences(signed)
-        if stored:
-            months = months.unionByName(stored.read())
-        sums = (F.sum(name).alias(name) for name in ("fact_rows", "valued_rows", "exact_revenue"))
-        self.totals.replace(months.groupBy(*MONTHLY.groups).agg(*sums), {"landing_version": landed.version})
+        self.totals.catch_up()
 
     def read(self) -> DataFrame:
         """The months that still have transactions. Revenue is null where none has a quantity and a price."""
         revenue = F.when(F.col("valued_rows") > 0, to_cents("exact_revenue")).alias(MONTHLY.measure)
-        return self.totals.read().where("fact_rows > 0").select(*MONTHLY.groups, "fact_rows", revenue)
+        return self.totals.store.read().select(*MONTHLY.groups, "fact_rows", revenue)
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
@@ -126,15 +111,8 @@ def _sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def _signed(landed: DataFrame, sign: int) -> DataFrame:
-    return cleaned(landed).select("transaction_date", sale_value().alias("value"), F.lit(sign).alias("sign"))
-
-
-def _monthly_differences(signed: DataFrame) -> DataFrame:
-    sign, value = F.col("sign"), F.col("value")
-    days = signed.groupBy("transaction_date").agg(
-        F.sum(sign).alias("fact_rows"),
-        F.sum(F.when(value.isNotNull(), sign).otherwise(0)).alias("valued_rows"),
-        F.sum(F.when(sign > 0, value).otherwise(-value)).alias("exact_revenue"),
+def _monthly_sums(landed: DataFrame) -> DataFrame:
+    sales = with_calendar_month(cleaned(landed), date_dim(landed.sparkSession)).withColumn("value", sale_value())
+    return sales.groupBy(*MONTHLY.groups).agg(
+        F.count("*").alias("fact_rows"), F.count("value").alias("valued_rows"), F.sum("value").alias("exact_revenue")
     )
-    return days.join(MONTHLY.members(date_dim(signed.sparkSession)), "transaction_date").drop("transaction_date")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import session_builder
 from tallyhouse.storage.files import Journal
 from tests.samples import awkward_tables, write_tables
@@ -28,6 +29,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""

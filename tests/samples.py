@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
+from tallyhouse.plans.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
     "customer_transactions": schemas.LANDING_SCHEMA,
@@ -80,6 +81,14 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def start_with(warehouse: Warehouse, *rows: dict) -> None:
+    warehouse.landing.table.replace(frame(warehouse.spark, list(rows), schemas.LANDING_SCHEMA))
+
+
+def deliver(warehouse: Warehouse, *rows: dict) -> None:
+    warehouse.landing.upsert_feed(frame(warehouse.spark, list(rows), schemas.FEED_SCHEMA))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all five input tables; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

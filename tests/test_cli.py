@@ -59,6 +59,27 @@ def test_exports_are_streamed_and_the_tables_of_the_stream_are_tidied_too(comman
     assert "exports/accepted_rows/v2-" in command("obsolete", warehouse, "--keep-versions", 1)
 
 
+def test_a_table_kept_elsewhere_is_gated_by_declared_rules_described_and_tried_on(command, given, tmp_path):
+    warehouse, landing = tmp_path / "warehouse", given / "customer_transactions.parquet"
+    gate = "--gate-from", "--rules", given / "check_rules.parquet"
+    assert "error   transaction_fct" in command("build", warehouse, "--landing-table", landing, *gate, exit_code=1)
+    command("rules", "--output", tmp_path / "standard")
+    assert "warn    agg_sales_monthly" in command("build", warehouse, "--gate-from", "--rules", tmp_path / "standard")
+    assert "The units sold, as delivered." in command("describe", warehouse)
+    change = "--change", "transaction_fct", "tallyhouse.models.gold:distinct_facts"
+    assert "deferred" in command("try", warehouse, "kim", *change)
+
+
+def test_a_query_keeps_its_side_results_where_it_is_told(command, tmp_path):
+    for hour in (0, 1):
+        rows = [landed(str(at), hours=at, price="$1") for at in range(hour + 1)]
+        data = write_tables(tmp_path / f"hour{hour}", customer_transactions=rows)
+        command("query", "approx_distinct_customers", data, "--store", tmp_path, "--output", tmp_path / f"out{hour}")
+    assert set(pq.read_table(tmp_path / "out1")["fact_rows"].to_pylist()) == {2}
+    command("query", "strict_cast_failures", data, "--store", tmp_path)
+    assert pq.read_table(tmp_path / "invalid_values")["raw_text"].to_pylist() == ["$1", "$1"]
+
+
 def test_a_query_writes_its_whole_result(command, given, tmp_path):
     command("query", "parse_dates", given, "--output", tmp_path / "dates")
     assert pq.read_table(tmp_path / "dates")["outcome"].to_pylist() == ["ok"]

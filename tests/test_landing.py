@@ -4,12 +4,13 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import RefusedDataError
 from tallyhouse.plans.increments import Subscription
 from tallyhouse.plans.landing import Landing
 from tallyhouse.queries import loading
-from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, SchemaMismatchError
+from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, SchemaMismatchError, TableLayout
 from tallyhouse.sources.csv_dump import read_csv_dump, write_csv_dump
 from tallyhouse.sources.exports import ExportFolder, open_exports
 from tallyhouse.sources.rows import MISSING_TOKENS
@@ -99,6 +100,40 @@ def test_a_file_with_too_many_gaps_is_held_back_whole(spark, landing, inbox):
     assert rows_of(landing.screened_lines.read(), "transaction_id") == rows_of(landing.read(), "transaction_id")
 
 
+def test_capital_suffixes_are_loaded_and_an_empty_export_is_an_error(spark, landing, inbox):
+    for name in ("a.csv", "B.CSV", "_uploading.csv"):
+        write_export(inbox / name, 1, "transaction_id", name)
+    write_export(inbox / "empty.csv", 1)
+    exports = ExportFolder(spark, str(inbox))
+    landing.load_exports(exports)
+    assert rows_of(landing.read(), "transaction_id") == [("B.CSV",), ("a.csv",)]
+    grades = rows_of(landing.screen_exports(exports), "file_name", "status")
+    assert grades == [("B.CSV", "pass"), ("a.csv", "pass"), ("empty.csv", "error")]
+
+
+def test_a_load_can_stop_between_files_that_came_at_the_same_moment(spark, landing, inbox):
+    for name in "abc":
+        write_export(inbox / f"{name}.csv", 1, "transaction_id", name)
+    exports = ExportFolder(spark, str(inbox))
+    first = min(exports.files().selectExpr("string(received_at)", "file_id").collect())
+    assert (landing.load_exports(exports, through_file=first), landing.read().count()) == (2, 1)
+
+
+def test_a_declared_table_is_loaded_by_its_own_key_and_columns(spark, landing, inbox):
+    schema = StructType.fromDDL("depot string, shelf int, price decimal(6,2)")
+    stock = landing.declared(TableLayout("stock", schema, key=("depot", "shelf"), length_bounds={"depot": 5}))
+    lines = ["a,1,9.5,many", "a,2,1,", "a,1.5,1,", "a,,1,", "far away,1,1,"]
+    write_export(inbox / "1.csv", 1, "depot,shelf,price,quantity", *lines)
+    write_export(inbox / "2.csv", 2, "depot,price", "a,3")
+    stock.load_exports(ExportFolder(spark, str(inbox)))
+    write_export(inbox / "3.csv", 3, "shelf,depot", "+01,a", "1,b")
+    stock.load_exports(ExportFolder(spark, str(inbox)))
+
+    assert rows_of(stock.read(), *schema.names) == [("a", 1, 9.5), ("a", 2, 1), ("b", 1, None)]
+    reasons = [reason for (reason,) in rows_of(stock.rejected_lines.read(), "reason")]
+    assert reasons == ["bad_header", "bad_number", "null_key", "too_long"]
+
+
 @pytest.mark.parametrize("lines", [["id,price"], ["transaction_id,price", '1,"open']])
 def test_strict_reading_fails_on_a_bad_header_or_line(spark, inbox, lines):
     write_export(inbox / "export.csv", 1, *lines)

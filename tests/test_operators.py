@@ -94,11 +94,13 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, capsys, limit, is_broadcast):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", limit)
-    found = merge.matching(spark.range(10), spark.range(8, 11), ["id"])
+    keys = merge.Keys(spark.range(8, 13, 2), ["id"])
+    found = keys.matching(spark.range(11))
     found.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
-    assert rows_of(found) == [(8,), (9,)]
-    assert merge.narrowed(spark.range(10), spark.range(8, 11), ["id"]).count() == (2 if is_broadcast else 10)
+    assert rows_of(found) == [(10,), (8,)]
+    assert keys.narrow(spark.range(11)).count() == (2 if is_broadcast else 3)
+    assert keys.lacking(spark.range(11)).count() == 9
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from tallyhouse.models import gold, silver
-from tallyhouse.models.registry import BRONZE
+from tallyhouse.models.marts import MONTHLY
+from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS
 from tallyhouse.plans.increments import next_increment
-from tallyhouse.queries import loading, sales
+from tallyhouse.quality.checks import run_checks
+from tallyhouse.quality.suite import NOT_NULL_CHECKS
+from tallyhouse.queries import checks, loading, sales
 from tallyhouse.queries.inputs import Inputs
 
 
@@ -53,6 +56,30 @@ def test_an_increment_opens_only_new_files_and_pushes_the_mark_into_the_scan(inp
     assert re.search(r"PushedFilters: .*GreaterThan\(load_timestamp", plan_of(rows))
 
 
+def test_a_mart_is_a_plain_scan_of_the_facts_after_ten_merges(inputs, plan_of):
+    warehouse = inputs.new_warehouse()
+    warehouse.build([FACTS, CALENDAR, MONTHLY.name], checks=())
+    facts = warehouse.table(FACTS)
+    for digit in range(10):
+        facts.merge(facts.read().where(f"transaction_id LIKE '{digit}%'").dropDuplicates(["transaction_id"]))
+    plan = plan_of(warehouse.read(MONTHLY.name))
+    assert "transaction_id" not in plan and plan.count("FileScan") == 2
+
+
+def test_a_table_with_pending_merges_is_not_shuffled_by_its_readers(inputs, plan_of):
+    landing = inputs.new_warehouse().landing
+    for _ in range(2):
+        landing.upsert_feed(inputs.feed)
+    assert landing.table.current().pending and "hashpartitioning" not in plan_of(landing.read())
+
+
+def test_checks_read_rows_that_were_cleaned_once_and_count_nulls_without_grouping(inputs, plan_of):
+    assert "md5" not in plan_of(checks.not_null_check(inputs.spark, inputs.folder))
+    of_bronze = [check for check in NOT_NULL_CHECKS if check.model_name == BRONZE]
+    plan = plan_of(run_checks({BRONZE: inputs.landed}, of_bronze))
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+
+
 def test_csv_lines_are_scanned_and_shuffled_once(inputs, plan_of):
     records = loading.land_csv(inputs.spark, inputs.folder)
     records.collect()

@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import merge
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.schemas import SchemaMismatchError
 from tallyhouse.storage import table as table_module
 from tallyhouse.storage.files import ConcurrentWriteError, Journal
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import MissingTableError, Table
+from tallyhouse.storage.totals import RunningTotals
 from tests.comparison import rows_of
 
 
@@ -32,28 +34,84 @@ def test_reading_before_anything_is_published_fails(table):
         table.read()
 
 
-def test_a_merge_replaces_all_rows_of_a_key_and_a_null_key_matches_nothing(spark, table):
+@pytest.mark.parametrize("max_pending", [0, 10])
+def test_a_merge_replaces_all_rows_of_a_key_and_a_null_key_matches_nothing(spark, tmp_path, max_pending):
+    table = Table(spark, str(tmp_path), ["id"], max_pending=max_pending)
     table.replace(entries(spark, ("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4)))
     table.merge(entries(spark, ("a", None), ("c", 5), (None, 6)))
     assert rows_of(table.read()) == [("a", None), ("b", 3), ("b", 3), ("c", 5), (None, 4), (None, 6)]
 
 
-def test_many_merges_equal_a_dictionary_and_leave_the_bulk_alone(spark, table, monkeypatch):
+@pytest.mark.parametrize("max_pending", [0, 12, 1_000])
+def test_many_merges_equal_a_dictionary_and_leave_the_bulk_alone(spark, tmp_path, monkeypatch, max_pending):
     monkeypatch.setattr(table_module, "MAX_PARTS", 4)
-    rng = random.Random(4)
+    rng, table = random.Random(4), Table(spark, str(tmp_path), ["id"], max_pending=max_pending)
     expected = {str(at): rng.randrange(10**9) for at in range(5_000)}
-    bulk = table.replace(entries(spark, *expected.items())).parts[0]
+    table.replace(entries(spark, *expected.items()).repartitionByRange(20, F.col("id").cast("int")))
+    bulk = set(table.read().inputFiles())
     for turn in range(8):
         changes = {str(rng.randrange(4_990, 5_010)): turn for _ in range(6)}
         expected |= changes
         stored = table.merge(entries(spark, *changes.items()))
-        assert stored.parts[0] == bulk and len(stored.parts) <= 4
+        assert len(stored.settled) <= 4 and sum(part.pending for part in stored.pending) <= max_pending
     assert rows_of(table.read()) == sorted(expected.items(), key=repr)
+    assert bulk <= set(stored.read().inputFiles()) and len(stored.parts[0].dropped) <= 1
     for version in (1, 4, 8):
         written_since = [(key, turn) for key, turn in expected.items() if version - 1 <= turn < 8]
         assert rows_of(stored.read(since_version=version)) == sorted(written_since, key=repr)
 
 
+def test_a_merge_too_large_to_broadcast_spreads_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = Table(session, str(tmp_path), ["id"], max_pending=0)
+    table.replace(session.range(30_000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS id", "int(id) AS value"))
+
+    stored = table.merge(session.range(1, 30_000, 300).selectExpr("string(id) AS id", "-1 AS value"))
+
+    assert tuple(stored.read().selectExpr("count(*)", "count_if(value = -1)").first()) == (30_000, 100)
+    per_file = stored.scan(stored.parts).where("id = 'hot'").groupBy("_metadata.file_name").count()
+    assert per_file.agg(F.max("count")).first()[0] < 10_000 / 3
+
+
+@pytest.mark.parametrize("wanted", [[7, 20_007, 39_999], range(10_000, 11_000)])
+def test_a_small_batch_reads_few_of_many_files(spark, table, wanted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    table = Table(session, table.folder, ["id"])
+    for half in (0, 1):
+        table.merge(session.range(half, 40_000, 2).selectExpr("format_string('%05d', id) AS id", "1 AS value"))
+    stored = table.compact()
+
+    found = stored.keys_of(entries(session, *((f"{at:05}", 2) for at in wanted))).matching(stored.read())
+
+    assert len(found.collect()) == len(wanted) and len(stored.read().inputFiles()) == 40
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000 / 8
+
+
+def test_running_totals_follow_merges_compactions_and_replacements(spark, table, tmp_path):
+    summed = []
+
+    def by_value(rows):
+        summed.append(rows.count())
+        return rows.groupBy("value").count()
+
+    totals = RunningTotals(table, Table(spark, str(tmp_path / "totals")), by_value, ["count"])
+    table.replace(entries(spark, ("a", 1), ("a", None), ("b", 1), ("c", 1), ("d", 2)))
+    totals.catch_up()
+    table.merge(entries(spark, ("a", 3)))
+    table.merge(entries(spark, ("a", 2), ("e", 2)))
+    table.compact()
+    assert rows_of(totals.catch_up()) == [(1, 2), (2, 3)]
+    assert summed == [5, 2, 2]
+    table.replace(entries(spark, ("z", 9)))
+    assert rows_of(totals.catch_up()) == [(9, 1)]
+
+
 def test_a_reader_keeps_its_version_while_others_are_published(spark, table):
     reader = table.replace(entries(spark, ("a", 1))).read()
     table.merge(entries(spark, ("a", 2)))

@@ -8,33 +8,23 @@ import pytest
 from tallyhouse.models import gold
 from tallyhouse.models.marts import MARTS, MONTHLY
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, INCREMENTAL_MODELS, MODELS, QUARANTINE, SILVER
+from tallyhouse.models.silver import LANDING_ORDER
 from tallyhouse.operators.frames import RefusedDataError
 from tallyhouse.plans.backlog import replay_backlog
 from tallyhouse.plans.build import QualityGateError
 from tallyhouse.plans.catalog import publish_to_catalog
 from tallyhouse.plans.elt import RetryPolicy, run_elt
 from tallyhouse.plans.increments import cursor_of
+from tallyhouse.plans.inspection import marts_from_totals
 from tallyhouse.plans.quarantine import release_resolved
+from tallyhouse.plans.reports import data_dictionary
+from tallyhouse.plans.trial import Trial
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.suite import WAREHOUSE_CHECKS
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import FEED_SCHEMA, LANDING_SCHEMA, SchemaMismatchError
-from tallyhouse.storage.scratch import Scratch
 from tests.comparison import assert_same_rows, rows_of, stated
-from tests.samples import delivered, frame, landed
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path))
-
-
-def start_with(warehouse: Warehouse, *rows: dict) -> None:
-    warehouse.landing.table.replace(frame(warehouse.spark, list(rows), LANDING_SCHEMA))
-
-
-def deliver(warehouse: Warehouse, *rows: dict) -> None:
-    warehouse.landing.upsert_feed(frame(warehouse.spark, list(rows), FEED_SCHEMA))
+from tests.samples import deliver, delivered, frame, landed, start_with
 
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
@@ -86,11 +76,24 @@ def test_the_catalog_shows_what_the_library_reads(spark, merged):
         assert_same_rows(spark.table(f"{model.layer}.{model.name}"), warehouse.read(model.name).toArrow())
 
 
-def test_marts_that_share_a_pass_equal_their_views(spark, merged):
+def test_marts_from_running_totals_equal_their_views(merged):
     warehouse = merged[0]
-    with Scratch(spark) as scratch:
-        for name, rows in warehouse.read_together([mart.name for mart in MARTS], scratch).items():
-            assert_same_rows(rows, warehouse.read(name).toArrow())
+    for name, rows in marts_from_totals(warehouse, [mart.name for mart in MARTS]).items():
+        assert_same_rows(rows, warehouse.read(name).toArrow())
+
+
+def test_descriptions_are_published_with_every_model_and_outlast_merges(spark, merged):
+    warehouse = merged[0]
+    publish_to_catalog(warehouse)
+    entries = sorted(data_dictionary(warehouse).collect(), key=lambda entry: entry.field_no)
+    for name, model in MODELS.items():
+        view = f"{model.layer}.{name}"
+        columns = [column for column in spark.catalog.listColumns(view) if column.name not in LANDING_ORDER]
+        expected = [(spark.catalog.getTable(view).description, at, *column[:2]) for at, column in enumerate(columns, 1)]
+        assert [entry[2:6] for entry in entries if entry.model_name == name] == expected and all(map(all, expected))
+    counts = {(entry.model_name, entry.field_name): entry[6:] for entry in entries}
+    assert counts[FACTS, "customer_id"] == ("not_null,relationships", 3, 0)
+    assert counts[QUARANTINE, "quantity"] == (None, 1, 1) and counts[CALENDAR, "date"] == (None, 11_324, 1)
 
 
 @pytest.mark.parametrize("user", [None, "", "../pro"])
@@ -129,6 +132,7 @@ def test_a_strict_build_refuses_invalid_values_but_not_unknown_ones(warehouse):
     with pytest.raises(RefusedDataError, match="31-02-2024"):
         warehouse.build([SILVER], checks=(), strict=True)
     assert warehouse.read(SILVER).count() == 1
+    assert rows_of(warehouse.invalid_values.read()) == [("2", "transaction_date", "31-02-2024", None)]
 
 
 def test_a_gate_keeps_everything_downstream_of_an_error_unwritten(warehouse):
@@ -137,7 +141,7 @@ def test_a_gate_keeps_everything_downstream_of_an_error_unwritten(warehouse):
         warehouse.build(gate_from="bronze")
     built = {BRONZE: "warn", QUARANTINE: "pass", SILVER: "error", CALENDAR: "pass"}
     assert failure.value.result.status == dict.fromkeys(MODELS, "skipped") | built
-    assert {path.name for path in Path(warehouse.location, "pro").glob("*/*")} == {*built, "check_results"}
+    assert {path.name for path in Path(warehouse.location, "pro").glob("*/*")} == {*built, "check_results", "totals"}
     assert rows_of(warehouse.check_results.read().where("status = 'error'"), "field_name") == [("customer_phone",)]
 
 
@@ -211,6 +215,33 @@ def test_a_backlog_replayed_in_sittings_equals_one_replayed_at_once(spark, awkwa
     assert_same_rows(warehouse.read(FACTS).drop("load_timestamp"), stated("hourly_backlog_replay", awkward_dir))
 
 
+def test_rows_that_come_for_an_hour_already_replayed_are_reported(spark, warehouse, caplog):
+    start_with(warehouse, landed("1"))
+    warehouse.build([FACTS], checks=())
+    feed = [delivered(1, "2", hours=3), delivered(2, "late", hours=2)]
+    for count in (1, 1, 2):
+        assert "passed over" not in caplog.text
+        replay_backlog(warehouse.table(FACTS), frame(spark, feed[:count], FEED_SCHEMA))
+    assert "1 new rows of the feed" in caplog.text and warehouse.read(FACTS).count() == 2
+
+
+def test_a_trial_writes_only_what_a_change_feeds(warehouse):
+    twice = {"customer_email": "twice@shop.example", "customer_phone": "555"}
+    start_with(warehouse, landed("1", **twice), landed("2", **twice), landed("3", **twice), landed("4"))
+    warehouse.build(checks=())
+    root = Path(warehouse.location)
+    before = set(root.rglob("*"))
+
+    trial = Trial(warehouse, "kim", {FACTS: gold.distinct_facts})
+    found = {row.model_name: row[1:] for row in trial.differences(trial.build()).collect()}
+
+    assert found[FACTS] == ("built", 4, 2, 2, 0, 0) and found["agg_sales_customer"] == ("built", 2, 2, 1, 1, 0)
+    assert found[SILVER] == ("deferred", 4, None, None, None, None)
+    written = {path.relative_to(root).parts[:3] for path in set(root.rglob("*")) - before if path.is_file()}
+    assert {name for *_, name in written} == {FACTS, *(mart.name for mart in MARTS), "check_results", "totals"}
+    assert all(target == "dev" and schema.startswith("kim_") for target, schema, _ in written)
+
+
 def test_a_run_survives_a_failure_at_every_write(spark, awkward_dir, flaky_folders):
     warehouse = Inputs(spark, awkward_dir).new_warehouse()
     warehouse.build(INCREMENTAL_MODELS, checks=())
