@@ -22,10 +22,10 @@ from tallyhouse.storage.files import Journal
 # One training row in this many fits the weights, against effects that were estimated without it.
 TUNING_FOLDS = 5
 
-# With fewer such rows than this, the weights would be noise, and the strongest attribute is used alone.
-MIN_TUNING_ROWS = 100
+# The weights start as those of the strongest attribute alone, and that start counts for this many of those rows.
+_RIDGE_ROWS = 0.5
 
-_LEVELS_SCHEMA = "level string, rows bigint, total double, tuning_rows bigint, tuning_total double"
+_LEVELS_SCHEMA = "level string, rows double, total double, tuning_rows double, tuning_total double"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,8 @@ class EffectsModel:
     """A fitted model in `folder`. `explained` is the share of the label's variance that each attribute accounts for.
 
     Rows have one text column per attribute. If `hint` names a column, it is a direct estimate of the label that
-    may be null. The model learns how far to trust it, and ignores it outside the range of the training labels.
+    may be null. The model learns how far to trust it. It ignores one outside the range of the training labels, or
+    larger than `usual_limit`, which no label of at least half weight exceeds.
     """
 
     folder: str
@@ -43,6 +44,7 @@ class EffectsModel:
     mean: float | None = None
     lowest: float | None = None
     highest: float | None = None
+    usual_limit: float | None = None
     intercept: float | None = None
     weights: dict[str, float] = field(default_factory=dict)
 
@@ -50,7 +52,12 @@ class EffectsModel:
     def fit(
         cls, training: DataFrame, attributes: Sequence[str], row_id: str, folder: str, hint: str | None = None
     ) -> "EffectsModel":
-        """Learn the `label` column and store the model in a new folder. Without any rows, it predicts null."""
+        """Learn the `label` column and store the model in a new folder. Without any rows, it predicts null.
+
+        If the rows have a `weight` column, each counts as that share of a row.
+        """
+        if "weight" not in training.columns:
+            training = training.withColumn("weight", F.lit(1.0))
         training = training.withColumn("tuning", F.pmod(F.xxhash64(row_id), F.lit(TUNING_FOLDS)) == 0)
         sums = _store_levels(training, attributes, posixpath.join(folder, "levels"))
         variances = {row.attribute: _analyse_variance(row) for row in sums}
@@ -61,10 +68,9 @@ class EffectsModel:
             labels = sums[0]
             mean = labels.total / labels.rows
             weights = {f"{max(prior_rows, key=explained.get)}_effect": 1.0} if prior_rows else {}
-            bounds = {"lowest": labels.lowest, "highest": labels.highest}
+            bounds = {"lowest": labels.lowest, "highest": labels.highest, "usual_limit": labels.usual_limit}
             model = replace(model, mean=mean, intercept=mean, weights=weights, **bounds)
-            if labels.tuning_rows >= MIN_TUNING_ROWS and (prior_rows or hint):
-                model = model._tuned(training.where("tuning"))
+            model = model._tuned(training.where("tuning"))
         Journal(training.sparkSession, folder).append(asdict(model))
         return model
 
@@ -86,7 +92,8 @@ class EffectsModel:
 
     def _tuned(self, tuning: DataFrame) -> "EffectsModel":
         rows, features = self._with_features(tuning, "(rows - tuning_rows)", "(total - tuning_total)")
-        intercept, *weights = _least_squares(rows, features)
+        start = [self.intercept, *(self.weights.get(feature, 0.0) for feature in features)]
+        intercept, *weights = _ridge_regression(rows, features, np.array(start))
         return replace(self, intercept=intercept, weights=dict(zip(features, weights, strict=True)))
 
     def _with_features(self, rows: DataFrame, count: str, total: str) -> tuple[DataFrame, list[str]]:
@@ -97,7 +104,9 @@ class EffectsModel:
             rows = look_up(rows, effects, attribute, "left")
             features[f"{attribute}_effect"] = F.zeroifnull(f"{attribute}_effect")
         if self.hint:
-            hint = F.when(F.col(self.hint).between(F.lit(self.lowest), F.lit(self.highest)), F.col(self.hint))
+            hint = F.col(self.hint)
+            is_usual = hint.between(F.lit(self.lowest), F.lit(self.highest)) & (F.abs(hint) <= F.lit(self.usual_limit))
+            hint = F.when(is_usual, hint)
             hinted = hint.isNotNull().cast("double")
             features |= {f"hinted_{name}": hinted * effect for name, effect in features.items()}
             features |= {"hinted": hinted, "hinted_value": F.zeroifnull(hint)}
@@ -106,16 +115,18 @@ class EffectsModel:
 
 def _store_levels(training: DataFrame, attributes: Sequence[str], location: str) -> list[Row]:
     """Write each level's sums, from one pass over the rows, and return each attribute's."""
-    label = F.col("label")
+    label, weight = F.col("label"), F.col("weight")
+    tuning_weight = F.when(F.col("tuning"), weight).otherwise(0.0)
     levels = (
-        training.unpivot(["label", "tuning"], list(attributes), "attribute", "level")
+        training.unpivot(["label", "weight", "tuning"], list(attributes), "attribute", "level")
         .groupBy("attribute", "level")
         .agg(
-            F.count("*").alias("rows"),
-            F.sum(label).alias("total"),
-            F.count_if("tuning").alias("tuning_rows"),
-            F.sum(F.when(F.col("tuning"), label).otherwise(0.0)).alias("tuning_total"),
-            F.sum(label * label).alias("squares"),
+            F.sum(weight).alias("rows"),
+            F.sum(weight * label).alias("total"),
+            F.sum(tuning_weight).alias("tuning_rows"),
+            F.sum(tuning_weight * label).alias("tuning_total"),
+            F.sum(weight * label * label).alias("squares"),
+            F.max(2 * weight * F.abs(label)).alias("usual_limit"),
             F.min(label).alias("lowest"),
             F.max(label).alias("highest"),
         )
@@ -123,11 +134,11 @@ def _store_levels(training: DataFrame, attributes: Sequence[str], location: str)
     levels.write.partitionBy("attribute").parquet(location)
     per_attribute = training.sparkSession.read.schema(levels.schema).parquet(location).groupBy("attribute").agg(
         F.count("*").alias("levels"),
-        *(F.sum(name).alias(name) for name in ("rows", "total", "tuning_rows", "squares")),
+        *(F.sum(name).alias(name) for name in ("rows", "total", "squares")),
         F.sum(F.pow("total", 2) / F.col("rows")).alias("level_squares"),
         F.sum(F.pow("rows", 2)).alias("size_squares"),
         F.min("lowest").alias("lowest"),
-        F.max("highest").alias("highest"),
+        *(F.max(name).alias(name) for name in ("highest", "usual_limit")),
     )
     return sorted(per_attribute.collect())
 
@@ -153,16 +164,15 @@ def _analyse_variance(sums: Row) -> _Variance:
     return _Variance(explained=beyond_chance / (within_levels + among_levels), prior_rows=noise / effect_variance)
 
 
-def _least_squares(rows: DataFrame, features: Sequence[str]) -> list[float]:
-    """The intercept and the features' weights that predict `label` best.
+def _ridge_regression(rows: DataFrame, features: Sequence[str], start: np.ndarray) -> list[float]:
+    """The intercept and the features' weights that predict `label` best, drawn towards those of the `start`.
 
-    One aggregation sums the normal equations. Features that repeat each other share their weight.
+    One aggregation sums the normal equations. Without rows the start stays, and with many it hardly matters.
     """
     terms = ["1D", *features]
-    equations = (", ".join(f"avg({left} * {right})" for right in (*terms, "label")) for left in terms)
-    moments = np.array(rows.selectExpr(*(f"array({equation})" for equation in equations)).first())
+    sums = ((f"zeroifnull(sum(weight * {left} * {right}))" for right in (*terms, "label")) for left in terms)
+    moments = np.array(rows.selectExpr(*(f"array({', '.join(equation)})" for equation in sums)).first())
     products, targets = moments[:, :-1], moments[:, -1]
-    sizes = np.sqrt(products.diagonal())
-    sizes[sizes == 0] = 1
-    scaled, *_ = np.linalg.lstsq(products / np.outer(sizes, sizes), targets / sizes, rcond=1e-8)
-    return (scaled / sizes).tolist()
+    mean_squares = products.diagonal() / max(products[0, 0], 1)
+    ridge = np.diag(_RIDGE_ROWS * np.where(mean_squares > 0, mean_squares, 1))
+    return (start + np.linalg.solve(products + ridge, targets - products @ start)).tolist()

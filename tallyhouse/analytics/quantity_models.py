@@ -2,6 +2,8 @@
 
 import posixpath
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,16 @@ from tallyhouse.functions.dates import day_name, month_text
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.skew import look_up
 from tallyhouse.session import concurrently
+from tallyhouse.storage.files import Journal
 from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.table import MissingTableError
 
 QUANTITY_ATTRIBUTES = ("product_id", "customer_id")
 GAP_ATTRIBUTES = ("customer_country", "customer_city", "customer_id", "product_name", "month", "weekday")
 
-# A quantity this many times its product's 95th percentile is a slip, such as a scanned barcode, and doesn't train.
-OUTLIER_FACTOR = 100
+# Every row trains, with the weight that a Cauchy loss gives it. A quantity of this many times what is usual for its
+# product or its buyer counts as half a row. So a wholesaler's orders tell, and a scanned barcode next to nothing.
+ROBUST_SCALE = 20
 
 
 def is_held_out() -> Column:
@@ -36,50 +41,57 @@ class QuantityModel:
 
     effects: EffectsModel
     tax_rates: DataFrame
+    products: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame, folder: str) -> "QuantityModel":
-        """Learn from silver rows that have a quantity, and store the model in a new folder."""
-        spark = training.sparkSession
-        label = F.col("quantity").cast("double")
-        rate = F.percentile_approx(F.try_divide(_tax_per_price(), label), 0.5, 1000)
-        rates = training.groupBy("customer_country").agg(rate.alias("tax_rate"))
-        usual = training.groupBy("product_id").agg(F.percentile_approx(F.abs(label), 0.95, 1000).alias("usual"))
+        """Learn from silver rows that have a quantity, and store the model as the latest one in a folder."""
+        spark, name = training.sparkSession, f"model-{uuid4().hex[:12]}"
+        location, label = posixpath.join(folder, name), F.col("quantity").cast("double")
+        rate = F.percentile_approx(F.try_divide(_tax_per_price(), label), 0.5, 1000).alias("tax_rate")
+        usual = F.percentile_approx(F.abs(label), 0.95, 1000).alias("usual")
+        sizes = F.count("*").alias("sales"), F.sum(label).alias("units")
+        summaries = {
+            "tax_rates": training.groupBy("customer_country").agg(rate),
+            "products": training.groupBy("product_id").agg(usual, *sizes),
+        }
+        concurrently(spark, (partial(rows.write.parquet, f"{location}/{table}") for table, rows in summaries.items()))
+        tax_rates, products = _stored_summaries(spark, location)
         with Scratch(spark) as scratch:
-            jobs = [lambda: scratch.stage(usual), lambda: rates.write.parquet(posixpath.join(folder, "tax_rates"))]
-            fences, _ = concurrently(spark, jobs)
-            is_plausible = F.abs(label) <= OUTLIER_FACTOR * (F.col("usual") + 1)
-            plausible = look_up(training, fences, "product_id").where(is_plausible)
-            tax_rates = _stored_tax_rates(spark, folder)
-            rows = _with_implied_quantity(plausible, tax_rates).withColumn("label", label)
-            effects = EffectsModel.fit(rows, QUANTITY_ATTRIBUTES, "source_transaction_id", folder, "implied_quantity")
-        return cls(effects, tax_rates)
+            rows = scratch.stage(_with_implied_quantity(_weighted(training, products, scratch), tax_rates))
+            effects = EffectsModel.fit(rows, QUANTITY_ATTRIBUTES, "source_transaction_id", location, "implied_quantity")
+        Journal(spark, folder).append({"model": name})
+        return cls(effects, tax_rates, products)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "QuantityModel":
-        return cls(EffectsModel.load(spark, folder), _stored_tax_rates(spark, folder))
+        """The model that was last stored in a folder."""
+        latest = Journal(spark, folder).latest()
+        if latest is None:
+            raise MissingTableError(f"no model is stored in {folder}")
+        location = posixpath.join(folder, latest["model"])
+        return cls(EffectsModel.load(spark, location), *_stored_summaries(spark, location))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_quantity` to silver rows. Their own quantity isn't looked at."""
         predicted = self.effects.predict(_with_implied_quantity(sales, self.tax_rates))
         return predicted.select(*sales.columns, F.col("prediction").alias("predicted_quantity"))
 
-
-def quantity_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
-    """The root mean squared error on held-out rows, beside that of predicting the product's training mean."""
-    products = training.groupBy("product_id").agg(F.avg("quantity").alias("product_mean"))
-    baseline = F.coalesce("product_mean", training.agg(F.avg("quantity")).scalar())
-    per_value = predicted.groupBy("product_id", "quantity").agg(
-        F.count("*").alias("rows"), F.sum(F.pow(F.col("quantity") - F.col("predicted_quantity"), 2)).alias("model")
-    )
-    return (
-        per_value.join(products, "product_id", "left")
-        .withColumn("baseline", F.col("rows") * F.pow(F.col("quantity") - baseline, 2))
-        .agg(
-            F.zeroifnull(F.sum("rows")).alias("held_out_rows"),
-            *(F.sqrt(F.sum(name) / F.sum("rows")).alias(f"{name}_rmse") for name in ("model", "baseline")),
+    def errors(self, predicted: DataFrame) -> DataFrame:
+        """The root mean squared error on rows with a known quantity, beside that of the product's training mean."""
+        overall = self.products.agg(F.sum("units") / F.sum("sales")).scalar()
+        baseline, quantity = F.coalesce(F.col("units") / F.col("sales"), overall), F.col("quantity")
+        return (
+            predicted.where(quantity.isNotNull())
+            .groupBy("product_id", "quantity")
+            .agg(F.count("*").alias("rows"), F.sum(F.pow(quantity - F.col("predicted_quantity"), 2)).alias("model"))
+            .join(self.products, "product_id", "left")
+            .withColumn("baseline", F.col("rows") * F.pow(quantity - baseline, 2))
+            .agg(
+                F.zeroifnull(F.sum("rows")).alias("tested_rows"),
+                *(F.sqrt(F.sum(name) / F.sum("rows")).alias(f"{name}_rmse") for name in ("model", "baseline")),
+            )
         )
-    )
 
 
 def gap_examples(sales: DataFrame) -> DataFrame:
@@ -110,8 +122,26 @@ def _tax_per_price() -> Column:
     return F.try_divide(F.col("tax").cast("double"), F.col("price").cast("double"))
 
 
-def _stored_tax_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("customer_country string, tax_rate double").parquet(posixpath.join(folder, "tax_rates"))
+def _weighted(training: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `label` and `weight`.
+
+    What is usual is the product's 95th percentile, or the geometric mean of the buyer's other sales if that is more.
+    """
+    label = F.col("quantity").cast("double")
+    size = F.log1p(F.abs(label))
+    buyers = training.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum(size).alias("sizes"))
+    usual = F.greatest(F.col("usual") + 1, F.exp(F.try_divide(F.col("sizes") - size, F.col("orders") - 1)))
+    rows = look_up(look_up(training, products, "product_id"), scratch.stage(buyers), "customer_id", keys_from=training)
+    weight = 1 / (1 + F.pow(label / (ROBUST_SCALE * usual), 2))
+    return rows.select(*training.columns, label.alias("label"), weight.alias("weight"))
+
+
+def _stored_summaries(spark: SparkSession, location: str) -> list[DataFrame]:
+    schemas = {
+        "tax_rates": "customer_country string, tax_rate double",
+        "products": "product_id string, usual double, sales bigint, units double",
+    }
+    return [spark.read.schema(schema).parquet(f"{location}/{table}") for table, schema in schemas.items()]
 
 
 def _with_implied_quantity(sales: DataFrame, tax_rates: DataFrame) -> DataFrame:

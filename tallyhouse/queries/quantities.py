@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import missing_quantities as gaps
 from tallyhouse.analytics import quantity_models as models
 from tallyhouse.analytics.effects import EffectsModel
+from tallyhouse.models.bronze import missing_quantity
 from tallyhouse.queries.inputs import Inputs
+from tallyhouse.storage.files import Journal
+from tallyhouse.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_MODEL = "quantity_model"
+
 
 def missing_quantity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of missing quantities by product, country, month and weekday.
@@ -39,34 +44,43 @@ def imputed_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.revenue_with_imputed(sales, gaps.median_quantities(sales), inputs.calendar)
 
 
-def impute_quantity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a quantity model, and predict the held-out and the missing quantities.
+def impute_quantity_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Train a quantity model and keep it in `store`, and predict the held-out and the missing quantities.
 
     The predictions go to a table of their own. The held-out error is stored and logged beside the baseline's.
     """
-    inputs = Inputs(spark, data_dir)
-    role = F.when(F.col("is_missing"), "missing").when(F.col("quantity").isNull(), "invalid")
-    role = role.when(models.is_held_out(), "holdout").otherwise("training").alias("row_role")
-    sales = inputs.scratch.stage(gaps.flagged_sales(inputs.landed).select(*models.QuantityModel.INPUTS, role))
-    training = sales.where("row_role = 'training'")
-    model = models.QuantityModel.fit(training, inputs.output_folder("quantity_model"))
-    predicted = model.predict(sales.where("row_role IN ('holdout', 'missing')")).selectExpr(
-        "source_transaction_id AS transaction_id", "row_role", "quantity", "predicted_quantity", "product_id"
-    )
-    predicted = inputs.output_table("imputed_quantities").replace(predicted).read()
-    _report(inputs, "quantity_errors", models.quantity_errors(predicted.where("row_role = 'holdout'"), training))
-    return predicted.drop("product_id").withColumnRenamed("quantity", "actual_quantity")
+    inputs = Inputs(spark, data_dir, store)
+    sales = _sales_by_role(inputs)
+    model = models.QuantityModel.fit(sales.where("row_role = 'training'"), inputs.output_folder(_MODEL))
+    return _impute(inputs, model, sales.where("row_role IN ('holdout', 'missing')"), "landed")
+
 
+def impute_new_loads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Fill the missing quantities that the feed brings from the model in `store`, which is trained if there is none.
 
-def missing_quantity_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    Quarantined transactions whose quantity the feed has 'supplied' are predicted too. Their error is stored and logged
+    beside the baseline's, and tells how the model does on the rows that it is meant for.
+    """
+    inputs = Inputs(spark, data_dir, store)
+    folder = inputs.output_folder(_MODEL)
+    if not Journal(spark, folder):
+        models.QuantityModel.fit(_sales_by_role(inputs).where("row_role = 'training'"), folder)
+    quarantined = missing_quantity(inputs.landed).selectExpr("transaction_id AS source_transaction_id", "true AS known")
+    role = F.when(F.col("is_missing"), "missing").when(F.col("known") & F.isnotnull("quantity"), "supplied")
+    sales = gaps.flagged_sales(inputs.new_rows()).join(quarantined, "source_transaction_id", "left")
+    sales = inputs.scratch.stage(sales.select(*models.QuantityModel.INPUTS, role.alias("row_role")))
+    return _impute(inputs, models.QuantityModel.load(spark, folder), sales.where("row_role IS NOT NULL"), "new")
+
+
+def missing_quantity_propensity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn how likely a transaction is to lack its quantity, and score the held-out rows.
 
-    The held-out error and the attributes that explain the gaps are stored and logged.
+    The held-out error and the attributes that explain the gaps are kept in `store`, and logged.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store)
     examples = models.gap_examples(gaps.flagged_sales(inputs.landed)).withColumn("held_out", models.is_held_out())
     examples = inputs.scratch.stage(examples)
-    folder = inputs.output_folder("gap_model")
+    folder = Scratch(spark).folder
     model = EffectsModel.fit(examples.where("NOT held_out"), models.GAP_ATTRIBUTES, "source_transaction_id", folder)
     scored = model.predict(examples.where("held_out")).select("source_transaction_id", "is_missing", "prediction")
     scored = inputs.output_table("gap_scores").replace(scored).read()
@@ -75,6 +89,21 @@ def missing_quantity_propensity(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.toDF("transaction_id", "is_missing", "missing_probability")
 
 
+def _sales_by_role(inputs: Inputs) -> DataFrame:
+    role = F.when(F.col("is_missing"), "missing").when(F.col("quantity").isNull(), "invalid")
+    role = role.when(models.is_held_out(), "holdout").otherwise("training").alias("row_role")
+    return inputs.scratch.stage(gaps.flagged_sales(inputs.landed).select(*models.QuantityModel.INPUTS, role))
+
+
+def _impute(inputs: Inputs, model: models.QuantityModel, sales: DataFrame, which: str) -> DataFrame:
+    predicted = model.predict(sales).selectExpr(
+        "source_transaction_id AS transaction_id", "row_role", "quantity", "predicted_quantity", "product_id"
+    )
+    predicted = inputs.output_table(f"imputed_{which}_quantities").replace(predicted).read()
+    _report(inputs, f"{which}_quantity_errors", model.errors(predicted))
+    return predicted.drop("product_id").withColumnRenamed("quantity", "actual_quantity")
+
+
 def _report(inputs: Inputs, name: str, summary: DataFrame) -> None:
     """Store and log a summary of one row, or of one row per attribute."""
     for row in inputs.output_table(name).replace(summary).read().collect():

@@ -13,7 +13,7 @@ from tallyhouse.analytics.quantity_models import GAP_ATTRIBUTES, QuantityModel,
 from tallyhouse.queries import quantities
 from tallyhouse.schemas import LANDING_SCHEMA
 from tests.comparison import stated
-from tests.samples import frame, landed, write_tables
+from tests.samples import delivered, frame, landed, write_tables
 
 GAP_RATES = {"Norland": 0.03, "Sudmark": 0.5, None: 0.15}
 TAX_RATES = {"Norland": 0.25, "Sudmark": 0.1, None: 0.2}
@@ -120,6 +120,37 @@ def test_a_stored_model_predicts_later_loads_like_the_fitted_one(spark, sales, t
     assert len(loaded) == 20 and loaded == fitted
 
 
+def test_every_labelled_row_trains_and_bulk_orders_tell(spark, tmp_path):
+    wholesaler = {"customer_email": "bulk@shop.example", "customer_phone": None, "quantity": 400.0}
+    rows = [landed(str(at), tax=None, **wholesaler if at < 30 else {}) for at in range(1_000)]
+    known = flagged_sales(frame(spark, rows, LANDING_SCHEMA))
+    model = QuantityModel.fit(known, str(tmp_path))
+    predicted = dict(model.predict(known).select("source_transaction_id", "predicted_quantity").collect())
+    assert model.effects.levels(spark, "customer_id").where("rows > 0").count() == 971
+    assert model.effects.highest == 400 and predicted["0"] > 100 > predicted["999"]
+
+
+def test_a_handful_of_rows_is_fitted_by_the_same_method(spark, tmp_path):
+    rows = [landed(str(at), quantity=1.0 + at % 9, price="10", tax=f"{1 + at % 9}") for at in range(60)]
+    known = flagged_sales(frame(spark, rows, LANDING_SCHEMA))
+    errors = (model := QuantityModel.fit(known, str(tmp_path))).errors(model.predict(known)).first()
+    assert errors.model_rmse < errors.baseline_rmse / 2
+
+
+def test_a_later_session_imputes_a_new_load_from_the_stored_model(spark, sales, tmp_path):
+    store, gaps = str(tmp_path / "store"), [row for row in sales if row["quantity"] is None][:3]
+    first = quantities.impute_quantity_model(spark, write_tables(tmp_path / "old", customer_transactions=sales), store)
+    estimates = {row.transaction_id: row.predicted_quantity for row in first.collect()}
+    news = [delivered(at, None) | gaps[at] | {"quantity": new} for at, new in enumerate((None, 77.0, 1e99))]
+    folder = write_tables(tmp_path / "new", customer_transactions=gaps, transaction_feed=[*news, delivered(9, "sound")])
+
+    found = quantities.impute_new_loads(spark.newSession(), folder, store).collect()
+
+    still_open, supplied = (row["transaction_id"] for row in gaps[:2])
+    assert {row[:3] for row in found} == {(still_open, "missing", None), (supplied, "supplied", 77)}
+    assert all(row.predicted_quantity == estimates[row.transaction_id] for row in found)
+
+
 def test_gap_probabilities_are_as_good_as_the_rates_of_the_countries(sales, scored):
     examples = [(row["transaction_id"], row["customer_country"], float(row["quantity"] is None)) for row in sales]
     assert {each: row.is_missing for each, row in scored.items()} == {
