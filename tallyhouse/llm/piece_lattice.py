@@ -8,7 +8,6 @@ See Nagata, "A stochastic Japanese morphological analyzer using a forward-DP bac
 """
 
 import heapq
-import re
 from collections.abc import Iterator
 from itertools import count, pairwise
 
@@ -26,7 +25,7 @@ _NO_PIECE = -1
 
 
 class Vocabulary:
-    """The pieces of a model that falls back on bytes, and in which a space only ever leads a piece.
+    """The pieces of a model that falls back on bytes.
 
     `scores` and `surfaces` have an entry for each id. A last surface, which is empty, serves all ids beyond.
     """
@@ -44,8 +43,8 @@ class Vocabulary:
             else:
                 surfaces.append(piece.encode())
                 pieces[piece] = piece_id
-        if len(byte_ids) < 256 or any(re.search("[^ ] ", piece) for piece in pieces):
-            raise ValueError("the model must have byte fallback, and no piece that spans two words")
+        if len(byte_ids) < 256:
+            raise ValueError("the model must have byte fallback")
         self.surfaces = pa.array([*surfaces, b""], pa.binary())
         self.scores = np.array([processor.get_score(piece_id) for piece_id in range(len(surfaces))])
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
@@ -63,6 +62,12 @@ class Vocabulary:
         self._steps[[256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix]] = range(1, len(nodes))
         self._piece_at = np.full(len(nodes), _NO_PIECE, np.int32)
         self._piece_at[[nodes[piece.encode()] for piece in pieces]] = list(pieces.values())
+        self._adjoin = np.zeros(256 * 256, bool)
+        self._adjoin[[256 * prefix[-2] + prefix[-1] for prefix in nodes if len(prefix) > 1]] = True
+
+    def breaks(self, data: np.ndarray) -> np.ndarray:
+        """Where every path starts a piece: at a character whose first byte follows the last one in no piece."""
+        return ~self._adjoin[256 * np.roll(data, 1).astype(np.uint16) + data] & (data & 0xC0 != 0x80)
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The start, end and id of every piece in the strings. A character that is no piece is matched by its bytes."""
@@ -84,10 +89,13 @@ class Vocabulary:
 
 
 class Lattices:
-    """The lattices of strings that lie end to end. The edges that end with one byte are together, longest first."""
+    """The lattices of strings that lie end to end. If they are made of `words`, no piece crosses those offsets.
+
+    The edges that end with one byte are kept together, longest first.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
-        starts, ends, ids = vocabulary.matches(data, offsets)
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, words: np.ndarray | None = None):
+        starts, ends, ids = vocabulary.matches(data, offsets if words is None else words)
         by_end = np.argsort(ends, stable=True)
         self._offsets, self._starts, self._ids = offsets, starts[by_end], ids[by_end]
         fans = np.bincount(ends - 1, minlength=len(data))

@@ -1,8 +1,9 @@
 """The N best SentencePiece segmentations of whole documents, and decoding.
 
-No piece spans two words, so a document's lattice is its words' lattices in a row. The forward pass runs once for each
-distinct word. Only the N - 1 occurrences whose second choice costs least can differ among the N best, since any other
-change is no better than N - 1 changes that are at hand. The backward search runs over the lattice of those.
+A text is cut into words wherever no piece can span two characters, as before a space, so its lattice is its words'
+lattices in a row. The forward pass runs once for each distinct word. Only the N - 1 occurrences whose second choice
+costs least can differ among the N best, since any other change is no better than N - 1 changes that are at hand. The
+backward search runs over the lattice of those.
 """
 
 from bisect import bisect_right
@@ -78,7 +79,7 @@ def _encode(batch: pa.RecordBatch, model: bytes, n_best: int) -> dict:
     data, offsets = from_binary(batch["text"])
     filled = np.diff(offsets) > 0
     data, offsets = np.insert(data, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-    words = Words.cut_at(data, offsets, (data == _SPACE) & (np.roll(data, 1) != _SPACE))
+    words = Words.cut_at(data, offsets, vocabulary.breaks(data))
     best = lexicon.look_up(words)
     (best_ids, id_offsets), margins = from_binary(best["ids"], ID_TYPE), best["margin"].to_numpy()
     best_scores = np.bincount(owners_of(words.offsets), best["score"].to_numpy(), batch.num_rows)
@@ -87,7 +88,7 @@ def _encode(batch: pa.RecordBatch, model: bytes, n_best: int) -> dict:
     doubtful = [first + np.sort(np.argsort(margins[first:last], stable=True)[: n_best - 1]) for first, last in spans]
     data, offsets = from_binary(words.strings.take(np.concatenate(doubtful)))
     firsts = offsets_of(np.fromiter(map(len, doubtful), np.int64))
-    lattices, rows = Lattices(vocabulary, data, offsets[firsts]), []
+    lattices, rows = Lattices(vocabulary, data, offsets[firsts], words=offsets), []
     for document, ((first, last), chosen) in enumerate(zip(spans, doubtful, strict=True)):
         borders = zip(id_offsets[[first, *chosen + 1]], id_offsets[[*chosen, last]], strict=True)
         settled = [best_ids[start:end].tobytes() for start, end in borders]

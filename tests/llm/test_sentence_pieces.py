@@ -11,7 +11,7 @@ from tallyhouse.llm.piece_lattice import Lattices, Vocabulary
 from tallyhouse.llm.sentence_pieces import decode, encode_n_best
 from tests.llm.corpora import awkward_frame, frame, repetitive_texts
 
-SHORT_TEXTS = ["a", "the", "to be or", "in in in", "über  all ", " x\ny", "1 2", "hello"]
+SHORT_TEXTS = ["a", "the", "to be or", "in in in", "über  all ", " x\ny", "1 2", "hello", "th1er,in\ner"]
 
 # Appended to a model file, this message sets the trainer's model type to unigram.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
