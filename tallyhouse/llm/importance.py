@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import from_binary, owners_of, window_hashes
 from tallyhouse.llm.documents import texts_of
+from tallyhouse.llm.sampling import least_drawn
 from tallyhouse.llm.tasks import Batches, map_batches, map_partitions
 from tallyhouse.llm.words import Words, is_blank
 from tallyhouse.operators.skew import look_up
@@ -57,7 +58,7 @@ class ImportanceModel:
 
         Without any target text the two models are the same, and every weight is 1.
         """
-        ids = target.select(F.col("doc_id").cast("long")).distinct().orderBy(F.xxhash64("doc_id")).limit(max_target)
+        ids = least_drawn(target.select(F.col("doc_id").cast("long")).distinct(), "doc_id", max_target)
         flagged = texts_of(docs).join(F.broadcast(ids.withColumn("is_target", F.lit(True))), "doc_id", "left")
         counts = map_partitions(flagged, _count_grams, "bucket long, target long, corpus long")
         totals = counts.groupBy("bucket").sum("target", "corpus").toArrow()

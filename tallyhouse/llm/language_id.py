@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import from_binary, to_binary
 from tallyhouse.llm.clustering import spherical_k_means, unit_rows
 from tallyhouse.llm.documents import texts_of
+from tallyhouse.llm.sampling import ample_share, draw
 from tallyhouse.llm.tasks import Batches, map_groups, map_partitions
 from tallyhouse.operators.frames import literal_rows
 
@@ -110,12 +111,11 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """The `limit` documents of each language with the least hash. Only about twice as many are shuffled."""
-    shares = [(language, (2 * limit + 50) / size) for language, size in sizes.items()]
+    """The `limit` documents of each language with the least draws. Few more than those are shuffled."""
+    shares = [(language, ample_share(limit, size)) for language, size in sizes.items()]
     shares = literal_rows(labelled.sparkSession, shares, lang="string", share="double")
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
-    drawn = labelled.join(F.broadcast(shares), "lang").where(draw <= F.col("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw("doc_id"), "doc_id"))
+    drawn = labelled.join(F.broadcast(shares), "lang").where(draw("doc_id") <= F.col("share"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit).select(labelled.columns)
 
 

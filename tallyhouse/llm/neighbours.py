@@ -26,6 +26,7 @@ from tallyhouse.llm import arrays
 from tallyhouse.llm.clustering import nearest_centroids, spherical_k_means, unit_rows
 from tallyhouse.llm.dimension_scan import SIGNIFICANCE, ListScan, Vectors, best_of_each, column_blocks
 from tallyhouse.llm.documents import one_row_per_id
+from tallyhouse.llm.sampling import least_drawn
 from tallyhouse.llm.tasks import Batches, map_batches, map_groups, map_partitions
 from tallyhouse.storage.scratch import stage
 
@@ -95,7 +96,7 @@ class VectorIndex:
         vectors = usable_vectors(rows)
         count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         wanted = min(max(max_sample_values // dimensions, 1), 4 * _SAMPLE_PER_LIST * math.isqrt(count))
-        sample = unit_rows(_matrix(_draw(vectors, wanted, count)["embedding"], dimensions))
+        sample = unit_rows(_matrix(least_drawn(vectors, "vec_id", wanted).toArrow()["embedding"], dimensions))
         clusters = min(math.isqrt(count), math.ceil(len(sample) / _SAMPLE_PER_LIST))
         centroids = spherical_k_means(sample, clusters, seed=seed) if clusters else np.ones((1, dimensions))
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
@@ -162,19 +163,12 @@ class VectorIndex:
 
     def _exact_sample(self, queries: DataFrame, k: int, size: int) -> tuple[np.ndarray, np.ndarray, pa.Table]:
         """The ascending ids of some queries, their vectors, and their neighbours by a scan of every shard."""
-        queries = usable_vectors(queries)
-        sample = _draw(queries, size, queries.count()).sort_by("vec_id")
+        sample = least_drawn(usable_vectors(queries), "vec_id", size).toArrow().sort_by("vec_id")
         ids, matrix = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], len(self.lists.rotation))
         found = map_partitions(self.shards.drop("blocks"), partial(_scan_exactly, ids=ids, queries=matrix, k=k), _FOUND)
         return ids, matrix, _top(found, k).toArrow()
 
 
-def _draw(vectors: DataFrame, size: int, count: int) -> pa.Table:
-    """The `size` of `count` vectors with the least hash. Few more than those leave their tasks."""
-    draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
-    return vectors.where(draw * count <= 1.2 * size + 50).orderBy(draw, "vec_id").limit(size).toArrow()
-
-
 def _top(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
