@@ -202,5 +202,7 @@ def _settle_tile(tile: pa.Table, similarity: Similarity) -> dict:
         if len(others):
             common = sets.overlaps(centre, others)
             linked = others[similarity.reached(common, sizes[centre] + sizes[others] - common)]
-            labels[np.isin(labels, labels[linked])] = labels[centre]
+            joined = labels[[centre, *linked]]
+            # The least label wins, so that a redone task gives the same links in whatever order its rows come.
+            labels[np.isin(labels, joined)] = joined.min()
     return {"a": components[labels != components], "b": labels[labels != components]}
