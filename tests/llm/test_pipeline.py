@@ -10,14 +10,20 @@ from tallyhouse.storage.scratch import stage
 from tests.llm.corpora import ODD_TEXTS, awkward_frame, by_id, edited, prose
 from tests.parallel import side_by_side
 
-QUERIES = [
-    corpus_pipeline.run,
-    queries.stored_token_ids,
-    queries.repeated_words,
-    queries.best_segmentations,
-    queries.nearest_embeddings,
-    queries.predicted_languages,
-]
+# Each query, and how many rows it gives for two documents without any text and two vectors without any length.
+QUERIES = {
+    corpus_pipeline.run: 0,
+    queries.near_duplicate_groups: 2,
+    queries.stored_token_ids: 2,
+    queries.repeated_bytes: 2,
+    queries.repeated_words: 2,
+    queries.packed_pieces: 2,
+    queries.exact_duplicates: 2,
+    queries.best_segmentations: 2,
+    queries.quality_sample: 2,
+    queries.nearest_embeddings: 0,
+    queries.predicted_languages: 2,
+}
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, tokenizer):
@@ -54,14 +60,21 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, name
 
 
 @pytest.fixture(scope="module")
-def on_empty_tables(request, spark, corpus_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in ("documents", "labels", "embeddings"):
-        queries.read_table(spark, corpus_dir, name).limit(0).write.parquet(str(folder / f"{name}.parquet"))
-    with side_by_side(request, lambda query: query(spark, str(folder)).collect()) as result:
+def on_bare_tables(request, spark, tmp_path_factory):
+    columns = {
+        "documents": ["id AS doc_id", "if(id = 0, NULL, '') AS text", "'en' AS lang"],
+        "labels": ["id AS doc_id", "1 AS quality"],
+        "embeddings": ["id AS vec_id", "if(id = 0, NULL, array(0F)) AS embedding"],
+    }
+    folders = {rows: tmp_path_factory.mktemp("bare") for rows in (0, 2)}
+    for rows, folder in folders.items():
+        for name in columns:
+            spark.range(rows).selectExpr(*columns[name]).write.parquet(str(folder / f"{name}.parquet"))
+    with side_by_side(request, lambda query, rows: query(spark, str(folders[rows])).collect()) as result:
         yield result
 
 
+@pytest.mark.parametrize("rows", [0, 2])
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_no_rows(on_empty_tables, query):
-    assert on_empty_tables(query=query) == []
+def test_tables_without_rows_or_without_content_have_a_result(on_bare_tables, query, rows):
+    assert len(on_bare_tables(query=query, rows=rows)) == min(rows, QUERIES[query])
