@@ -1,6 +1,6 @@
 """The eleven models of the warehouse: their layers, what feeds them and how they are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -67,6 +67,15 @@ MODELS = {model.name: model for stage in STAGES for model in stage}
 INCREMENTAL_MODELS = tuple(name for name, model in MODELS.items() if model.materialization == "incremental")
 
 
+def with_downstream(names: Iterable[str]) -> set[str]:
+    """The models, and all that they feed directly or not."""
+    reached = set(names)
+    for name, model in MODELS.items():
+        if reached.intersection(model.inputs):
+            reached.add(name)
+    return reached
+
+
 def model_shapes(spark: SparkSession) -> dict[str, DataFrame]:
     """Each model over no sales at all, which tells its columns and their types before anything is built."""
     types = {field.name: field.dataType.simpleString() for field in LANDING_SCHEMA}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models.descriptions import documentation
 from tallyhouse.models.marts import MARTS
-from tallyhouse.models.registry import BRONZE, LAYERS, SILVER, STAGES, Model
+from tallyhouse.models.registry import BRONZE, LAYERS, SILVER, STAGES, Model, with_downstream
 from tallyhouse.models.silver import grouped_by_day, invalid_values
 from tallyhouse.operators.frames import literal_rows, refuse_any
 from tallyhouse.plans.increments import Cursor, Increment, cursor_of, next_increment, unread_rows
@@ -121,9 +121,9 @@ class Build:
         Only this thread sets a status, and only a gated build looks at one.
         """
         spark, views, is_gated = self.warehouse.spark, self.warehouse.views, self.options.gate_from is not None
-        if is_gated:
-            for mart in filter(self.warehouse.is_published, (mart.name for mart in MARTS)):
-                views.hold(mart)
+        for mart in MARTS:
+            if is_gated and mart.name in with_downstream(selected) and self.warehouse.is_published(mart.name):
+                views.hold(mart.name)
         to_come, unchecked = set(selected), [check for check in self.options.checks if check.model_name in selected]
         checking: list[Future] = []
         with JobPool(spark) as background:
@@ -134,6 +134,7 @@ class Build:
                 models = [self.warehouse.models[name] for name in names if self.result.status[name] != "skipped"]
                 concurrently(spark, (partial(self._materialize, model) for model in models))
 
+                # A check waits until its parent is built too.
                 to_come.difference_update(names)
                 due = [check for check in unchecked if not to_come & {check.model_name, check.parent_name}]
                 unchecked = [check for check in unchecked if check not in due]
@@ -186,6 +187,7 @@ class Build:
         cursor = cursor_of(stored)
         # Later deliveries are of recent days by themselves.
         rows, reached = self._changes(model, cursor, by_day=cursor is None and model.cluster_by is not None)
+        # A cursor with neither a version nor a mark can't tell that nothing is new.
         if reached == cursor and (reached.version or reached.mark):
             return stored
         if model.follows_mark:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.registry import MODELS
+from tallyhouse.models.registry import MODELS, with_downstream
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.build import BuildResult
 from tallyhouse.plans.warehouse import PRODUCTION, Warehouse
@@ -31,10 +31,7 @@ class Trial(Warehouse):
         super().__init__(base.spark, base.location, target, user, base.external_landing)
         self.base = base
         self.models = {**base.models, **{name: replace(base.models[name], define=changes[name]) for name in changes}}
-        self.affected = set(changes)
-        for name, model in self.models.items():
-            if self.affected.intersection(model.inputs):
-                self.affected.add(name)
+        self.affected = with_downstream(changes)
 
     def table(self, name: str) -> Table:
         return super().table(name) if name in self.affected else self.base.table(name)

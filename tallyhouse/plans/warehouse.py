@@ -16,6 +16,8 @@ from tallyhouse.storage.table import Snapshot, Table
 
 PRODUCTION = "pro"
 
+_PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+
 
 class Warehouse:
     """One target's models under `location`. All targets share the landing table there, and only read it.
@@ -36,7 +38,7 @@ class Warehouse:
         user: str | None = None,
         landing_table: str | None = None,
     ):
-        if target != PRODUCTION and not all(re.fullmatch(r"\w+", name or "", re.ASCII) for name in (target, user)):
+        if target != PRODUCTION and not all(_PLAIN_NAME.fullmatch(name or "") for name in (target, user)):
             raise ValueError("outside production, a target and a user of letters, digits and underscores are needed")
         self.spark = spark
         self.location = location
@@ -103,10 +105,10 @@ class Warehouse:
 
     def targets(self) -> Iterator["Warehouse"]:
         """Every target and user that has built something at this location."""
-        for target in list_names(self.spark, self.location):
+        for target in filter(_PLAIN_NAME.fullmatch, list_names(self.spark, self.location)):
             schemas = list_names(self.spark, posixpath.join(self.location, target))
-            owners = (re.fullmatch(r"(?:(\w+)_)?(?:bronze|silver|gold|streams)", schema) for schema in schemas)
-            for user in {owner[1] for owner in owners if owner}:
+            owners = (re.fullmatch(r"(\w+)_(?:bronze|silver|gold|streams)", schema, re.ASCII) for schema in schemas)
+            for user in [None] if target == PRODUCTION else {owner[1] for owner in owners if owner}:
                 yield Warehouse(self.spark, self.location, target, user)
 
     def _follow_landing(self) -> None:

@@ -15,7 +15,7 @@ class RunningTotals:
     """What `summarize` makes of the `source` table, kept in `store` with the version of the source that it reflects.
 
     The summary's `measures` must add up over sets of rows that have no key in common, and the first must be a count.
-    Its other columns are the groups. Stored totals are only used if they have the same `recipe`.
+    Its other columns are the groups. Stored totals are only used if they have the same source and `recipe`.
     """
 
     source: Table
@@ -29,8 +29,8 @@ class RunningTotals:
 
         The whole source is summed the first time, and after it was replaced.
         """
-        current, stored = self.source.current(), self.store.snapshot()
-        reflected = reflected_version(stored) if stored and stored.progress["recipe"] == self.recipe else 0
+        current, stored, recipe = self.source.current(), self.store.snapshot(), [self.source.folder, self.recipe]
+        reflected = reflected_version(stored) if stored and stored.progress["recipe"] == recipe else 0
         if reflected == current.version:
             return stored.read()
         if reflected < current.origin:
@@ -42,7 +42,7 @@ class RunningTotals:
             terms = union_all([stored.read(), self.summarize(written), taken_back])
             groups = [name for name in terms.columns if name not in self.measures]
             totals = terms.groupBy(groups).agg(*(F.sum(name).alias(name) for name in self.measures))
-        progress = {"source_version": current.version, "recipe": self.recipe}
+        progress = {"source_version": current.version, "recipe": recipe}
         return self.store.replace(totals.where(F.col(self.measures[0]) != 0), progress).read()
 
 
