@@ -2,19 +2,20 @@
 
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.arrays import from_binary
-from tallyhouse.llm.words import WordCache, Words
+from tallyhouse.llm.arrays import from_binary, offsets_of, to_binary
+from tallyhouse.llm.words import Lexicon, Words
 
 # How ids are kept in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -32,47 +33,77 @@ class DocumentEncoder:
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a column of UTF-8 texts end to end, and the offsets of each text's ids.
-
-        The byte-level split pattern always starts a token at a space that has a visible character on either side.
-        So the texts are cut there, and the tokenizer sees each distinct word once. Other tokenizers get whole texts.
-        """
-        cache, splits_at_spaces = _load(self.definition)
-        data, offsets = from_binary(texts)
-        opens = np.zeros(len(data), bool)
-        if splits_at_spaces:
-            visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-            follows = visible[2:].copy()
-            follows[offsets[offsets > 0] - 1] = False
-            opens = (data == 0x20) & (visible[:-2] | follows)
-        words = Words.cut_at(data, offsets, opens)
-        ids, word_offsets = words.spell(cache.look_up(words.vocabulary[0]), ID_TYPE)
-        offsets = word_offsets[words.offsets]
+        """The ids of a column of UTF-8 texts end to end, and the offsets of each text's ids."""
+        ids, offsets = _load(self.definition).encode([text.decode(errors="replace") for text in texts.to_pylist()])
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _WholeTexts:
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One text at a time, or the library would start threads beside those of Spark's other tasks.
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+
+class _DistinctWords(_WholeTexts):
+    """Gives the same ids, but lets the tokenizer see each distinct word only once.
+
+    The byte-level split pattern always starts a token at a space that follows a visible character or precedes one,
+    and at a full stop or comma that follows a letter. It never looks back, so texts can be cut at those places.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._lexicon = Lexicon(self._encode_words)
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and all(tokenizer.token_to_id(symbol) is not None for symbol in splitter.alphabet())
+            and all(token.content.isascii() and set(" .,").isdisjoint(token.content) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        )
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = from_binary(pa.array(texts, pa.binary()))
+        words = Words.cut_at(data, offsets, _token_starts(data, offsets))
+        ids, word_offsets = from_binary(self._lexicon.look_up(words)["ids"], ID_TYPE)
+        return ids, word_offsets[words.offsets]
+
+    def _encode_words(self, words: pa.BinaryArray) -> dict:
+        """Encode runs of words in one call where their seams are token starts, and part the ids by their bytes."""
+        data, offsets = from_binary(words)
+        opens_call = ~np.append(_token_starts(data, offsets), False)[offsets]
+        opens_call[::_WORDS_PER_CALL] = True
+        ids, _ = super().encode(to_binary(data, offsets[opens_call]).cast(pa.string()).to_pylist())
+        return {"ids": to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))}
+
+
+def _token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Some of the bytes at which the split pattern is sure to start a token."""
+    before, after = np.roll(data, 1), np.roll(data, -1)
+    after[offsets[offsets > 0] - 1] = 0
+    beside_visible = ((before > 0x20) & (before < 0x7F)) | ((after > 0x20) & (after < 0x7F))
+    # No blank begins with one of these lead bytes, which are those of most alphabets.
+    beside_visible |= (after >= 0xC3) & (after <= 0xE0)
+    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    return ((data == ord(" ")) & beside_visible) | (((data == ord(".")) | (data == ord(","))) & after_letter)
+
+
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[WordCache, bool]:
-    """This process's cache of encoded words, and whether the tokenizer allows texts to be cut into words."""
+def _load(definition: str) -> _WholeTexts:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(words: list[bytes]):
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            strings = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
-
-    splitter = tokenizer.pre_tokenizer
-    splits_at_spaces = (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(
-            " " in token.content or token.lstrip or token.rstrip
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
-    )
-    return WordCache(encode), splits_at_spaces
+    return _DistinctWords(tokenizer) if _DistinctWords.suits(tokenizer) else _WholeTexts(tokenizer)

@@ -1,6 +1,6 @@
 """The words of a batch of texts. Work is done once for each distinct word, and never for each occurrence."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallyhouse.llm.arrays import from_binary, ranges, run_offsets, to_binary
+from tallyhouse.llm.arrays import ranges, run_offsets, to_binary
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:
@@ -46,48 +46,18 @@ class Words:
         cuts = np.flatnonzero(opens)
         return cls(to_binary(data, cuts), np.searchsorted(cuts, offsets))
 
-    @cached_property
-    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
-        """The distinct words, and the place of each occurrence's word among them."""
-        encoded = self.strings.dictionary_encode()
-        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-
     @cached_property
     def hashes(self) -> np.ndarray:
-        distinct, places = self.vocabulary
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[places]
+        encoded = self.strings.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        return hashes[encoded.indices.to_numpy()]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Where `width` consecutive words of one text start, and the number of that text."""
         counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
         return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
-    def spell(self, spellings: Iterable[bytes], dtype) -> tuple[np.ndarray, np.ndarray]:
-        """Put its spelling in the place of each distinct word. Gives the values, and each occurrence's offset."""
-        return from_binary(pa.array(spellings, pa.large_binary()).take(self.vocabulary[1]), dtype)
-
-
-class WordCache:
-    """Remembers what `compute` makes of each of a list of words. It starts afresh when it holds about `max_bytes`."""
-
-    _ENTRY_BYTES = 160
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], max_bytes: int = 80 * 2**20):
-        self._compute = compute
-        self._max_bytes = max_bytes
-        self._known, self._bytes = {}, 0
-
-    def look_up(self, words: list[bytes]) -> list:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        found = list(map(self._known.get, words))
-        gaps = [place for place, value in enumerate(found) if value is None]
-        new = [words[place] for place in gaps]
-        for place, word, value in zip(gaps, new, self._compute(new), strict=True):
-            found[place] = self._known[word] = value
-        self._bytes += self._ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return found
-
 
 class Lexicon:
     """Applies `compute` to distinct words, and remembers its rows for the common ones, up to `max_bytes` of them.

@@ -16,7 +16,8 @@ from tallyhouse.llm.byte_bpe import DocumentEncoder
 from tallyhouse.llm.token_store import TokenStore
 from tests.llm.corpora import awkward_frame, by_id, frame, prose, repetitive_texts
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "The", "'s", "'", "é", "42", "!", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "\u3000"]
+FRAGMENTS += ["a", "The", "'s", "'", "é", "ж", "42", "!", ".", ",", "😀", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
