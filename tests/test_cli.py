@@ -45,6 +45,9 @@ def test_an_imported_table_is_built_checked_completed_and_tidied(command, given,
     assert "resolved" in command("release", warehouse)
 
     command("compact", warehouse)
+    # The totals of the checks still reflect the first facts, and need them until the next build.
+    assert "transaction_fct/v1-" not in command("obsolete", warehouse, "--keep-versions", 1)
+    command("build", warehouse, "--select", "transaction_fct")
     assert "transaction_fct/v1-" in command("obsolete", warehouse, "--keep-versions", 1)
     command("dump", warehouse, "transaction_fct", tmp_path / "dump")
     assert "2024-01-15,2,10.5000" in "".join(path.read_text() for path in (tmp_path / "dump").glob("*.csv"))

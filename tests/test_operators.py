@@ -94,6 +94,7 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, capsys, limit, is_broadcast):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(merge, "MAX_SOUGHT_VALUES", limit)
     keys = merge.Keys(spark.range(8, 13, 2), ["id"])
     found = keys.matching(spark.range(11))
     found.explain(extended=True)
