@@ -116,40 +116,44 @@ class Build:
         self._lock = Lock()
 
     def run(self, selected: Collection[str]) -> BuildResult:
+        if self.options.gate_from:
+            for mart in with_downstream(selected).intersection(mart.name for mart in MARTS):
+                self.warehouse.views.hold(mart)
+        self._run_stages(selected)
+        if self.result.checks:
+            report = literal_rows(self.warehouse.spark, self.result.checks, **REPORT_COLUMNS)
+            self.warehouse.check_results.merge(report.withColumn("checked_at", moment_literal(self.result.load_time)))
+        if self.options.gate_from and "error" in self.result.status.values():
+            raise QualityGateError(self.result)
+        return self.result
+
+    def _run_stages(self, selected: Collection[str]) -> None:
         """A stage's checks run beside the next stage's writes, unless a gate has to wait for them.
 
-        Only this thread sets a status, and only a gated build looks at one.
+        Only this thread records their grades. Without a gate it does so at the very end, so no error stops anything.
         """
-        spark, views, is_gated = self.warehouse.spark, self.warehouse.views, self.options.gate_from is not None
-        for mart in MARTS:
-            if is_gated and mart.name in with_downstream(selected) and self.warehouse.is_published(mart.name):
-                views.hold(mart.name)
+        spark, views = self.warehouse.spark, self.warehouse.views
         to_come, unchecked = set(selected), [check for check in self.options.checks if check.model_name in selected]
         checking: list[Future] = []
         with JobPool(spark) as background:
             for stage in STAGES:
                 names = [model.name for model in stage if model.name in selected]
-                for name in names:
-                    self.result.status[name] = "skipped" if is_gated and self._is_blocked(name) else "pass"
-                models = [self.warehouse.models[name] for name in names if self.result.status[name] != "skipped"]
-                concurrently(spark, (partial(self._materialize, model) for model in models))
-
+                concurrently(spark, [partial(self._materialize, model) for model in self._unblocked(names)])
                 # A check waits until its parent is built too.
                 to_come.difference_update(names)
                 due = [check for check in unchecked if not to_come & {check.model_name, check.parent_name}]
                 unchecked = [check for check in unchecked if check not in due]
                 checking.append(background.submit(self._check, self._possible(due), self._changed_rows(due)))
-                if is_gated:
+                if self.options.gate_from:
                     self._record(checking.pop().result())
-            concurrently(spark, (partial(views.publish, mart.name) for mart in MARTS if self._may_show(mart.name)))
+            concurrently(spark, [partial(views.publish, mart.name) for mart in MARTS if self._may_show(mart.name)])
         for job in checking:
             self._record(job.result())
-        if self.result.checks:
-            report = literal_rows(spark, self.result.checks, **REPORT_COLUMNS)
-            self.warehouse.check_results.merge(report.withColumn("checked_at", moment_literal(self.result.load_time)))
-        if is_gated and "error" in self.result.status.values():
-            raise QualityGateError(self.result)
-        return self.result
+
+    def _unblocked(self, names: Sequence[str]) -> list[Model]:
+        """The models that no error feeds. The others are marked as skipped."""
+        self.result.status |= {name: "skipped" if self._is_blocked(name) else "pass" for name in names}
+        return [self.warehouse.models[name] for name in names if self.result.status[name] == "pass"]
 
     def _is_blocked(self, name: str) -> bool:
         """Whether an error that has been recorded feeds the model, directly or not."""

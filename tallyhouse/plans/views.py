@@ -72,9 +72,9 @@ class Views:
                 self._stale.discard(name)
 
     def hold(self, name: str) -> None:
-        """Keep a published view as it is now, whatever its tables take in, until it is published again."""
-        record = self.record(name)
-        if not record["held_at"]:
+        """If a view is published, keep it as it is now, whatever its tables take in, until it is published again."""
+        record = self._warehouse.table(name).journal.latest()
+        if record and not record["held_at"]:
             versions = zip(self._warehouse.models[name].inputs, self.inputs(name), strict=True)
             held_at = {table: snapshot.version for table, snapshot in versions}
             self._warehouse.table(name).journal.append(record | {"held_at": held_at})
