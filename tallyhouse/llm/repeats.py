@@ -15,11 +15,12 @@ if equal windows always go to the same one. To do that without shuffling a row f
 Hashes only decide where text goes. Every match is established on the bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,9 @@ _COMMON = 64
 _HOME_WINDOWS = 2**14
 _COMMON_HOME_WINDOWS = 2**7
 
+# This many windows are hashed at a time, so that their arrays stay in the processor's cache.
+_WINDOWS_AT_ONCE = 2**14
+
 _SHARDS_PER_BLOCK = 4
 _NO_HOME = 0
 
@@ -114,7 +118,7 @@ class _Windows:
         self._block, self._min_bytes = block, min_bytes
         width = _anchor_bytes(min_bytes)
         choices = min_bytes - width + 1
-        least = _sliding_minimum(_substring_hashes(block.data, width), choices)
+        least = _least_hashes(block.data, width, choices)
         ends = np.maximum(block.offsets[1:] - min_bytes + 1, block.offsets[:-1])
         runs = arrays.run_offsets(least, np.minimum(np.concatenate([block.offsets, ends]), len(least)))
         fits = runs[:-1] < ends[self._documents(runs[:-1])]
@@ -127,7 +131,7 @@ class _Windows:
         """The windows with a common anchor, and their own tally."""
         is_common = self.anchors.total("count", anchor_replies) > _COMMON
         windows = arrays.ranges(self._starts[is_common], self._sizes[is_common])
-        keys = arrays.scramble(_substring_hashes(self._block.data, self._min_bytes, windows))
+        keys = arrays.scramble(_window_hashes(self._block.data, self._min_bytes, windows))
         return windows, Tally(keys, count=1, least=self._stretches(windows, _COMMON_HOME_WINDOWS))
 
     def segments(self, anchor_replies: pa.Table, window_replies: pa.Table) -> dict:
@@ -169,20 +173,42 @@ def _anchor_bytes(min_bytes: int) -> int:
     return min_bytes * 5 // 9 + 1
 
 
-def _substring_hashes(data: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
-    """A hash of the `width` bytes from each start, or from everywhere. Eight bytes are read at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data), "<u8", padded, strides=(1,)) << 8 * max(8 - width, 0)
-    eights *= arrays.MULTIPLIERS[0]
-    eights ^= eights >> 32
-    chosen = slice(max(len(data) - width + 1, 0)) if starts is None else starts
-    hashes = eights[chosen] * arrays.MULTIPLIERS[1]
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place, as one number."""
+    return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+def _stirred(eights: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each number's bytes, or of its first `width` if those are fewer."""
+    hashes = eights * (arrays.MULTIPLIERS[0] << 8 * max(8 - width, 0))
+    return hashes ^ (hashes >> 32)
+
+
+def _combined(hashes_at: Callable[[int], np.ndarray], width: int) -> np.ndarray:
+    """A hash of strings of `width` bytes, from the hashes of their eight bytes at any step."""
+    hashes = hashes_at(0) * arrays.MULTIPLIERS[1]
     for step in range(8, width, 8):
-        hashes += eights[min(step, width - 8) :][chosen]
+        hashes += hashes_at(min(step, width - 8))
         hashes *= arrays.MULTIPLIERS[1]
     return hashes
 
 
+def _window_hashes(data: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
+    eights = _eights(data)
+    return _combined(lambda step: _stirred(eights[step:][starts], width), width)
+
+
+def _least_hashes(data: np.ndarray, width: int, choices: int) -> np.ndarray:
+    """For each window, the least hash among its substrings of `width` bytes, of which it has `choices`."""
+    eights, least = _eights(data), np.empty(max(len(data) - width - choices + 2, 0), np.uint64)
+    for start in range(0, len(least), _WINDOWS_AT_ONCE):
+        part = least[start : start + _WINDOWS_AT_ONCE]
+        count = len(part) + choices - 1
+        shifted = sliding_window_view(_stirred(eights[start : start + count + width - 1], width), count)
+        part[:] = _sliding_minimum(_combined(shifted.__getitem__, width), choices)
+    return least
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -88,25 +88,41 @@ class EnhancedSuffixArray:
 
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Prefix doubling that re-sorts only ties. Level `k` of the ranks tells suffixes apart by 2**k symbols."""
-    order, tied = np.arange(len(symbols)), np.arange(len(symbols), dtype=np.int32)
-    suffixes, keys, ranks, levels = order.copy(), symbols, np.empty_like(tied), []
+    keys, levels = symbols.astype(np.int64), []
+    # While the symbols themselves fit a key, doubling needs no sort.
+    while 0 < (bits := int(keys.max()).bit_length()) < 32:
+        levels.append(keys.astype(np.int32))
+        keys = keys << bits | np.roll(keys, -(1 << len(levels) - 1))
+    order, tied, suffixes = (np.arange(len(symbols)) for _ in range(3))
+    ranks = np.empty(len(symbols), np.int32)
     while True:
-        by_key = np.argsort(keys)
-        order[tied] = suffixes = suffixes[by_key]
-        opens = changes(keys[by_key])
+        keys, by_key = _sorted_with_order(keys)
+        order[tied] = suffixes = suffixes.take(by_key)
+        opens = changes(keys)
         ranks[suffixes] = new_ranks = np.maximum.accumulate(tied * opens)
         still = np.flatnonzero(~(opens & np.roll(opens, -1)))
         if not len(still):
             return order, levels
-        tied, suffixes = tied[still], suffixes[still]
-        keys = new_ranks[still].astype(np.int64) << 32 | ranks[1 << len(levels) :][suffixes]
+        tied, suffixes = tied.take(still), suffixes.take(still)
+        keys = new_ranks.take(still) * len(symbols) + ranks[1 << len(levels) :].take(suffixes)
         levels.append(ranks.copy())
 
 
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting numbers is several times faster than `argsort`, so each key carries its place if that fits."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys.take(order), order
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def _common_prefixes(order: np.ndarray, ranks_by_level: list[np.ndarray]) -> np.ndarray:
     before, after = order[:-1].copy(), order[1:].copy()
     for level, ranks in reversed(list(enumerate(ranks_by_level))):
-        step = (ranks[before] == ranks[after]) * (1 << level)
+        step = (ranks.take(before) == ranks.take(after)) * (1 << level)
         before += step
         after += step
     return np.concatenate([np.zeros_like(order[:1]), after - order[1:]])
