@@ -27,7 +27,7 @@ from tallyhouse.llm.minhash import ShingleSets
 from tallyhouse.llm.tally import Block, Blocks, Tally
 from tallyhouse.llm.tasks import map_batches, map_groups, settle
 from tallyhouse.operators.components import connected_components, relabel
-from tallyhouse.operators.skew import look_up, salted_join
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.storage.scratch import Scratch, stage
 
 # Each side of a tile has about this many shingles.
@@ -66,13 +66,13 @@ def group_near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
         signed = scratch.stage(map_batches(texts, partial(_sign, similarity=similarity), schema))
-        copies = scratch.stage(_copies(signed, scratch))
+        copies = scratch.stage(_copies(signed))
         classes = signed.where("n_shingles > 0").join(copies.selectExpr("a AS doc_id"), "doc_id", "left_anti")
-        members = settle(scratch, _shared_buckets(scratch.stage(classes.drop("digest")), scratch))
+        members = settle(scratch, _shared_buckets(scratch.stage(classes.drop("digest"))))
         candidates = settle(scratch, texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
         labels = connected_components(_star_links(members, candidates, similarity, scratch))
-        unsettled = scratch.stage(_in_mixed_buckets(scratch.stage(_labelled(members, labels)), scratch))
+        unsettled = scratch.stage(_in_mixed_buckets(scratch.stage(_labelled(members, labels))))
         viable = scratch.stage(_viable(unsettled, candidates, similarity, scratch))
         merged = connected_components(_tile_links(viable, candidates, similarity, tile_shingles, scratch))
 
@@ -90,18 +90,18 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return relabel(rows.withColumn("component", F.col("doc_id")), labels, "component")
 
 
-def _copies(signed: DataFrame, scratch: Scratch) -> DataFrame:
+def _copies(signed: DataFrame) -> DataFrame:
     """Each document `a` whose shingle set a lesser one has, with the least such `b`."""
     sets = signed.where("n_shingles > 0").selectExpr("digest", "doc_id AS a")
     repeated = sets.groupBy("digest").agg(F.min("a").alias("b"), F.count("*").alias("copies")).where("copies > 1")
-    return look_up(sets, scratch.stage(repeated), "digest").where("a <> b").select("a", "b")
+    return salted_join(sets, repeated, "digest").where("a <> b").select("a", "b")
 
 
-def _shared_buckets(classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _shared_buckets(classes: DataFrame) -> DataFrame:
     """The members of each `bucket` that has several, with the least of them as `centre`."""
     members = classes.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
     centres = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("members"))
-    return look_up(members, settle(scratch, centres.where("members > 1").drop("members")), "bucket")
+    return salted_join(members, centres.where("members > 1").drop("members"), "bucket")
 
 
 def _star_links(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -111,9 +111,9 @@ def _star_links(members: DataFrame, texts: DataFrame, similarity: Similarity, sc
     return map_batches(pairs, partial(_confirm, similarity=similarity), "a long, b long")
 
 
-def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    return look_up(members, scratch.stage(spans.where("is_mixed").select("bucket")), "bucket", "left_semi")
+    return salted_join(members, spans.where("is_mixed").select("bucket"), "bucket", "left_semi")
 
 
 def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -159,7 +159,7 @@ def _tile_links(
     chunk = F.when(is_heavy, others + F.pmod(draw, "heavy_chunks")).otherwise(F.pmod(draw, others))
     partners = F.when(is_heavy, others).otherwise(others + F.col("heavy_chunks"))
     tiled = (
-        look_up(members, layouts, "bucket")
+        salted_join(members, layouts, "bucket")
         .join(texts, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select("bucket", F.least(chunk, "partner"), F.greatest(chunk, "partner"), "component", "text")
