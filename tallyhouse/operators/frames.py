@@ -48,6 +48,14 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def passed_in(constant: Column) -> Column:
+    """A constant that is handed to Spark's generated code, and not written into it.
+
+    A job that is run again with only another stamp or version then reuses code that is already compiled and warm.
+    """
+    return computed_once(constant)
+
+
 def scan_bytes(scan: DataFrame) -> int:
     """The size that Spark plans with: for a scan, the share of its files that the selected columns take."""
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -18,7 +18,7 @@ from tallyhouse.models.descriptions import documentation
 from tallyhouse.models.marts import MARTS
 from tallyhouse.models.registry import BRONZE, LAYERS, SILVER, STAGES, Model, with_downstream
 from tallyhouse.models.silver import grouped_by_day, invalid_values
-from tallyhouse.operators.frames import literal_rows, refuse_any
+from tallyhouse.operators.frames import literal_rows, passed_in, refuse_any
 from tallyhouse.plans.increments import Cursor, Increment, cursor_of, next_increment, unread_rows
 from tallyhouse.plans.inspection import marts_from_totals, model_report
 from tallyhouse.quality.checks import Check
@@ -195,7 +195,7 @@ class Build:
         if reached == cursor and (reached.version or reached.mark):
             return stored
         if model.follows_mark:
-            rows = rows.withColumn("load_timestamp", moment_literal(self.result.load_time))
+            rows = rows.withColumn("load_timestamp", passed_in(moment_literal(self.result.load_time)))
         write = table.merge if stored else table.replace
         return write(rows, {"cursor": asdict(reached), "documentation": documentation(model.name)})
 

@@ -7,7 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.registry import BRONZE, MODELS, Model
+from tallyhouse.models.registry import BRONZE, FACTS, MODELS, Model
 from tallyhouse.plans.build import Build, BuildOptions, BuildResult
 from tallyhouse.plans.landing import Landing
 from tallyhouse.plans.views import Views
@@ -70,8 +70,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         model = self.models[name]
-        # The star schema is read far more often than it is merged, so its merges put nothing off.
-        urgency = {"max_pending": 0} if model.layer == "gold" else {}
+        # Every mart and report scans the facts, so their merges put nothing off.
+        urgency = {"max_pending": 0} if name == FACTS else {}
         folder, follow = self.folder(model.layer, name), partial(self.views.follow, name)
         return Table(self.spark, folder, model.key, cluster_by=model.cluster_by, on_publish=follow, **urgency)
 

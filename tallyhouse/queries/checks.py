@@ -1,14 +1,16 @@
 """Quality checks of the warehouse's models and of the raw tables, and reconciliations between them."""
 
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import silver
 from tallyhouse.models.gold import DIMENSIONS
 from tallyhouse.models.marts import MARTS, totals_per_key
 from tallyhouse.models.registry import BRONZE, CALENDAR, FACTS, SILVER
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.merge import high_water_mark
 from tallyhouse.quality import reconciliation, suite
 from tallyhouse.quality.checks import offending_values, run_checks
@@ -51,7 +53,14 @@ def quality_report(spark: SparkSession, data_dir: str, store: str | None = None)
     There is a row per check, with its failures, its threshold and 'pass', 'warn' or 'error'.
     """
     inputs = Inputs(spark, data_dir, store)
-    report = suite.warehouse_report(_models(inputs))
+    models = _models(inputs)
+
+    def graded(name: str) -> list[Row]:
+        checks = [check for check in suite.WAREHOUSE_CHECKS if check.model_name == name]
+        return suite.warehouse_report(models, checks).collect()
+
+    by_model = concurrently(spark, (partial(graded, name) for name in suite.REQUIRED_FIELDS))
+    report = literal_rows(spark, chain(*by_model), **suite.REPORT_COLUMNS)
     return inputs.output_table("quality_report").replace(report).read()
 
 

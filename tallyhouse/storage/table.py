@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.frames import passed_in
 from tallyhouse.operators.merge import MAX_BROADCAST_KEYS, Keys
 from tallyhouse.schemas import require_columns
 from tallyhouse.storage.files import Journal, list_names, qualified, size_in_bytes
@@ -220,15 +221,13 @@ class Table:
         """Add a new part, which is left pending or has the rows that it replaces removed at once."""
         if not stored.key:
             return replace(stored, parts=(*stored.parts, written))
-        keys = stored.keys_of(stored.scan([written]))
-        stored = replace(stored, parts=(*stored.parts, written._replace(pending=keys.count)))
-        pending = stored.pending
-        if sum(part.pending for part in pending) <= self._max_pending:
-            return stored
-        if pending != [stored.parts[-1]]:
-            written = self._fold(stored, pending)
-            keys = stored.keys_of(stored.scan([written]))
-        return replace(stored, parts=(*self._without(stored, keys), written))
+        if self._max_pending or stored.pending:
+            waiting = replace(stored, parts=(*stored.parts, written._replace(pending=stored.scan([written]).count())))
+            if sum(part.pending for part in waiting.pending) <= self._max_pending:
+                return waiting
+            if stored.pending:
+                written = self._fold(waiting, waiting.pending)._replace(version=written.version)
+        return replace(stored, parts=(*self._without(stored, stored.keys_of(stored.scan([written]))), written))
 
     def _without(self, stored: Snapshot, keys: Keys) -> list[Part]:
         """The settled parts, after rewriting the files that a scan of the key columns finds any of the keys in."""
@@ -269,7 +268,7 @@ class Table:
         return self._write(rows, stored.version)._replace(version=max(part.version for part in parts))
 
     def _write_new(self, rows: DataFrame, version: int) -> Part:
-        return self._write(rows.withColumn(_VERSION, F.lit(version).cast("long")), version)
+        return self._write(rows.withColumn(_VERSION, passed_in(F.lit(version).cast("long"))), version)
 
     def _write(self, rows: DataFrame, version: int) -> Part:
         location = self._resolve(f"v{version}-{uuid4().hex[:12]}")
