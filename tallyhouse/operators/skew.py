@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import join_null_safe, scan_bytes
+from tallyhouse.operators.frames import join_null_safe, literal_structs, scan_bytes
 
 # A lookup table is broadcast while this much Parquet holds the columns that are read of it.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -14,8 +14,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # A shuffled join cuts its commonest keys into at most this many pieces, so no piece has over 0.1% of the rows.
 MAX_PIECES = 1000
 
-# A key with fewer rows isn't worth cutting. One with this many shows about eight times in the sample.
-_PIECE_ROWS = 256
+# A key is hot if it shows this often in a sample of this share of the rows. It gets a piece for each time.
+_HOT_SIGHTINGS = 8
 _SAMPLED_SHARE = 1 / 32
 
 
@@ -51,11 +51,12 @@ def salted_join(
     on = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*on)
     sample = (rows if keys_from is None else keys_from).select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0)
-    sizes = sample.groupBy("hash").agg((F.count("*") / _SAMPLED_SHARE).alias("rows"))
-    hot = dict(sizes.where(F.col("rows") > _PIECE_ROWS).orderBy(F.desc("rows")).take(MAX_PIECES))
+    common = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    hot = dict(common.orderBy(F.desc("count")).take(MAX_PIECES))
     if not hot:
         return join_null_safe(rows, table, on, how)
-    salts = F.when(key_hash.isin(*hot), min(math.ceil(max(hot.values()) / _PIECE_ROWS), MAX_PIECES)).otherwise(1)
+    sightings = F.map_from_entries(literal_structs(hot.items(), hash="bigint", sightings="bigint"))
+    salts = F.when(key_hash.isin(*hot), F.least(sightings[key_hash], F.lit(MAX_PIECES))).otherwise(1)
     # The task's number spreads even exact copies, and unlike a random number it is the same when a task is redone.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
