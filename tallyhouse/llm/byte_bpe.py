@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyhouse.llm.arrays import from_binary, offsets_of, to_binary
 from tallyhouse.llm.words import Lexicon, Words
@@ -17,6 +18,12 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 64
 
+# Latin, Greek and Cyrillic letters after at most one space. The split pattern leaves such a word whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+
+# UTF-8 has no such byte, so no merge should have been learned for it. Its symbol is the character of that number.
+_SEAM = 0xFF
+
 
 @dataclass(frozen=True)
 class DocumentEncoder:
@@ -52,7 +59,7 @@ class _DistinctWords(_WholeTexts):
     """Gives the same ids, but lets the tokenizer see each distinct word only once.
 
     The byte-level split pattern always starts a token at a space that follows a visible character or precedes one,
-    and at a full stop or comma that follows a letter. It never looks back, so texts can be cut at those places.
+    where a run of letters ends, and after a lone line feed. It never looks back, so texts can be cut at those places.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -60,6 +67,10 @@ class _DistinctWords(_WholeTexts):
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._reserved = np.isin(np.arange(256), [ord(sign) for sign in added if not sign.isalpha()])
+        self._merges_alone = _WholeTexts(Tokenizer(tokenizer.model))
+        self._symbols, self._seam_id = _byte_symbols(), vocabulary[chr(_SEAM)]
         self._lexicon = Lexicon(self._encode_words)
 
     @staticmethod
@@ -71,34 +82,64 @@ class _DistinctWords(_WholeTexts):
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(tokenizer.token_to_id(symbol) is not None for symbol in splitter.alphabet())
-            and all(token.content.isascii() and set(" .,").isdisjoint(token.content) for token in added)
+            and isinstance(tokenizer.model, models.BPE)
+            and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+            and not (tokenizer.model.dropout or tokenizer.model.ignore_merges)
+            and sum(chr(_SEAM) in token for token in tokenizer.get_vocab()) == 1
+            and all(token.content.isascii() and set(" \n").isdisjoint(token.content) for token in added)
+            and not any(token.content.isalpha() for token in added)
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binary(pa.array(texts, pa.binary()))
-        words = Words.cut_at(data, offsets, _token_starts(data, offsets))
+        words = Words.cut_at(data, offsets, self._token_starts(data, offsets))
         ids, word_offsets = from_binary(self._lexicon.look_up(words)["ids"], ID_TYPE)
         return ids, word_offsets[words.offsets]
 
     def _encode_words(self, words: pa.BinaryArray) -> dict:
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, mixed = self._encode_plain(words.filter(is_plain)), self._encode_mixed(words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return {"ids": pa.concat_arrays([plain, mixed]).take(places)}
+
+    def _encode_plain(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Splitting is most of the tokenizer's work. These words go straight to its model, with seams between them."""
+        data, offsets = from_binary(words)
+        symbols = self._symbols[np.insert(data, offsets[1:], _SEAM)].tobytes().decode("utf-16-le")
+        cuts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL].tolist()
+        ids, _ = self._merges_alone.encode([symbols[start:end] for start, end in pairwise([*cuts, len(symbols)])])
+        seams = np.flatnonzero(ids == self._seam_id)
+        return to_binary(np.delete(ids, seams), np.append(0, seams - np.arange(len(seams))))
+
+    def _encode_mixed(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """Encode runs of words in one call where their seams are token starts, and part the ids by their bytes."""
         data, offsets = from_binary(words)
-        opens_call = ~np.append(_token_starts(data, offsets), False)[offsets]
+        opens_call = ~np.append(self._token_starts(data, offsets), False)[offsets]
         opens_call[::_WORDS_PER_CALL] = True
         ids, _ = super().encode(to_binary(data, offsets[opens_call]).cast(pa.string()).to_pylist())
-        return {"ids": to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))}
-
-
-def _token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Some of the bytes at which the split pattern is sure to start a token."""
-    before, after = np.roll(data, 1), np.roll(data, -1)
-    after[offsets[offsets > 0] - 1] = 0
-    beside_visible = ((before > 0x20) & (before < 0x7F)) | ((after > 0x20) & (after < 0x7F))
-    # No blank begins with one of these lead bytes, which are those of most alphabets.
-    beside_visible |= (after >= 0xC3) & (after <= 0xE0)
-    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    return ((data == ord(" ")) & beside_visible) | (((data == ord(".")) | (data == ord(","))) & after_letter)
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _token_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Some of the bytes at which the split pattern is sure to start a token. None is inside an added token."""
+        is_free = ~self._reserved[data]
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        is_visible = (data > 0x20) & (data < 0x7F)
+        # No blank begins with one of these lead bytes, which are those of most alphabets.
+        opens_visible = (is_visible & is_free) | ((data >= 0xC3) & (data <= 0xE0))
+        after_visible, before_visible = np.roll(is_visible, 1), np.roll(opens_visible, -1)
+        before_visible[offsets[offsets > 0] - 1] = False
+        at_space = (data == ord(" ")) & (after_visible | before_visible)
+        after_letters = np.roll(is_letter, 1) & ~is_letter & (data < 0x80) & is_free
+        at_line = np.roll((data == ord("\n")) & after_visible, 1) & opens_visible
+        return at_space | after_letters | at_line
+
+
+def _byte_symbols() -> np.ndarray:
+    """The code point that stands for each byte. A visible one stands for itself, and the others count up from 256."""
+    values = np.arange(256)
+    is_visible = np.isin(values, list(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+    return np.where(is_visible, values, 255 + np.cumsum(~is_visible)).astype("<u2")
 
 
 @lru_cache(maxsize=1)

@@ -28,6 +28,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_a_large_batch_of_rare_and_odd_words_equals_encoding_whole_texts(tokenizer):
+    rng, parts = random.Random(0), [*FRAGMENTS, *"×÷ÿàßΩЖ中_<|\r\x00", "'ll", "\n\n", ".\n", "tion", " re", " un"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(5_000)]
+    ids, offsets = queries.standard_encoder().encode(pa.array(texts, pa.binary()))
+    expected = [[*each.ids, 0] for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(tokenizer):
     path, text = queries.tokenizer_file("word_bpe_49k.json"), "Two  Words, and more"
     ids, _ = DocumentEncoder.from_file(path, end_id=9).encode(pa.array([text], pa.binary()))
