@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
@@ -30,7 +30,7 @@ from tallyhouse.llm.suffix_array import EnhancedSuffixArray, Repeats
 from tallyhouse.llm.tally import Block, Blocks, Tally
 from tallyhouse.llm.tasks import map_groups, settle
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.scratch import Scratch, stage
 
 MIN_BYTES = 50
 
@@ -50,17 +50,18 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Every occurrence of every maximal repeat of at least `min_bytes` UTF-8 bytes, within or across documents.
 
     A row has the `repeat_id`, its `length`, `n_occurrences` and `first_doc_id` (the least), and this occurrence's
-    `doc_id` and byte `start`. A repeat whose windows have several homes comes as consecutive parts that overlap by
-    `min_bytes - 1`, each with all its occurrences. That befalls very long and very common repeats, and those of
-    which a part also occurs elsewhere. Odd rows are read as `documents` describes; short texts give no row.
+    `doc_id` and byte `start`. A very long or very common repeat is found in parts, which are joined again. It stays
+    in overlapping parts, each with all its occurrences, only where one of them also occurs elsewhere.
+
+    Odd rows are read as `documents` describes; short texts give no row.
     """
-    segments, shards = _shard(Blocks(texts_of(docs)), min_bytes, Scratch(docs.sparkSession))
-    schema = "repeat_id long, length long, n_occurrences long, first_doc_id long, segment binary, offset long"
-    found = map_groups(shards, ["shard"], partial(_list_occurrences, min_bytes=min_bytes), schema)
-    start = (F.col("start") + F.col("offset")).alias("start")
-    return salted_join(segments, found, "segment").select(
-        "repeat_id", "length", "n_occurrences", "first_doc_id", "doc_id", start
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        segments, shards = _shard(Blocks(texts_of(docs)), min_bytes, scratch)
+        schema = "repeat_id long, length long, n_occurrences long, first_doc_id long, segment binary, offset long"
+        found = map_groups(shards, ["shard"], partial(_list_occurrences, min_bytes=min_bytes), schema)
+        placed = salted_join(segments, found, "segment").withColumn("start", F.col("start") + F.col("offset"))
+        occurrences = stage(placed.select("repeat_id", "length", "n_occurrences", "first_doc_id", "doc_id", "start"))
+    return salted_join(occurrences.drop("length"), _joined_parts(occurrences), "repeat_id").select(occurrences.columns)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters: bool = False) -> DataFrame:
@@ -90,6 +91,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters
     )
 
 
+def _joined_parts(occurrences: DataFrame) -> DataFrame:
+    """For each chain of parts that overlap in all their occurrences, the `repeat_id` of the first and the `length`.
+
+    Such parts have one constellation: the same documents, at the same distances from their least start.
+    """
+    origins = occurrences.groupBy("repeat_id").agg(F.min("start").alias("origin"))
+    parts = (
+        salted_join(occurrences, origins, "repeat_id")
+        .groupBy("repeat_id", "length", "first_doc_id", "origin")
+        .agg(F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("origin"))).alias("constellation"))
+        .withColumn("end", F.col("origin") + F.col("length"))
+    )
+    in_order = Window.partitionBy("first_doc_id", "constellation").orderBy("origin", "repeat_id")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("follows_gap", F.col("origin") > reach)
+        .withColumn("chain", F.count_if("follows_gap").over(in_order))
+        .groupBy("first_doc_id", "constellation", "chain")
+        .agg(F.min(F.struct("origin", "repeat_id")).alias("head"), F.max("end").alias("end"))
+        .select("head.repeat_id", (F.col("end") - F.col("head.origin")).alias("length"))
+    )
+
+
 def _shard(blocks: Blocks, min_bytes: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Where each `segment` occurs, and the distinct segments with their `shard`."""
     if min_bytes < 1:

@@ -94,6 +94,26 @@ def test_a_repeat_group_lists_all_its_occurrences(spark):
         assert len(places) == count and len({texts[doc_id][at : at + length] for doc_id, at in places}) == 1
 
 
+def test_a_repeat_that_spans_shards_is_listed_whole(spark, small_blocks):
+    rng = random.Random(4)
+    long, common, first, second = ("".join(rng.choices("0123456789", k=size)) for size in (40_000, 900, 80, 70))
+    # Each document has a sign of its own around its passages, so no repeat goes beyond them.
+    signs = [chr(code) for code in range(33, 127) if not chr(code).isdigit()]
+    passages = [[long]] * 3 + [[common]] * 70 + [[first, second]] * 2
+    texts = {doc_id: signs[doc_id].join(["", *own, ""]) for doc_id, own in enumerate(passages)}
+    found = maximal_repeats(awkward_frame(spark, texts)).collect()
+
+    expected = [(len(long), 3, 0, doc_id, 1) for doc_id in range(3)]
+    expected += [(len(common), 70, 3, doc_id, 1) for doc_id in range(3, 73)]
+    expected += [(size, 2, 73, doc_id, start) for doc_id in (73, 74) for size, start in ((80, 1), (70, 82))]
+    assert sorted(row[1:] for row in found) == sorted(expected)
+    assert len({row.repeat_id for row in found}) == 4
+
+
+def test_short_texts_have_no_repeats(spark):
+    assert maximal_repeats(frame(spark, [(1, None), (2, ""), (3, "short"), (4, "short")])).isEmpty()
+
+
 def test_a_cut_can_take_whole_characters(spark):
     # The two accented letters begin with the same byte, and the two signs end with the same one.
     passage = "x" * 60
