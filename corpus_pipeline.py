@@ -5,6 +5,9 @@ return documents with the columns that they were given. Rows without a `doc_id`
 count once, as `tallyhouse.llm.documents` describes. No documents give no rows.
 """
 
+import posixpath
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.queries import read_table, standard_encoder
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import Scratch, stage
+from tallyhouse.storage.files import Journal, qualified
+from tallyhouse.storage.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +72,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder, and read by the next."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet under its stage's name, and read by the next.
+
+    Without a `store`, the results lie in the shared folder until the application ends. In a `store` they stay, and
+    the same call goes on after the last stage that finished. A store serves one folder of tables, which must not
+    change; another folder is refused.
+    """
+    store, source = store or Scratch(spark).folder, qualified(spark, sf_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        finished = Journal(spark, posixpath.join(store, name, "_journal"))
+        if not finished:
+            attempt = uuid4().hex
+            apply(spark, docs, sf_dir).write.parquet(posixpath.join(store, name, attempt))
+            finished.append({"source": source, "attempt": attempt})
+        record = finished.latest()
+        if record["source"] != source:
+            raise ValueError(f"{store} holds the results for {record['source']}")
+        docs = spark.read.parquet(posixpath.join(store, name, record["attempt"]))
     return docs
 
 

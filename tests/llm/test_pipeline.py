@@ -78,3 +78,21 @@ def on_bare_tables(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("query", QUERIES)
 def test_tables_without_rows_or_without_content_have_a_result(on_bare_tables, query, rows):
     assert len(on_bare_tables(query=query, rows=rows)) == min(rows, QUERIES[query])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    tables, others, store = (str(tmp_path / name) for name in ("tables", "others", "store"))
+    for folder in (tables, others):
+        spark.range(6).selectExpr("id AS doc_id").write.parquet(f"{folder}/documents.parquet")
+
+    def run_with(first: str, second: str, folder: str = tables) -> set[int]:
+        stages = [("one", lambda _, docs, __: docs.where(first)), ("two", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return set(by_id(corpus_pipeline.run(spark, folder, store)))
+
+    failing = "assert_true(doc_id < 0, 'the disk went away') IS NULL"
+    with pytest.raises(Exception, match="the disk went away"):
+        run_with("doc_id > 0", failing)
+    assert run_with(failing, "doc_id < 4") == {1, 2, 3}
+    with pytest.raises(ValueError, match="holds the results"):
+        run_with("true", "true", others)
