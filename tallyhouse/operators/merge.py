@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
+from tallyhouse.operators.frames import scan_bytes
 from tallyhouse.operators.skew import look_up, salted_join
 
 # Keys are ids of at most a few dozen bytes, so this many make a broadcast of about a hundred megabytes.
@@ -16,6 +17,14 @@ MAX_BROADCAST_KEYS = 1_000_000
 # Up to this many values are sought in a scan one by one. Of more, it is told only their range.
 MAX_SOUGHT_VALUES = 200
 
+# A table of up to this many bytes costs less to shuffle than a sieve costs to make.
+MAX_UNSIEVED_BYTES = 2**20
+
+# A sieve with a word for this many keys lets about 1 in 200 other keys through. The largest one makes a broadcast of
+# about a hundred megabytes, and lets more through as the keys grow.
+_KEYS_PER_WORD = 4
+_MAX_SIEVE_WORDS = 2_000_000
+
 
 def high_water_mark(rows: DataFrame, stamp: str = "load_timestamp") -> str | None:
     """The greatest stamp, as text; None if there are no rows."""
@@ -45,12 +54,25 @@ def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str])
     return changes.withColumns({"before": F.lit(False), "after": F.lit(True)}).unionByName(old)
 
 
+def sieved(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that have one of about `count` keys, and a few others. The key columns have the same types in both.
+
+    The sieve is a broadcast Bloom filter, in which each key sets four bits of one 64-bit word.
+    """
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = f"pmod({hashed}, {min(count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 class Keys:
     """The keys of some rows, measured so that they can be sought in a large table. A null key matches nothing.
 
     The rows should be cheap to read. `cluster_by` is the column by which the table's files are ordered: by default the
     last of the key, or else any that the key determines. Its values go into the scan as constants, so that the reader
-    skips what lies elsewhere. Few keys are broadcast, and the table isn't shuffled. More get a salted join.
+    skips what lies elsewhere. Few keys are broadcast, and the table isn't shuffled. More get a salted join, with only
+    the rows that a sieve lets through.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], cluster_by: str | None = None):
@@ -66,23 +88,35 @@ class Keys:
         ).first()
         self.count = self._extent.rows
 
+    @property
+    def are_few(self) -> bool:
+        """Whether the keys themselves can be broadcast."""
+        return self.count <= MAX_BROADCAST_KEYS
+
     def matching(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        return self._join(stored.where(self._nearby), "left_semi")
+        return self._join(self._candidates(stored), "left_semi")
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """At least the rows that are `matching`, ahead of a join. The others are dropped if that takes no shuffle."""
-        return self.matching(stored) if self.count <= MAX_BROADCAST_KEYS else stored.where(self._nearby)
+        return self.matching(stored) if self.are_few else self._candidates(stored)
 
     def lacking(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have none of the keys."""
         return self._join(stored, "left_anti")
 
+    def _candidates(self, stored: DataFrame) -> DataFrame:
+        nearby, keys = stored.where(self._nearby), self._rows.select(self._key)
+        # Equal values of different types have different hashes.
+        if self.are_few or keys.dtypes != stored.select(self._key).dtypes or scan_bytes(stored) <= MAX_UNSIEVED_BYTES:
+            return nearby
+        return sieved(nearby, keys, self.count)
+
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         keys = self._rows.select(self._key)
-        if self.count <= MAX_BROADCAST_KEYS:
+        if self.are_few:
             return stored.join(F.broadcast(keys), self._key, how).select(stored.columns)
-        return salted_join(stored, keys.distinct(), self._key, how)
+        return salted_join(stored, keys.distinct(), self._key, how, null_keys=False).select(stored.columns)
 
     @cached_property
     def _nearby(self) -> str:

@@ -40,13 +40,19 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    null_keys: bool = True,
 ) -> DataFrame:
     """A shuffled inner or left (outer, semi or anti) join where null equals null, and hot keys span many tasks.
 
     The hot keys are found in a sample of the key columns, which affects the plan and never the result. Their rows are
     salted, and the table's entries for them are repeated for every salt. Where `rows` are dear to compute, name as
-    `keys_from` a stored table that has the same keys.
+    `keys_from` a stored table that has the same keys. A table that is known to have no `null_keys` isn't shuffled again
+    if it was just grouped by them.
     """
     on = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*on)
@@ -54,7 +60,7 @@ def salted_join(
     common = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
     hot = dict(common.orderBy(F.desc("count")).take(MAX_PIECES))
     if not hot:
-        return join_null_safe(rows, table, on, how)
+        return join_null_safe(rows, table, on, how) if null_keys else rows.join(table, on, how)
     sightings = F.map_from_entries(literal_structs(hot.items(), hash="bigint", sightings="bigint"))
     salts = F.when(key_hash.isin(*hot), F.least(sightings[key_hash], F.lit(MAX_PIECES))).otherwise(1)
     # The task's number spreads even exact copies, and unlike a random number it is the same when a task is redone.

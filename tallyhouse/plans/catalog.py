@@ -8,6 +8,7 @@ from tallyhouse.models.marts import MARTS, Mart
 from tallyhouse.models.registry import BRONZE, MODELS
 from tallyhouse.schemas import LANDING_COLUMNS
 from tallyhouse.storage.files import Journal, qualified
+from tallyhouse.storage.places import IS_MASKED, PLACE
 from tallyhouse.storage.table import Part, Snapshot, in_files
 
 if TYPE_CHECKING:
@@ -78,11 +79,18 @@ def _create_view(warehouse: "Warehouse", name: str) -> None:
 def _table_sql(table: Snapshot) -> str:
     """`Snapshot.read` as SQL."""
 
+    def files(location: str) -> str:
+        return f"parquet.`{qualified(table.spark, location).replace('`', '``')}`"
+
     def scan(part: Part) -> str:
-        location = qualified(table.spark, part.location)
-        stored = table.spark.read.parquet(location).columns
+        stored = table.spark.read.parquet(qualified(table.spark, part.location)).columns
         columns = ", ".join(f"`{name}`" if name in stored else f"NULL AS `{name}`" for name in table.schema.names)
-        return f"SELECT {columns} FROM parquet.`{location.replace('`', '``')}` WHERE NOT {in_files(part.dropped)}"
+        source = f"{files(part.location)} WHERE NOT {in_files(part.dropped)}"
+        if not part.masks:
+            return f"SELECT {columns} FROM {source}"
+        placed = f"SELECT *, {', '.join(f'{value} AS {name}' for name, value in PLACE.items())} FROM {source}"
+        hidden = f"ANTI JOIN {files(part.masks)} AS masks ON {IS_MASKED}"
+        return f"SELECT /*+ BROADCAST(masks) */ {columns} FROM ({placed}) {hidden}"
 
     columns, key = (", ".join(f"`{name}`" for name in names) for names in (table.schema.names, table.key))
     rows = " UNION ALL ".join(map(scan, table.settled))

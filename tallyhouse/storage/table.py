@@ -5,14 +5,15 @@ table, along with the writer's progress. So readers see the old table or the new
 its rows.
 
 A merge finds the files that hold a replaced key, rewrites only those, and leaves a table that is a plain scan. A
-table that takes many small merges may put that off while the keys merged meanwhile are few enough to broadcast.
-Either way, reading a table never shuffles it.
+table that takes many merges may put that off. Readers then hide the replaced rows: by the keys merged meanwhile while
+those are few enough to broadcast, and after that by their places. Either way, reading a table never shuffles it.
 """
 
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,16 +24,23 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.frames import passed_in
 from tallyhouse.operators.merge import MAX_BROADCAST_KEYS, Keys
 from tallyhouse.schemas import require_columns
-from tallyhouse.storage.files import Journal, list_names, qualified, size_in_bytes
+from tallyhouse.storage.files import Journal, list_names, qualified
+from tallyhouse.storage.places import MASKS_SCHEMA, PLACE, masked, masks_of, unmasked, with_places
 
 # The smallest parts are folded together when there are more than this many, and likewise all the pending ones.
 MAX_PARTS = 16
 MAX_PENDING_PARTS = 4
 
-# A part is folded only once the smaller parts reach this share of its size. So small merges leave the bulk of a table
+# A part is folded only once the smaller parts reach this share of its rows. So small merges leave the bulk of a table
 # alone, and a row is folded only a few times in its life.
 REWRITE_SHARE = 0.25
 
+# So many masks cover 400 million rows, and make a broadcast of about 70 megabytes.
+MAX_BROADCAST_MASKS = 100_000
+
+# Files are rewritten once readers would have to hide more than this share of their rows.
+MAX_HIDDEN_SHARE = 0.25
+
 # The version of the table that wrote each row. It is null in files that the table took over.
 _VERSION = "_version"
 
@@ -45,13 +53,15 @@ class Part(NamedTuple):
     """A folder of Parquet files, whose rows were written up to `version` of the table.
 
     The files named in `dropped` have been rewritten, and no longer count. If some keys are `pending`, the rows that
-    they replace are still in the files of earlier parts, and readers have to hide them.
+    they replace are still in the files of earlier parts, and readers have to hide them. They also hide the part's own
+    rows that are in the `masks` at that location, which is the same for all parts of a version that have one.
     """
 
     location: str
     version: int
     pending: int = 0
     dropped: tuple[str, ...] = ()
+    masks: str | None = None
 
 
 def in_files(names: Iterable[str]) -> str:
@@ -109,10 +119,17 @@ class Snapshot:
     def rows_of(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts with their versions, where a pending part's keys hide those of the parts before it."""
         rows = self.scan([part for part in parts if not part.pending])
+        if (masks := self.hidden_in(parts)) is not None:
+            rows = unmasked(rows, masks)
         for later in (self.scan([part]) for part in parts if part.pending):
             rows = later.unionByName(rows.join(F.broadcast(later.select(*self.key)), list(self.key), "left_anti"))
         return rows
 
+    def hidden_in(self, parts: Sequence[Part]) -> DataFrame | None:
+        """The masks of the replaced rows that the files of some parts still hold, if there are any."""
+        location = next((part.masks for part in parts if part.masks), None)
+        return F.broadcast(self.spark.read.schema(MASKS_SCHEMA).parquet(location)) if location else None
+
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """One scan of the files that count in some parts."""
         reader = self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long"))
@@ -128,7 +145,8 @@ class Table:
 
     The `key` is stored when the table is created or replaced, so readers needn't know it. Without one, a merge appends.
     So is `cluster_by`, by which folded parts are ordered: the last column of the key, or one that the key determines.
-    Rewriting files is put off while at most `max_pending` keys wait for it. `on_publish` is called after each version.
+    Seeking the replaced rows is put off while at most `max_pending` keys wait for it. With 0 nothing is put off, so
+    their files are rewritten by every merge. `on_publish` is called after each version.
     """
 
     def __init__(
@@ -155,7 +173,7 @@ class Table:
         if not version:
             return None
         record = self.journal.read(version)
-        parts = tuple(Part(self._resolve(name), *counts, tuple(dropped)) for name, *counts, dropped in record["parts"])
+        parts = tuple(_renamed(Part(*part), self._resolve) for part in record["parts"])
         layout = record["origin"], tuple(record["key"]), record["cluster_by"]
         return Snapshot(self.spark, StructType.fromJson(record["schema"]), parts, version, *layout, record["progress"])
 
@@ -210,12 +228,13 @@ class Table:
         latest = len(self.journal)
         kept = sorted({*range(max(latest - keep_versions, 0) + 1, latest + 1), *held}, reverse=True)
         # The oldest version that has a part needs the most of it.
-        needed = {part.location: part for version in kept for part in self.snapshot(version).parts}
+        parts = [part for version in kept for part in self.snapshot(version).parts]
+        needed = {part.location: part for part in parts}
         folders = (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(self.spark, self.folder))
         # A writer that is at work now fills folders that are named for the current version or the next.
         finished = {self._resolve(folder[0]) for folder in folders if folder and int(folder[1]) < latest}
         files = {posixpath.join(folder, name) for folder in finished & needed.keys() for name in needed[folder].dropped}
-        return sorted(finished - needed.keys() | files)
+        return sorted(finished - needed.keys() - {part.masks for part in parts} | files)
 
     def _with_part(self, stored: Snapshot, written: Part) -> Snapshot:
         """Add a new part, which is left pending or has the rows that it replaces removed at once."""
@@ -230,20 +249,42 @@ class Table:
         return replace(stored, parts=(*self._without(stored, stored.keys_of(stored.scan([written]))), written))
 
     def _without(self, stored: Snapshot, keys: Keys) -> list[Part]:
-        """The settled parts, after rewriting the files that a scan of the key columns finds any of the keys in."""
-        scan = stored.scan(stored.settled)
-        located = scan.select(*{*stored.key, stored.cluster_by}, F.col("_metadata.file_name").alias("_file"))
-        touched = {name for (name,) in keys.matching(located).select("_file").distinct().collect()}
+        """The settled parts without the rows in which a scan of the key columns finds any of the keys.
+
+        Where the keys are too many to broadcast, the masks of those rows are. So the rows that stay aren't shuffled.
+        """
+        scan, hidden = stored.scan(stored.settled), stored.hidden_in(stored.settled)
+        replaced = keys.matching(with_places(scan).select(*{*stored.key, stored.cluster_by}, *PLACE)).select(*PLACE)
+        if keys.are_few and hidden is None:
+            touched = {name for (name,) in replaced.select("_file").distinct().collect()}
+            return self._rewritten(stored, touched, keys.lacking)
+        if hidden is not None:
+            replaced = replaced.unionByName(masked(scan, hidden))
+        location = self._write(masks_of(replaced), stored.version).location
+        masks = self.spark.read.schema(MASKS_SCHEMA).parquet(location)
+        names, count, rows = masks.agg(F.collect_set("_mask_file"), F.count("*"), F.sum("_mask_rows")).first()
+        touched = set(names)
+        if count <= MAX_BROADCAST_MASKS:
+            if touched and self._max_pending and rows <= MAX_HIDDEN_SHARE * scan.where(in_files(touched)).count():
+                return [
+                    part._replace(masks=location if _files_of(stored, part) & touched else None)
+                    for part in stored.settled
+                ]
+            masks = F.broadcast(masks)
+        return self._rewritten(stored, touched, partial(unmasked, masks=masks))
+
+    def _rewritten(self, stored: Snapshot, touched: set[str], keep: Callable[[DataFrame], DataFrame]) -> list[Part]:
+        """The settled parts, after rewriting some files, among them all that have hidden rows, with those to `keep`."""
         if not touched:
             return stored.settled
         parts, versions = [], []
         for part in stored.settled:
-            files = {posixpath.basename(file) for file in stored.scan([part]).inputFiles()} - set(part.dropped)
+            files = _files_of(stored, part)
             if files & touched:
                 versions.append(part.version)
             if files - touched:
-                parts.append(part._replace(dropped=(*part.dropped, *sorted(files & touched))))
-        rest = self._write(keys.lacking(scan.where(in_files(touched))), stored.version)
+                parts.append(part._replace(dropped=(*part.dropped, *sorted(files & touched)), masks=None))
+        rest = self._write(keep(stored.scan(stored.settled).where(in_files(touched))), stored.version)
         return [*parts, rest._replace(version=max(versions))]
 
     def _with_few_parts(self, stored: Snapshot) -> Snapshot:
@@ -251,7 +292,7 @@ class Table:
         if len(pending) > MAX_PENDING_PARTS:
             pending = [self._fold(stored, pending)._replace(pending=sum(part.pending for part in pending))]
         if len(settled) > MAX_PARTS:
-            sized = sorted(((size_in_bytes(self.spark, part.location), part) for part in settled), reverse=True)
+            sized = sorted(((stored.scan([part]).count(), part) for part in settled), reverse=True)
             sizes, settled = zip(*sized, strict=True)
             due = (at for at, size in enumerate(sizes[:-3]) if sum(sizes[at + 1 :]) >= REWRITE_SHARE * size)
             first = next(due, len(sizes) - 3)
@@ -272,7 +313,8 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int) -> Part:
         location = self._resolve(f"v{version}-{uuid4().hex[:12]}")
-        rows.write.parquet(location)
+        # Hashed keys are most of a warehouse. This codec halves their hexadecimal digits, which Snappy can't shorten.
+        rows.write.parquet(location, compression="zstd")
         return Part(location, version)
 
     def _publish(self, snapshot: Snapshot) -> Snapshot:
@@ -281,7 +323,7 @@ class Table:
             "key": snapshot.key,
             "cluster_by": snapshot.cluster_by,
             "schema": snapshot.schema.jsonValue(),
-            "parts": [(location.removeprefix(self._resolve("")), *details) for location, *details in snapshot.parts],
+            "parts": [_renamed(part, lambda name: name.removeprefix(self._resolve(""))) for part in snapshot.parts],
             "progress": snapshot.progress,
         }
         self.journal.write(snapshot.version, record)
@@ -292,3 +334,14 @@ class Table:
     def _resolve(self, name: str) -> str:
         """The journal names the table's own parts without their folder, so that a warehouse can be moved."""
         return name if "/" in name else posixpath.join(self.folder, name)
+
+
+def _files_of(stored: Snapshot, part: Part) -> set[str]:
+    """The names of the files that count in a part."""
+    return {posixpath.basename(file) for file in stored.scan([part]).inputFiles()} - set(part.dropped)
+
+
+def _renamed(part: Part, rename: Callable[[str], str]) -> Part:
+    """A part on its way into the journal or out of it."""
+    masks = rename(part.masks) if part.masks else None
+    return part._replace(location=rename(part.location), dropped=tuple(part.dropped), masks=masks)
