@@ -2,13 +2,14 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_layout, date_outcome, parse_date
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.numbers import amount_kind, parse_amount, quantity_kind, round_to_int
 from tallyhouse.functions.text import blank_to_null
+from tallyhouse.operators.frames import literal_rows, occupies_cores
 from tallyhouse.operators.merge import latest_per_key
 
 CUSTOMER_DETAILS = ("customer_first_name", "customer_last_name", "customer_email", "customer_phone")
@@ -49,6 +50,9 @@ SILVER_COLUMNS = (
 # Where a silver row came from. Of two rows, the one that is greater in these columns landed last.
 LANDING_ORDER = ("landed_at", "source_transaction_id")
 
+# At most this many lots, the largest, are left in place when rows are grouped by day. The others are dealt out.
+MAX_LOTS_IN_PLACE = 20_000
+
 
 @cache
 def key_of(name: str) -> Column:
@@ -119,10 +123,29 @@ def invalid_values(bronze: DataFrame) -> DataFrame:
 def grouped_by_day(bronze: DataFrame) -> DataFrame:
     """Deal the rows out by the text of their day, so that what is written from them has few days in each file.
 
-    A day that is too large for one task is split.
+    A lot is the rows of one day that landed on one date. The lots that already lie together in one task stay there,
+    and only the rest of each day is shuffled. A day that is too large for one task is split.
     """
-    day = F.substring(F.trim("transaction_date"), 1, len("2024-01-31"))
-    return bronze.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
+    rows = bronze.withColumn("_day", F.substring(F.trim("transaction_date"), 1, len("2024-01-31")))
+    lot = F.xxhash64("_day", F.to_date("load_timestamp"))
+    in_place = _lots_in_place(rows.withColumn("_lot", lot)) if occupies_cores(bronze) else []
+    if not in_place:
+        return rows.hint("rebalance", "_day").drop("_day")
+    lots = F.broadcast(literal_rows(bronze.sparkSession, in_place, _lot="bigint"))
+    staying, moving = (rows.join(lots, lot == F.col("_lot"), how) for how in ("left_semi", "left_anti"))
+    return staying.unionByName(moving.hint("rebalance", "_day")).drop("_day")
+
+
+def _lots_in_place(rows: DataFrame) -> list:
+    """Of the lots that lie whole in one task, those that share it with the largest such lot of their day."""
+    whole = (
+        rows.select("_day", "_lot", F.spark_partition_id().alias("task"))
+        .groupBy("_day", "_lot")
+        .agg(F.min("task").alias("task"), F.max("task").alias("last_task"), F.count("*").alias("size"))
+        .where("task = last_task")
+    )
+    at_home = whole.withColumn("home", F.max_by("task", "size").over(Window.partitionBy("_day"))).where("task = home")
+    return at_home.orderBy(F.desc("size")).select("_lot").take(MAX_LOTS_IN_PLACE)
 
 
 @cache

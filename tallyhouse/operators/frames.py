@@ -61,6 +61,11 @@ def scan_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def occupies_cores(scan: DataFrame) -> bool:
+    """Whether a scan is large enough for Spark to give it tasks on half of the cores."""
+    return scan_bytes(scan) >= scan.sparkSession.sparkContext.defaultParallelism * _SCAN_TASK_BYTES / 2
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal a scan that is too small to occupy half of the cores out to more tasks. A larger one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

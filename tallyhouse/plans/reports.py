@@ -69,7 +69,7 @@ def merge_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
         # A merge that follows no mark covers the whole landing table, though it writes only the rows that landed anew.
         merged = build.written_rows(name) if model.follows_mark else model.define(warehouse.landed().read())
         keys = build.after[name].keys_of(merged)
-        replaced = keys.matching(stored).groupBy(*model.key).count()
+        replaced = keys.matching(stored.select(*{*model.key, build.after[name].cluster_by})).groupBy(*model.key).count()
         size = stored.agg(F.count("*")).scalar()
         updated, removed, before = replaced.agg(F.count("*"), F.zeroifnull(F.sum("count"))).select("*", size).first()
         return name, before, keys.count - updated, updated, before - removed + keys.count
