@@ -7,8 +7,24 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "-"
 NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 
+_KEY_DIGITS = 32
+_KEY_TAG, _TEXT_TAG = b"k", b"t"
+
 
 def surrogate_key(*parts: Column, separator: str = KEY_SEPARATOR, null_marker: str = NULL_MARKER) -> Column:
     """The hexadecimal MD5 of the parts' joined text. Never null; separators aren't escaped."""
     marker = F.lit(null_marker)
     return F.md5(F.concat_ws(separator, *(F.coalesce(part.cast("string"), marker) for part in parts)))
+
+
+def packed(text: Column) -> Column:
+    """A text as bytes that are equal exactly when the texts are. A surrogate key takes half the room in a shuffle."""
+    is_key = (F.octet_length(text) == _KEY_DIGITS) & (F.lower(F.hex(F.unhex(text))) == text)
+    as_text = F.concat(F.lit(_TEXT_TAG), text.cast("binary"))
+    return F.when(is_key, F.concat(F.lit(_KEY_TAG), F.unhex(text))).otherwise(as_text)
+
+
+def unpacked(value: Column) -> Column:
+    """The text that was `packed`."""
+    tag, content = F.substring(value, 1, 1), F.substr(value, F.lit(2))
+    return F.when(tag == F.lit(_KEY_TAG), F.lower(F.hex(content))).otherwise(content.cast("string"))

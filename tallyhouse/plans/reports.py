@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
+from tallyhouse.functions.keys import packed
 from tallyhouse.functions.money import REPORTED_TYPE
 from tallyhouse.models.marts import MARTS
 from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
@@ -100,7 +101,7 @@ def refresh_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     return (
         union_all([listed, *keys])
-        .groupBy("model_name", "key")
+        .groupBy("model_name", packed(F.col("key")))
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")))
         .groupBy("model_name")
         .agg(
