@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.keys import packed, unpacked
 from tallyhouse.operators.frames import literal_structs, union_all
 
 NOT_NULL = "not_null"
@@ -90,7 +91,7 @@ def tally(rows: DataFrame, checks: Sequence[Check], key: Sequence[str] = ()) ->
     if not valued:
         return _null_counts(rows, probes)
     of_key = [name for check, name, _ in valued if check.check_kind == UNIQUE and [check.field_name] == list(key)]
-    values = _own_values(rows, valued).groupBy("probe", "field_value").agg(F.sum("row_count").alias("row_count"))
+    values = _per_value(_own_values(rows, valued))
     return values.where(~F.col("probe").isin(of_key) | (F.col("row_count") > 1)).unionByName(_null_counts(rows, probes))
 
 
@@ -157,15 +158,23 @@ def _failing_values(relations: Relations, probes: Sequence[_Probe], counted: Dat
             sightings.append(_parent_values(relations[probe.check.parent_name], probe))
     must_be_unique = F.col("probe").startswith(UNIQUE[0])
     return (
-        union_all(sightings)
-        .where("field_value IS NOT NULL")
-        .groupBy("probe", "field_value")
-        .agg(F.sum("row_count").alias("row_count"), F.max("in_parent").alias("in_parent"))
+        _per_value(union_all(sightings).where("field_value IS NOT NULL"), F.max("in_parent").alias("in_parent"))
         .where(F.when(must_be_unique, F.col("row_count") > 1).otherwise(~F.col("in_parent")))
         .drop("in_parent")
     )
 
 
+def _per_value(sightings: DataFrame, *others: Column) -> DataFrame:
+    """The total `row_count` and any other aggregates by `probe` and `field_value`, which is shuffled packed."""
+    value = F.col("field_value")
+    return (
+        sightings.withColumn("field_value", packed(value))
+        .groupBy("probe", "field_value")
+        .agg(F.sum("row_count").alias("row_count"), *others)
+        .withColumn("field_value", unpacked(value))
+    )
+
+
 def _own_values(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
     values = (f"{_as_text(rows, check.field_name)} AS {name}" for check, name, _ in probes)
     return rows.selectExpr("1L AS row_count", *values).unpivot("row_count", None, "probe", "field_value")

@@ -4,6 +4,7 @@ from tallyhouse.operators.frames import literal_rows
 from tallyhouse.quality.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, offending_values, run_checks
 from tallyhouse.quality.suite import TOLERATED_NULLS
 from tests.comparison import rows_of
+from tests.traffic import shuffled_by
 
 
 def test_nulls_are_a_warning_up_to_the_threshold(spark):
@@ -33,3 +34,10 @@ def test_repeats_count_by_value_orphans_by_row_and_nulls_as_neither(spark):
     values = ("field_value", "row_count")
     assert rows_of(offending_values(relations, [unique]), *values) == [("a", 3)]
     assert rows_of(offending_values(relations, [related]), *values) == [("", 1), ("A", 1), ("a", 3)]
+
+
+def test_a_check_of_surrogate_keys_shuffles_less_than_their_digits(spark):
+    sales = spark.range(50_001).selectExpr("md5(string(id % 50000)) AS id")
+    repeated = offending_values({"sales": sales}, [Check("sales", "id", UNIQUE)])
+    assert shuffled_by(spark, repeated.collect).bytes < 50_000 * 32
+    assert rows_of(repeated, "field_value", "row_count") == [(sales.first().id, 2)]
