@@ -12,7 +12,6 @@ from tallyhouse.functions.money import REPORTED_TYPE
 from tallyhouse.models.marts import MARTS
 from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.build import BuildResult
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
@@ -53,7 +52,8 @@ def with_merge_action(build: BuildResult, name: str) -> DataFrame:
     """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row."""
     before, after, written = build.before[name], build.after[name], build.written_rows(name)
     key = list(after.key)
-    known = look_up(build.earlier_rows(name).select(key), written.select(key), key, "left_semi").distinct()
+    earlier = build.earlier_rows(name).select(*{*key, after.cluster_by})
+    known = after.keys_of(written).narrow(earlier).select(key).distinct()
     merged = written.join(known.withColumn("merge_action", F.lit("updated")), key, "left")
     kept = after.unchanged_since(before.version if before else 0).withColumn("merge_action", F.lit("kept"))
     return merged.fillna("inserted", ["merge_action"]).unionByName(kept)
