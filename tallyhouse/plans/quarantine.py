@@ -13,7 +13,7 @@ def release_resolved(warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(QUARANTINE)
     stored = table.current()
     cases = stored.read()
-    completed = warehouse.landing.read().where("quantity IS NOT NULL")
+    completed = stored.keys_of(cases).narrow(warehouse.landing.read().where("quantity IS NOT NULL"))
     resolved = stage(
         completed.join(cases, "transaction_id", "left_semi").selectExpr(
             "transaction_id", "load_timestamp AS resolved_at", "quantity AS resolved_quantity"
