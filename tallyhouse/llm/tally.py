@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import from_binary, offsets_of, owners_of, ranges, run_offsets, to_binary
-from tallyhouse.llm.tasks import BATCH_BYTES, ROW_BYTES, map_groups, ship_package
+from tallyhouse.llm.tasks import BATCH_BYTES, ROW_BYTES, group_result, map_groups, ship_package
 
 # Counts stop here, to fit a byte.
 MAX_COUNT = 255
@@ -130,7 +130,7 @@ class Blocks:
 
         def work_with_sides(rows, mixed):
             apart = (mixed.filter(pc.equal(mixed["side"], number)) for number in numbers)
-            return pa.table(work(Block.of(rows), *apart))
+            return group_result(work, Block.of(rows), *apart)
 
         ship_package(self._rows.sparkSession)
         tagged = (side.withColumn("side", F.lit(number)) for number, side in enumerate(sides))

@@ -1,7 +1,9 @@
 """Running this package's NumPy code in Spark tasks, a bounded amount of data at a time."""
 
+import ctypes
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
@@ -32,8 +34,16 @@ type Batches = Iterator[pa.RecordBatch]
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """`mapInArrow`, with batches whose binary columns hold at most `BATCH_BYTES`."""
+
+    def task(batches):
+        share_allocator()
+        try:
+            yield from work(_bounded(batches))
+        finally:
+            release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(work(_bounded(batches))), schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -44,7 +54,25 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], dict], schema: str) -> DataFrame:
     """Turn each group into columns. The caller sees to it that groups are bounded."""
     ship_package(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(work(group)), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: group_result(work, group), schema)
+
+
+def group_result(work: Callable[..., dict], *inputs) -> pa.Table:
+    """The columns that `work` makes of one group, as a table."""
+    share_allocator()
+    return pa.table(work(*inputs))
+
+
+def share_allocator() -> None:
+    """Let Arrow allocate where NumPy does. In a pool of its own, neither could use the memory that the other freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def settle(scratch: Scratch, rows: DataFrame) -> DataFrame:
