@@ -1,6 +1,6 @@
 """The silver layer: landed transactions cleaned, typed and keyed, row by row and without a shuffle."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.numbers import amount_kind, parse_amount, quantity_kind, round_to_int
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.frames import literal_rows, occupies_cores
-from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.merge import latest_per_key, one_per_key, worth_splitting
 
 CUSTOMER_DETAILS = ("customer_first_name", "customer_last_name", "customer_email", "customer_phone")
 
@@ -77,8 +77,15 @@ def transaction(bronze: DataFrame, **carried: Column) -> DataFrame:
 
 
 def transaction_changes(new_bronze: DataFrame) -> DataFrame:
-    """What new bronze rows merge into silver: for each surrogate key, the row that landed last."""
-    return latest_per_key(transaction(new_bronze), ["transaction_id"], LANDING_ORDER)
+    """What new bronze rows merge into silver: for each surrogate key, the row that landed last.
+
+    Of a large delivery, only rows that share their key are shuffled, and before they get the other keys.
+    """
+    if not worth_splitting(new_bronze):
+        return latest_per_key(transaction(new_bronze), ["transaction_id"], LANDING_ORDER)
+    keyed = cleaned(new_bronze.withColumn("raw", F.struct("*"))).selectExpr("raw.*", "transaction_id AS _key")
+    last_landed = partial(latest_per_key, key=["_key"], order=["load_timestamp", "transaction_id"])
+    return transaction(one_per_key(keyed, ["_key"], last_landed))
 
 
 def conversions(bronze: DataFrame) -> DataFrame:

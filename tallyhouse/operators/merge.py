@@ -1,6 +1,6 @@
 """Building blocks of incremental, keyed merges."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import and_
 
@@ -20,11 +20,17 @@ MAX_SOUGHT_VALUES = 200
 # A table of up to this many bytes costs less to shuffle than a sieve costs to make.
 MAX_UNSIEVED_BYTES = 2**20
 
+# Splitting rows in two by a sieve takes further scans, which pay only above this many bytes.
+MAX_UNSPLIT_BYTES = 4 * 2**20
+
 # A sieve with a word for this many keys lets about 1 in 200 other keys through. The largest one makes a broadcast of
 # about a hundred megabytes, and lets more through as the keys grow.
 _KEYS_PER_WORD = 4
 _MAX_SIEVE_WORDS = 2_000_000
 
+# A sieve of repeated keys expects one in so many bytes of Parquet, which is a handful of rows.
+_BYTES_PER_REPEAT = 256
+
 
 def high_water_mark(rows: DataFrame, stamp: str = "load_timestamp") -> str | None:
     """The greatest stamp, as text; None if there are no rows."""
@@ -44,6 +50,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*(name if name in key else f"latest.{name}" for name in columns))
 
 
+def one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as `choose(rows)`, which keeps one row of each key. A row that is alone with its key isn't shuffled.
+
+    The rows are read three times, and must be the same each time.
+    """
+    if not worth_splitting(rows):
+        return choose(rows)
+    repeats = Sieve.of_repeats(rows, key)
+    return repeats.stopped(rows).unionByName(choose(repeats.passed(rows)))
+
+
+def worth_splitting(rows: DataFrame) -> bool:
+    """Whether there are enough rows to gain from keeping those that a `Sieve` stops out of a shuffle."""
+    return scan_bytes(rows) > MAX_UNSPLIT_BYTES
+
+
 def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Both states of an upsert: every row once, flagged as present `before` it and `after` it.
 
@@ -54,16 +76,47 @@ def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str])
     return changes.withColumns({"before": F.lit(False), "after": F.lit(True)}).unionByName(old)
 
 
-def sieved(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """The rows that have one of about `count` keys, and a few others. The key columns have the same types in both.
+class Sieve:
+    """Lets through the rows that have one of about `count` keys, and a few others, without shuffling them.
 
-    The sieve is a broadcast Bloom filter, in which each key sets four bits of one 64-bit word.
+    It is a broadcast Bloom filter, in which each key sets four bits of one 64-bit word. The key columns must have the
+    same types in the keys and in the rows.
     """
-    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
-    word = f"pmod({hashed}, {min(count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
-    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+    def __init__(self, fingerprints: DataFrame, key: Sequence[str], count: int):
+        self._words = min(count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)
+        word, bits = self._word_and_bits("fingerprint")
+        words = fingerprints.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        self._filter = F.broadcast(words)
+        word, bits = self._word_and_bits(_fingerprint(key))
+        self._passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+    @classmethod
+    def of_keys(cls, keys: DataFrame, count: int) -> "Sieve":
+        return cls(keys.selectExpr(f"{_fingerprint(keys.columns)} AS fingerprint"), keys.columns, count)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: Sequence[str]) -> "Sieve":
+        """A sieve of the keys that several rows have, with null equal to null. Only fingerprints are shuffled."""
+        counted = rows.groupBy(F.expr(f"{_fingerprint(key)} AS fingerprint")).count()
+        return cls(counted.where("count > 1"), key, scan_bytes(rows) // _BYTES_PER_REPEAT)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return rows.join(self._filter, self._passes, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """All the other rows, which surely have none."""
+        return rows.join(self._filter, self._passes, "left_anti")
+
+    def _word_and_bits(self, fingerprint: str) -> tuple[str, str]:
+        bits = (f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (24, 30, 36, 42))
+        return f"pmod({fingerprint}, {self._words})", " | ".join(bits)
+
+
+def _fingerprint(key: Sequence[str]) -> str:
+    """SQL for six bytes that equal keys agree in, and different ones rarely."""
+    return f"shiftrightunsigned(xxhash64({', '.join(f'`{name}`' for name in key)}), 16)"
 
 
 class Keys:
@@ -110,7 +163,7 @@ class Keys:
         # Equal values of different types have different hashes.
         if self.are_few or keys.dtypes != stored.select(self._key).dtypes or scan_bytes(stored) <= MAX_UNSIEVED_BYTES:
             return nearby
-        return sieved(nearby, keys, self.count)
+        return Sieve.of_keys(keys, self.count).passed(nearby)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         keys = self._rows.select(self._key)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators import merge
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import session_builder
 from tallyhouse.storage.files import Journal
@@ -34,6 +35,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Tables of any size get the plans of large ones."""
+    monkeypatch.setattr(merge, "MAX_UNSPLIT_BYTES", 0, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""

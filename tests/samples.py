@@ -59,6 +59,12 @@ def delivered(feed_id: int, transaction_id: str | None, hours: float = 1, **valu
     return sale(transaction_id, feed_id=feed_id, delivered_at=LAST_LOAD + timedelta(hours=hours), **values)
 
 
+def long_names(number: int) -> dict:
+    """A customer's names, which take 200 bytes and hardly compress."""
+    digits = random.Random(number).randbytes(100).hex()
+    return {"customer_first_name": digits[:100], "customer_last_name": digits[100:]}
+
+
 def csv_line(row: dict, columns=schemas.SOURCE_COLUMNS) -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator="").writerow(row[name] for name in columns)
