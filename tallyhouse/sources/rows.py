@@ -1,13 +1,13 @@
 """What a delivered row must satisfy to be landed, and which of a feed's rows win."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.merge import latest_per_key, one_per_key
 from tallyhouse.schemas import SOURCE_COLUMNS, TEXT_COLUMNS, TRANSACTIONS, TableLayout
 
 # What exports write in a cell that has no value.
@@ -43,5 +43,6 @@ def unloadable_rows(feed: DataFrame) -> DataFrame:
 
 def winning_rows(feed: DataFrame) -> DataFrame:
     """Each transaction's newest loadable row, as a landing row stamped with its delivery, plus its `feed_id`."""
-    winners = latest_per_key(loadable_rows(feed), ["transaction_id"], DELIVERY_ORDER)
+    newest = partial(latest_per_key, key=TRANSACTIONS.key, order=DELIVERY_ORDER)
+    winners = one_per_key(loadable_rows(feed), TRANSACTIONS.key, newest)
     return winners.select(*SOURCE_COLUMNS, F.col("delivered_at").alias("load_timestamp"), "feed_id")
