@@ -12,6 +12,7 @@ from tallyhouse.functions.money import REPORTED_TYPE
 from tallyhouse.models.marts import MARTS
 from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
 from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.merge import Sieve, worth_splitting
 from tallyhouse.plans.build import BuildResult
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
@@ -49,12 +50,21 @@ def model_outcomes(warehouse: Warehouse, build: BuildResult) -> DataFrame:
 
 
 def with_merge_action(build: BuildResult, name: str) -> DataFrame:
-    """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row."""
+    """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row.
+
+    Of a large merge, only the rows that may have replaced one are shuffled.
+    """
     before, after, written = build.before[name], build.after[name], build.written_rows(name)
-    key = list(after.key)
+    key, keys = list(after.key), after.keys_of(written)
     earlier = build.earlier_rows(name).select(*{*key, after.cluster_by})
-    known = after.keys_of(written).narrow(earlier).select(key).distinct()
-    merged = written.join(known.withColumn("merge_action", F.lit("updated")), key, "left")
+    known = keys.narrow(earlier).select(key).distinct()
+    updates = known.withColumn("merge_action", F.lit("updated"))
+    if worth_splitting(written) and known.dtypes == written.select(key).dtypes:
+        sieve = Sieve.of_keys(known, keys.count)
+        merged = sieve.passed(written).join(updates, key, "left")
+        merged = merged.unionByName(sieve.stopped(written), allowMissingColumns=True)
+    else:
+        merged = written.join(updates, key, "left")
     kept = after.unchanged_since(before.version if before else 0).withColumn("merge_action", F.lit("kept"))
     return merged.fillna("inserted", ["merge_action"]).unionByName(kept)
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from tallyhouse.queries.directory import all_queries
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.sources.rows import winning_rows
+from tests.comparison import assert_same_rows, stated
 from tests.samples import delivered, landed, long_names, write_tables
 from tests.traffic import shuffled_by
 
@@ -11,6 +13,10 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 SALES = 3_000
 
+FEED_QUERIES = [
+    "fct_with_late_rows",
+]
+
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory) -> str:
@@ -26,3 +32,11 @@ def test_only_ids_that_are_delivered_again_are_shuffled_to_find_the_newest_rows(
     winners = winning_rows(Inputs(spark, tables).feed)
     assert shuffled_by(spark, winners.collect).bytes < 50 * SALES
     assert sorted(row.feed_id for row in winners.collect()) == [-3, *range(20, SALES + 20)]
+
+
+@pytest.mark.parametrize("name", FEED_QUERIES)
+def test_a_query_shuffles_less_than_half_of_its_feed(spark, tables, name):
+    def compare() -> None:
+        assert_same_rows(all_queries()[name](spark, tables), stated(name, tables))
+
+    assert shuffled_by(spark, compare).bytes < 100 * SALES

@@ -25,3 +25,14 @@ def test_merge_actions_of_many_keys_leave_the_other_stored_keys_unshuffled(spark
 
     assert shuffled_by(spark, actions.collect).rows < 5_000
     assert rows_of(actions) == [("inserted", 100), ("kept", 29_800), ("updated", 200)]
+
+
+def test_merge_actions_of_a_large_merge_leave_the_inserted_rows_unshuffled(spark, warehouse, as_if_large):
+    columns = "md5(string(id)) AS transaction_id", "DATE '2024-01-31' transaction_date", "sha2(string(id), 512) AS note"
+    before = warehouse.table(FACTS).replace(spark.range(200).selectExpr(*columns))
+    after = warehouse.table(FACTS).merge(spark.range(100, 10_100).selectExpr(*columns))
+
+    labelled = with_merge_action(BuildResult(before={FACTS: before}, after={FACTS: after}), FACTS)
+
+    assert shuffled_by(spark, labelled.collect).rows < 1_000
+    assert rows_of(labelled.groupBy("merge_action").count()) == [("inserted", 9_900), ("kept", 100), ("updated", 100)]
