@@ -16,6 +16,7 @@ SALES = 3_000
 FEED_QUERIES = [
     "fct_with_late_rows",
     "fct_incremental",
+    "stream_monthly_revenue",
 ]
 
 
