@@ -17,6 +17,7 @@ FEED_QUERIES = [
     "fct_with_late_rows",
     "fct_incremental",
     "stream_monthly_revenue",
+    "high_water_mark",
 ]
 
 
