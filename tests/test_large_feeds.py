@@ -18,6 +18,7 @@ FEED_QUERIES = [
     "fct_incremental",
     "stream_monthly_revenue",
     "high_water_mark",
+    "missing_quantity_incremental",
 ]
 
 
