@@ -19,6 +19,7 @@ FEED_QUERIES = [
     "stream_monthly_revenue",
     "high_water_mark",
     "missing_quantity_incremental",
+    "landing_upsert",
 ]
 
 
