@@ -20,6 +20,7 @@ FEED_QUERIES = [
     "high_water_mark",
     "missing_quantity_incremental",
     "landing_upsert",
+    "product_dim_incremental",
 ]
 
 
