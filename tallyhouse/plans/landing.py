@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment_literal
 from tallyhouse.models import bronze
 from tallyhouse.operators.frames import refuse_any
-from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.merge import Sieve, latest_per_key, worth_splitting
 from tallyhouse.quality.deliveries import key_conflicts
 from tallyhouse.quality.exports import grade_files
 from tallyhouse.schemas import TRANSACTIONS, TableLayout
@@ -72,7 +72,7 @@ class LoadedTable:
             files = pending.where(is_due)
             with Scratch(self.spark) as scratch:
                 lines = exports.lines(scratch, received_since=oldest)
-                judged = scratch.stage(judge_lines(lines, files, missing_tokens, self.layout))
+                judged = scratch.stage(judge_lines(lines, files, missing_tokens, self.layout), compression="zstd")
                 accepted = self._pass_gate(files, lines, judged) if hold_back else accepted_lines(judged)
                 rejects = rejected_lines(judged)
                 concurrently(self.spark, [lambda: self.rejected_lines.merge(rejects), lambda: self._apply(accepted)])
@@ -144,8 +144,18 @@ def rows_after_lines(accepted: DataFrame, stored: DataFrame | None, layout: Tabl
     """The rows that applying the lines one by one would leave.
 
     An id's last complete line is its row, except for the cells that later lines of partial files overwrite.
-    A `stored` row counts as a complete line before all others, so it is needed only for ids in partial files.
+    The `stored` rows are those of the ids in partial files, and count as complete lines before all others.
+    A complete line that is its id's only one isn't shuffled.
     """
+    if not worth_splitting(accepted):
+        return _combined_lines(accepted, stored, layout)
+    repeats, complete = Sieve.of_repeats(accepted, layout.key), accepted.where(~_is_partial())
+    rows = _combined_lines(repeats.passed(complete).unionByName(accepted.where(_is_partial())), stored, layout)
+    sole = repeats.stopped(complete).withColumn("load_timestamp", F.col("received_at"))
+    return rows.unionByName(sole.select(rows.columns))
+
+
+def _combined_lines(accepted: DataFrame, stored: DataFrame | None, layout: TableLayout) -> DataFrame:
     columns, others = layout.schema.names, layout.value_columns
     lines = accepted.withColumn("turn", F.struct("received_at", "file_id", "line_no"))
     complete = lines.where(~_is_partial()).select(*columns, "turn")
