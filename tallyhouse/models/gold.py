@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_name
 from tallyhouse.models.silver import NATURAL_KEYS, key_of
+from tallyhouse.operators.merge import one_per_key
 
 FACT_COLUMNS = (
     "transaction_id",
@@ -31,7 +32,7 @@ def transaction_fct(silver: DataFrame) -> DataFrame:
 
 def distinct_facts(silver: DataFrame) -> DataFrame:
     """A variant of the fact table that takes facts which are equal in everything for one sale submitted twice."""
-    return transaction_fct(silver).distinct()
+    return one_per_key(transaction_fct(silver), FACT_COLUMNS, lambda facts: facts.distinct())
 
 
 @dataclass(frozen=True)

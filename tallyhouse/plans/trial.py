@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tallyhouse.functions.keys import packed
 from tallyhouse.models.registry import MODELS, with_downstream
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.build import BuildResult
@@ -61,6 +63,8 @@ def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     """The number of old rows, new rows, removed rows and added rows. A column that one side lacks is null there."""
     sides = old.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True))
     both = sides[0].unionByName(sides[1], allowMissingColumns=True).drop("load_timestamp")
+    texts = [field.name for field in both.schema if field.dataType == StringType()]
+    both = both.withColumns({name: packed(F.col(name)) for name in texts})
     copies = both.groupBy(both.drop("_new").columns).agg(
         F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")
     )
