@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import packed, unpacked
 from tallyhouse.operators.frames import literal_structs, union_all
+from tallyhouse.operators.merge import Sieve, worth_splitting
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -84,14 +85,21 @@ def offending_values(relations: Relations, checks: Sequence[Check]) -> DataFrame
 def tally(rows: DataFrame, checks: Sequence[Check], key: Sequence[str] = ()) -> DataFrame:
     """All that the checks of one relation need to know of its rows: the `row_count` by `probe` and `field_value`.
 
-    The tallies of rows that have no `key` in common add up. So a key that is there once needn't be listed.
+    The tallies of rows that have no `key` in common add up. So a key that is there once needn't be listed, and in a
+    large relation only its fingerprint is shuffled.
     """
     probes = _distinct(_probes({checks[0].model_name: rows}, checks))
     valued = [probe for probe in probes if probe.check.check_kind != NOT_NULL]
     if not valued:
         return _null_counts(rows, probes)
     of_key = [name for check, name, _ in valued if check.check_kind == UNIQUE and [check.field_name] == list(key)]
-    values = _per_value(_own_values(rows, valued))
+    sources = [(rows, valued)]
+    if of_key and worth_splitting(rows):
+        sources = [
+            (Sieve.of_repeats(rows, key).passed(rows), [probe for probe in valued if probe.name in of_key]),
+            (rows, [probe for probe in valued if probe.name not in of_key]),
+        ]
+    values = _per_value(union_all(_own_values(source, own) for source, own in sources if own))
     return values.where(~F.col("probe").isin(of_key) | (F.col("row_count") > 1)).unionByName(_null_counts(rows, probes))
 
 
