@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment_literal
-from tallyhouse.operators.frames import scan_bytes
-from tallyhouse.operators.skew import look_up, salted_join
+from tallyhouse.functions.keys import packed, unpacked
+from tallyhouse.operators.frames import computed_once, scan_bytes
+from tallyhouse.operators.skew import filter_by_keys, look_up
 
 # Keys are ids of at most a few dozen bytes, so this many make a broadcast of about a hundred megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -66,6 +67,17 @@ def worth_splitting(rows: DataFrame) -> bool:
     return scan_bytes(rows) > MAX_UNSPLIT_BYTES
 
 
+def pack_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with the texts of their key `packed`, ahead of a shuffle."""
+    for name in _texts(rows, key):
+        rows = rows.withColumn(name, computed_once(packed(F.col(name))))
+    return rows
+
+
+def _texts(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name, kind in rows.dtypes if name in names and kind == "string"]
+
+
 def before_and_after(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Both states of an upsert: every row once, flagged as present `before` it and `after` it.
 
@@ -124,8 +136,8 @@ class Keys:
 
     The rows should be cheap to read. `cluster_by` is the column by which the table's files are ordered: by default the
     last of the key, or else any that the key determines. Its values go into the scan as constants, so that the reader
-    skips what lies elsewhere. Few keys are broadcast, and the table isn't shuffled. More get a salted join, with only
-    the rows that a sieve lets through.
+    skips what lies elsewhere. Few keys are broadcast, and the table isn't shuffled. More get a shuffled join, with
+    only the rows that a sieve lets through.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], cluster_by: str | None = None):
@@ -169,7 +181,9 @@ class Keys:
         keys = self._rows.select(self._key)
         if self.are_few:
             return stored.join(F.broadcast(keys), self._key, how).select(stored.columns)
-        return salted_join(stored, keys.distinct(), self._key, how, null_keys=False).select(stored.columns)
+        texts = _texts(stored, _texts(keys, self._key))
+        found = filter_by_keys(pack_keys(stored, texts), pack_keys(keys, texts), how)
+        return found.withColumns({name: unpacked(F.col(name)) for name in texts}).select(stored.columns)
 
     @cached_property
     def _nearby(self) -> str:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import join_null_safe, literal_structs, scan_bytes
@@ -45,22 +45,18 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
-    null_keys: bool = True,
 ) -> DataFrame:
     """A shuffled inner or left (outer, semi or anti) join where null equals null, and hot keys span many tasks.
 
     The hot keys are found in a sample of the key columns, which affects the plan and never the result. Their rows are
     salted, and the table's entries for them are repeated for every salt. Where `rows` are dear to compute, name as
-    `keys_from` a stored table that has the same keys. A table that is known to have no `null_keys` isn't shuffled again
-    if it was just grouped by them.
+    `keys_from` a stored table that has the same keys.
     """
     on = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*on)
-    sample = (rows if keys_from is None else keys_from).select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0)
-    common = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
-    hot = dict(common.orderBy(F.desc("count")).take(MAX_PIECES))
+    hot = _hot_hashes(rows if keys_from is None else keys_from, key_hash)
     if not hot:
-        return join_null_safe(rows, table, on, how) if null_keys else rows.join(table, on, how)
+        return join_null_safe(rows, table, on, how)
     sightings = F.map_from_entries(literal_structs(hot.items(), hash="bigint", sightings="bigint"))
     salts = F.when(key_hash.isin(*hot), F.least(sightings[key_hash], F.lit(MAX_PIECES))).otherwise(1)
     # The task's number spreads even exact copies, and unlike a random number it is the same when a task is redone.
@@ -69,6 +65,29 @@ def salted_join(
     return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A shuffled semi or anti join on all the columns of `keys`, where null matches nothing.
+
+    Each key is shuffled once. The rows of hot keys aren't shuffled at all, as those keys are few enough to broadcast.
+    """
+    on = keys.columns
+    # Equal values of different types have different hashes.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot = _hot_hashes(rows, key_hash)
+    if not hot:
+        return rows.join(keys.distinct(), on, how)
+    is_hot = key_hash.isin(*hot)
+    of_hot_keys = rows.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), on, how)
+    return rows.where(~is_hot).join(keys.distinct(), on, how).unionByName(of_hot_keys)
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How often a sample of the rows shows each of the commonest hashes."""
+    sample = rows.select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0)
+    common = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return dict(common.orderBy(F.desc("count")).take(MAX_PIECES))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:

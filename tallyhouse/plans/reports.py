@@ -12,10 +12,12 @@ from tallyhouse.functions.money import REPORTED_TYPE
 from tallyhouse.models.marts import MARTS
 from tallyhouse.models.registry import INCREMENTAL_MODELS, MODELS
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.merge import Sieve, worth_splitting
+from tallyhouse.operators.merge import Sieve, pack_keys, worth_splitting
 from tallyhouse.plans.build import BuildResult
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
+from tallyhouse.storage.places import MASK_ROWS, PLACE, flagged, masks_of
+from tallyhouse.storage.table import MAX_BROADCAST_MASKS
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -52,21 +54,24 @@ def model_outcomes(warehouse: Warehouse, build: BuildResult) -> DataFrame:
 def with_merge_action(build: BuildResult, name: str) -> DataFrame:
     """A table as a build left it. `merge_action` says if the build 'inserted', 'updated' or 'kept' each row.
 
-    Of a large merge, only the rows that may have replaced one are shuffled.
+    Of a large merge, only the keys and places of the rows that may have replaced one are shuffled.
     """
     before, after, written = build.before[name], build.after[name], build.written_rows(name)
-    key, keys = list(after.key), after.keys_of(written)
+    key, keys, version = list(after.key), after.keys_of(written), before.version if before else 0
     earlier = build.earlier_rows(name).select(*{*key, after.cluster_by})
-    known = keys.narrow(earlier).select(key).distinct()
-    updates = known.withColumn("merge_action", F.lit("updated"))
+    known = keys.narrow(earlier).select(key)
     if worth_splitting(written) and known.dtypes == written.select(key).dtypes:
-        sieve = Sieve.of_keys(known, keys.count)
-        merged = sieve.passed(written).join(updates, key, "left")
-        merged = merged.unionByName(sieve.stopped(written), allowMissingColumns=True)
+        placed = after.read(version, placed=True)
+        suspects = Sieve.of_keys(known, keys.count).passed(placed.select(*key, *PLACE))
+        masks = masks_of(pack_keys(suspects, key).join(pack_keys(known, key).distinct(), key, "left_semi"))
+        if keys.count <= MAX_BROADCAST_MASKS * MASK_ROWS:
+            masks = F.broadcast(masks)
+        merged = flagged(placed, masks, "merge_action")
     else:
-        merged = written.join(updates, key, "left")
-    kept = after.unchanged_since(before.version if before else 0).withColumn("merge_action", F.lit("kept"))
-    return merged.fillna("inserted", ["merge_action"]).unionByName(kept)
+        merged = written.join(known.distinct().withColumn("merge_action", F.lit(True)), key, "left")
+    action = F.when(F.col("merge_action"), "updated").otherwise("inserted")
+    kept = after.unchanged_since(version).withColumn("merge_action", F.lit("kept"))
+    return merged.withColumn("merge_action", action).unionByName(kept)
 
 
 def merge_summary(warehouse: Warehouse, build: BuildResult) -> DataFrame:

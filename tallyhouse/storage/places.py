@@ -14,10 +14,11 @@ MASKS_SCHEMA = "_mask_file string, _mask_block long, _mask_words array<long>, _m
 
 _WORD_ROWS = 64
 _BLOCK_WORDS = 64
+MASK_ROWS = _WORD_ROWS * _BLOCK_WORDS
 
 # The join condition of a row with its place and the mask that has it.
 IS_MASKED = (
-    f"_file = _mask_file AND _row DIV {_WORD_ROWS * _BLOCK_WORDS} = _mask_block "
+    f"_file = _mask_file AND _row DIV {MASK_ROWS} = _mask_block "
     f"AND getbit(_mask_words[int(_row DIV {_WORD_ROWS} % {_BLOCK_WORDS})], int(_row % {_WORD_ROWS})) = 1"
 )
 
@@ -47,3 +48,9 @@ def masked(scan: DataFrame, masks: DataFrame) -> DataFrame:
 def unmasked(scan: DataFrame, masks: DataFrame) -> DataFrame:
     """The rows of a scan that the masks lack."""
     return with_places(scan).join(masks, F.expr(IS_MASKED), "left_anti").drop(*PLACE)
+
+
+def flagged(placed: DataFrame, masks: DataFrame, flag: str) -> DataFrame:
+    """Some rows with their places, which give way to a `flag` that says whether the masks have them."""
+    others = placed.drop(*PLACE).columns
+    return placed.join(masks, F.expr(IS_MASKED), "left").select(*others, F.col("_mask_file").isNotNull().alias(flag))

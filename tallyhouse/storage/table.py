@@ -25,7 +25,7 @@ from tallyhouse.operators.frames import passed_in
 from tallyhouse.operators.merge import MAX_BROADCAST_KEYS, Keys
 from tallyhouse.schemas import require_columns
 from tallyhouse.storage.files import Journal, list_names, qualified
-from tallyhouse.storage.places import MASKS_SCHEMA, PLACE, masked, masks_of, unmasked, with_places
+from tallyhouse.storage.places import IS_MASKED, MASKS_SCHEMA, PLACE, masked, masks_of, unmasked, with_places
 
 # The smallest parts are folded together when there are more than this many, and likewise all the pending ones.
 MAX_PARTS = 16
@@ -99,9 +99,12 @@ class Snapshot:
     def pending(self) -> list[Part]:
         return [part for part in self.parts if part.pending]
 
-    def read(self, since_version: int = 0) -> DataFrame:
-        """The rows, or only those written after `since_version`. Parts that hold none of those aren't opened."""
-        rows = self.rows_of([part for part in self.parts if part.version > since_version])
+    def read(self, since_version: int = 0, placed: bool = False) -> DataFrame:
+        """The rows, or only those written after `since_version`. Parts that hold none of those aren't opened.
+
+        If `placed`, each row comes with its place in the files.
+        """
+        rows = self.rows_of([part for part in self.parts if part.version > since_version], placed)
         return (rows.where(F.col(_VERSION) > since_version) if since_version else rows).drop(_VERSION)
 
     def unchanged_since(self, version: int) -> DataFrame:
@@ -116,12 +119,16 @@ class Snapshot:
         """The keys of some rows, ready to be sought in this table."""
         return Keys(rows, self.key, self.cluster_by)
 
-    def rows_of(self, parts: Sequence[Part]) -> DataFrame:
+    def rows_of(self, parts: Sequence[Part], placed: bool = False) -> DataFrame:
         """The rows of some parts with their versions, where a pending part's keys hide those of the parts before it."""
-        rows = self.scan([part for part in parts if not part.pending])
+
+        def scan(some: Sequence[Part]) -> DataFrame:
+            return with_places(self.scan(some)) if placed else self.scan(some)
+
+        rows = scan([part for part in parts if not part.pending])
         if (masks := self.hidden_in(parts)) is not None:
-            rows = unmasked(rows, masks)
-        for later in (self.scan([part]) for part in parts if part.pending):
+            rows = rows.join(masks, F.expr(IS_MASKED), "left_anti") if placed else unmasked(rows, masks)
+        for later in (scan([part]) for part in parts if part.pending):
             rows = later.unionByName(rows.join(F.broadcast(later.select(*self.key)), list(self.key), "left_anti"))
         return rows
 

@@ -102,3 +102,14 @@ def test_many_keys_of_several_columns_are_all_found_whatever_their_type(spark, k
     stored = spark.range(5_000).selectExpr("string(id % 3) AS shop", "id")
     keys = merge.Keys(stored.where("id % 5 = 0").withColumn("id", F.col("id").cast(kind)), ["shop", "id"])
     assert sorted(row.id for row in keys.matching(stored).collect()) == list(range(0, 5_000, 5))
+
+
+def test_many_text_keys_are_shuffled_once_and_come_back_unchanged_beside_a_hot_one(spark, as_if_large):
+    odd = "WHEN id = 1 THEN NULL WHEN id = 2 THEN '' WHEN id = 3 THEN upper(md5('4')) WHEN id >= 10000 THEN 'hot'"
+    sales = spark.range(12_000).selectExpr("id", f"CASE {odd} ELSE md5(string(id)) END AS sale")
+    stored = sales.where("id < 10 OR id >= 10000")
+    keys = merge.Keys(sales.where("id NOT IN (0, 4)"), ["sale"])
+
+    assert shuffled_by(spark, lambda: keys.lacking(stored).collect()).bytes < 35 * 10_000
+    assert rows_of(keys.lacking(stored)) == rows_of(stored.where("id IN (0, 1, 4)"))
+    assert rows_of(keys.matching(stored)) == rows_of(stored.where("id NOT IN (0, 1, 4)"))

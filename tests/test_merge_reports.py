@@ -36,3 +36,15 @@ def test_merge_actions_of_a_large_merge_leave_the_inserted_rows_unshuffled(spark
 
     assert shuffled_by(spark, labelled.collect).rows < 1_000
     assert rows_of(labelled.groupBy("merge_action").count()) == [("inserted", 9_900), ("kept", 100), ("updated", 100)]
+
+
+def test_merge_actions_of_a_large_merge_shuffle_only_the_keys_of_the_updated_rows(spark, warehouse, as_if_large):
+    columns = "md5(string(id)) AS transaction_id", "DATE '2024-01-31' transaction_date", "sha2(string(id), 512) AS note"
+    before = warehouse.table(FACTS).replace(spark.range(10_000).selectExpr("id", *columns))
+    after = warehouse.table(FACTS).merge(spark.range(100, 10_100).selectExpr("id", *columns))
+
+    labelled = with_merge_action(BuildResult(before={FACTS: before}, after={FACTS: after}), FACTS)
+
+    assert shuffled_by(spark, labelled.collect).bytes < 100 * 10_000
+    actions = ["kept"] * 100 + ["updated"] * 9_900 + ["inserted"] * 100
+    assert sorted(rows_of(labelled, "id", "merge_action")) == list(enumerate(actions))
