@@ -115,6 +115,18 @@ class Snapshot:
         """The rows of the last write."""
         return self.read(since_version=max(part.version for part in self.parts) - 1)
 
+    def replaced_in(self, earlier: "Snapshot") -> DataFrame:
+        """The rows of an earlier version that merges have replaced since.
+
+        If all its files still count and no keys are pending, the masks tell which those are, and no key is sought.
+        """
+        intact = {(part.location, part.dropped) for part in self.parts}
+        if self.pending or any((part.location, part.dropped) not in intact for part in earlier.parts):
+            return self.keys_of(self.read(since_version=earlier.version)).matching(earlier.read())
+        if (masks := self.hidden_in(self.parts)) is None:
+            return earlier.read().limit(0)
+        return earlier.read(placed=True).join(masks, F.expr(IS_MASKED), "left_semi").drop(*PLACE)
+
     def keys_of(self, rows: DataFrame) -> Keys:
         """The keys of some rows, ready to be sought in this table."""
         return Keys(rows, self.key, self.cluster_by)

@@ -37,7 +37,7 @@ class RunningTotals:
             totals = self.summarize(current.read())
         else:
             written = current.read(since_version=reflected)
-            replaced = current.keys_of(written).matching(self.source.snapshot(reflected).read())
+            replaced = current.replaced_in(self.source.snapshot(reflected))
             taken_back = self.summarize(replaced).withColumns({name: -F.col(name) for name in self.measures})
             terms = union_all([stored.read(), self.summarize(written), taken_back])
             groups = [name for name in terms.columns if name not in self.measures]

@@ -12,6 +12,7 @@ from tallyhouse.plans.catalog import _table_sql
 from tallyhouse.storage import table as table_module
 from tallyhouse.storage.files import size_in_bytes
 from tallyhouse.storage.table import Table
+from tallyhouse.storage.totals import RunningTotals
 from tests.comparison import rows_of
 from tests.traffic import shuffled_by
 
@@ -113,3 +114,17 @@ def test_many_text_keys_are_shuffled_once_and_come_back_unchanged_beside_a_hot_o
     assert shuffled_by(spark, lambda: keys.lacking(stored).collect()).bytes < 35 * 10_000
     assert rows_of(keys.lacking(stored)) == rows_of(stored.where("id IN (0, 1, 4)"))
     assert rows_of(keys.matching(stored)) == rows_of(stored.where("id NOT IN (0, 1, 4)"))
+
+
+def test_totals_take_back_hidden_rows_without_seeking_their_keys_again(spark, tmp_path, as_if_large):
+    table, store = Table(spark, str(tmp_path / "table"), ["id"], max_pending=10), Table(spark, str(tmp_path / "sums"))
+    totals = RunningTotals(table, store, lambda rows: rows.groupBy("turn").count(), ["count"])
+    table.replace(entries(spark, range(20_000), 0))
+    totals.catch_up()
+    hiding = [range(20_000, 21_000), range(0, 22_000, 20), range(0, 22_000, 30)]
+    pending, rewriting = range(58, 63), range(9, 15_000)
+    for turn, ids in enumerate([*hiding, pending, rewriting], start=1):
+        table.merge(entries(spark, ids, turn))
+        if ids in hiding:
+            assert shuffled_by(spark, totals.catch_up).rows < 100
+        assert rows_of(totals.catch_up()) == rows_of(table.read().groupBy("turn").count())
