@@ -160,7 +160,7 @@ class Keys:
 
     def matching(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        return self._join(self._candidates(stored), "left_semi")
+        return self._join(stored, "left_semi")
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """At least the rows that are `matching`, ahead of a join. The others are dropped if that takes no shuffle."""
@@ -178,11 +178,13 @@ class Keys:
         return Sieve.of_keys(keys, self.count).passed(nearby)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        keys = self._rows.select(self._key)
+        rows, keys = self._candidates(stored) if how == "left_semi" else stored, self._rows.select(self._key)
         if self.are_few:
-            return stored.join(F.broadcast(keys), self._key, how).select(stored.columns)
+            return rows.join(F.broadcast(keys), self._key, how).select(stored.columns)
         texts = _texts(stored, _texts(keys, self._key))
-        found = filter_by_keys(pack_keys(stored, texts), pack_keys(keys, texts), how)
+        # Hot keys are sought ahead of any sieve, which a sample of the sieved rows would have to make a second time.
+        nearby = pack_keys(stored.where(self._nearby), texts)
+        found = filter_by_keys(pack_keys(rows, texts), pack_keys(keys, texts), how, keys_from=nearby)
         return found.withColumns({name: unpacked(F.col(name)) for name in texts}).select(stored.columns)
 
     @cached_property

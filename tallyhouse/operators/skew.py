@@ -65,15 +65,16 @@ def salted_join(
     return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, keys_from: DataFrame | None = None) -> DataFrame:
     """A shuffled semi or anti join on all the columns of `keys`, where null matches nothing.
 
     Each key is shuffled once. The rows of hot keys aren't shuffled at all, as those keys are few enough to broadcast.
+    They are found as for `salted_join`, in `keys_from` if the `rows` are dear to compute.
     """
     on = keys.columns
     # Equal values of different types have different hashes.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot = _hot_hashes(rows, key_hash)
+    hot = _hot_hashes(rows if keys_from is None else keys_from, key_hash)
     if not hot:
         return rows.join(keys.distinct(), on, how)
     is_hot = key_hash.isin(*hot)

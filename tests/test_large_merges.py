@@ -128,3 +128,9 @@ def test_totals_take_back_hidden_rows_without_seeking_their_keys_again(spark, tm
         if ids in hiding:
             assert shuffled_by(spark, totals.catch_up).rows < 100
         assert rows_of(totals.catch_up()) == rows_of(table.read().groupBy("turn").count())
+
+
+def test_looking_for_hot_keys_does_not_shuffle_the_sought_ones(spark, as_if_large):
+    stored, keys = spark.range(1_000), merge.Keys(spark.range(500, ROWS), ["id"])
+    assert shuffled_by(spark, lambda: keys.matching(stored)).bytes < 5_000
+    assert sorted(row.id for row in keys.matching(stored).collect()) == list(range(500, 1_000))
