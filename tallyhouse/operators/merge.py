@@ -29,6 +29,10 @@ MAX_UNSPLIT_BYTES = 4 * 2**20
 _KEYS_PER_WORD = 4
 _MAX_SIEVE_WORDS = 2_000_000
 
+# Keys are shuffled to their words in a list for each block of so many words. An entry is one integer, which holds the
+# word's place in the block above the 24 bits that choose the key's bits in the word.
+_BLOCK_WORDS = 128
+
 # A sieve of repeated keys expects one in so many bytes of Parquet, which is a handful of rows.
 _BYTES_PER_REPEAT = 256
 
@@ -97,11 +101,18 @@ class Sieve:
 
     def __init__(self, fingerprints: DataFrame, key: Sequence[str], count: int):
         self._words = min(count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)
-        word, bits = self._word_and_bits("fingerprint")
-        words = fingerprints.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        self._filter = F.broadcast(words)
-        word, bits = self._word_and_bits(_fingerprint(key))
-        self._passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+        word, choice = self._word_and_choice("fingerprint")
+        words = (
+            fingerprints.groupBy(F.expr(f"{word} DIV {_BLOCK_WORDS} AS block"))
+            .agg(F.expr(f"collect_set(int(shiftleft({word} % {_BLOCK_WORDS}, 24) | {choice})) AS entries"))
+            .select("block", F.explode("entries").alias("entry"))
+            # With the block among the groups, this takes no further shuffle.
+            .groupBy("block", F.expr(f"block * {_BLOCK_WORDS} + shiftright(entry, 24) AS _word"))
+            .agg(F.expr(f"bit_or({_chosen_bits('entry')}) AS _bits"))
+        )
+        self._filter = F.broadcast(words.drop("block"))
+        word, choice = self._word_and_choice(_fingerprint(key))
+        self._passes = F.expr(f"{word} = _word AND (({_chosen_bits(choice)}) & ~_bits) = 0")
 
     @classmethod
     def of_keys(cls, keys: DataFrame, count: int) -> "Sieve":
@@ -121,9 +132,13 @@ class Sieve:
         """All the other rows, which surely have none."""
         return rows.join(self._filter, self._passes, "left_anti")
 
-    def _word_and_bits(self, fingerprint: str) -> tuple[str, str]:
-        bits = (f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (24, 30, 36, 42))
-        return f"pmod({fingerprint}, {self._words})", " | ".join(bits)
+    def _word_and_choice(self, fingerprint: str) -> tuple[str, str]:
+        return f"pmod({fingerprint}, {self._words})", f"shiftright({fingerprint}, 24)"
+
+
+def _chosen_bits(choice: str) -> str:
+    """SQL for a word with the four bits set that the low 24 bits of a number choose."""
+    return " | ".join(f"shiftleft(1L, int(shiftright({choice}, {shift}) & 63))" for shift in (0, 6, 12, 18))
 
 
 def _fingerprint(key: Sequence[str]) -> str:

@@ -134,3 +134,10 @@ def test_looking_for_hot_keys_does_not_shuffle_the_sought_ones(spark, as_if_larg
     stored, keys = spark.range(1_000), merge.Keys(spark.range(500, ROWS), ["id"])
     assert shuffled_by(spark, lambda: keys.matching(stored)).bytes < 5_000
     assert sorted(row.id for row in keys.matching(stored).collect()) == list(range(500, 1_000))
+
+
+def test_a_sieve_is_made_from_a_few_bytes_for_each_key(spark):
+    sieve = merge.Sieve.of_keys(spark.range(ROWS, numPartitions=8), ROWS)
+    others = sieve.passed(spark.range(ROWS, 2 * ROWS))
+    assert shuffled_by(spark, others.collect).bytes < 6 * ROWS
+    assert others.count() < ROWS / 100 and sieve.stopped(spark.range(ROWS)).isEmpty()
