@@ -152,7 +152,7 @@ class Keys:
     The rows should be cheap to read. `cluster_by` is the column by which the table's files are ordered: by default the
     last of the key, or else any that the key determines. Its values go into the scan as constants, so that the reader
     skips what lies elsewhere. Few keys are broadcast, and the table isn't shuffled. More get a shuffled join, with
-    only the rows that a sieve lets through.
+    only the rows that a sieve of the keys lets through, and only the keys that a sieve of those rows does.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], cluster_by: str | None = None):
@@ -185,15 +185,22 @@ class Keys:
         """The stored rows that have none of the keys."""
         return self._join(stored, "left_anti")
 
+    def _is_sieved(self, stored: DataFrame) -> bool:
+        # Equal values of different types have different hashes.
+        if self.are_few or self._rows.select(self._key).dtypes != stored.select(self._key).dtypes:
+            return False
+        return scan_bytes(stored) > MAX_UNSIEVED_BYTES
+
     def _candidates(self, stored: DataFrame) -> DataFrame:
         nearby, keys = stored.where(self._nearby), self._rows.select(self._key)
-        # Equal values of different types have different hashes.
-        if self.are_few or keys.dtypes != stored.select(self._key).dtypes or scan_bytes(stored) <= MAX_UNSIEVED_BYTES:
-            return nearby
-        return Sieve.of_keys(keys, self.count).passed(nearby)
+        return Sieve.of_keys(keys, self.count).passed(nearby) if self._is_sieved(stored) else nearby
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        rows, keys = self._candidates(stored) if how == "left_semi" else stored, self._rows.select(self._key)
+        rows, keys = stored, self._rows.select(self._key)
+        if how == "left_semi":
+            rows = self._candidates(stored)
+            if self._is_sieved(stored):
+                keys = Sieve.of_keys(rows.select(self._key), self.count).passed(keys)
         if self.are_few:
             return rows.join(F.broadcast(keys), self._key, how).select(stored.columns)
         texts = _texts(stored, _texts(keys, self._key))

@@ -141,3 +141,9 @@ def test_a_sieve_is_made_from_a_few_bytes_for_each_key(spark):
     others = sieve.passed(spark.range(ROWS, 2 * ROWS))
     assert shuffled_by(spark, others.collect).bytes < 6 * ROWS
     assert others.count() < ROWS / 100 and sieve.stopped(spark.range(ROWS)).isEmpty()
+
+
+def test_keys_that_are_surely_new_are_not_shuffled_to_find_the_replaced_rows(spark, as_if_large):
+    stored, keys = spark.range(1_000), merge.Keys(spark.range(500, ROWS), ["id"])
+    assert shuffled_by(spark, lambda: keys.matching(stored).collect()).rows < ROWS / 10
+    assert sorted(row.id for row in keys.matching(stored).collect()) == list(range(500, 1_000))
