@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_name
 from tallyhouse.models.silver import NATURAL_KEYS, key_of
+from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.merge import one_per_key
 
 FACT_COLUMNS = (
@@ -48,18 +49,17 @@ class Dimension:
 
         Repeats are dropped before the id is hashed, so a hot member shrinks to one row per task. Without the
         `repartition`, the optimizer would fuse the two aggregations, and hash and sort every silver row.
+        Of a large table's members, only those that may share their id are shuffled again.
         """
         parts = NATURAL_KEYS[self.foreign_key]
         member = F.struct(*(F.col(part).alias(name) for part, name in zip(parts, self.attributes, strict=True)))
-        return (
-            silver.select(*parts)
-            .distinct()
-            .withColumn("id", key_of(self.foreign_key))
-            .repartition("id")
-            .groupBy("id")
-            .agg(F.min(member).alias("member"))
-            .select("id", "member.*")
-        )
+
+        def first_of_id(rows: DataFrame) -> DataFrame:
+            return rows.repartition("id").groupBy("id").agg(F.min("member").alias("member"))
+
+        distinct = silver.select(*parts).distinct()
+        keyed = distinct.select(computed_once(key_of(self.foreign_key)).alias("id"), member.alias("member"))
+        return one_per_key(keyed, ["id"], first_of_id).select("id", "member.*")
 
 
 CUSTOMERS = Dimension("customer_dim", "customer_id", ("first_name", "last_name", "email", "phone"))

@@ -137,12 +137,14 @@ def _by_relation(relations: Relations, probes: Sequence[_Probe]) -> list[tuple[D
 
 
 def _findings(relations: Relations, probes: Sequence[_Probe], counted: DataFrame | None) -> DataFrame:
-    """The `_null_counts` and the `_failing_values` of all probes."""
+    """The `_null_counts` and the `_failing_values` of all probes. A tally shows its repeats without a shuffle."""
     if counted is None:
         findings = [_null_counts(rows, own) for rows, own in _by_relation(relations, probes)]
+        to_group = (UNIQUE, RELATIONSHIPS)
     else:
-        findings = [counted.where("field_value IS NULL")]
-    if valued := [probe for probe in probes if probe.check.check_kind != NOT_NULL]:
+        findings = [counted.where(F.col("field_value").isNull() | (_must_be_unique() & (F.col("row_count") > 1)))]
+        to_group, counted = (RELATIONSHIPS,), counted.where(~_must_be_unique())
+    if valued := [probe for probe in probes if probe.check.check_kind in to_group]:
         findings.append(_failing_values(relations, valued, counted))
     return union_all(findings)
 
@@ -164,14 +166,17 @@ def _failing_values(relations: Relations, probes: Sequence[_Probe], counted: Dat
     for probe in _distinct(probes):
         if probe.check.check_kind == RELATIONSHIPS:
             sightings.append(_parent_values(relations[probe.check.parent_name], probe))
-    must_be_unique = F.col("probe").startswith(UNIQUE[0])
     return (
         _per_value(union_all(sightings).where("field_value IS NOT NULL"), F.max("in_parent").alias("in_parent"))
-        .where(F.when(must_be_unique, F.col("row_count") > 1).otherwise(~F.col("in_parent")))
+        .where(F.when(_must_be_unique(), F.col("row_count") > 1).otherwise(~F.col("in_parent")))
         .drop("in_parent")
     )
 
 
+def _must_be_unique() -> Column:
+    return F.col("probe").startswith(UNIQUE[0])
+
+
 def _per_value(sightings: DataFrame, *others: Column) -> DataFrame:
     """The total `row_count` and any other aggregates by `probe` and `field_value`, which is shuffled packed."""
     value = F.col("field_value")

@@ -16,3 +16,12 @@ def test_keys_that_are_there_once_are_tallied_by_their_fingerprints(spark, tmp_p
     assert shuffled_by(spark, counted.collect).bytes < 40 * 10_000
     report = rows_of(run_checks({"sales": rows}, checks, counted), "field_name", "check_kind", "failures")
     assert report == [("id", UNIQUE, 10), ("shop", UNIQUE, 4), ("tax", NOT_NULL, 3)]
+
+
+def test_a_stored_tally_is_graded_for_repeats_without_shuffling_its_values(spark, tmp_path):
+    rows, checks = spark.range(10_000).selectExpr("md5(string(id % 9990)) AS email"), [Check("buyers", "email", UNIQUE)]
+    tally(rows, checks).write.parquet(str(tmp_path / "tally"))
+    report = run_checks({"buyers": rows}, checks, spark.read.parquet(str(tmp_path / "tally")))
+
+    assert shuffled_by(spark, report.collect).rows < 100
+    assert rows_of(report, "row_count", "failures") == [(10_000, 10)]
