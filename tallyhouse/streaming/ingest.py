@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.silver import SILVER_COLUMNS, cleaned
-from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.merge import Sieve, latest_per_key, worth_splitting
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SOURCE_COLUMNS
 from tallyhouse.sources.csv_lines import accepted_lines, judge_lines, rejected_lines
@@ -66,7 +66,7 @@ class UpsertLanding(StreamJob):
         rows, winners = loadable_rows(batch.rows), winning_rows(batch.rows)
         order = ("load_timestamp", "feed_id")
         batch.merge_once(landing.rejected_rows, lambda _: unloadable_rows(batch.rows))
-        batch.merge_once(landing.table, lambda stored: _newer_than_stored(winners, rows, stored, order))
+        batch.merge_once(landing.table, lambda stored: _newer_than_stored(winners, rows, stored, order, split=True))
 
     def read(self) -> DataFrame:
         return self.warehouse.landing.read()
@@ -92,13 +92,26 @@ class MergeSilver(StreamJob):
         return self.silver.read()
 
 
-def _newer_than_stored(winners: DataFrame, keys: DataFrame, stored: Snapshot | None, order: Sequence[str]) -> DataFrame:
-    """The winners that no stored feed row beats. A stored row that didn't come by the feed always gives way."""
+def _newer_than_stored(
+    winners: DataFrame, keys: DataFrame, stored: Snapshot | None, order: Sequence[str], split: bool = False
+) -> DataFrame:
+    """The winners that no stored feed row beats. A stored row that didn't come by the feed always gives way.
+
+    Winners that aren't grouped by their key yet may be `split`, so that those without a rival aren't shuffled.
+    """
     if stored is None or "feed_id" not in stored.schema.names:
         return winners
-    rivals = stored.keys_of(keys).narrow(stored.read().where("feed_id IS NOT NULL"))
-    return (
-        winners.join(rivals.select(*stored.key, F.struct(*order).alias("rival")), list(stored.key), "left")
-        .where(F.col("rival").isNull() | (F.struct(*order) > F.col("rival")))
-        .drop("rival")
-    )
+    sought = stored.keys_of(keys)
+    rivals = sought.narrow(stored.read().where("feed_id IS NOT NULL"))
+
+    def unbeaten(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(rivals.select(*stored.key, F.struct(*order).alias("rival")), list(stored.key), "left")
+            .where(F.col("rival").isNull() | (F.struct(*order) > F.col("rival")))
+            .drop("rival")
+        )
+
+    if not (split and worth_splitting(keys)):
+        return unbeaten(winners)
+    contested = Sieve.of_keys(rivals.select(*stored.key), sought.count)
+    return unbeaten(contested.passed(winners)).unionByName(contested.stopped(winners))

@@ -5,6 +5,8 @@ import pytest
 from tallyhouse.queries.directory import all_queries
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.sources.rows import winning_rows
+from tallyhouse.streaming.batches import Batch
+from tallyhouse.streaming.ingest import UpsertLanding
 from tests.comparison import assert_same_rows, stated
 from tests.samples import delivered, landed, long_names, write_tables
 from tests.traffic import shuffled_by
@@ -47,3 +49,13 @@ def test_a_query_shuffles_less_than_half_of_its_feed(spark, tables, name):
         assert_same_rows(all_queries()[name](spark, tables), stated(name, tables))
 
     assert shuffled_by(spark, compare).bytes < 100 * SALES
+
+
+def test_a_later_batch_shuffles_only_the_rows_that_an_earlier_one_may_beat(spark, tables):
+    inputs = Inputs(spark, tables)
+    job, is_early = UpsertLanding(inputs.new_warehouse()), f"feed_id BETWEEN 0 AND 9 OR feed_id >= {SALES + 10}"
+    job.handle(Batch(inputs.feed.where(is_early), "feed", 0))
+    later = Batch(inputs.feed.where(f"NOT ({is_early})"), "feed", 1)
+
+    assert shuffled_by(spark, lambda: job.handle(later)).bytes < 100 * SALES
+    assert_same_rows(job.read(), stated("stream_landing_upsert", tables))
