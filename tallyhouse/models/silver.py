@@ -1,6 +1,6 @@
 """The silver layer: landed transactions cleaned, typed and keyed, row by row and without a shuffle."""
 
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,8 +84,13 @@ def transaction_changes(new_bronze: DataFrame) -> DataFrame:
     if not worth_splitting(new_bronze):
         return latest_per_key(transaction(new_bronze), ["transaction_id"], LANDING_ORDER)
     keyed = cleaned(new_bronze.withColumn("raw", F.struct("*"))).selectExpr("raw.*", "transaction_id AS _key")
-    last_landed = partial(latest_per_key, key=["_key"], order=["load_timestamp", "transaction_id"])
-    return transaction(one_per_key(keyed, ["_key"], last_landed))
+    return transaction(one_per_key(keyed, ["_key"], _last_landed))
+
+
+def _last_landed(keyed: DataFrame) -> DataFrame:
+    """The last row of each `_key`. Spark cuts a key to a row per task, and shuffles only the columns that are used."""
+    last_first = Window.partitionBy("_key").orderBy(F.desc("load_timestamp"), F.desc("transaction_id"))
+    return keyed.withColumn("_rank", F.row_number().over(last_first)).where("_rank = 1").drop("_rank")
 
 
 def conversions(bronze: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import pytest
 
-from tallyhouse.models.gold import LOCATIONS
+from tallyhouse.models.gold import LOCATIONS, PRODUCTS
+from tallyhouse.models.silver import transaction_changes
+from tallyhouse.queries.inputs import Inputs
 from tests.comparison import rows_of
+from tests.samples import landed, long_names, write_tables
 from tests.traffic import shuffled_by
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -19,3 +22,13 @@ def test_only_members_that_share_an_id_are_shuffled_twice(spark, tmp_path):
 
     assert shuffled_by(spark, members.collect).bytes < 200 * MEMBERS
     assert rows_of(members, "city", "country") == rows_of(places.where("NOT customer_city <=> 'a-b'"))
+
+
+def test_the_products_of_repeated_sales_are_found_without_shuffling_their_customers(spark, tmp_path):
+    sales = [landed(str(number), product_name=f"Lamp {number % 3}", **long_names(number)) for number in range(MEMBERS)]
+    rows = sales + [sale | {"transaction_id": f"T{number}"} for number, sale in enumerate(sales)]
+    bronze = Inputs(spark, write_tables(tmp_path, customer_transactions=rows)).landed
+    products = PRODUCTS.members(transaction_changes(bronze))
+
+    assert shuffled_by(spark, products.collect).bytes < 100 * MEMBERS
+    assert rows_of(products, "name") == [("Lamp 0",), ("Lamp 1",), ("Lamp 2",)]
